@@ -1,0 +1,20 @@
+"""Finding the named queries, for the command line."""
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from isoclime.queries import comparisons, files, fits, jobs, neighbours, profiles, readings, streams, updates
+
+QUERY_MODULES = (jobs, files, readings, profiles, fits, comparisons, neighbours, updates, streams)
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every public function of the query modules, by name."""
+    return {
+        name: function
+        for module in QUERY_MODULES
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }
