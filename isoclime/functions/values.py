@@ -12,7 +12,7 @@ DAY_FIRST = "d/M/yyyy H:mm"
 
 # Spark's casts also take NaN, hexadecimal, type suffixes, seconds and zones, so the exact shape is
 # checked first. The casts then reject overflow and dates or clock times that don't exist.
-_NUMBER = r"^ *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
+NUMBER = r" *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+"
 TIME_FORMATS = {
     YEAR_FIRST: r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}\z",
     DAY_FIRST: r"^([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4}) ([0-9]{1,2}:[0-9]{2})\z",
@@ -24,6 +24,12 @@ def is_finite(value: Column) -> Column:
     return (value > -math.inf) & (value < math.inf)
 
 
+def all_finite(values: Column) -> Column:
+    """True only for an array that exists and holds nothing but finite values. Never null."""
+    # The overlap is null, not false, for an array with a null in it. Unlike `forall` this is compiled.
+    return F.arrays_overlap(values, F.expr("array(double('NaN'), double('inf'), double('-inf'))")).eqNullSafe(False)
+
+
 def finite_or_null(value: Column) -> Column:
     return F.when(is_finite(value), value)
 
@@ -31,7 +37,7 @@ def finite_or_null(value: Column) -> Column:
 def parse_number(text: Column) -> Column:
     """A finite decimal with optional sign, point, exponent and surrounding spaces; else null."""
     value = text.try_cast("double")
-    return F.when(text.rlike(_NUMBER) & (F.abs(value) < math.inf), value)
+    return F.when(text.rlike(rf"^{NUMBER}\z") & (F.abs(value) < math.inf), value)
 
 
 def parse_time(text: Column, time_format: str = YEAR_FIRST) -> Column:
@@ -39,3 +45,12 @@ def parse_time(text: Column, time_format: str = YEAR_FIRST) -> Column:
     shape = TIME_FORMATS[require_choice("time_format", time_format, TIME_FORMATS)]
     year_first = text if time_format == YEAR_FIRST else F.regexp_replace(text, shape, "$3-$2-$1 $4")
     return F.when(text.rlike(shape), year_first.try_cast("timestamp_ntz"))
+
+
+def computed_once(*columns: Column | str) -> Column:
+    """Select `columns` so that later filters and joins use their values instead of recomputing them.
+
+    Spark pushes a filter below a projection by copying the projection's expressions into it, once
+    per use. It pushes no filter through the generator that produces the filtered column.
+    """
+    return F.inline(F.array(F.struct(*columns)))

@@ -5,6 +5,7 @@ the same cluster while fitting as when it is labelled afterwards.
 """
 
 import json
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,9 @@ METRICS = (MANHATTAN, EUCLIDEAN)
 # Distances this close count as equal, so that rounding never decides between two choices.
 TIE_TOLERANCE = 1e-9
 
+# Beyond this many terms a generated method is too long for the JVM to compile.
+_WRITTEN_OUT_WIDTH = 64
+
 # Distance matrices are filled in pieces of this many cells, which stay in the processor's cache.
 _PIECE_CELLS = 32_768
 
@@ -39,10 +43,23 @@ def dot(left: Column, right: Column) -> Column:
     return total(F.zip_with(left, right, lambda a, b: a * b))
 
 
-def distance(left: Column, right: Column, metric: str) -> Column:
-    if require_choice("metric", metric, METRICS) == MANHATTAN:
-        return total(F.zip_with(left, right, lambda a, b: F.abs(a - b)))
-    return F.sqrt(total(F.zip_with(left, right, lambda a, b: (a - b) * (a - b))))
+def distance(point: str, centroid: str | Sequence[float], width: int, metric: str, written_out: bool = True) -> Column:
+    """The distance from the array column `point` to a constant vector or to another array, given as SQL.
+
+    A sum that is written out term by term is compiled, and several times as fast as the compact form,
+    which Spark interprets. Long vectors always get the compact form.
+    """
+    term, root = ("abs({})", "") if require_choice("metric", metric, METRICS) == MANHATTAN else ("({0}) * ({0})", "sqrt")
+    if isinstance(centroid, str):
+        coordinates = [f"{centroid}[{at}]" for at in range(width)]
+    else:
+        coordinates = [f"{float(value)!r}D" for value in centroid]
+        centroid = f"array({', '.join(coordinates)})"
+    if written_out and width <= _WRITTEN_OUT_WIDTH:
+        summed = " + ".join(term.format(f"{point}[{at}] - {value}") for at, value in enumerate(coordinates))
+    else:
+        summed = f"aggregate(zip_with({point}, {centroid}, (a, b) -> {term.format('a - b')}), 0D, (a, b) -> a + b)"
+    return F.expr(f"{root}({summed})")
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -69,11 +86,11 @@ def lengths(differences: np.ndarray, metric: str) -> np.ndarray:
 def distance_matrix(few: np.ndarray, many: np.ndarray, metric: str) -> np.ndarray:
     """Distances from each row of `few` (down) to each row of `many` (across)."""
     magnitude = np.abs if metric == MANHATTAN else np.square
-    sums = np.empty((len(few), len(many)))
+    sums = np.empty((len(few), len(many)), few.dtype)
     step = max(256, _PIECE_CELLS // len(few))
     for start in range(0, len(many), step):
         coordinates = np.ascontiguousarray(many[start : start + step].T)
-        piece = np.zeros((len(few), coordinates.shape[1]))
+        piece = np.zeros((len(few), coordinates.shape[1]), few.dtype)
         term = np.empty_like(piece)
         for of_few, of_many in zip(few.T, coordinates, strict=True):
             np.subtract(of_many, of_few[:, None], out=term)

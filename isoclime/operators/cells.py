@@ -82,6 +82,23 @@ def nested_boxes(cells: int, boxes: dict[int, tuple]) -> np.ndarray:
     return np.stack([low, high], axis=1)
 
 
+def may_be_within(leaf: np.ndarray, queries: np.ndarray, radii: np.ndarray, metric: str) -> np.ndarray:
+    """A quick leaf-by-query test that passes every pair within the query's radius and hardly any other.
+
+    It uses single precision for Manhattan distance and one matrix product for Euclidean, and allows
+    for more error than either can make.
+    """
+    origin = leaf.mean(axis=0)
+    leaf, queries = leaf - origin, queries - origin
+    if metric == MANHATTAN:
+        error = np.finfo(np.float32).eps * (leaf.shape[1] + 2) * (2 * np.abs(queries).sum(axis=1) + radii) + 1e-30
+        rough = distance_matrix(leaf.astype(np.float32), queries.astype(np.float32), metric)
+        return ~(rough > (radii + error).astype(np.float32))
+    of_leaf, of_queries = (np.square(rows).sum(axis=1) * (1 - _ROUNDING) for rows in (leaf, queries))
+    products = np.column_stack([-2 * leaf, of_leaf]) @ np.column_stack([queries, np.ones(len(queries))]).T
+    return products <= np.square(radii) - of_queries
+
+
 @dataclass(frozen=True, eq=False)
 class Search:
     """A search for the `count` nearest candidates, and any that lie within `tolerance` of the last.
@@ -116,27 +133,29 @@ class Search:
 
         Nothing beyond a query's radius matches. `radii` shrinks in place as matches are found.
         """
-        query_sketches, sketches, margins = queries @ self.sketch, candidates @ self.sketch, self._margins(queries)
+        sketches = candidates @ self.sketch
         tree = CellTree.split(sketches, len(candidates) // max(_LEAF_POINTS, 4 * self.count))
         leaves = rows_by_value(tree.locate(sketches))
-        corners = {leaf: (sketches[rows].min(axis=0), sketches[rows].max(axis=0)) for leaf, rows in leaves.items()}
-        own = tree.locate(query_sketches)
-        others = self.cells_in_reach(nested_boxes(len(tree), corners), queries, radii)
-        visits = chain(rows_by_value(own).items(), ((leaf, rows[own[rows] != leaf]) for leaf, rows in others))
+        own = tree.locate(queries @ self.sketch)
+        at_home = [(leaf, rows) for leaf, rows in rows_by_value(own).items() if leaf in leaves]
+        for leaf, rows in at_home:
+            if len(leaves[leaf]) >= self.count and np.isinf(radii[rows]).all():
+                distances = distance_matrix(candidates[leaves[leaf]], queries[rows], self.metric)
+                radii[rows] = np.partition(distances, self.count - 1, axis=0)[self.count - 1]
 
+        corners = {leaf: (sketches[rows].min(axis=0), sketches[rows].max(axis=0)) for leaf, rows in leaves.items()}
+        in_reach = self.cells_in_reach(nested_boxes(len(tree), corners), queries, radii)
         best = np.repeat(radii[:, None], self.count, axis=1)
         found = [(np.empty(0, dtype=int), np.empty(0, dtype=int), np.empty(0))]
-        for leaf, rows in visits:
-            if leaf not in leaves or not len(rows):
-                continue
-            bounds = distance_matrix(sketches[leaves[leaf]], query_sketches[rows], self.metric)
-            near, asker = np.nonzero(bounds <= radii[rows] + margins[rows])
+        for leaf, rows in chain(at_home, ((leaf, rows[own[rows] != leaf]) for leaf, rows in in_reach)):
+            passed = may_be_within(candidates[leaves[leaf]], queries[rows], radii[rows] + self.tolerance, self.metric)
+            near, asker = np.divmod(np.flatnonzero(passed), len(rows))
             query, candidate = rows[asker], leaves[leaf][near]
             distances = lengths(queries[query] - candidates[candidate], self.metric)
 
             closer = distances < radii[query]
             improved, place = np.unique(query[closer], return_inverse=True)
-            offers = np.full((len(improved), len(bounds)), np.inf)
+            offers = np.full((len(improved), len(passed)), np.inf)
             offers[place, near[closer]] = distances[closer]
             best[improved] = np.partition(np.hstack([best[improved], offers]), self.count - 1)[:, : self.count]
             radii[improved] = best[improved, -1]

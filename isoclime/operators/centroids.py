@@ -6,6 +6,7 @@ so labelling is a projection of built-in expressions: no join, no shuffle, and i
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Hashable, Mapping, Sequence
 from dataclasses import dataclass
@@ -14,13 +15,17 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isoclime.functions.vectors import MANHATTAN, TIE_TOLERANCE, array_literal, distance
+from isoclime.functions.values import all_finite, computed_once
+from isoclime.functions.vectors import MANHATTAN, TIE_TOLERANCE, array_literal, distance, total
 from isoclime.operators.profiles import partial_profiles
 from isoclime.schemas import MEASURES, MONTHS
 from isoclime.session import small_frame
 
 MAX_CENTROIDS = 100_000
 
+# For larger models, planning written-out distances would take longer than they save.
+_WRITTEN_OUT_VALUES = 1_024
+
 
 @dataclass(frozen=True, eq=False)
 class Centroids:
@@ -78,20 +83,25 @@ def assign(points: DataFrame, centroids: Centroids, metric: str = MANHATTAN, run
 
     With `runner_up`, `second_id` and `second_distance` follow the same rule among the others.
     """
-    ids = _ids(centroids)
-    labelled = _label(points, ids, array_literal(centroids.vectors), metric)
+    labelled = _label(points, centroids, centroids.vectors, metric)
     if runner_up:
-        others = F.transform("distances", lambda value, position: F.when(position != F.col("nearest"), value))
-        labelled = choose_least(labelled.withColumn("distances", others), ids, "second_id", "second_distance")
-    return labelled.drop("distances", "nearest")
+        others = {
+            cluster_id: F.when(F.col("cluster_id") != cluster_id, F.col("distances")[position])
+            for position, cluster_id in enumerate(centroids.ids)
+        }
+        labelled = choose_least(labelled, others, "second_id", "second_distance")
+    return labelled.drop("distances")
 
 
 def assign_by(points: DataFrame, by: str, models: Mapping[Hashable, Centroids], metric: str = MANHATTAN) -> DataFrame:
     """Like `assign`, with each point labelled by the model that its column `by` names."""
-    names = F.array(*map(F.lit, models))
-    ids = F.map_from_arrays(names, F.array(*map(_ids, models.values())))
-    vectors = F.map_from_arrays(names, F.array(*(array_literal(model.vectors) for model in models.values())))
-    return _label(points, ids[F.col(by)], vectors[F.col(by)], metric).drop("distances", "nearest")
+    first = next(iter(models.values()))
+    if any(model.ids != first.ids for model in models.values()):
+        raise ValueError("the models must all have the same cluster ids")
+    vectors = array_literal(np.stack([model.vectors for model in models.values()]))
+    with_model = points.withColumn("own_model", F.map_from_arrays(F.lit(list(models)), vectors)[F.col(by)])
+    centroids = [f"own_model[{position}]" for position in range(len(first))]
+    return _label(with_model, first, centroids, metric).drop("own_model", "distances")
 
 
 def assign_partial(profiles: DataFrame, centroids: Centroids) -> DataFrame:
@@ -104,29 +114,38 @@ def assign_partial(profiles: DataFrame, centroids: Centroids) -> DataFrame:
     )
 
     def over_present_months(centroid: Column) -> Column:
-        filled = F.zip_with("features", centroid, lambda own, of_centroid: F.coalesce(own, of_centroid))
-        return distance(filled, centroid, MANHATTAN) * MONTHS / F.col("months")
+        gaps = F.array_compact(F.zip_with("features", centroid, lambda own, usual: F.abs(own - usual)))
+        return total(gaps) * MONTHS / F.col("months")
 
     measured = partial.withColumn("distances", F.transform(array_literal(centroids.vectors), over_present_months))
-    labelled = choose_least(measured, _ids(centroids), "cluster_id", "distance")
-    return labelled.select("station", "months", "cluster_id", "distance")
+    distances = {cluster_id: F.col("distances")[position] for position, cluster_id in enumerate(centroids.ids)}
+    return choose_least(measured, distances).select("station", "months", "cluster_id", "distance")
 
 
-def choose_least(rows: DataFrame, ids: Column, id_name: str, value_name: str) -> DataFrame:
-    """From the array `distances`, pick the first that ties with the least, skipping nulls.
+def choose_least(
+    rows: DataFrame, distances: Mapping[int, Column], id_name: str = "cluster_id", value_name: str = "distance"
+) -> DataFrame:
+    """Add the first id whose distance ties with the least, that distance, and all of them as `distances`.
 
-    Adds its position as `nearest`, and its id and value under the given names.
+    Null distances are skipped.
     """
-    limited = rows.withColumn("nearest", F.array_min("distances") + TIE_TOLERANCE)
-    ties = F.transform("distances", lambda value: value <= F.col("nearest"))
-    chosen = limited.withColumn("nearest", (F.array_position(ties, True) - 1).cast("int"))
-    return chosen.withColumns({id_name: F.get(ids, "nearest"), value_name: F.get("distances", "nearest")})
-
-
-def _ids(centroids: Centroids) -> Column:
-    return array_literal(np.array(centroids.ids))
-
-
-def _label(points: DataFrame, ids: Column, vectors: Column, metric: str) -> DataFrame:
-    distances = F.transform(vectors, lambda centroid: distance(F.col("features"), centroid, metric))
-    return choose_least(points.withColumn("distances", distances), ids, "cluster_id", "distance")
+    # Using each distance twice makes Spark compile it into a method of its own, which keeps the
+    # methods short enough for the JVM to optimise.
+    limit = F.least(*distances.values(), F.lit(math.inf)) + TIE_TOLERANCE
+    measured = rows.withColumns({"distances": F.array(*distances.values()), "tie_limit": limit})
+    branches = (
+        f"WHEN distances[{at}] <= tie_limit THEN ({cluster_id:d}L AS id, distances[{at}] AS value)"
+        for at, cluster_id in enumerate(distances)
+    )
+    chosen = measured.withColumn("chosen", F.expr(f"CASE {' '.join(branches)} END")).drop(id_name, value_name)
+    outcome = computed_once(F.col("chosen.id").alias(id_name), F.col("chosen.value").alias(value_name))
+    return chosen.select("*", outcome).drop("tie_limit", "chosen")
+
+
+def _label(points: DataFrame, model: Centroids, centroids: Sequence, metric: str) -> DataFrame:
+    width, written_out = model.vectors.shape[1], model.vectors.size <= _WRITTEN_OUT_VALUES
+    usable = (F.array_size("features") == width) & all_finite(F.col("features"))
+    complaint = F.raise_error(f"every point must hold {width} finite values")
+    checked = points.withColumn("checked", F.when(usable, F.col("features")).otherwise(complaint))
+    distances = [distance("checked", centroid, width, metric, written_out) for centroid in centroids]
+    return choose_least(checked, dict(zip(model.ids, distances))).drop("checked")

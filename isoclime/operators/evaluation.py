@@ -43,17 +43,14 @@ def silhouettes(labelled: DataFrame, key: str = "station") -> DataFrame:
         below.groupBy("point").agg(F.array(*shortfalls).alias("shortfalls")), "point"
     )
 
-    own, others = [], []
+    own, others = [], {}
     for at, (cluster, is_member) in enumerate(zip(clusters, within)):
         summed = F.greatest(cluster.mass - cluster.size * F.col("mass") + 2 * F.col("shortfalls")[at], F.lit(0.0))
         own.append(F.when(is_member, F.try_divide(summed, F.lit(cluster.size - 1))))
-        others.append(F.when(~is_member, summed / cluster.size))
-    means = measured.select(key, "cluster_id", F.coalesce(*own).alias("own"), F.array(*others).alias("distances"))
-    ids = F.lit([cluster.cluster_id for cluster in clusters]).cast("array<long>")
+        others[cluster.cluster_id] = F.when(~is_member, summed / cluster.size)
+    compared = choose_least(measured.withColumn("own", F.coalesce(*own)), others, "neighbour_id", "other")
     score = F.try_divide(F.col("other") - F.col("own"), F.greatest("own", "other"))
-    return choose_least(means, ids, "neighbour_id", "other").select(
-        key, "cluster_id", "neighbour_id", F.coalesce(score, F.lit(0.0)).alias("silhouette")
-    )
+    return compared.select(key, "cluster_id", "neighbour_id", F.coalesce(score, F.lit(0.0)).alias("silhouette"))
 
 
 def overlap(labels: DataFrame, first: str, second: str) -> DataFrame:

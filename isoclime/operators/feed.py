@@ -24,10 +24,15 @@ def apply_messages(archive: DataFrame, latest: DataFrame) -> DataFrame:
     """The readings after `latest_messages` took effect, each with its `source`, archive or feed.
 
     A message removes all archived rows of its station and time and, unless it is a withdrawal, adds
-    its own. The key includes the time, which spreads even the busiest station over all tasks.
+    its own. `latest` is read several times, so it should be stored.
+
+    Most messages are newer than the whole archive and so remove nothing. If the others are few they
+    are applied during the scan, without shuffling the archive.
     """
     columns = schemas.READING.names
-    untouched = archive.join(latest.select(*READING_KEY), READING_KEY, "left_anti")
+    (newest,) = archive.agg(F.max("ts").cast("string")).first()
+    corrections = latest.where(F.col("ts") <= F.lit(newest).cast("timestamp_ntz")).select(*READING_KEY)
+    untouched = lookup(archive, corrections, READING_KEY, "left_anti")
     added = latest.where(~F.col("withdrawn"))
     return untouched.select(*columns, F.lit("archive").alias("source")).unionByName(
         added.select(*columns, F.lit("feed").alias("source"))

@@ -4,10 +4,11 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DoubleType, StringType, StructField, StructType
 
+from isoclime.errors import require_choice
 from isoclime.session import materialise, shuffle_partitions, small_frame
 
 BROADCAST_BYTES = 32 << 20
@@ -52,28 +53,31 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     their rows of the table repeated once per salt. Both sides may be scanned twice. `how` is inner,
     left, left_semi or left_anti.
     """
+    require_choice("how", how, ("inner", "left", "left_semi", "left_anti"))
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
 
-    spark = rows.sparkSession
-    key_hash = F.xxhash64(*on).alias("key_hash")
-    counts = rows.groupBy(key_hash).count().where(F.col("count") > ROWS_PER_SALT)
-    ways = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(shuffle_partitions(spark)))
-    busiest = counts.orderBy(F.desc("count")).limit(SALTED_KEYS).select("key_hash", ways).collect()
-    if not busiest:
-        return rows.join(table, list(on), how)
-
-    salts_by_key = F.broadcast(small_frame(spark, busiest, "key_hash long, salts int"))
-    salts = F.coalesce("salts", F.lit(1))
-
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        with_salts = side.select("*", key_hash).join(salts_by_key, "key_hash", "left")
-        return with_salts.select(*side.columns, salt.alias("salt"))
-
-    # Unlike a random number, the partition's id is the same when a lost task is run again.
-    left = salted(rows, F.spark_partition_id() % salts)
-    right = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return left.join(right, [*on, "salt"], how).drop("salt")
+    # As the first join key, the hash also lets the join sort numbers instead of names.
+    left, right = (side.withColumn("key_hash", F.xxhash64(*on)) for side in (rows, table))
+    keys = ["key_hash", *on]
+    if busiest := _salts_by_key(left):
+        salts_by_key = F.broadcast(small_frame(rows.sparkSession, busiest, "key_hash long, salts int"))
+        left, right = (side.join(salts_by_key, "key_hash", "left") for side in (left, right))
+        salts = F.coalesce("salts", F.lit(1))
+        # Unlike a random number, the partition's id is the same when a lost task is run again.
+        left = left.withColumn("salt", F.spark_partition_id() % salts).drop("salts")
+        right = right.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("salts")
+        keys.append("salt")
+    return left.join(right, keys, how).drop("key_hash", "salt")
+
+
+def _salts_by_key(rows: DataFrame) -> list[Row]:
+    """(key_hash, salts) for the keys that are too frequent for one task, going by an estimate."""
+    counted_per_salt = min(ROWS_PER_SALT, 1_000)
+    counts = rows.select("key_hash").sample(counted_per_salt / ROWS_PER_SALT, seed=0).groupBy("key_hash").count()
+    salts = F.least(F.ceil(F.col("count") / counted_per_salt), F.lit(shuffle_partitions(rows.sparkSession)))
+    busiest = counts.where(F.col("count") > counted_per_salt).orderBy(F.desc("count")).limit(SALTED_KEYS)
+    return busiest.select("key_hash", salts).collect()
 
 
 def running_totals(
@@ -85,8 +89,8 @@ def running_totals(
     into slices of even size; each slice is totalled on its own and then raised by the slices before
     it. Rows that are equal in `order` are counted one after the other, in no particular order.
     """
-    spread = rows.withColumn("origin", F.spark_partition_id())
-    ranges = spread.repartitionByRange(shuffle_partitions(rows.sparkSession), *groups, *order, "origin")
+    slices = shuffle_partitions(rows.sparkSession)
+    ranges = rows.withColumn("origin", F.spark_partition_id()).repartitionByRange(slices, *groups, *order, "origin")
     # The range bounds come from a sample, so the slices are fixed before they are used twice.
     sliced = materialise(ranges.drop("origin").withColumn("slice", F.spark_partition_id()))
     slice_key = [*groups, "slice"]
@@ -97,7 +101,8 @@ def running_totals(
     offsets = slice_totals.select(*slice_key, before.alias("before"))
 
     so_far = Window.partitionBy(*slice_key).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    within = sliced.withColumns({name: F.sum(amount).over(so_far) for name, amount in amounts.items()})
+    one_task_each = sliced.repartitionById(slices, "slice")
+    within = one_task_each.withColumns({name: F.sum(amount).over(so_far) for name, amount in amounts.items()})
     totals = [(F.col(name) + F.col("before")[name]).alias(name) for name in amounts]
     return within.join(offsets, slice_key).select(*rows.columns, *totals)
 

@@ -60,11 +60,11 @@ class NeighbourIndex:
     def __init__(self, points: DataFrame, keys: Sequence[str], metric: str, count: int):
         self.keys, self.metric, self.count = list(keys), require_choice("metric", metric, METRICS), count
         self._spark = points.sparkSession
-        in_order = materialise(points.select(*keys, "features")).orderBy(*keys)
+        in_order = points.select(*keys, "features").orderBy(*keys)
         self.points = materialise(in_order.withColumn("point", F.monotonically_increasing_id()))
 
         # Spark applies this limit before the shuffle too, so a crowd of copies never meets in one task.
-        copy = F.row_number().over(Window.partitionBy("features").orderBy("point"))
+        copy = F.row_number().over(Window.partitionBy(F.xxhash64("features"), "features").orderBy("point"))
         copies = self.points.select("point", "features", copy.alias("copy"))
         self._kept = materialise(copies.where(F.col("copy") <= count + 1))
         self.indexed, self._crowds = self._kept.agg(F.count("*"), F.count_if(F.col("copy") > count)).first()
@@ -171,18 +171,16 @@ class NeighbourIndex:
         lanes = np.zeros(self._first_block[-1], dtype=int)
         for block, askers in queries.groupBy("block").count().collect():
             lanes[block] = ceil(askers / BLOCK_QUERIES)
-        lanes_here = _element(lanes, "block")
-        askers = queries.withColumn("lane", F.pmod(F.xxhash64("block", "point"), lanes_here))
-        copies = self._blocks.where(lanes_here > 0).select(
+        first, count = _element(lanes.cumsum() - lanes, "block"), _element(lanes, "block")
+        askers = queries.withColumn("lane", (first + F.pmod(F.xxhash64("block", "point"), count)).cast("int"))
+        copies = self._blocks.where(count > 0).select(
             F.col("point").alias("candidate"),
             F.col("features").alias("candidate_features"),
-            F.col("block").alias("candidate_block"),
-            F.explode(F.sequence(F.lit(0), lanes_here - 1)).alias("lane"),
+            F.explode(F.sequence(first, first + count - 1).cast("array<int>")).alias("lane"),
         )
-        # Groups are heavy on computing rather than bytes, so their tasks are not left to be coalesced.
-        tasks = max(shuffle_partitions(self._spark), int(lanes.sum()) // 4)
-        left = askers.repartition(tasks, "block", "lane").groupBy("block", "lane")
-        return left.cogroup(copies.repartition(tasks, "candidate_block", "lane").groupBy("candidate_block", "lane"))
+        # Lanes are few and heavy on computing, so each gets a task; hashing would pile some up.
+        left, right = (side.repartitionById(max(int(lanes.sum()), 1), "lane").groupBy("lane") for side in (askers, copies))
+        return left.cogroup(right)
 
     def _ranked(self, edges: DataFrame) -> DataFrame:
         rank = F.row_number().over(Window.partitionBy("point").orderBy("distance", "neighbour"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from isoclime import schemas
 from isoclime.errors import require_choice
-from isoclime.functions.values import finite_or_null, is_finite
+from isoclime.functions.values import all_finite, finite_or_null
 from isoclime.operators.grouping import latest_per_key, lookup
 from isoclime.operators.statistics import long_run_means
 from isoclime.schemas import KINDS, MEASURES, MONTH_NAMES, MONTHLY, MONTHS, SLOTS
@@ -46,11 +46,6 @@ def finite_slots(measure: str, kind: str = MONTHLY) -> Column:
     return cleaned.otherwise(F.array_repeat(F.lit(None).cast("double"), slots))
 
 
-def all_finite(vector: Column) -> Column:
-    """True only for an array that exists and holds nothing but finite values."""
-    return F.forall(vector, is_finite).eqNullSafe(True)
-
-
 def is_complete(kind: str = MONTHLY) -> Column:
     """True if both arrays have exactly the slots of their kind, all finite. Never null."""
     temperature, humidity = (all_finite(F.col(name)) & (F.array_size(name) == SLOTS[kind]) for name in MEASURES)

@@ -54,7 +54,8 @@ def bounded_quantiles(values: DataFrame, keys: Sequence[str], fraction: float, l
 def sorted_quantiles(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], fraction: float) -> DataFrame:
     """Quantiles of groups that are known to hold at most `SMALL_GROUP_ROWS` rows each."""
     in_order = [F.sort_array(F.collect_list(name)).alias(name) for name in columns]
-    groups = rows.groupBy(*keys).agg(*in_order, F.count("*").alias("count"))
+    # Spark sorts the rows by group for this aggregate; a leading hash spares it most text comparisons.
+    groups = rows.groupBy(F.xxhash64(*keys), *keys).agg(*in_order, F.count("*").alias("count"))
     below, above = (rank.cast("int") for rank in _ranks(fraction))
     quantiles = [_interpolate(F.get(name, below), F.get(name, above), fraction).alias(name) for name in columns]
     return groups.select(*keys, *quantiles, "count")
@@ -80,7 +81,7 @@ def narrowed_quantiles(values: DataFrame, keys: Sequence[str], fraction: float)
         inside = lookup(values, intervals.where(is_open), keys).where("value BETWEEN low AND high")
         bins = inside.groupBy(*target, bin_number).agg(*extent)
         bins = bins.withColumn("skipped", F.col("skipped") + up_to_bin - F.col("inside"))
-        chosen = bins.where("rank >= skipped AND rank < skipped + inside").drop("inside")
+        chosen = bins.where("rank >= skipped AND rank < skipped + inside").drop("bin", "inside")
         intervals = materialise(intervals.where(~is_open).unionByName(chosen))
 
     quantile = _interpolate(F.min("low"), F.max("low"), fraction)

@@ -44,8 +44,10 @@ def sweep(points: DataFrame, cluster_counts: Iterable[int] = CLUSTER_COUNTS, see
         starts = {
             count: _best_start(means, weights, count, np.random.default_rng([seed, count]))
             for count in counts
-            if count <= len(landmarks)
+            if count < len(landmarks)
         }
+        if len(landmarks) in counts:
+            starts[len(landmarks)] = around.before
         return kmeans.fit_many(features, starts, metric=EUCLIDEAN, stop=CURVE_STOP)
 
 
@@ -77,9 +79,13 @@ def elbow_curve(spark: SparkSession, fits: Mapping[int, Fit]) -> DataFrame:
 
 
 def elbow(inertias: Mapping[int, float]) -> int:
-    """The cluster count at which the curve lies furthest below the straight line between its ends."""
+    """The cluster count at which the curve lies furthest below the straight line between its ends.
+
+    The curve is taken on a log scale. Otherwise the first splits, which are always the largest in
+    absolute terms, would hide a later one that still halves the inertia.
+    """
     counts = sorted(inertias)
-    curve = np.array([inertias[count] for count in counts])
+    curve = np.log([max(inertias[count], np.finfo(float).tiny) for count in counts])
     line = np.interp(counts, [counts[0], counts[-1]], curve[[0, -1]])
     return counts[int(np.argmax(line - curve))]
 

@@ -21,6 +21,7 @@ from isoclime.sources.observations import is_valid_line, parse_observation_lines
 MERGED = "merged"
 
 _LOADED_READING = StructType([*schemas.READING, StructField("file_name", StringType())])
+_MERGED_READING = StructType([*schemas.READING, StructField("source", StringType())])
 _STATION_MONTH = ["station", "month"]
 
 
@@ -65,9 +66,12 @@ def merge_feed(archive: DataFrame, feed: DataFrame, output: str) -> DataFrame:
 
     The table appears whole or not at all. If it is already there, it is the result.
     """
-    merged = apply_messages(archive, latest_messages(feed))
-    path = (Folder(archive.sparkSession, output) / MERGED).publish(merged.write.parquet)
-    return archive.sparkSession.read.schema(merged.schema).parquet(path)
+    spark = archive.sparkSession
+
+    def write(path: str) -> None:
+        apply_messages(archive, materialise(latest_messages(feed))).write.parquet(path)
+
+    return spark.read.schema(_MERGED_READING).parquet((Folder(spark, output) / MERGED).publish(write))
 
 
 class StoredStatistics:
@@ -88,10 +92,11 @@ class StoredStatistics:
         """
         latest = materialise(latest_messages(feed))
         touched = materialise(with_month(latest).select(*_STATION_MONTH).distinct())
-        # A small feed narrows the archive during the scan. A large one is matched after
-        # aggregating, which spares the archive a shuffle by station.
+        merged = drop_missing(apply_messages(archive, latest))
+        # A small feed narrows the readings during the scan. A large one is matched after
+        # aggregating, which spares them a shuffle by station.
         if fits_broadcast(touched):
-            archive = with_month(archive).join(F.broadcast(touched), _STATION_MONTH, "left_semi")
-        fresh = monthly_summary(drop_missing(apply_messages(archive, latest)))
+            merged = with_month(merged).join(F.broadcast(touched), _STATION_MONTH, "left_semi")
+        fresh = monthly_summary(merged)
         changes = touched.join(fresh, _STATION_MONTH, "left")
         self.table.upsert(changes.withColumn("deleted", F.col("readings").isNull()))

@@ -1,6 +1,7 @@
 """Jobs that fit several models or carry on from saved ones."""
 
 from functools import partial
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -104,14 +105,10 @@ class StoredClimates:
 
         Returns (station, old_cluster, new_cluster, distance, changed) for the stations of either fit.
         """
-        spark = self.folder.spark
-        version = self.labels.changes.next_batch()
         points = materialise(points)
-        if self._version(version).finished():
-            centroids = read_centroids(spark, self._version(version).path, strict=True)
-        else:
-            centroids = kmeans.fit(points, start or self.centroids()).centroids
-            self._version(version).ensure(lambda path: write_centroids(spark, centroids, path))
+        centroids = kmeans.fit(points, start or self.centroids()).centroids
+        version = next(number for number in count(self.labels.changes.next_batch()) if not self._version(number).exists())
+        write_centroids(self.folder.spark, centroids, self._version(version).path)
 
         old = self.labels.read().withColumnRenamed("cluster_id", "old_cluster")
         new = assign(points, centroids).select("station", F.col("cluster_id").alias("new_cluster"), "distance")

@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 from isoclime import schemas
 from isoclime.functions.values import DAY_FIRST
 from isoclime.operators.profiles import slot_rows
+from isoclime.operators.reports import model_scores
 from isoclime.plans import stages
 from isoclime.plans.archive import FileLoader
 from isoclime.queries.inputs import presets, unpack_raw_files
 from isoclime.schemas import ANNUAL, KINDS, MEASURES
-from isoclime.session import concurrently, small_frame
+from isoclime.session import concurrently
 from isoclime.sources import keyed_text
 from isoclime.sources.folders import new_work_folder
 from isoclime.sources.lines import accepted, read_lines, rejected
-from isoclime.sources.models import read_model_lines, saved_centroids
+from isoclime.sources.models import model_folder, read_model_lines, saved_centroids
 from isoclime.sources.observations import is_valid_line, parse_observation_lines
 from isoclime.sources.tables import load_table, save_table
 
@@ -97,17 +98,16 @@ def write_centroids(spark: SparkSession, tables: str, strict: bool = False) -> D
     """Move every saved model by one iteration over the profile files of its kind, and save it."""
     work = new_work_folder(spark, "centroids")
     lines = load_table(spark, tables, "centroid_lines"), load_table(spark, tables, "profile_lines")
-    jobs = [partial(stages.advance_models, *lines, (work / kind).path, kind, strict) for kind in KINDS]
-    sizes = [
-        (model, cluster_id, members)
-        for steps in concurrently(spark, *jobs)
-        for model, step in steps.items()
-        for cluster_id, members in zip(step.after.ids, step.members)
-    ]
-    members = small_frame(spark, sizes, "model string, cluster_id long, members long")
-    written = reduce(DataFrame.unionByName, [read_model_lines(work / kind / stages.CENTROIDS, kind) for kind in KINDS])
-    centroids = accepted(keyed_text.parse_centroid_lines(written), strict=True).join(members, ["model", "cluster_id"])
-    return slot_rows(centroids, "slot").select("model", "cluster_id", "slot", *MEASURES, "members")
+
+    def advance(kind: str) -> DataFrame:
+        steps = stages.advance_models(*lines, (work / kind).path, kind, strict)
+        paths = {model: model_folder(work / kind / stages.CENTROIDS, model).path for model in steps}
+        written = saved_centroids(keyed_text.of_kind(read_model_lines(spark, paths), kind), strict=True)
+        return written.join(model_scores(spark, steps), ["model", "cluster_id"])
+
+    centroids = reduce(DataFrame.unionByName, concurrently(spark, *(partial(advance, kind) for kind in KINDS)))
+    members = F.col("stations").alias("members")
+    return slot_rows(centroids, "slot").select("model", "cluster_id", "slot", *MEASURES, members)
 
 
 def write_members(spark: SparkSession, tables: str, strict: bool = False) -> DataFrame:

@@ -6,6 +6,7 @@ from isoclime.operators.feed import apply_messages, latest_messages
 from isoclime.plans.archive import StoredStatistics, merge_feed
 from isoclime.plans.refits import StoredClimates
 from isoclime.queries.inputs import monthly_mean_points, presets
+from isoclime.session import materialise
 from isoclime.sources.folders import new_work_folder
 from isoclime.sources.tables import load_table
 
@@ -29,7 +30,8 @@ def recluster_warm_start(spark: SparkSession, tables: str) -> DataFrame:
     archive, feed = _archive_and_feed(spark, tables)
     stored = StoredClimates(new_work_folder(spark, "climates"))
     stored.fit(monthly_mean_points(archive), presets(spark, tables))
-    return stored.fit(monthly_mean_points(apply_messages(archive, latest_messages(feed))))
+    merged = apply_messages(archive, materialise(latest_messages(feed)))
+    return stored.fit(monthly_mean_points(merged))
 
 
 def _archive_and_feed(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:

@@ -78,16 +78,21 @@ class KeyedTable:
         if "deleted" not in changes.columns:
             changes = changes.withColumn("deleted", F.lit(False))
         self.changes.append(changes, batch)
-        if (batch + 1) % BATCHES_PER_SNAPSHOT == 0:
-            self.snapshots.append(self._latest(), max(self.changes.batches(after=batch - 1)))
+        _, since = self._current_batches()
+        if len(since) >= BATCHES_PER_SNAPSHOT:
+            self.snapshots.append(self._latest(), since[-1])
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows; with `matching`, only those that agree with it in its key columns."""
         return self._latest(matching).where(~F.col("deleted")).select(*self.schema.names)
 
-    def _latest(self, matching: DataFrame | None = None) -> DataFrame:
+    def _current_batches(self) -> tuple[list[int], list[int]]:
+        """The last snapshot, if there is one, and the batches of changes since."""
         snapshot = self.snapshots.batches()[-1:]
-        since = self.changes.batches(after=max(snapshot, default=-1))
+        return snapshot, self.changes.batches(after=max(snapshot, default=-1))
+
+    def _latest(self, matching: DataFrame | None = None) -> DataFrame:
+        snapshot, since = self._current_batches()
         rows = self.changes.read_batches(since)
         if snapshot:
             rows = rows.unionByName(self.snapshots.read_batches(snapshot))

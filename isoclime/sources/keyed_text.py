@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from isoclime import schemas
 from isoclime.errors import require_choice
-from isoclime.functions.values import parse_number
+from isoclime.functions.values import NUMBER, all_finite, is_finite, parse_number
 from isoclime.schemas import KINDS, LAST_PERIOD, MEASURES, MONTHLY, SLOTS
 from isoclime.sources.lines import accepted, read_lines, typed_records, write_lines
 
@@ -121,16 +121,15 @@ def _by_kind(values: Mapping[str, int]) -> Column:
 
 
 def _parse_slot_lines(lines: DataFrame, schema: StructType, key_pattern: str, require_complete: bool) -> DataFrame:
-    texts = {f"{measure}_text": F.split(F.get("fields", at), ";") for at, measure in enumerate(MEASURES, start=1)}
-    split = _with_fields(lines).withColumns(texts)
-    values = [F.get("fields", 0).try_cast(schema[0].dataType), *(F.transform(name, parse_number) for name in texts)]
-    slots = _by_kind(SLOTS)
-    numbers = F.size(F.array_compact(F.concat(*MEASURES)))
+    key, *lists = (F.get("fields", position) for position in range(3))
+    values = [key.try_cast(schema[0].dataType), *(F.split(text, ";").try_cast("array<double>") for text in lists)]
+    slot, slots, numbers = f"(?:{NUMBER}|{EMPTY_SLOT})", _by_kind(SLOTS), F.concat(*MEASURES)
+    largest = F.greatest(F.array_max(numbers), -F.array_min(numbers), F.lit(0.0))
     checks = {
         "shape": _has_shape(key_pattern),
         "slots": (F.size("temperature") == slots) & (F.size("humidity") == slots),
-        "number": numbers == F.size(F.array_remove(F.concat(*texts), EMPTY_SLOT)),
+        "number": F.col("line").rlike(rf"\t{slot}(?:[;,]{slot})*+\z") & is_finite(largest),
     }
     if require_complete:
-        checks["incomplete"] = numbers == slots * len(MEASURES)
-    return typed_records(split, schema, values, checks).drop("fields", *texts)
+        checks["incomplete"] = all_finite(numbers)
+    return typed_records(_with_fields(lines), schema, values, checks).drop("fields")

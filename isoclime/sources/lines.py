@@ -10,12 +10,17 @@ null marker would also swallow a station of that name.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from isoclime import schemas
 from isoclime.errors import RejectedInput
+from isoclime.functions.values import computed_once
+from isoclime.operators.grouping import lookup, running_totals
+from isoclime.session import materialise
+
+PLACE = ("file_name", "split", "position")
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _ORIGIN_COLUMNS = ("line_id", "file_name", "model", "kind", "line", "reason")
@@ -38,24 +43,27 @@ def _with_file_name(files: DataFrame) -> DataFrame:
     return files.select(F.col("_metadata.file_path").alias("file_name"), "line")
 
 
-def read_numbered_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """(line_id, file_name, line), numbered from 0 through the files in name order.
-
-    A first pass counts the lines of each file split. Only those counts are sorted, never the lines.
-    """
-    lines = spark.read.schema(schemas.LINE).text(path)
-    lines = lines.select(
+def read_placed_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Lines with the columns of `PLACE`, which sort them as written, through the files in name order."""
+    return spark.read.schema(schemas.LINE).text(path).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("position"),
         "line",
     )
-    splits = lines.groupBy("file_name", "split").agg(F.count("*").alias("lines"), F.max("position").alias("last"))
-    lines_so_far = F.sum("lines").over(Window.orderBy("file_name", "split"))
-    offsets = splits.select("file_name", "split", (lines_so_far - 1 - F.col("last")).alias("offset"))
-    return lines.join(offsets, ["file_name", "split"]).select(
-        (F.col("position") + F.col("offset")).alias("line_id"), "file_name", "line"
-    )
+
+
+def read_numbered_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """(line_id, file_name, line), numbered from 0 through the files in name order.
+
+    A first pass counts the lines of each file split. Only those counts are sorted, never the lines.
+    """
+    lines, split = read_placed_lines(spark, path), ["file_name", "split"]
+    counts = lines.groupBy(*split).agg(F.count("*").alias("lines"), F.max("position").alias("last"))
+    totals = running_totals(counts, [], split, {"so_far": F.col("lines")})
+    offsets = materialise(totals.select(*split, (F.col("so_far") - 1 - F.col("last")).alias("offset")))
+    line_id = F.col("position") + F.col("offset")
+    return lookup(lines, offsets, split).select(line_id.alias("line_id"), "file_name", "line")
 
 
 def write_lines(rows: DataFrame, line: Column, path: str) -> None:
@@ -81,10 +89,7 @@ def typed_records(
         {field.name: value.cast(field.dataType) for field, value in zip(schema, values, strict=True)}
     )
     reason = F.coalesce(*(F.when(passed, None).otherwise(F.lit(name)) for name, passed in checks.items()))
-    # Spark would copy all of the parsing into each later filter on a field. It moves no filter
-    # through a generator, so passing the record through one parses every line exactly once.
-    record = F.inline(F.array(F.struct(*schema.names, reason.alias("reason"))))
-    return typed.select(*lines.columns, record)
+    return typed.select(*lines.columns, computed_once(*schema.names, reason.alias("reason")))
 
 
 def accepted(parsed: DataFrame, strict: bool = False) -> DataFrame:

@@ -1,18 +1,21 @@
 """Saving and loading centroids. A model is a handful of lines, so it is written without a Spark job."""
 
-import re
+from collections.abc import Mapping
+from functools import reduce
+from urllib.parse import quote
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from isoclime import schemas
 from isoclime.operators.centroids import Centroids, collect_models
 from isoclime.operators.grouping import latest_per_key
 from isoclime.schemas import MEASURES, MONTHLY
 from isoclime.session import small_frame
 from isoclime.sources.folders import Folder
 from isoclime.sources.keyed_text import of_kind, parse_centroid_lines
-from isoclime.sources.lines import accepted, read_numbered_lines
+from isoclime.sources.lines import PLACE, accepted, read_placed_lines
 
 
 def write_centroids(spark: SparkSession, centroids: Centroids, path: str) -> None:
@@ -37,9 +40,18 @@ def saved_models(lines: DataFrame, kind: str, strict: bool = False) -> dict[str,
     return collect_models(saved_centroids(of_kind(lines, kind), strict), F.col("model"))
 
 
+def read_model_lines(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
+    """(line_id, model, line) from each model's file or folder. The ids serve only to order the lines."""
+    lines = [
+        read_placed_lines(spark, path).select(F.struct(*PLACE).alias("line_id"), F.lit(model).alias("model"), "line")
+        for model, path in paths.items()
+    ]
+    return reduce(DataFrame.unionAll, lines) if lines else small_frame(spark, [], schemas.MODEL_LINE).drop("kind")
+
+
 def read_centroids(spark: SparkSession, path: str, kind: str = MONTHLY, strict: bool = False) -> Centroids:
     """Load the one model in a file or folder, to label stations with or to start a fit from."""
-    models = saved_models(read_numbered_lines(spark, path).withColumn("model", F.lit(path)), kind, strict)
+    models = saved_models(read_model_lines(spark, {path: path}), kind, strict)
     if not models:
         raise ValueError(f"no valid {kind} centroid in {path}")
     return models[path]
@@ -47,12 +59,4 @@ def read_centroids(spark: SparkSession, path: str, kind: str = MONTHLY, strict:
 
 def model_folder(parent: Folder, model: str) -> Folder:
     """A model's own folder. The name is escaped, so that it can never point anywhere else."""
-    escaped = re.sub(r"[^\w.\x80-\U0010ffff-]", lambda match: f"%{ord(match[0]):02X}", model)
-    return parent / f"model={escaped}"
-
-
-def read_model_lines(parent: Folder, kind: str) -> DataFrame:
-    """(line, model, kind) for all the model folders in `parent`, which Spark reads as partitions."""
-    spark, schema = parent.spark, "line string, model string"
-    lines = spark.read.schema(schema).text(parent.path) if parent.exists() else small_frame(spark, [], schema)
-    return of_kind(lines, kind)
+    return parent / f"model-{quote(model, safe='')}"

@@ -1,5 +1,9 @@
 """Streaming jobs on the feed, whose messages may be repeated, late, corrected or withdrawn."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from isoclime.operators import feed
@@ -44,7 +48,18 @@ class MonthWindows(AggregateJob):
         self.table = KeyedTable(folder / "windows", columns, ["station", "month_start"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return feed.month_windows(feed.live_readings(stream).dropDuplicates(["message_id"]), self.grace_days)
+        messages = feed.live_readings(stream)
+        distinct = messages.mapInArrow(_without_copies, messages.schema).dropDuplicates(["message_id"])
+        return feed.month_windows(distinct, self.grace_days)
+
+
+def _without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Thin out copies before the shuffle, which streaming deduplication doesn't do by itself.
+
+    A message that is redelivered without end would otherwise flood a single task.
+    """
+    for batch in batches:
+        yield batch.take(np.unique(batch["message_id"].to_numpy(), return_index=True)[1])
 
 
 class RecordAlerts(StreamJob):

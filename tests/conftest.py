@@ -7,8 +7,8 @@ import pytest
 
 from isoclime.session import build_session
 from isoclime.sources.folders import Folder
-
-pytest.register_assert_rewrite("tests.support")
+from tests import samples
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -35,3 +35,8 @@ def sample_data() -> Path:
 @pytest.fixture
 def folder(spark, tmp_path) -> Folder:
     return Folder(spark, tmp_path / "output")
+
+
+@pytest.fixture(scope="session")
+def odd_tables(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("odd"), **samples.odd_tables())

@@ -23,3 +23,8 @@ def check(spark, name, tables):
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_on_sample_tables(spark, sample_data, name):
     assert len(check(spark, name, sample_data / "sf0.01")) > 0
+
+
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_on_odd_rows(spark, odd_tables, name):
+    assert len(check(spark, name, odd_tables)) > 0
