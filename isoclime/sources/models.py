@@ -25,6 +25,8 @@ def write_centroids(spark: SparkSession, centroids: Centroids, path: str) -> Non
         lists = (";".join(map(repr, slots.tolist())) for slots in np.split(vector, len(MEASURES)))
         lines.append(f"{cluster_id}\t{','.join(lists)}\n")
     folder = Folder(spark, path)
+    if folder.exists():
+        raise FileExistsError(path)
     folder.write_file("part-00000.txt", "".join(lines))
     folder.mark_finished()
 

@@ -1,6 +1,7 @@
 """Helpers for building small tables and comparing results."""
 
 import math
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -52,6 +53,27 @@ def text_lines(folder) -> list[str]:
     return [line for file in files for line in file.read_text().split("\n")[:-1]]
 
 
+@contextmanager
+def spark_setting(spark, name: str, value):
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def fail_once(monkeypatch, owner, method: str) -> None:
+    """Make the next call of a method fail as if the process had been stopped just then."""
+    original = getattr(owner, method)
+
+    def fail(*_):
+        monkeypatch.setattr(owner, method, original)
+        raise InterruptedError
+
+    monkeypatch.setattr(owner, method, fail)
+
+
 def plan_of(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
