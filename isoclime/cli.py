@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from isoclime import schemas
 from isoclime.functions.values import TIME_FORMATS, YEAR_FIRST
 from isoclime.operators import outliers, starts
+from isoclime.operators.centroids import Centroids
 from isoclime.operators.kmeans import StopRule
 from isoclime.operators.statistics import STATISTICS
 from isoclime.plans import analysis, archive, clustering, refits, stages
@@ -50,7 +51,7 @@ ARGUMENTS = {
     "--kind": dict(choices=KINDS, default=MONTHLY, help="profiles by month, or long-run means (default: monthly)"),
     "--centroids": dict(metavar="PATH", help="saved centroids to use in place of the built-in presets"),
     "--models": dict(metavar="PATH", nargs="+", required=True, help="a file or folder of centroids per model"),
-    "--clusters": dict(type=int, default=starts.CLUSTERS, help="how many, unless centroids are given (default: 4)"),
+    "--clusters": dict(type=int, help="how many, when not starting from given centroids (default: 4)"),
     "--elbow": dict(action="store_true", help="choose the number of clusters from the elbow curve"),
     "--seed": dict(type=int, default=starts.SEED),
     "--tolerance": dict(type=float, default=StopRule.tolerance, help="largest move that counts as settled"),
@@ -94,7 +95,7 @@ def _cluster(spark: SparkSession, args: Namespace) -> None:
         args.statistic,
         args.start,
         kind=args.kind,
-        presets=_centroids(spark, args.centroids, args.kind),
+        presets=_centroids(spark, args.centroids, args.kind) if args.centroids else None,
         clusters=args.clusters,
         seed=args.seed,
         stop=StopRule(args.tolerance, args.max_rounds),
@@ -151,7 +152,7 @@ def _recluster(spark: SparkSession, args: Namespace) -> None:
 def _analyse(spark: SparkSession, args: Namespace) -> None:
     """fit Euclidean clusters to profile files and write the tables behind the plots"""
     lines, excluded = read_numbered_lines(spark, args.input), _stations(spark, args.exclude)
-    clusters = None if args.elbow else args.clusters
+    clusters = None if args.elbow else args.clusters or starts.CLUSTERS
     labels, _ = analysis.analyse_profiles(lines, args.output, args.kind, excluded, clusters, args.seed, args.strict)
     _show_sizes(labels, "cluster_id", "inertia")
 
@@ -218,7 +219,7 @@ def _query(spark: SparkSession, args: Namespace) -> None:
         result.show()
 
 
-def _centroids(spark: SparkSession, path: str | None, kind: str):
+def _centroids(spark: SparkSession, path: str | None, kind: str) -> Centroids:
     return read_centroids(spark, path, kind, strict=True) if path else starts.default_presets(kind)
 
 

@@ -18,6 +18,9 @@ MANHATTAN = "manhattan"
 EUCLIDEAN = "euclidean"
 METRICS = (MANHATTAN, EUCLIDEAN)
 
+# Each metric in SQL: what a coordinate's difference adds to the sum, and what becomes of that sum.
+_FORMULAS = {MANHATTAN: ("abs({0})", "{0}"), EUCLIDEAN: ("({0}) * ({0})", "sqrt({0})")}
+
 # Distances this close count as equal, so that rounding never decides between two choices.
 TIE_TOLERANCE = 1e-9
 
@@ -49,7 +52,7 @@ def distance(point: str, centroid: str | Sequence[float], width: int, metric: st
     A sum that is written out term by term is compiled, and several times as fast as the compact form,
     which Spark interprets. Long vectors always get the compact form.
     """
-    term, root = ("abs({})", "") if require_choice("metric", metric, METRICS) == MANHATTAN else ("({0}) * ({0})", "sqrt")
+    term, whole = _FORMULAS[require_choice("metric", metric, METRICS)]
     if isinstance(centroid, str):
         coordinates = [f"{centroid}[{at}]" for at in range(width)]
     else:
@@ -59,7 +62,7 @@ def distance(point: str, centroid: str | Sequence[float], width: int, metric: st
         summed = " + ".join(term.format(f"{point}[{at}] - {value}") for at, value in enumerate(coordinates))
     else:
         summed = f"aggregate(zip_with({point}, {centroid}, (a, b) -> {term.format('a - b')}), 0D, (a, b) -> a + b)"
-    return F.expr(f"{root}({summed})")
+    return F.expr(whole.format(summed))
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 
@@ -18,6 +17,7 @@ from isoclime.functions.vectors import MANHATTAN, distance_matrix, lengths
 
 SKETCH_WIDTH = 8
 _LEAF_POINTS = 192
+_PAIRS_AT_ONCE = 262_144
 
 # Bounds are relaxed by this fraction of a vector's size, far more than rounding can move a sketch.
 _ROUNDING = 1e-12
@@ -55,7 +55,9 @@ class CellTree:
             rows = pending.pop(node)
             if len(rows):
                 axes[node] = rows.var(axis=0).argmax()
-                cuts[node] = np.median(rows[:, axes[node]])
+                values = rows[:, axes[node]]
+                # Stay below the largest value, or a node where most rows share it would never split.
+                cuts[node] = min(np.median(values), np.nextafter(values.max(), -np.inf))
             above = rows[:, axes[node]] > cuts[node]
             pending[2 * node], pending[2 * node + 1] = rows[~above], rows[above]
         return cls(axes, cuts)
@@ -114,7 +116,8 @@ class Search:
 
     def cells_in_reach(self, boxes: np.ndarray, queries: np.ndarray, radii: np.ndarray) -> Iterator[tuple]:
         """Each cell, with the queries that have to look into it. `radii` may shrink along the way."""
-        sketches, margins, cells = queries @ self.sketch, self._margins(queries), len(boxes) // 2
+        sketches, cells = queries @ self.sketch, len(boxes) // 2
+        margins = self.tolerance + _ROUNDING * np.abs(queries).sum(axis=1)
         pending = [(1, np.arange(len(queries)))]
         while pending:
             node, rows = pending.pop()
@@ -136,39 +139,55 @@ class Search:
         sketches = candidates @ self.sketch
         tree = CellTree.split(sketches, len(candidates) // max(_LEAF_POINTS, 4 * self.count))
         leaves = rows_by_value(tree.locate(sketches))
-        own = tree.locate(queries @ self.sketch)
-        at_home = [(leaf, rows) for leaf, rows in rows_by_value(own).items() if leaf in leaves]
-        for leaf, rows in at_home:
-            if len(leaves[leaf]) >= self.count and np.isinf(radii[rows]).all():
-                distances = distance_matrix(candidates[leaves[leaf]], queries[rows], self.metric)
-                radii[rows] = np.partition(distances, self.count - 1, axis=0)[self.count - 1]
-
         corners = {leaf: (sketches[rows].min(axis=0), sketches[rows].max(axis=0)) for leaf, rows in leaves.items()}
-        in_reach = self.cells_in_reach(nested_boxes(len(tree), corners), queries, radii)
-        best = np.repeat(radii[:, None], self.count, axis=1)
-        found = [(np.empty(0, dtype=int), np.empty(0, dtype=int), np.empty(0))]
-        for leaf, rows in chain(at_home, ((leaf, rows[own[rows] != leaf]) for leaf, rows in in_reach)):
-            passed = may_be_within(candidates[leaves[leaf]], queries[rows], radii[rows] + self.tolerance, self.metric)
-            near, asker = np.divmod(np.flatnonzero(passed), len(rows))
-            query, candidate = rows[asker], leaves[leaf][near]
-            distances = lengths(queries[query] - candidates[candidate], self.metric)
-
-            closer = distances < radii[query]
-            improved, place = np.unique(query[closer], return_inverse=True)
-            offers = np.full((len(improved), len(passed)), np.inf)
-            offers[place, near[closer]] = distances[closer]
-            best[improved] = np.partition(np.hstack([best[improved], offers]), self.count - 1)[:, : self.count]
-            radii[improved] = best[improved, -1]
-            keep = distances <= radii[query] + self.tolerance
-            found.append((query[keep], candidate[keep], distances[keep]))
-        return self._first_matches(*map(np.concatenate, zip(*found)), radii)
-
-    def _first_matches(self, query: np.ndarray, candidate: np.ndarray, distances: np.ndarray, radii: np.ndarray):
-        order = np.flatnonzero(distances <= radii[query] + self.tolerance)
+
+        # A query's own leaf comes first, because its matches shrink the radius the most.
+        matches, own = _Matches(self, queries, radii, candidates), tree.locate(queries @ self.sketch)
+        for leaf, rows in rows_by_value(own).items():
+            if leaf in leaves:
+                matches.compare(rows, leaves[leaf])
+        for leaf, rows in self.cells_in_reach(nested_boxes(len(tree), corners), queries, radii):
+            matches.compare(rows[own[rows] != leaf], leaves[leaf])
+        return matches.best()
+
+
+class _Matches:
+    """The pairs that one block's search has found so far, and the radii that follow from them."""
+
+    def __init__(self, search: Search, queries: np.ndarray, radii: np.ndarray, candidates: np.ndarray):
+        self.metric, self.count, self.tolerance = search.metric, search.count, search.tolerance
+        self.queries, self.radii, self.candidates = queries, radii, candidates
+        self.shortest = np.repeat(radii[:, None], self.count, axis=1)
+        self.pairs = [(np.empty(0, dtype=int), np.empty(0, dtype=int), np.empty(0))]
+
+    def compare(self, rows: np.ndarray, leaf: np.ndarray) -> None:
+        step = max(1, _PAIRS_AT_ONCE // len(leaf))
+        for start in range(0, len(rows), step):
+            self._compare(rows[start : start + step], leaf)
+
+    def best(self) -> tuple[np.ndarray, ...]:
+        query, candidate, distances = map(np.concatenate, zip(*self.pairs))
+        order = np.flatnonzero(distances <= self.radii[query] + self.tolerance)
         order = order[np.lexsort((candidate[order], distances[order], query[order]))]
         if not self.tolerance:
-            order = order[np.arange(len(order)) - np.searchsorted(query[order], query[order]) < self.count]
+            rank = np.arange(len(order)) - np.searchsorted(query[order], query[order])
+            order = order[rank < self.count]
         return query[order], candidate[order], distances[order]
 
-    def _margins(self, queries: np.ndarray) -> np.ndarray:
-        return self.tolerance + _ROUNDING * np.abs(queries).sum(axis=1)
+    def _compare(self, rows: np.ndarray, leaf: np.ndarray) -> None:
+        asking, offered, last = self.queries[rows], self.candidates[leaf], self.count - 1
+        if len(leaf) >= self.count and np.isinf(self.radii[rows]).all():
+            self.radii[rows] = np.partition(distance_matrix(offered, asking, self.metric), last, axis=0)[last]
+        passed = may_be_within(offered, asking, self.radii[rows] + self.tolerance, self.metric)
+        near, asker = np.divmod(np.flatnonzero(passed), len(rows))
+        query, distances = rows[asker], lengths(asking[asker] - offered[near], self.metric)
+
+        closer = distances < self.radii[query]
+        improved, place = np.unique(query[closer], return_inverse=True)
+        offers = np.full((len(improved), len(leaf)), np.inf)
+        offers[place, near[closer]] = distances[closer]
+        self.shortest[improved] = np.partition(np.hstack([self.shortest[improved], offers]), last)[:, : self.count]
+        self.radii[improved] = np.minimum(self.radii[improved], self.shortest[improved, last])
+
+        keep = distances <= self.radii[query] + self.tolerance
+        self.pairs.append((query[keep], leaf[near[keep]], distances[keep]))

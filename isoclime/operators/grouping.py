@@ -12,6 +12,7 @@ from isoclime.errors import require_choice
 from isoclime.session import materialise, shuffle_partitions, small_frame
 
 BROADCAST_BYTES = 32 << 20
+LEAST_TASK_BYTES = 512 << 10
 
 # A join salts this many of its most frequent keys. Any other key holds under a thousandth of the rows.
 SALTED_KEYS = 1_000
@@ -22,6 +23,20 @@ DIRECT_SUM_PARTITIONS = 64
 _PARTIAL_SUMS = StructType([StructField("sums", ArrayType(DoubleType()))])
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Even out stored rows that are costly to process but would keep only a few of the cores busy.
+
+    That happens to a table of moderate size in one or two row groups or compressed files. Small
+    tables, and large ones that already have a partition for every core, are left as they are.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() // LEAST_TASK_BYTES)
+    if tasks < 4 or rows.rdd.getNumPartitions() > 2 * cores:
+        return rows
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return rows.repartition(tasks) if max(sizes, default=0) > 2 * sum(sizes) / tasks else rows
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key that is highest in `order`. Each task shuffles one row per key at most."""
     others = [name for name in rows.columns if name not in keys]

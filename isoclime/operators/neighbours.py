@@ -28,7 +28,7 @@ from isoclime.functions.vectors import MANHATTAN, METRICS, TIE_TOLERANCE, array_
 from isoclime.operators.cells import CellTree, Search, nested_boxes, sketch_matrix
 from isoclime.operators.grouping import lookup
 from isoclime.operators.starts import lot
-from isoclime.session import materialise, shuffle_partitions, small_frame
+from isoclime.session import materialise, small_frame
 
 EXACT = 1.0
 
@@ -179,7 +179,8 @@ class NeighbourIndex:
             F.explode(F.sequence(first, first + count - 1).cast("array<int>")).alias("lane"),
         )
         # Lanes are few and heavy on computing, so each gets a task; hashing would pile some up.
-        left, right = (side.repartitionById(max(int(lanes.sum()), 1), "lane").groupBy("lane") for side in (askers, copies))
+        tasks = max(int(lanes.sum()), 1)
+        left, right = (side.repartitionById(tasks, "lane").groupBy("lane") for side in (askers, copies))
         return left.cogroup(right)
 
     def _ranked(self, edges: DataFrame) -> DataFrame:

@@ -114,7 +114,7 @@ def with_absent_months(profiles: DataFrame) -> DataFrame:
     """
     gaps = F.zip_with(*map(finite_slots, MEASURES), lambda left, right: left.isNull() | right.isNull())
     incomplete = profiles.where(~is_complete()).withColumn("gaps", gaps)
-    present = {name: F.zip_with("gaps", finite_slots(name), lambda gap, value: F.when(~gap, value)) for name in MEASURES}
+    present = {name: F.zip_with("gaps", finite_slots(name), lambda gap, slot: F.when(~gap, slot)) for name in MEASURES}
     months = F.array_compact(F.transform("gaps", lambda gap, position: F.when(gap, position + 1)))
     return incomplete.withColumns({**present, "absent_months": months}).drop("gaps")
 

@@ -13,15 +13,17 @@ The output folder holds the job's settings and a subfolder per stage:
 ``members``           the stations of each cluster (text)
 ====================  ==============================================================
 
-Every stage is computed from the saved stages before it. A job that stopped anywhere therefore goes
-on from its last finished stage, with the same result as if it had never stopped.
+Every stage is computed from the saved stages before it, which also fixes the order in which values
+are added up. A job that stopped anywhere therefore goes on from its last finished stage, and writes
+the same digits as if it had never stopped.
 """
 
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from dataclasses import asdict, dataclass, replace
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +46,10 @@ from isoclime.sources.models import read_centroids, write_centroids
 PRESET, RANDOM = STARTS = ("preset", "random")
 SETTINGS_FILE = "settings.json"
 HISTORY = "history"
+LABEL_COLUMNS = (
+    "station string, features array<double>, cluster_id long, distance double, start_id long, rounds int, "
+    "converged boolean"
+)
 
 
 @dataclass(frozen=True)
@@ -54,7 +60,7 @@ class Settings:
     kind: str
     statistic: str
     start: str
-    presets: list | None
+    presets: list
     clusters: int
     seed: int
     tolerance: float
@@ -67,8 +73,10 @@ class Settings:
         require_choice("statistic", self.statistic, STATISTICS)
         require_choice("start", self.start, STARTS)
         require_choice("time_format", self.time_format, TIME_FORMATS)
+        if self.clusters < 1 or len(self.presets) != (self.clusters if self.start == PRESET else 0):
+            raise ValueError("give either presets, or start='random' and a positive number of clusters")
         width = SLOTS[self.kind] * len(MEASURES)
-        if any(len(vector) != width for _, vector in self.presets or ()):
+        if any(len(vector) != width for _, vector in self.presets):
             raise ValueError(f"{self.kind} presets need {width} values each")
 
 
@@ -81,7 +89,7 @@ def cluster_stations(
     *,
     kind: str = MONTHLY,
     presets: Centroids | None = None,
-    clusters: int = starts.CLUSTERS,
+    clusters: int | None = None,
     seed: int = starts.SEED,
     stop: StopRule = StopRule(),
     time_format: str = YEAR_FIRST,
@@ -98,15 +106,16 @@ def cluster_stations(
     With `pause_after_round` the job stops once that iteration is saved and returns nothing. Running
     it again, or `resume`, finishes it.
     """
-    preset_list = None
     if start == PRESET:
-        preset_list = [list(pair) for pair in (presets or starts.default_presets(kind)).as_dict().items()]
+        presets = presets or starts.default_presets(kind)
+    if clusters is None:
+        clusters = len(presets) if presets else starts.CLUSTERS
     settings = Settings(
-        input_folder=str(input_folder),
+        input_folder=Folder(spark, input_folder).address(),
         kind=kind,
         statistic=statistic,
         start=start,
-        presets=preset_list,
+        presets=[list(pair) for pair in presets.as_dict().items()] if presets else [],
         clusters=clusters,
         seed=seed,
         tolerance=stop.tolerance,
@@ -139,6 +148,8 @@ def _claim(output: Folder, settings: Settings) -> None:
     elif any(not name.startswith(("_", ".")) for name in output.names()):
         raise FileExistsError(f"{output.path} is neither empty nor the output of an earlier run")
     else:
+        # Fails on a mistyped input path before that path is recorded as the job's.
+        read_lines(output.spark, settings.input_folder)
         output.write_file(SETTINGS_FILE, json.dumps(asdict(settings)))
 
 
@@ -156,38 +167,42 @@ class _Run:
         rounds, centroids, converged = self._fit(min(pause_after_round or self.stop.max_rounds, self.stop.max_rounds))
         if pause_after_round:
             return None
-        (self.output / stages.CENTROIDS).ensure(lambda path: write_centroids(self.spark, centroids, path))
-        path = (self.output / stages.LABELS).ensure(lambda path: self._label(centroids, rounds, converged, path))
-        labels = self.spark.read.parquet(path)
-        (self.output / stages.MEMBERS).ensure(lambda path: stages.write_members_report(labels, path))
+        self._stage(stages.CENTROIDS, lambda path: write_centroids(self.spark, centroids, path))
+        path = self._stage(stages.LABELS, lambda path: self._labels(centroids, rounds, converged).write.parquet(path))
+        labels = self.spark.read.schema(LABEL_COLUMNS).parquet(path)
+        self._stage(stages.MEMBERS, lambda path: stages.write_members_report(labels, path))
         return labels
 
+    def _stage(self, name: str, write: Callable[[str], None]) -> str:
+        return (self.output / name).ensure(write)
+
     def _prepare_profiles(self) -> None:
+        if not all((self.output / name).finished() for name in (stages.QUARANTINE, stages.STATISTICS)):
+            self._digest_raw_lines()
+        self._check(stages.QUARANTINE, "malformed lines")
+        self._stage(stages.PROFILES, self._write_profiles)
+        if self.settings.kind == MONTHLY:
+            self._stage(stages.INCOMPLETE, lambda path: stages.incomplete_stations(self._profiles).write.parquet(path))
+            self._check(stages.INCOMPLETE, "stations that lack a month")
+
+    def _digest_raw_lines(self) -> None:
+        kind, lines = self.settings.kind, read_lines(self.spark, self.settings.input_folder)
+        digest = stages.LineDigest(lines, [kind], self.settings.statistic, self.settings.time_format)
+        concurrently(
+            self.spark,
+            partial(self._stage, stages.QUARANTINE, digest.malformed().write.parquet),
+            partial(self._stage, stages.STATISTICS, partial(keyed_text.write_period_stats, digest.statistics(kind))),
+        )
+
+    def _write_profiles(self, path: str) -> None:
         kind = self.settings.kind
-        quarantine, statistics = self.output / stages.QUARANTINE, self.output / stages.STATISTICS
-        if not (quarantine.finished() and statistics.finished()):
-            lines = read_lines(self.spark, self.settings.input_folder)
-            digest = stages.LineDigest(lines, [kind], self.settings.statistic, self.settings.time_format)
-            concurrently(
-                self.spark,
-                lambda: quarantine.ensure(digest.malformed().write.parquet),
-                lambda: statistics.ensure(lambda path: keyed_text.write_period_stats(digest.statistics(kind), path)),
-            )
-        self._check(quarantine, "malformed lines")
-
-        def write_profiles(path: str) -> None:
-            saved = keyed_text.read_period_stats(self.spark, statistics.path, kind, strict=True)
-            keyed_text.write_profiles(build_profiles(saved, kind), path)
-
-        (self.output / stages.PROFILES).ensure(write_profiles)
-        if kind == MONTHLY:
-            incomplete = self.output / stages.INCOMPLETE
-            incomplete.ensure(lambda path: stages.incomplete_stations(self._profiles).write.parquet(path))
-            self._check(incomplete, "stations that lack a month")
-
-    def _check(self, set_aside: Folder, what: str) -> None:
+        statistics = keyed_text.read_period_stats(self.spark, (self.output / stages.STATISTICS).path, kind, strict=True)
+        keyed_text.write_profiles(build_profiles(statistics, kind), path)
+
+    def _check(self, set_aside: str, what: str) -> None:
         if self.settings.strict:
-            require_empty(self.spark.read.parquet(set_aside.path), f"{what} (see {set_aside.path})")
+            path = (self.output / set_aside).path
+            require_empty(self.spark.read.parquet(path), f"{what} (see {path})")
 
     @cached_property
     def _profiles(self) -> DataFrame:
@@ -230,7 +245,7 @@ class _Run:
         fit = kmeans.fit(self._points, latest, stop=replace(self.stop, max_rounds=last_round - saved), on_step=save)
         return saved + fit.rounds, fit.centroids, fit.converged
 
-    def _label(self, centroids: Centroids, rounds: int, converged: bool, path: str) -> None:
+    def _labels(self, centroids: Centroids, rounds: int, converged: bool) -> DataFrame:
         start_id = self._draw.start_id("station") if self.settings.start == RANDOM else F.lit(None).cast("long")
         run = {"start_id": start_id, "rounds": F.lit(rounds), "converged": F.lit(converged)}
-        assign(self._points, centroids).withColumns(run).write.parquet(path)
+        return assign(self._points, centroids).withColumns(run)

@@ -107,7 +107,8 @@ class StoredClimates:
         """
         points = materialise(points)
         centroids = kmeans.fit(points, start or self.centroids()).centroids
-        version = next(number for number in count(self.labels.changes.next_batch()) if not self._version(number).exists())
+        numbers = count(self.labels.changes.next_batch())
+        version = next(number for number in numbers if not self._version(number).exists())
         write_centroids(self.folder.spark, centroids, self._version(version).path)
 
         old = self.labels.read().withColumnRenamed("cluster_id", "old_cluster")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from isoclime.functions.values import YEAR_FIRST
 from isoclime.operators import kmeans
 from isoclime.operators.centroids import Centroids, assign
-from isoclime.operators.grouping import latest_per_key
+from isoclime.operators.grouping import latest_per_key, spread
 from isoclime.operators.kmeans import Step
 from isoclime.operators.profiles import build_profiles, exclude_stations, to_features, with_absent_months
 from isoclime.operators.readings import period_of
@@ -78,6 +78,7 @@ def set_aside(rows: DataFrame, folder: Folder, strict: bool, what: str = "lines
 
 
 def incomplete_stations(profiles: DataFrame) -> DataFrame:
+    """(station, absent_months) for the monthly profiles that cannot be clustered."""
     return with_absent_months(profiles).select("station", "absent_months")
 
 
@@ -87,7 +88,7 @@ def write_members_report(labels: DataFrame, path: str) -> None:
 
 def sift(lines: DataFrame, parse: Callable[[DataFrame], DataFrame], quarantine: Folder, strict: bool) -> DataFrame:
     """Parse lines once, set the bad ones aside and return the records of the good ones."""
-    parsed = parse(lines)
+    parsed = parse(spread(lines))
     stored = materialise(parsed.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line"))))
     set_aside(rejected(stored), quarantine, strict)
     return accepted(stored)

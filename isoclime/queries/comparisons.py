@@ -1,4 +1,4 @@
-"""Queries that judge fitted climates, compare ways of fitting them and follow them over the years."""
+"""Queries that assess fitted climates, compare ways of fitting them and follow them over the years."""
 
 from functools import partial
 

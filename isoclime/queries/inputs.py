@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isoclime.operators.centroids import Centroids, collect_centroids
+from isoclime.operators.grouping import spread
 from isoclime.operators.profiles import monthly_profiles, to_points
 from isoclime.operators.readings import drop_missing
 from isoclime.operators.statistics import period_stats
@@ -18,7 +19,7 @@ def usable_readings(spark: SparkSession, tables: str) -> DataFrame:
 
 def catalogue_points(spark: SparkSession, tables: str) -> DataFrame:
     """The complete profiles of the catalogue."""
-    return to_points(load_table(spark, tables, "station_profiles"))
+    return to_points(spread(load_table(spark, tables, "station_profiles")))
 
 
 def monthly_mean_points(readings: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isoclime.operators import linear, profiles
+from isoclime.operators.grouping import spread
 from isoclime.operators.statistics import period_stats
 from isoclime.queries.inputs import catalogue_points, usable_readings
 from isoclime.schemas import MEASURES, MONTHLY
@@ -40,7 +41,7 @@ def to_features(spark: SparkSession, tables: str) -> DataFrame:
 
 def merge_profiles(spark: SparkSession, tables: str) -> DataFrame:
     """Store the catalogue with newer monthly profile files upserted, and return it one row per month."""
-    newer = accepted(parse_profile_lines(of_kind(load_table(spark, tables, "profile_lines"), MONTHLY)))
+    newer = accepted(parse_profile_lines(spread(of_kind(load_table(spark, tables, "profile_lines"), MONTHLY))))
     merged = profiles.upsert_profiles(load_table(spark, tables, "station_profiles"), newer)
     stored = save_table(merged, new_work_folder(spark, "merged-profiles").path)
     months = profiles.slot_rows(stored.withColumns({name: profiles.finite_slots(name) for name in MEASURES}))

@@ -25,6 +25,10 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
+    def address(self) -> str:
+        """The full path with its scheme, which means the same from any working directory."""
+        return self._files.makeQualified(self._location).toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._location)
 
@@ -102,7 +106,7 @@ class Folder:
         return self._location.suffix(f"/{name}")
 
     def _hidden_sibling(self, purpose: str) -> Folder:
-        parent = self._files.makeQualified(self._location).getParent().toString()
+        parent, _, _ = self.address().rpartition("/")
         return Folder(self.spark, parent) / f"_{purpose}-{uuid.uuid4().hex}"
 
     def _rename(self, source, target) -> None:

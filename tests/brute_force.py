@@ -30,7 +30,7 @@ def kmeans(points, start, metric="manhattan", update=np.mean) -> Clustering:
     for rounds in range(1, 101):
         centroids = moved
         labels, gaps = assign(points, centroids, metric)
-        moved = np.array([update(points[labels == at], axis=0) if at in labels else old for at, old in enumerate(moved)])
+        moved = np.array([update(points[labels == at], 0) if at in labels else old for at, old in enumerate(moved)])
         converged = bool(np.abs(moved - centroids).max() <= 0.001)
         if converged:
             break

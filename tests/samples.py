@@ -91,7 +91,8 @@ def odd_tables() -> dict[str, list[tuple]]:
     missing = ["Alpha,not a time,M,70", ",,M", "Alpha,2020-01-05 00:00,err,M", "Alpha,2020-01-05 00:00,7,M,remark"]
     lenient = ["Spaced,2020-01-05 00:00, +1.5e1 ,.5,M,more", "Spaced,2020-02-29 23:59,5.,-0"]
     raw = [(f"clean {number % 3}.csv", line) for number, line in enumerate([*map(raw_line, clean), *lenient])]
-    raw += [("gaps.csv", line) for line in missing] + [("broken.csv", line) for line in [*MALFORMED_LINES, *lenient] * 2]
+    raw += [("gaps.csv", line) for line in missing]
+    raw += [("broken.csv", line) for line in [*MALFORMED_LINES, *lenient] * 2]
 
     vectors = climate_vectors(150, seed=1)
     vectors[100:] = vectors[7]
@@ -132,7 +133,8 @@ def odd_tables() -> dict[str, list[tuple]]:
 
     presets = climate_vectors(4, noise=0)
     models = [("a/b c%", "monthly", profile_line(key, row)) for key, row in zip(("007", 2, 10, 7), presets)]
-    models += [("twins", "monthly", profile_line(key, row)) for key, row in enumerate([*presets[[0, 0]], presets[1] + 500])]
+    twins = [presets[0], presets[0], presets[1] + 500]
+    models += [("twins", "monthly", profile_line(key, row)) for key, row in enumerate(twins)]
     models += [("broken", "monthly", "x\t1,2"), ("plane", "annual", "3\t0,50"), ("plane", "annual", "1\t25,80")]
 
     received, june = datetime(2022, 7, 7, 23, 59, 59), datetime(2022, 6, 30, 23)

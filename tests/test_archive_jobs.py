@@ -4,7 +4,6 @@ from datetime import datetime
 
 import pytest
 
-from isoclime import schemas
 from isoclime.operators import grouping
 from isoclime.operators.centroids import Centroids
 from isoclime.plans.archive import FileLoader, StoredStatistics, merge_feed

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.errors import AnalysisException
 
 from isoclime.errors import RejectedInput, TooFewPoints
 from isoclime.operators import quantiles
@@ -59,7 +60,8 @@ def test_every_stage_is_written(spark, finished):
     for station, ts, *measures in READINGS:
         months[station, ts.month].append(measures)
     means = np.array([np.mean(months[key], axis=0) for key in sorted(months)])
-    fit = brute_force.kmeans(means.reshape(16, 12, 2).transpose(0, 2, 1).reshape(16, 24), default_presets("monthly").vectors)
+    vectors = means.reshape(16, 12, 2).transpose(0, 2, 1).reshape(16, 24)
+    fit = brute_force.kmeans(vectors, default_presets("monthly").vectors)
     assert [row.cluster_id for row in labels] == fit.labels.tolist()
     assert {(row.rounds, row.converged) for row in labels} == {(fit.rounds, True)}
 
@@ -78,7 +80,7 @@ def test_every_stage_is_written(spark, finished):
 
 
 @pytest.mark.parametrize("already_converged", [False, True])
-def test_a_paused_job_finishes_without_reading_the_raw_lines(spark, raw, finished, folder, monkeypatch, already_converged):
+def test_a_paused_job_finishes_without_the_raw_lines(spark, raw, finished, folder, monkeypatch, already_converged):
     output, labels = finished
     pause = labels[0].rounds if already_converged else 1
     assert cluster_stations(spark, raw, folder.path, pause_after_round=pause) is None
@@ -133,13 +135,28 @@ def test_a_folder_that_belongs_to_something_else_is_refused(spark, raw, finished
         resume(spark, raw)
 
 
-@pytest.mark.parametrize("options", [{"statistic": "avg"}, {"start": "best"}, {"presets": Centroids.of([(1, 2)])}])
+@pytest.mark.parametrize(
+    "options",
+    [
+        {"statistic": "avg"},
+        {"start": "best"},
+        {"presets": Centroids.of([(1, 2)])},
+        {"clusters": 6},
+        {"start": "random", "presets": default_presets("monthly")},
+    ],
+)
 def test_bad_settings_are_refused_before_anything_is_written(spark, raw, folder, options):
     with pytest.raises(ValueError):
         cluster_stations(spark, raw, folder.path, **options)
     assert not folder.exists()
 
 
+def test_a_mistyped_input_does_not_claim_the_output_folder(spark, tmp_path, folder):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        cluster_stations(spark, str(tmp_path / "absent"), folder.path)
+    assert not folder.exists()
+
+
 @pytest.mark.parametrize(("extra_line", "complaint"), [("cut", "malformed lines"), (GAPPY_LINE, "lack a month")])
 def test_a_strict_job_fails_and_keeps_failing(spark, tmp_path, folder, extra_line, complaint):
     raw = write_files(tmp_path / "raw", [*CLEAN_LINES, extra_line])

@@ -32,7 +32,8 @@ def nothing_fits(spark, monkeypatch):
 
 
 def test_latest_per_key_keeps_whole_rows_with_their_nulls(spark):
-    rows = small_frame(spark, [("a", 1, 9, 1.0), ("a", 2, 1, 2.0), ("a", 2, 3, None)], "k string, i int, j int, v double")
+    versions = [("a", 1, 9, 1.0), ("a", 2, 1, 2.0), ("a", 2, 3, None)]
+    rows = small_frame(spark, versions, "k string, i int, j int, v double")
     assert_same_rows(latest_per_key(rows, ["k"], ["i", "j"]), [("a", 2, 3, None)])
 
 
@@ -96,11 +97,12 @@ def test_quantiles_are_exact_for_small_and_large_groups(spark, monkeypatch, smal
     monkeypatch.setattr(quantiles, "SMALL_GROUP_ROWS", small_group_rows)
     groups = awkward_groups()
     rows = [(key, value, -value) for key, values in groups.items() for value in values]
-    found = quantiles.exact_quantiles(small_frame(spark, rows, "key string, a double, b double"), ["key"], "ab", fraction)
-    assert {key: values for key, *values in found.collect()} == {
-        key: pytest.approx([np.quantile(values, fraction), np.quantile(-values, fraction), len(values)], rel=1e-13, abs=0)
-        for key, values in groups.items()
-    }
+    frame = small_frame(spark, rows, "key string, a double, b double")
+    found = {key: rest for key, *rest in quantiles.exact_quantiles(frame, ["key"], ["a", "b"], fraction).collect()}
+    assert found.keys() == groups.keys()
+    for key, values in groups.items():
+        expected = [np.quantile(values, fraction), np.quantile(-values, fraction), len(values)]
+        assert found[key] == pytest.approx(expected, rel=1e-13, abs=0)
 
 
 def test_large_groups_need_no_broadcast(skewed, nothing_fits, monkeypatch):

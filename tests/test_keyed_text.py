@@ -61,7 +61,7 @@ def test_statistics_are_written_by_station_and_numeric_period(spark, folder):
 
 @settings(max_examples=8, deadline=None, database=None, derandomize=True)
 @given(st.dictionaries(NAMES, st.tuples(SLOTS, SLOTS), min_size=1, max_size=6))
-def test_profiles_survive_a_round_trip_in_byte_order(spark, tmp_path_factory, profiles):
+def test_profiles_survive_a_round_trip(spark, tmp_path_factory, profiles):
     path = str(tmp_path_factory.mktemp("profiles") / "text")
     rows = [(name, *lists) for name, lists in profiles.items()]
     keyed_text.write_profiles(small_frame(spark, rows, schemas.PROFILE), path)

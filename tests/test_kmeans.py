@@ -100,6 +100,13 @@ def test_euclidean_inertia_of_models_that_share_their_scans(spark):
     assert [fit.last.inertia for fit in fitted.values()] == pytest.approx([204, 4, 2, 0])
 
 
+def test_a_fit_survives_the_loss_of_its_cached_points(spark):
+    vectors = samples.climate_vectors(120, noise=3)
+    points = points_frame(spark, vectors).repartition(3)
+    fit = kmeans.fit(points, Centroids.of(vectors[:3]), on_step=lambda _: spark.catalog.clearCache())
+    assert np.allclose(fit.centroids.vectors, brute_force.kmeans(vectors, vectors[:3]).centroids)
+
+
 def test_models_can_each_have_their_own_points(spark):
     vectors = samples.climate_vectors(120, noise=3)
     points = points_frame(spark, vectors).withColumn("half", F.when(F.col("station") < "S00050", "a").otherwise("b"))
@@ -142,7 +149,9 @@ def test_sampled_centroids_are_stations_in_byte_order(spark, odd_tables, catalog
     rows = fits.sample_centroids(spark, odd_tables).collect()
     drawn = sorted({row.station for row in rows}, key=str.encode)
     assert len(drawn) == 4
-    expected = [(at, month + 1, name, *catalogue[name][month::12]) for at, name in enumerate(drawn) for month in range(12)]
+    expected = [
+        (at, month + 1, name, *catalogue[name][month::12]) for at, name in enumerate(drawn) for month in range(12)
+    ]
     assert_same_rows(rows, expected)
 
 

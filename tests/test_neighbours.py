@@ -61,6 +61,11 @@ def test_the_quick_test_passes_pairs_that_lie_exactly_on_the_radius(metric):
     assert passed[table <= table.diagonal()].all() and not passed[table > table.diagonal() * 1.001].any()
 
 
+def test_cells_split_even_where_most_points_share_the_largest_value():
+    sketches = np.column_stack([np.repeat([0.0, 100.0], [100, 300]), np.linspace(0, 1, 400)])
+    assert np.bincount(CellTree.split(sketches, 4).locate(sketches)).tolist() == [50, 50, 150, 150]
+
+
 @pytest.mark.parametrize("metric", METRICS)
 def test_most_cells_are_out_of_reach(metric):
     vectors = samples.climate_vectors(8_000)
@@ -79,7 +84,7 @@ def test_most_cells_are_out_of_reach(metric):
 def test_similar_stations_with_ties_copies_and_split_blocks(spark, tiny_blocks, metric):
     vectors, names = crowded_vectors(), station_names(600)
     rows, distances = brute_force.neighbours(vectors, 10, metric)
-    expected = [(names[at], rank + 1, names[row], float(distances[at, rank])) for (at, rank), row in np.ndenumerate(rows)]
+    expected = [(names[at], rank + 1, names[row], distances[at, rank]) for (at, rank), row in np.ndenumerate(rows)]
     assert_same_rows(neighbours.similar_stations(points_frame(spark, vectors).repartition(5), 10, metric), expected)
 
 

@@ -57,7 +57,7 @@ def die_after_storing(job, stream, monkeypatch) -> None:
         pytest.param(RecordAlerts, "observation_feed", streams_sql.STREAM_RECORD_ALERTS, id="alerts"),
     ],
 )
-def test_a_repeated_batch_loses_and_doubles_nothing(spark, odd_tables, tmp_path, folder, monkeypatch, job_type, table, sql):
+def test_a_repeated_batch_counts_once(spark, odd_tables, tmp_path, folder, monkeypatch, job_type, table, sql):
     needs = {StationLabels: [presets(spark, odd_tables)], RecordAlerts: [load_table(spark, odd_tables, "observations")]}
     rows, inbox = samples.odd_tables()[table], Inbox(spark, tmp_path / "inbox", TABLES[table])
     inbox.deliver(rows[1::2])
