@@ -15,7 +15,7 @@ from isoclime.operators.centroids import Centroids
 from isoclime.operators.kmeans import StopRule
 from isoclime.operators.statistics import STATISTICS
 from isoclime.plans import analysis, archive, clustering, refits, stages
-from isoclime.queries.catalogue import all_queries
+from isoclime.queries.registry import all_queries
 from isoclime.schemas import KINDS, MONTHLY
 from isoclime.session import build_session
 from isoclime.sources.folders import Folder

@@ -34,7 +34,7 @@ def spread(rows: DataFrame) -> DataFrame:
     if tasks < 4 or rows.rdd.getNumPartitions() > 2 * cores:
         return rows
     sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
-    return rows.repartition(tasks) if max(sizes, default=0) > 2 * sum(sizes) / tasks else rows
+    return materialise(rows.repartition(tasks)) if max(sizes, default=0) > 2 * sum(sizes) / tasks else rows
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -28,12 +28,14 @@ _STATION_MONTH = ["station", "month"]
 class FileLoader:
     """Loads delivered CSV files into a table of readings, each file wholly, once, or not at all.
 
-    The table itself is the record of what was loaded, so there is no second list to fall out of step.
+    The readings are the record of what was loaded. Their counts per file are kept beside them, batch
+    by batch, so that a delivery never has to scan the whole table; counts that are absent are redone.
     """
 
     def __init__(self, folder: Folder, time_format: str = YEAR_FIRST):
-        self.table = AppendTable(folder, _LOADED_READING)
+        self.table = AppendTable(folder / "readings", _LOADED_READING)
         self.time_format = time_format
+        self._counts = AppendTable(folder / "files", "file_name string, loaded long")
 
     def load(self, lines: DataFrame) -> DataFrame:
         """Offer (file_name, line) rows. A file is accepted if none of its lines is malformed.
@@ -57,8 +59,10 @@ class FileLoader:
         return self._with_loaded(report.drop("loaded"))
 
     def _with_loaded(self, files: DataFrame) -> DataFrame:
-        loaded = self.table.read().groupBy("file_name").agg(F.count("*").alias("loaded"))
-        return files.join(loaded, "file_name", "left").fillna(0, ["loaded"])
+        for batch in sorted(set(self.table.batches()) - set(self._counts.batches())):
+            written = self.table.read_batches([batch])
+            self._counts.append(written.groupBy("file_name").agg(F.count("*").alias("loaded")), batch)
+        return files.join(self._counts.read(), "file_name", "left").fillna(0, ["loaded"])
 
 
 def merge_feed(archive: DataFrame, feed: DataFrame, output: str) -> DataFrame:

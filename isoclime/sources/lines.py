@@ -19,6 +19,7 @@ from isoclime.errors import RejectedInput
 from isoclime.functions.values import computed_once
 from isoclime.operators.grouping import lookup, running_totals
 from isoclime.session import materialise
+from isoclime.sources.tables import watch_table
 
 PLACE = ("file_name", "split", "position")
 
@@ -36,7 +37,7 @@ def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
 
 def watch_lines(spark: SparkSession, path: str) -> DataFrame:
     """(file_name, line) as a stream of the text files that arrive anywhere below a folder."""
-    return _with_file_name(spark.readStream.schema(schemas.LINE).text(path, recursiveFileLookup=True))
+    return _with_file_name(watch_table(spark, path, schemas.LINE, "text"))
 
 
 def _with_file_name(files: DataFrame) -> DataFrame:

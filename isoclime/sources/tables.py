@@ -5,6 +5,9 @@ from pyspark.sql.types import StructType
 
 from isoclime import schemas
 
+# A stream works off a larger backlog in several batches, so that a stop never loses much work.
+BATCH_BYTES = 512 << 30
+
 TABLES = {
     "observations": schemas.READING,
     "observation_lines": schemas.FILE_LINE,
@@ -30,6 +33,6 @@ def save_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def watch_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The rows of the Parquet files that arrive anywhere below a folder, as a stream."""
-    return spark.readStream.schema(schema).parquet(path, recursiveFileLookup=True)
+def watch_table(spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet") -> DataFrame:
+    """The rows of the files that arrive anywhere below a folder, as a stream."""
+    return spark.readStream.load(path, file_format, schema, recursiveFileLookup=True, maxBytesPerTrigger=BATCH_BYTES)

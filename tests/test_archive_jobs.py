@@ -42,10 +42,24 @@ def test_files_are_loaded_wholly_and_once(spark, folder):
 
 
 def test_a_load_that_was_cut_off_is_made_again(spark, folder):
-    (folder / "batch=0").write_file("part-0.parquet", "cut off")
+    (folder / "readings/batch=0").write_file("part-0.parquet", "cut off")
     assert FileLoader(folder).load(delivery(spark, a=[GOOD])).first().loaded == 1
 
 
+def test_a_load_that_stopped_just_after_writing_is_not_repeated(spark, folder, monkeypatch):
+    loader = FileLoader(folder)
+    append = loader.table.append
+
+    def append_and_die(*arguments):
+        append(*arguments)
+        raise InterruptedError
+
+    monkeypatch.setattr(loader.table, "append", append_and_die)
+    with pytest.raises(InterruptedError):
+        loader.load(delivery(spark, a=[GOOD]))
+    assert FileLoader(folder).load(delivery(spark, a=[GOOD])).first().loaded == loader.table.read().count() == 1
+
+
 def test_a_stopped_merge_leaves_no_table_and_can_be_run_again(archive, feed, odd_tables, folder, monkeypatch):
     fail_once(monkeypatch, Folder, "move_to")
     with pytest.raises(InterruptedError):

@@ -3,7 +3,7 @@
 import pytest
 
 from isoclime.cli import main
-from isoclime.queries.catalogue import all_queries
+from isoclime.queries.registry import all_queries
 from tests import samples
 from tests.support import station_names, text_lines
 
@@ -51,7 +51,7 @@ def test_the_analysts_commands(spark, work):
 def test_loading_and_streaming_give_the_same_readings(spark, work):
     run("load", work / "raw", work / "loaded")
     run("stream", "ingest", work / "raw", work / "streamed")
-    loaded, streamed = (spark.read.parquet(str(work / name)) for name in ("loaded", "streamed/readings"))
+    loaded, streamed = (spark.read.parquet(str(work / name)) for name in ("loaded/readings", "streamed/readings"))
     assert sorted(loaded.drop("file_name").collect()) == sorted(streamed.collect())
 
 

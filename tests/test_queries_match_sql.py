@@ -1,10 +1,11 @@
 """Every query that has SQL returns the same columns and rows as that SQL does in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
-from isoclime.queries.catalogue import all_queries
+from isoclime.queries.registry import all_queries
 from tests.support import assert_same_rows, run_sql
 
 QUERIES = all_queries()
@@ -12,19 +13,29 @@ SQL = {name: getattr(import_module(f"{query.__module__}_sql"), name.upper(), Non
 WITH_SQL = [name for name in QUERIES if SQL[name]]
 
 
-def check(spark, name, tables):
-    actual, expected = QUERIES[name](spark, str(tables)).toArrow(), run_sql(SQL[name], tables)
-    assert actual.schema.names == expected.schema.names
-    assert actual.schema.types == expected.schema.types
-    assert_same_rows(actual, expected)
-    return actual
+@pytest.fixture(scope="module")
+def folders(sample_data, odd_tables) -> dict[str, str]:
+    return {"sample": str(sample_data / "sf0.01"), "odd": odd_tables}
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_sample_tables(spark, sample_data, name):
-    assert len(check(spark, name, sample_data / "sf0.01")) > 0
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """The selected queries' pending results. They run side by side, as each alone leaves most cores idle."""
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+
+    def run(name: str, tables: str):
+        return QUERIES[name](spark, folders[tables]).toArrow()
 
+    pool = ThreadPoolExecutor(4)
+    yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
+
+@pytest.mark.parametrize("tables", ["sample", "odd"])
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_on_odd_rows(spark, odd_tables, name):
-    assert len(check(spark, name, odd_tables)) > 0
+def test_query_matches_its_sql(results, folders, name, tables):
+    actual, expected = results[name, tables].result(), run_sql(SQL[name], folders[tables])
+    assert len(expected) > 0
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
+    assert_same_rows(actual, expected)
