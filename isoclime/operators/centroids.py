@@ -48,6 +48,10 @@ class Centroids:
     def __len__(self) -> int:
         return len(self.ids)
 
+    @property
+    def width(self) -> int:
+        return self.vectors.shape[1]
+
     def moved_to(self, vectors: np.ndarray) -> Centroids:
         return Centroids(self.ids, vectors)
 
@@ -122,6 +126,12 @@ def assign_partial(profiles: DataFrame, centroids: Centroids) -> DataFrame:
     return choose_least(measured, distances).select("station", "months", "cluster_id", "distance")
 
 
+def cluster_means(labelled: DataFrame, width: int) -> DataFrame:
+    """(cluster_id, features, members): the coordinate-wise mean of each cluster that has points."""
+    means = F.array(*(F.avg(F.col("features")[position]) for position in range(width)))
+    return labelled.groupBy("cluster_id").agg(means.alias("features"), F.count("*").alias("members"))
+
+
 def choose_least(
     rows: DataFrame, distances: Mapping[int, Column], id_name: str = "cluster_id", value_name: str = "distance"
 ) -> DataFrame:
@@ -143,7 +153,7 @@ def choose_least(
 
 
 def _label(points: DataFrame, model: Centroids, centroids: Sequence, metric: str) -> DataFrame:
-    width, written_out = model.vectors.shape[1], model.vectors.size <= _WRITTEN_OUT_VALUES
+    width, written_out = model.width, model.vectors.size <= _WRITTEN_OUT_VALUES
     usable = (F.array_size("features") == width) & all_finite(F.col("features"))
     complaint = F.raise_error(f"every point must hold {width} finite values")
     checked = points.withColumn("checked", F.when(usable, F.col("features")).otherwise(complaint))

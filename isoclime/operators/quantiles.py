@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from isoclime.functions.values import is_finite
 from isoclime.operators.grouping import lookup
 from isoclime.session import materialise
 
@@ -70,6 +71,8 @@ def narrowed_quantiles(values: DataFrame, keys: Sequence[str], fraction: float)
     """
     extent = [F.sum("weight").alias("inside"), F.min("value").alias("low"), F.max("value").alias("high")]
     groups = values.groupBy(*keys).agg(*extent).withColumnRenamed("inside", "count")
+    bounded = is_finite(F.col("low")) & is_finite(F.col("high"))
+    groups = groups.where(F.assert_true(bounded, "quantiles need finite values").isNull())
     wanted = F.explode(F.array_distinct(F.array(*_ranks(fraction)))).alias("rank")
     intervals = materialise(groups.select("*", wanted, F.lit(0).cast("long").alias("skipped")))
 

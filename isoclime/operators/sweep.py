@@ -6,11 +6,12 @@ k-means++ attempts on those weighted landmarks starts each model. All models are
 points in shared scans, so a sweep reads the data about as often as a single fit does.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isoclime.errors import TooFewPoints
@@ -97,23 +98,24 @@ def _landmarks(points: DataFrame, at_least: int, seed: int) -> np.ndarray:
     """
     found, scans = [], 0
     while scans < LANDMARK_SCANS or len(found) < at_least:
-        gap = _gap_to(np.array(found)) if found else F.lit(1.0)
-        priority = F.col("gap") ** 2 / -F.log(lot(f"{seed}/{scans}", "features"))
-        drawn = points.withColumn("gap", gap).orderBy(priority.desc()).limit(LANDMARKS_PER_SCAN).collect()
-        new = {tuple(row.features) for row in drawn if row.gap > 0}
-        if not new:
+        tickets = points.withColumn("ticket", -F.log(lot(f"{seed}/{scans}", "features")))
+        offers = tickets.mapInArrow(partial(_offers, np.array(found)), "features array<double>, priority double")
+        drawn = offers.distinct().orderBy(F.desc("priority")).limit(LANDMARKS_PER_SCAN).collect()
+        if not drawn:
             break
-        found += sorted(new)
+        found += [row.features for row in drawn]
         scans += 1
     return np.array(found)
 
 
-def _gap_to(landmarks: np.ndarray) -> Column:
-    @F.arrow_udf("double")
-    def gap(features: pa.Array) -> pa.Array:
-        return pa.array(distance_matrix(landmarks, as_matrix(features), EUCLIDEAN).min(axis=0))
-
-    return gap("features")
+def _offers(landmarks: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch's best claims to be a landmark. Copies hold the same ticket and make one claim."""
+    for batch in batches:
+        points = as_matrix(batch["features"])
+        gaps = distance_matrix(landmarks, points, EUCLIDEAN).min(axis=0) if len(landmarks) else 1.0
+        priorities, rows = np.unique(np.square(gaps) / batch["ticket"].to_numpy(), return_index=True)
+        best = np.flatnonzero(priorities)[-LANDMARKS_PER_SCAN:]
+        yield pa.record_batch({"features": batch["features"].take(rows[best]), "priority": priorities[best]})
 
 
 def _best_start(landmarks: np.ndarray, weights: np.ndarray, clusters: int, random: np.random.Generator) -> Centroids:

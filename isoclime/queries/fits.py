@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from isoclime.functions.vectors import EUCLIDEAN
 from isoclime.operators import kmeans, linear, reports, starts
-from isoclime.operators.centroids import assign, assign_partial
+from isoclime.operators.centroids import assign, assign_partial, cluster_means
 from isoclime.operators.grouping import spread
 from isoclime.operators.profiles import slot_rows, to_profiles, vector_points
 from isoclime.plans.refits import best_of_restarts
@@ -23,9 +23,10 @@ def assign_nearest(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def update_centroids(spark: SparkSession, tables: str) -> DataFrame:
-    """The preset centroids after one move to the means of their nearest stations."""
-    fit = kmeans.fit(catalogue_points(spark, tables), presets(spark, tables), stop=kmeans.StopRule(max_rounds=1))
-    return slot_rows(to_profiles(reports.history(spark, fit))).select("cluster_id", "month", *MEASURES, "members")
+    """The mean profile of the stations that are nearest to each preset centroid."""
+    start = presets(spark, tables)
+    means = cluster_means(assign(catalogue_points(spark, tables), start), start.width)
+    return slot_rows(to_profiles(means)).select("cluster_id", "month", *MEASURES, "members")
 
 
 def sample_centroids(spark: SparkSession, tables: str) -> DataFrame:

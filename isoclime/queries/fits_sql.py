@@ -37,7 +37,7 @@ ASSIGN_NEAREST = statement(
 UPDATE_CENTROIDS = statement(
     *_MANHATTAN_FIT,
     MONTHS,
-    f"SELECT cluster_id, month, temperature, humidity, members FROM ({_HISTORY}) WHERE round = 1",
+    f"SELECT cluster_id, month, temperature, humidity, members FROM ({_HISTORY}) WHERE round = 1 AND members > 0",
 )
 
 KMEANS_L1 = statement(*_MANHATTAN_FIT, f"SELECT {_OUTCOME} FROM labels")

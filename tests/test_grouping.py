@@ -2,11 +2,12 @@
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from isoclime.operators import grouping, quantiles
-from isoclime.operators.grouping import BatchSummer, fits_broadcast, latest_per_key, lookup, running_totals
+from isoclime.operators.grouping import BatchSummer, fits_broadcast, latest_per_key, lookup, running_totals, spread
 from isoclime.session import small_frame
 from tests.support import assert_same_rows, plan_of, spark_setting
 
@@ -110,3 +111,19 @@ def test_large_groups_need_no_broadcast(skewed, nothing_fits, monkeypatch):
     values = skewed.withColumn("id", F.col("id").cast("double"))
     expected = values.groupBy("key").agg(F.median("id"), F.count("*"))
     assert_same_rows(quantiles.exact_quantiles(values, ["key"], ["id"], 0.5), expected)
+
+
+def test_narrowing_refuses_values_that_it_could_never_pin_down(spark):
+    values = small_frame(spark, [("a", 1.0, 1), ("a", np.inf, 1)], "key string, value double, weight long")
+    with pytest.raises(PySparkException, match="finite values"):
+        quantiles.narrowed_quantiles(values, ["key"], 0.5)
+
+
+def test_only_lopsided_rows_are_spread(spark):
+    cores = spark.sparkContext.defaultParallelism
+    if cores < 4:
+        pytest.skip("spreading starts at four cores")
+    small, even = spark.range(0, 10, numPartitions=1), spark.range(0, 500_000, numPartitions=cores)
+    assert spread(small) is small and spread(even) is even
+    sizes = spread(even.coalesce(1)).groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) >= 4 and sum(size for _, size in sizes) == 500_000
