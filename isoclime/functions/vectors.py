@@ -28,7 +28,7 @@ TIE_TOLERANCE = 1e-9
 _WRITTEN_OUT_WIDTH = 64
 
 # Distance matrices are filled in pieces of this many cells, which stay in the processor's cache.
-_PIECE_CELLS = 32_768
+_PIECE_CELLS = 65_536
 
 
 def array_literal(values: np.ndarray) -> Column:

@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DoubleType, StringType, StructField, StructType
 
@@ -37,11 +37,16 @@ def spread(rows: DataFrame) -> DataFrame:
     return materialise(rows.repartition(tasks)) if max(sizes, default=0) > 2 * sum(sizes) / tasks else rows
 
 
+def group_with_hash(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
+    """Group for an aggregate that Spark computes by sorting. The hash spares it most text comparisons."""
+    return rows.groupBy(F.xxhash64(*keys).alias("key_hash"), *keys)
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key that is highest in `order`. Each task shuffles one row per key at most."""
     others = [name for name in rows.columns if name not in keys]
     latest = F.max_by(F.struct(*others), F.struct(*order))
-    return rows.groupBy(*keys).agg(latest.alias("latest")).select(*keys, "latest.*")
+    return group_with_hash(rows, keys).agg(latest.alias("latest")).select(*keys, "latest.*")
 
 
 def fits_broadcast(table: DataFrame) -> bool:

@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isoclime.functions.vectors import EUCLIDEAN, TIE_TOLERANCE
+from isoclime.operators import kmeans
+from isoclime.operators.centroids import Centroids, assign
 from isoclime.operators.grouping import lookup
 from isoclime.operators.neighbours import APPROXIMATE_REACH, EXACT, NeighbourIndex, numbered
 from isoclime.operators.quantiles import bounded_quantiles
@@ -83,3 +85,10 @@ def outlier_counts(scores: DataFrame) -> DataFrame:
     return scores.groupBy("anomaly").agg(
         F.count("*").alias("points"), F.min("lof").alias("lowest_lof"), F.max("lof").alias("highest_lof")
     )
+
+
+def cluster_without_outliers(points: DataFrame, start: Centroids) -> DataFrame:
+    """(station, anomaly, cluster_id, distance) for all stations, from a fit to the normal ones alone."""
+    screened = materialise(points.join(OutlierModel(points).scores().drop("lof"), "station"))
+    fit = kmeans.fit(screened.where(F.col("anomaly") == NORMAL), start)
+    return assign(screened, fit.centroids).drop("features")

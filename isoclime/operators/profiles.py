@@ -4,7 +4,7 @@ A *profile* has a `temperature` and a `humidity` array. A *point* has one `featu
 values, temperatures first and unscaled, and is what the clustering and neighbour operators take.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,14 +18,25 @@ from isoclime.schemas import KINDS, MEASURES, MONTH_NAMES, MONTHLY, MONTHS, SLOT
 from isoclime.session import small_frame
 
 
-def month_slots(value: Column, month: Column, aggregate=F.max) -> Column:
-    """An aggregate that puts each month's value in its own slot, leaving absent months null."""
-    return F.array(*(aggregate(F.when(month == number, value)) for number in range(1, MONTHS + 1)))
+def month_slots(slot: Callable[[str, Column], Column], month: str) -> list[Column]:
+    """The two arrays of a profile, as aggregates. `slot(measure, in_month)` fills one month's slot.
+
+    Every month has a slot of its own, so one without rows stays null and shifts nothing.
+    """
+    in_months = [F.col(month) == number for number in range(1, MONTHS + 1)]
+    return [F.array(*(slot(measure, in_month) for in_month in in_months)).alias(measure) for measure in MEASURES]
 
 
 def monthly_profiles(monthly: DataFrame, keys: Sequence[str] = ("station",), month: str = "period") -> DataFrame:
     """Pivot one row per key and month into January-to-December profiles."""
-    return monthly.groupBy(*keys).agg(*(month_slots(F.col(name), F.col(month)).alias(name) for name in MEASURES))
+    slots = month_slots(lambda measure, in_month: F.max(F.when(in_month, F.col(measure))), month)
+    return monthly.groupBy(*keys).agg(*slots)
+
+
+def latest_monthly_profiles(monthly: DataFrame) -> DataFrame:
+    """`monthly_profiles` for lines that may repeat a station and period. The highest `line_id` wins."""
+    slots = month_slots(lambda measure, in_month: F.max_by(measure, F.when(in_month, F.col("line_id"))), "period")
+    return monthly.groupBy("station").agg(*slots)
 
 
 def annual_profiles(yearly: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from isoclime.functions.values import is_finite
-from isoclime.operators.grouping import lookup
+from isoclime.operators.grouping import group_with_hash, lookup
 from isoclime.session import materialise
 
 SMALL_GROUP_ROWS = 250_000
@@ -55,8 +55,7 @@ def bounded_quantiles(values: DataFrame, keys: Sequence[str], fraction: float, l
 def sorted_quantiles(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], fraction: float) -> DataFrame:
     """Quantiles of groups that are known to hold at most `SMALL_GROUP_ROWS` rows each."""
     in_order = [F.sort_array(F.collect_list(name)).alias(name) for name in columns]
-    # Spark sorts the rows by group for this aggregate; a leading hash spares it most text comparisons.
-    groups = rows.groupBy(F.xxhash64(*keys), *keys).agg(*in_order, F.count("*").alias("count"))
+    groups = group_with_hash(rows, keys).agg(*in_order, F.count("*").alias("count"))
     below, above = (rank.cast("int") for rank in _ranks(fraction))
     quantiles = [_interpolate(F.get(name, below), F.get(name, above), fraction).alias(name) for name in columns]
     return groups.select(*keys, *quantiles, "count")

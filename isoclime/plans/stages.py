@@ -13,9 +13,15 @@ from pyspark.sql import functions as F
 from isoclime.functions.values import YEAR_FIRST
 from isoclime.operators import kmeans
 from isoclime.operators.centroids import Centroids, assign
-from isoclime.operators.grouping import latest_per_key, spread
+from isoclime.operators.grouping import spread
 from isoclime.operators.kmeans import Step
-from isoclime.operators.profiles import build_profiles, exclude_stations, to_features, with_absent_months
+from isoclime.operators.profiles import (
+    annual_profiles,
+    exclude_stations,
+    latest_monthly_profiles,
+    to_features,
+    with_absent_months,
+)
 from isoclime.operators.readings import period_of
 from isoclime.operators.reports import cluster_members
 from isoclime.operators.statistics import summarise
@@ -114,10 +120,7 @@ def statistics_profiles(lines: DataFrame, kind: str, quarantine: Folder, strict:
     A month has one slot, so of repeated months the last line wins. Repeated years all count.
     """
     statistics = sift(keyed_text.of_kind(lines, kind), keyed_text.parse_period_lines, quarantine, strict)
-    statistics = statistics.select("station", "period", "line_id", *MEASURES)
-    if kind == MONTHLY:
-        statistics = latest_per_key(statistics, ["station", "period"], ["line_id"])
-    return build_profiles(statistics, kind)
+    return latest_monthly_profiles(statistics) if kind == MONTHLY else annual_profiles(statistics)
 
 
 def make_period_stats(

@@ -1,19 +1,12 @@
 """Queries that assess fitted climates, compare ways of fitting them and follow them over the years."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from isoclime.functions.vectors import METRICS
-from isoclime.operators import evaluation, kmeans, reports, years
-from isoclime.operators.centroids import Centroids, assign, assign_by
-from isoclime.operators.profiles import annual_profiles, monthly_profiles, to_points
+from isoclime.operators import comparisons, evaluation, kmeans, reports, years
 from isoclime.operators.starts import default_presets
-from isoclime.operators.statistics import STATISTICS, all_monthly_stats, calendar_month_means, pool
+from isoclime.operators.statistics import calendar_month_means
 from isoclime.queries.inputs import catalogue_points, presets, usable_readings
-from isoclime.schemas import ANNUAL, MONTHLY
-from isoclime.session import cached, concurrently, materialise
+from isoclime.schemas import ANNUAL
 
 
 def cluster_summary(spark: SparkSession, tables: str) -> DataFrame:
@@ -31,42 +24,17 @@ def cluster_silhouette(spark: SparkSession, tables: str) -> DataFrame:
 
 def compare_metrics(spark: SparkSession, tables: str) -> DataFrame:
     """Cross the Manhattan clustering of the catalogue with the Euclidean one."""
-    labels, start = catalogue_points(spark, tables), presets(spark, tables)
-    with cached(labels.select("features")) as points:
-        fits = concurrently(spark, *(partial(kmeans.fit, points, start, metric) for metric in METRICS))
-    for fit in fits:
-        labels = fit.label(labels).withColumnRenamed("cluster_id", f"{fit.metric}_cluster")
-    return evaluation.agreement(labels, "manhattan_cluster", "euclidean_cluster")
+    return comparisons.compare_metrics(catalogue_points(spark, tables), presets(spark, tables))
 
 
 def compare_statistics(spark: SparkSession, tables: str) -> DataFrame:
     """Each station's climate when profiles hold the mean, the median, the minimum or the maximum."""
-    profiles = monthly_profiles(all_monthly_stats(usable_readings(spark, tables)), ["station", "statistic"])
-    points = materialise(to_points(profiles))
-    fits = kmeans.fit_many(points, dict.fromkeys(STATISTICS, presets(spark, tables)), by="statistic")
-    labels = assign_by(points, "statistic", {statistic: fit.centroids for statistic, fit in fits.items()})
-    clusters = {f"{name}_cluster": F.when(F.col("statistic") == name, F.col("cluster_id")) for name in STATISTICS}
-    stations = labels.groupBy("station").agg(*(F.max(value).alias(name) for name, value in clusters.items()))
-    return stations.withColumn("agree", F.least(*clusters) == F.greatest(*clusters))
+    return comparisons.compare_statistics(usable_readings(spark, tables), presets(spark, tables))
 
 
 def compare_monthly_annual(spark: SparkSession, tables: str) -> DataFrame:
     """What seasons add: the clusters of monthly profiles crossed with those of long-run means."""
-    months = materialise(calendar_month_means(usable_readings(spark, tables)))
-
-    def clusters(kind: str, profiles: DataFrame, start: Centroids) -> DataFrame:
-        points = materialise(to_points(profiles, kind))
-        labels = assign(points, kmeans.fit(points, start).centroids)
-        return labels.select("station", F.col("cluster_id").alias(f"{kind}_cluster"))
-
-    by_month = monthly_profiles(pool(months, ["station", "month"]), month="month")
-    by_year = annual_profiles(pool(months, ["station", "year"]))
-    monthly, annual = concurrently(
-        spark,
-        partial(clusters, MONTHLY, by_month, presets(spark, tables)),
-        partial(clusters, ANNUAL, by_year, default_presets(ANNUAL)),
-    )
-    return evaluation.overlap_shares(monthly.join(annual, "station"), "monthly_cluster", "annual_cluster")
+    return comparisons.compare_kinds(usable_readings(spark, tables), presets(spark, tables), default_presets(ANNUAL))
 
 
 def cluster_stability(spark: SparkSession, tables: str) -> DataFrame:

@@ -1,15 +1,13 @@
 """Queries that find similar stations and unusual ones."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from isoclime.operators import kmeans, neighbours, outliers
-from isoclime.operators.centroids import assign
+from isoclime.operators import neighbours, outliers
 from isoclime.plans import stages
 from isoclime.plans.analysis import screen_profiles
 from isoclime.queries.inputs import catalogue_points, monthly_mean_points, presets
 from isoclime.schemas import MONTHLY
-from isoclime.session import concurrently, materialise
+from isoclime.session import concurrently
 from isoclime.sources.folders import new_work_folder
 from isoclime.sources.tables import load_table
 
@@ -58,10 +56,7 @@ def lof_new_stations(spark: SparkSession, tables: str) -> DataFrame:
 
 def cluster_without_outliers(spark: SparkSession, tables: str) -> DataFrame:
     """Fit the climates without the unusual stations, then label every station, unusual ones too."""
-    points = catalogue_points(spark, tables)
-    screened = materialise(points.join(outliers.OutlierModel(points).scores().drop("lof"), "station"))
-    fit = kmeans.fit(screened.where(F.col("anomaly") == outliers.NORMAL), presets(spark, tables))
-    return assign(screened, fit.centroids).drop("features")
+    return outliers.cluster_without_outliers(catalogue_points(spark, tables), presets(spark, tables))
 
 
 def _screen(spark: SparkSession, tables: str, exact: bool, strict: bool) -> DataFrame:

@@ -9,7 +9,7 @@ from isoclime.operators.centroids import Centroids, assign
 from isoclime.operators.profiles import month_slots, to_points
 from isoclime.operators.readings import drop_missing, with_month
 from isoclime.operators.statistics import MONTHLY_SUMMARY, long_run_means, monthly_summary, period_stats
-from isoclime.schemas import ANNUAL, MEASURES
+from isoclime.schemas import ANNUAL
 from isoclime.session import cached
 from isoclime.sources.batch_tables import AppendTable, KeyedTable
 from isoclime.sources.folders import Folder
@@ -87,6 +87,6 @@ class StationLabels(AggregateJob):
         self.table = KeyedTable(folder / "labels", columns, ["station"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        means = [month_slots(F.col(name), F.col("month"), F.avg).alias(name) for name in MEASURES]
+        means = month_slots(lambda measure, in_month: F.avg(F.when(in_month, F.col(measure))), "month")
         profiles = with_month(drop_missing(stream)).groupBy("station").agg(F.count("*").alias("readings"), *means)
         return assign(to_points(profiles), self.centroids)
