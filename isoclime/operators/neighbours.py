@@ -185,7 +185,7 @@ class NeighbourIndex:
 
     def _ranked(self, edges: DataFrame) -> DataFrame:
         rank = F.row_number().over(Window.partitionBy("point").orderBy("distance", "neighbour"))
-        return edges.withColumn("rank", rank).where(F.col("rank") <= self.count)
+        return materialise(edges.withColumn("rank", rank).where(F.col("rank") <= self.count))
 
 
 def _element(values: np.ndarray, position: str) -> Column:
@@ -234,7 +234,7 @@ def similar_stations(points: DataFrame, count: int = 10, metric: str = MANHATTAN
     index = NeighbourIndex(points, ["station"], metric, count)
     edges = index.within(EXACT if exact else APPROXIMATE_REACH[metric])
     names = index.points.select(F.col("point").alias("neighbour"), F.col("station").alias("name"))
-    named = edges.join(names, "neighbour").select("point", "rank", F.col("name").alias("neighbour"), "distance")
+    named = lookup(edges, names, ["neighbour"]).select("point", "rank", F.col("name").alias("neighbour"), "distance")
     return index.for_all_points(named)
 
 

@@ -45,15 +45,13 @@ class OutlierModel:
         self._index = NeighbourIndex(points, keys, EUCLIDEAN, neighbours)
         self._reach = EXACT if exact else APPROXIMATE_REACH[EUCLIDEAN]
 
-        # Surplus copies are not indexed, so no point is the neighbour of a crowd and plain joins do.
-        edges = materialise(self._index.within(self._reach).drop("rank"))
-        kdists = edges.groupBy(F.col("point").alias("neighbour")).agg(F.max("distance").alias("kdist"))
-        reached = edges.join(kdists, "neighbour").groupBy("point")
+        edges = self._index.within(self._reach)
+        last = edges.where(F.col("rank") == min(neighbours, self._index.indexed - 1))
+        kdists = last.select(F.col("point").alias("neighbour"), F.col("distance").alias("kdist"))
+        reached = lookup(edges, kdists, ["neighbour"]).groupBy("point")
         densities = materialise(reached.agg(F.max("distance").alias("kdist"), _density().alias("density")))
         self._as_neighbours = densities.withColumnRenamed("point", "neighbour")
-        around = edges.join(self._as_neighbours, "neighbour").groupBy("point").agg(F.avg("density").alias("around"))
-        factors = around.join(densities, "point").select("point", (F.col("around") / F.col("density")).alias("lof"))
-        self._factors = materialise(self._index.for_all_points(factors))
+        self._factors = materialise(self._index.for_all_points(self._factors_from(edges)))
 
         values = self._factors.select(F.lit("lof").alias("score"), F.col("lof").alias("value"))
         cut = bounded_quantiles(values, ["score"], 1 - contamination, self._factors.count()).first()
@@ -66,11 +64,13 @@ class OutlierModel:
     def score_new(self, points: DataFrame) -> DataFrame:
         """Score other points against the model. They affect neither the model nor each other."""
         queries = numbered(points)
-        edges = materialise(self._index.around(queries, self._reach).drop("rank"))
-        reached = lookup(edges, self._as_neighbours, ["neighbour"]).groupBy("point")
-        factors = reached.agg((F.avg("density") / _density()).alias("lof"))
+        factors = self._factors_from(self._index.around(queries, self._reach))
         return self._flag(queries.drop("features").join(factors, "point").drop("point"))
 
+    def _factors_from(self, edges: DataFrame) -> DataFrame:
+        reached = lookup(edges, self._as_neighbours, ["neighbour"]).groupBy("point")
+        return reached.agg((F.avg("density") / _density()).alias("lof"))
+
     def _flag(self, scored: DataFrame) -> DataFrame:
         is_unusual = F.col("lof") - self.threshold > TIE_TOLERANCE
         return scored.withColumn("anomaly", F.when(is_unusual, UNUSUAL).otherwise(NORMAL))
