@@ -20,7 +20,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps, Window
 from pyspark.sql import functions as F
 
 from isoclime.errors import require_choice
@@ -38,10 +38,12 @@ APPROXIMATE_REACH = {"manhattan": 0.35, "euclidean": 0.6}
 # Cells aim at the first size, but get smaller, down to the second, where that occupies more cores.
 CELL_POINTS = 16_384
 MIN_CELL_POINTS = 256
+SAMPLE_PER_CELL = 64
 
-# These bound the sample that places the cells, the broadcast boxes, and what one task holds.
+# These bound the broadcast boxes, the sample that places the cells, a shuffle, and what one task holds.
 MAX_CELLS = 16_384
-SAMPLE_POINTS = 262_144
+MAX_SAMPLE = 262_144
+MAX_TASKS = 65_536
 BLOCK_POINTS = 65_536
 BLOCK_QUERIES = 32_768
 
@@ -58,33 +60,25 @@ class NeighbourIndex:
     """
 
     def __init__(self, points: DataFrame, keys: Sequence[str], metric: str, count: int):
+        if count < 1:
+            raise ValueError("the number of neighbours must be at least 1")
         self.keys, self.metric, self.count = list(keys), require_choice("metric", metric, METRICS), count
-        self._spark = points.sparkSession
-        in_order = points.select(*keys, "features").orderBy(*keys)
-        self.points = materialise(in_order.withColumn("point", F.monotonically_increasing_id()))
-
-        # Spark applies this limit before the shuffle too, so a crowd of copies never meets in one task.
-        copy = F.row_number().over(Window.partitionBy(F.xxhash64("features"), "features").orderBy("point"))
-        copies = self.points.select("point", "features", copy.alias("copy"))
-        self._kept = materialise(copies.where(F.col("copy") <= count + 1))
-        self.indexed, self._crowds = self._kept.agg(F.count("*"), F.count_if(F.col("copy") > count)).first()
-        if self.indexed:
-            self._lay_out()
+        self.points = numbered(points.select(*keys, "features").orderBy(*keys))
+        self.size = self.points.count()
+        self._blocks = _Blocks(self.points, self.size, metric, count + 1) if self.size else None
 
     def within(self, reach: float = EXACT) -> DataFrame:
         """Edges, with their `rank`, from each indexed point to its nearest other points."""
-        if not self.indexed:
-            return self._ranked(small_frame(self._spark, [], _EDGES))
-        edges = self._edges(self._blocks, Search(self.metric, self._sketch, self.count + 1, reach=reach))
+        edges = self._edges(None, self.count + 1, reach=reach)
         return self._ranked(edges.where(F.col("neighbour") != F.col("point")))
 
     def around(self, queries: DataFrame, reach: float = EXACT) -> DataFrame:
         """Edges, with their `rank`, from other (point, features) rows to their nearest indexed points."""
-        return self._ranked(self._from_outside(queries, 0.0, reach))
+        return self._ranked(self._edges(queries, self.count, reach=reach))
 
     def closest(self, queries: DataFrame) -> DataFrame:
         """One edge per query: to the first, in key order, of the points that tie for nearest."""
-        edges = self._from_outside(queries, TIE_TOLERANCE, EXACT)
+        edges = self._edges(queries, 1, tolerance=TIE_TOLERANCE)
         by_query = Window.partitionBy("point")
         tied = edges.withColumn("least", F.min("distance").over(by_query))
         tied = tied.where(F.col("distance") <= F.col("least") + TIE_TOLERANCE)
@@ -93,62 +87,57 @@ class NeighbourIndex:
 
     def for_all_points(self, results: DataFrame) -> DataFrame:
         """Turn results by indexed `point` into results by key, for the surplus copies as well."""
-        if not self._crowds:
+        if not self.size or self._blocks.size == self.size:
             return self.points.drop("features").join(results, "point").drop("point")
-        last_copies = self._kept.where(F.col("copy") > self.count).select("features", F.col("point").alias("last"))
-        owners = lookup(self.points, last_copies, ["features"], "left")
+        last_copies = self._blocks.candidates.where(F.col("copy") > self.count)
+        owners = lookup(self.points, last_copies.select("features", F.col("point").alias("last")), ["features"], "left")
         owners = materialise(owners.select(*self.keys, F.least("point", "last").alias("point")))
         return lookup(owners, materialise(results), ["point"]).drop("point")
 
-    def _lay_out(self) -> None:
-        """Place the cells by a sample, then measure them on all candidates and cut them into blocks."""
-        to_fill_cores = min(self._spark.sparkContext.defaultParallelism, ceil(self.indexed / MIN_CELL_POINTS))
-        cells = min(max(ceil(self.indexed / CELL_POINTS), to_fill_cores), MAX_CELLS)
-        sample = self._sample(min(cells * 128, SAMPLE_POINTS))
-        self._sketch = sketch_matrix(sample, self.metric)
-        self._tree = CellTree.split(sample @ self._sketch, cells)
+    def _edges(self, queries: DataFrame | None, count: int, **options) -> DataFrame:
+        if not self.size:
+            return small_frame(self.points.sparkSession, [], _EDGES)
+        return self._blocks.search(queries, Search(self.metric, self._blocks.sketch, count, **options))
 
-        located = materialise(self._locate(self._kept))
-        sketch = [F.col("sketch")[axis] for axis in range(self._sketch.shape[1])]
-        corners = [F.array(*map(extreme, sketch)) for extreme in (F.min, F.max)]
-        measured = located.groupBy("cell").agg(F.count("*"), *corners).collect()
-        blocks = np.zeros(len(self._tree), dtype=int)
-        for cell, population, *_ in measured:
-            blocks[cell] = ceil(population / BLOCK_POINTS)
-        self._first_block = np.concatenate([[0], np.maximum(blocks, 1).cumsum()])
-        boxes = nested_boxes(len(self._tree), {cell: (low, high) for cell, _, low, high in measured})
-        self._boxes = self._spark.sparkContext.broadcast(boxes)
-        self._blocks = self._in_blocks(located)
-
-    def _sample(self, size: int) -> np.ndarray:
-        ticket = lot("cells", "point")
-        drawn = self._kept.where(ticket < 2 * size / self.indexed).orderBy(ticket).limit(size)
-        return as_matrix(drawn.select("features").toArrow()["features"])
+    def _ranked(self, edges: DataFrame) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy("point").orderBy("distance", "neighbour"))
+        return materialise(edges.withColumn("rank", rank).where(F.col("rank") <= self.count))
 
-    def _locate(self, points: DataFrame) -> DataFrame:
-        """(point, features) with the `sketch` and the `cell` that it falls in."""
-        sketch, tree = self._sketch, self._tree
 
-        def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                sketches = as_matrix(batch["features"]) @ sketch
-                lists = as_lists(np.repeat(np.arange(len(batch)), sketch.shape[1]), sketches.ravel(), len(batch))
-                yield batch.append_column("sketch", lists).append_column("cell", pa.array(tree.locate(sketches)))
+class _Blocks:
+    """The first `copies` of every distinct point, placed in cells and cut into blocks.
 
-        schema = "point long, features array<double>, sketch array<double>, cell long"
-        return points.select("point", "features").mapInArrow(locate, schema)
+    A sample decides only where the cells lie. Their boxes are measured on all candidates, so the
+    sample affects how even the work is but not what an exact search finds.
+    """
 
-    def _in_blocks(self, located: DataFrame) -> DataFrame:
-        first, blocks = (_element(values, "cell") for values in (self._first_block, np.diff(self._first_block)))
-        return located.select("point", "features", (first + F.pmod(F.xxhash64("point"), blocks)).alias("block"))
+    def __init__(self, points: DataFrame, size: int, metric: str, copies: int):
+        context = points.sparkSession.sparkContext
+        to_fill_cores = min(context.defaultParallelism, ceil(size / MIN_CELL_POINTS))
+        cells = min(max(ceil(size / CELL_POINTS), to_fill_cores), MAX_CELLS)
+        sample = _distinct_sample(points, size, min(cells * SAMPLE_PER_CELL, MAX_SAMPLE))
+        self.sketch = sketch_matrix(sample, metric)
+        self._tree = CellTree.split(sample @ self.sketch, cells)
 
-    def _from_outside(self, queries: DataFrame, tolerance: float, reach: float) -> DataFrame:
-        if not self.indexed:
-            return small_frame(self._spark, [], _EDGES)
-        located = materialise(self._in_blocks(self._locate(queries)))
-        return self._edges(located, Search(self.metric, self._sketch, self.count, tolerance, reach))
+        # Spark applies this limit before the shuffle too, so a crowd of copies never meets in one task.
+        copy = F.row_number().over(Window.partitionBy(F.xxhash64("features"), "features").orderBy("point"))
+        kept = points.select("point", "features", copy.alias("copy")).where(F.col("copy") <= copies)
+        located = materialise(self._locate(kept))
 
-    def _edges(self, queries: DataFrame, search: Search) -> DataFrame:
+        sketch = [F.col("sketch")[axis] for axis in range(self.sketch.shape[1])]
+        corners = [F.array(*map(extreme, sketch)) for extreme in (F.min, F.max)]
+        populations, boxes = np.zeros(len(self._tree), dtype=int), {}
+        for cell, population, *box in located.groupBy("cell").agg(F.count("*"), *corners).collect():
+            populations[cell], boxes[cell] = population, box
+        blocks = np.maximum(np.ceil(populations / BLOCK_POINTS), 1).astype(int)
+        self._first_block = np.concatenate([[0], blocks.cumsum()])
+        self._block_sizes = np.repeat(populations / blocks, blocks)
+        self._boxes = context.broadcast(nested_boxes(len(self._tree), boxes))
+        self.size = int(populations.sum())
+        self.candidates = self._with_block(located)
+
+    def search(self, queries: DataFrame | None, search: Search) -> DataFrame:
+        """Edges that include every query's best matches. Without `queries`, the candidates themselves ask."""
         boxes, first_block = self._boxes, self._first_block
 
         def search_home(askers: pa.Table, block: pa.Table) -> pa.Table:
@@ -160,32 +149,59 @@ class NeighbourIndex:
         def search_away(askers: pa.Table, block: pa.Table) -> pa.Table:
             return pa.table(_search_block(search, askers, askers["radius"].to_numpy().copy(), block))
 
-        home = materialise(self._meet_blocks(queries).applyInArrow(search_home, _HOME_MATCHES))
+        if queries is None:
+            at_home = self._meet(self.candidates, self._block_sizes)
+        else:
+            located = materialise(self._with_block(self._locate(queries.select("point", "features"))))
+            at_home = self._meet(located, self._count_by_block(located))
+        home = materialise(at_home.applyInArrow(search_home, _HOME_MATCHES))
         visits = home.select("point", "features", "radius", F.explode("visits").alias("block"))
-        away = self._meet_blocks(visits).applyInArrow(search_away, _MATCHES)
+        away = self._meet(visits, self._count_by_block(visits)).applyInArrow(search_away, _MATCHES)
         matches = home.select(*away.columns).unionByName(away)
         return matches.select("point", F.inline(F.arrays_zip("neighbour", "distance")))
 
-    def _meet_blocks(self, queries: DataFrame):
-        """Co-group queries with their block, splitting a block's queries into lanes of bounded size."""
-        lanes = np.zeros(self._first_block[-1], dtype=int)
-        for block, askers in queries.groupBy("block").count().collect():
-            lanes[block] = ceil(askers / BLOCK_QUERIES)
+    def _locate(self, points: DataFrame) -> DataFrame:
+        """Add each point's `sketch` and the `cell` that it falls in."""
+        sketch, tree = self.sketch, self._tree
+
+        def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                sketches = as_matrix(batch["features"]) @ sketch
+                lists = as_lists(np.repeat(np.arange(len(batch)), sketch.shape[1]), sketches.ravel(), len(batch))
+                yield batch.append_column("sketch", lists).append_column("cell", pa.array(tree.locate(sketches)))
+
+        return points.mapInArrow(locate, f"{points.schema.toDDL()}, sketch array<double>, cell long")
+
+    def _with_block(self, located: DataFrame) -> DataFrame:
+        first, blocks = (_element(values, "cell") for values in (self._first_block, np.diff(self._first_block)))
+        return located.withColumn("block", first + F.pmod(F.xxhash64("point"), blocks)).drop("sketch", "cell")
+
+    def _count_by_block(self, queries: DataFrame) -> np.ndarray:
+        counts = np.zeros(self._first_block[-1])
+        for block, count in queries.groupBy("block").count().collect():
+            counts[block] = count
+        return counts
+
+    def _meet(self, queries: DataFrame, counts: np.ndarray) -> PandasCogroupedOps:
+        """Co-group queries with their block, splitting each block's `counts` into lanes of bounded size."""
+        lanes = np.ceil(counts / BLOCK_QUERIES).astype(int)
         first, count = _element(lanes.cumsum() - lanes, "block"), _element(lanes, "block")
         askers = queries.withColumn("lane", (first + F.pmod(F.xxhash64("block", "point"), count)).cast("int"))
-        copies = self._blocks.where(count > 0).select(
+        copies = self.candidates.where(count > 0).select(
             F.col("point").alias("candidate"),
             F.col("features").alias("candidate_features"),
             F.explode(F.sequence(first, first + count - 1).cast("array<int>")).alias("lane"),
         )
-        # Lanes are few and heavy on computing, so each gets a task; hashing would pile some up.
-        tasks = max(int(lanes.sum()), 1)
+        # Lanes are few and heavy on computing, so they are dealt out in turn; hashing would pile some up.
+        tasks = int(np.clip(lanes.sum(), 1, MAX_TASKS))
         left, right = (side.repartitionById(tasks, "lane").groupBy("lane") for side in (askers, copies))
         return left.cogroup(right)
 
-    def _ranked(self, edges: DataFrame) -> DataFrame:
-        rank = F.row_number().over(Window.partitionBy("point").orderBy("distance", "neighbour"))
-        return materialise(edges.withColumn("rank", rank).where(F.col("rank") <= self.count))
+
+def _distinct_sample(points: DataFrame, size: int, wanted: int) -> np.ndarray:
+    ticket = lot("cells", "point")
+    drawn = points.where(ticket < 2 * wanted / size).orderBy(ticket).limit(wanted)
+    return np.unique(as_matrix(drawn.select("features").toArrow()["features"]), axis=0)
 
 
 def _element(values: np.ndarray, position: str) -> Column:
@@ -222,7 +238,7 @@ def _blocks_in_reach(
 
 
 def numbered(points: DataFrame) -> DataFrame:
-    """Give points that are to be looked up in an index a `point` number of their own."""
+    """Store the points, each with a `point` number that rises in the order of the rows."""
     return materialise(points.withColumn("point", F.monotonically_increasing_id()))
 
 

@@ -40,13 +40,13 @@ class OutlierModel:
         contamination: float = CONTAMINATION,
         exact: bool = True,
     ):
-        if neighbours < 1 or not 0 <= contamination <= 1:
-            raise ValueError("neighbours must be at least 1 and contamination between 0 and 1")
+        if not 0 <= contamination <= 1:
+            raise ValueError("contamination must be between 0 and 1")
         self._index = NeighbourIndex(points, keys, EUCLIDEAN, neighbours)
         self._reach = EXACT if exact else APPROXIMATE_REACH[EUCLIDEAN]
 
         edges = self._index.within(self._reach)
-        last = edges.where(F.col("rank") == min(neighbours, self._index.indexed - 1))
+        last = edges.where(F.col("rank") == min(neighbours, self._index.size - 1))
         kdists = last.select(F.col("point").alias("neighbour"), F.col("distance").alias("kdist"))
         reached = lookup(edges, kdists, ["neighbour"]).groupBy("point")
         densities = materialise(reached.agg(F.max("distance").alias("kdist"), _density().alias("density")))
@@ -54,7 +54,7 @@ class OutlierModel:
         self._factors = materialise(self._index.for_all_points(self._factors_from(edges)))
 
         values = self._factors.select(F.lit("lof").alias("score"), F.col("lof").alias("value"))
-        cut = bounded_quantiles(values, ["score"], 1 - contamination, self._factors.count()).first()
+        cut = bounded_quantiles(values, ["score"], 1 - contamination, self._index.size).first()
         self.threshold = cut.value if cut else float("inf")
 
     def scores(self) -> DataFrame:

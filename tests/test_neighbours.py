@@ -9,6 +9,7 @@ from isoclime.operators import grouping, neighbours, quantiles
 from isoclime.operators.cells import CellTree, Search, may_be_within, nested_boxes, rows_by_value, sketch_matrix
 from isoclime.operators.outliers import OutlierModel
 from isoclime.queries import neighbours as queries
+from isoclime.session import materialise
 from tests import brute_force, samples
 from tests.support import assert_same_rows, plan_of, points_frame, station_names, write_tables
 
@@ -95,11 +96,20 @@ def test_blocks_with_too_few_points_still_give_all_neighbours(spark, monkeypatch
     assert np.allclose(found.toPandas().distance, brute_force.neighbours(vectors, 10, "manhattan")[1].ravel())
 
 
-def test_surplus_copies_are_not_indexed_and_no_plan_pairs_all_rows(spark):
+def test_surplus_copies_are_not_searched_and_no_plan_pairs_all_rows(spark, monkeypatch):
+    plans = []
+
+    def record_and_materialise(rows):
+        plans.append(plan_of(rows))
+        return materialise(rows)
+
+    monkeypatch.setattr(neighbours, "materialise", record_and_materialise)
     index = neighbours.NeighbourIndex(points_frame(spark, crowded_vectors()), ["station"], "manhattan", 10)
-    assert index.indexed == 400 + 11
-    plan = plan_of(index.for_all_points(index.within())) + plan_of(index.within())
+    edges = index.within()
+    assert edges.count() == (400 + 11) * 10
+    plan = "".join(plans) + plan_of(index.for_all_points(edges))
     assert "Cartesian" not in plan and "NestedLoop" not in plan
+    assert "row_number(), 11, Partial" in plan
 
 
 def test_an_analogue_within_the_tolerance_goes_to_the_first_name(spark):
