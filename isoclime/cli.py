@@ -98,7 +98,8 @@ def _cluster(spark: SparkSession, args: Namespace) -> None:
         presets=_centroids(spark, args.centroids, args.kind) if args.centroids else None,
         clusters=args.clusters,
         seed=args.seed,
-        stop=StopRule(args.tolerance, args.max_rounds),
+        tolerance=args.tolerance,
+        max_rounds=args.max_rounds,
         time_format=args.time_format,
         strict=args.strict,
         pause_after_round=args.pause_after_round,

@@ -91,7 +91,8 @@ def cluster_stations(
     presets: Centroids | None = None,
     clusters: int | None = None,
     seed: int = starts.SEED,
-    stop: StopRule = StopRule(),
+    tolerance: float = StopRule.tolerance,
+    max_rounds: int = StopRule.max_rounds,
     time_format: str = YEAR_FIRST,
     strict: bool = False,
     pause_after_round: int | None = None,
@@ -118,14 +119,14 @@ def cluster_stations(
         presets=[list(pair) for pair in presets.as_dict().items()] if presets else [],
         clusters=clusters,
         seed=seed,
-        tolerance=stop.tolerance,
-        max_rounds=stop.max_rounds,
+        tolerance=tolerance,
+        max_rounds=max_rounds,
         time_format=time_format,
         strict=strict,
     )
-    output = Folder(spark, output_folder)
-    _claim(output, settings)
-    return _Run(output, settings).complete(pause_after_round)
+    run = _Run(Folder(spark, output_folder), settings)
+    _claim(run.output, settings)
+    return run.complete(pause_after_round)
 
 
 def resume(spark: SparkSession, output_folder: str) -> DataFrame:

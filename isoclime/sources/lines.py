@@ -58,8 +58,9 @@ def read_numbered_lines(spark: SparkSession, path: str | list[str]) -> DataFrame
     """(line_id, file_name, line), numbered from 0 through the files in name order.
 
     A first pass counts the lines of each file split. Only those counts are sorted, never the lines.
+    The lines are stored beforehand, because splits change when a cluster gains or loses executors.
     """
-    lines, split = read_placed_lines(spark, path), ["file_name", "split"]
+    lines, split = materialise(read_placed_lines(spark, path)), ["file_name", "split"]
     counts = lines.groupBy(*split).agg(F.count("*").alias("lines"), F.max("position").alias("last"))
     totals = running_totals(counts, [], split, {"so_far": F.col("lines")})
     offsets = materialise(totals.select(*split, (F.col("so_far") - 1 - F.col("last")).alias("offset")))
@@ -69,10 +70,10 @@ def read_numbered_lines(spark: SparkSession, path: str | list[str]) -> DataFrame
 
 def write_lines(rows: DataFrame, line: Column, path: str) -> None:
     """Write one line per row into a new folder, keeping the order of the rows."""
-    rows.select(survive_reading(line)).write.text(path)
+    rows.select(_survive_reading(line)).write.text(path)
 
 
-def survive_reading(line: Column) -> Column:
+def _survive_reading(line: Column) -> Column:
     """Readers drop a byte order mark that opens a file, so a first line that has one gets two."""
     opens_file = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION) == 0
     doubled = F.concat(F.lit(_BYTE_ORDER_MARK), line)

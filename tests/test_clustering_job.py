@@ -10,7 +10,6 @@ from pyspark.errors import AnalysisException
 from isoclime.errors import RejectedInput, TooFewPoints
 from isoclime.operators import quantiles
 from isoclime.operators.centroids import Centroids
-from isoclime.operators.kmeans import StopRule
 from isoclime.operators.starts import default_presets
 from isoclime.plans import clustering, stages
 from isoclime.plans.clustering import cluster_stations, resume
@@ -121,7 +120,7 @@ def test_a_finished_job_is_left_untouched(spark, raw, finished):
 
 
 def test_the_limit_counts_iterations_from_before_a_pause(spark, raw, folder):
-    cluster_stations(spark, raw, folder.path, kind="annual", stop=StopRule(max_rounds=1), pause_after_round=1)
+    cluster_stations(spark, raw, folder.path, kind="annual", max_rounds=1, pause_after_round=1)
     assert {(row.rounds, row.converged) for row in resume(spark, folder.path).collect()} == {(1, False)}
     assert text_lines(folder / "centroids") == ["0\t0.0,0.0", "1\t10.0,10.0", "2\t20.0,20.0", "3\t30.0,30.0"]
 
@@ -142,6 +141,7 @@ def test_a_folder_that_belongs_to_something_else_is_refused(spark, raw, finished
         {"start": "best"},
         {"presets": Centroids.of([(1, 2)])},
         {"clusters": 6},
+        {"max_rounds": 0},
         {"start": "random", "presets": default_presets("monthly")},
     ],
 )

@@ -88,7 +88,8 @@ def test_lines_are_numbered_in_written_order_across_files_and_splits(spark, tmp_
         (tmp_path / name).write_text("\n".join(lines) + "\n")
     with spark_setting(spark, "spark.sql.files.maxPartitionBytes", 500):
         numbered = read_numbered_lines(spark, str(tmp_path)).select("line_id", "line")
-        assert_same_rows(numbered, enumerate(line for lines in files.values() for line in lines))
+    # By now files are split differently, as happens when a cluster gains or loses executors.
+    assert_same_rows(numbered, enumerate(line for lines in files.values() for line in lines))
 
 
 def test_a_byte_order_mark_inside_the_data_survives_a_round_trip(spark, folder):
