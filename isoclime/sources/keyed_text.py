@@ -25,8 +25,12 @@ from isoclime.sources.lines import accepted, read_lines, typed_records, write_li
 
 EMPTY_SLOT = "null"
 
+# Centroid files from elsewhere must have plain ids. A job keeps whatever ids it was started with,
+# so its own files are read with the wider pattern.
+PLAIN_ID = r"[0-9]{1,9}"
+ANY_ID = r"-?[0-9]{1,19}"
+
 _STATION = r"[^,\t]+"
-_CLUSTER_ID = r"[0-9]{1,9}"
 
 
 def of_kind(lines: DataFrame, kind: str) -> DataFrame:
@@ -52,9 +56,9 @@ def parse_profile_lines(lines: DataFrame, require_complete: bool = False) -> Dat
     return _parse_slot_lines(lines, schemas.PROFILE, _STATION, require_complete)
 
 
-def parse_centroid_lines(lines: DataFrame) -> DataFrame:
+def parse_centroid_lines(lines: DataFrame, id_pattern: str = PLAIN_ID) -> DataFrame:
     """Add the fields of a centroid and `reason`. A centroid has no empty slots."""
-    return _parse_slot_lines(lines, schemas.CENTROID, _CLUSTER_ID, require_complete=True)
+    return _parse_slot_lines(lines, schemas.CENTROID, id_pattern, require_complete=True)
 
 
 def parse_member_lines(lines: DataFrame) -> DataFrame:
@@ -62,7 +66,8 @@ def parse_member_lines(lines: DataFrame) -> DataFrame:
     cluster_id, stations = (F.substring_index("line", "\t", side) for side in (1, -1))
     commas = F.octet_length(stations) - F.octet_length(F.replace(stations, F.lit(",")))
     values = [cluster_id.try_cast("long"), commas + 1, stations]
-    return typed_records(lines, schemas.MEMBERS, values, {"shape": F.col("line").rlike(rf"^{_CLUSTER_ID}\t[^\t]+\z")})
+    shape = F.col("line").rlike(rf"^{ANY_ID}\t[^\t]+\z") & F.col("cluster_id").isNotNull()
+    return typed_records(lines, schemas.MEMBERS, values, {"shape": shape})
 
 
 def read_period_stats(spark: SparkSession, path: str, kind: str = MONTHLY, strict: bool = False) -> DataFrame:
@@ -126,7 +131,7 @@ def _parse_slot_lines(lines: DataFrame, schema: StructType, key_pattern: str, re
     slot, slots, numbers = f"(?:{NUMBER}|{EMPTY_SLOT})", _by_kind(SLOTS), F.concat(*MEASURES)
     largest = F.greatest(F.array_max(numbers), -F.array_min(numbers), F.lit(0.0))
     checks = {
-        "shape": _has_shape(key_pattern),
+        "shape": _has_shape(key_pattern) & F.col(schema[0].name).isNotNull(),
         "slots": (F.size("temperature") == slots) & (F.size("humidity") == slots),
         "number": F.col("line").rlike(rf"\t{slot}(?:[;,]{slot})*+\z") & is_finite(largest),
     }

@@ -14,7 +14,7 @@ from isoclime.operators.grouping import latest_per_key
 from isoclime.schemas import MEASURES, MONTHLY
 from isoclime.session import small_frame
 from isoclime.sources.folders import Folder
-from isoclime.sources.keyed_text import of_kind, parse_centroid_lines
+from isoclime.sources.keyed_text import ANY_ID, PLAIN_ID, of_kind, parse_centroid_lines
 from isoclime.sources.lines import PLACE, accepted, read_placed_lines
 
 
@@ -31,10 +31,11 @@ def write_centroids(spark: SparkSession, centroids: Centroids, path: str) -> Non
     folder.mark_finished()
 
 
-def saved_centroids(lines: DataFrame, strict: bool = False) -> DataFrame:
+def saved_centroids(lines: DataFrame, strict: bool = False, id_pattern: str = PLAIN_ID) -> DataFrame:
     """One row per model and cluster_id from (line_id, model, kind, line). Of repeats, the last wins."""
-    valid = accepted(parse_centroid_lines(lines), strict).select("model", "cluster_id", "line_id", "kind", *MEASURES)
-    return latest_per_key(valid, ["model", "cluster_id"], ["line_id"]).drop("line_id")
+    valid = accepted(parse_centroid_lines(lines, id_pattern), strict)
+    latest = latest_per_key(valid, ["model", "cluster_id"], ["line_id"])
+    return latest.select("model", "cluster_id", "kind", *MEASURES)
 
 
 def saved_models(lines: DataFrame, kind: str, strict: bool = False) -> dict[str, Centroids]:
@@ -53,7 +54,8 @@ def read_model_lines(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame
 
 def read_centroids(spark: SparkSession, path: str, kind: str = MONTHLY, strict: bool = False) -> Centroids:
     """Load the one model in a file or folder, to label stations with or to start a fit from."""
-    models = saved_models(read_model_lines(spark, {path: path}), kind, strict)
+    lines = of_kind(read_model_lines(spark, {path: path}), kind)
+    models = collect_models(saved_centroids(lines, strict, ANY_ID), F.col("model"))
     if not models:
         raise ValueError(f"no valid {kind} centroid in {path}")
     return models[path]

@@ -135,7 +135,8 @@ def odd_tables() -> dict[str, list[tuple]]:
     models = [("a/b c%", "monthly", profile_line(key, row)) for key, row in zip(("007", 2, 10, 7), presets)]
     twins = [presets[0], presets[0], presets[1] + 500]
     models += [("twins", "monthly", profile_line(key, row)) for key, row in enumerate(twins)]
-    models += [("broken", "monthly", "x\t1,2"), ("plane", "annual", "3\t0,50"), ("plane", "annual", "1\t25,80")]
+    models += [("plane", "annual", line) for line in ("3\t0,50", "1\t25,80", "-1\t9,9", "1234567890\t9,9")]
+    models += [("broken", "monthly", "x\t1,2")]
 
     received, june = datetime(2022, 7, 7, 23, 59, 59), datetime(2022, 6, 30, 23)
     later = received + timedelta(seconds=1)
@@ -159,7 +160,7 @@ def odd_tables() -> dict[str, list[tuple]]:
     embeddings += [None, [], [1.0, 2.0], [nan] * 70, [None] * 70, embeddings[0]]
 
     def numbered(rows):
-        return [(number, *row) for number, row in enumerate(rows)]
+        return [(2**62 + number, *row) for number, row in enumerate(rows)]
 
     return {
         "observations": clean + unusable,
@@ -170,6 +171,6 @@ def odd_tables() -> dict[str, list[tuple]]:
         "centroid_lines": numbered(models),
         "station_profiles": catalogue,
         "excluded_stations": [(name,) for name in (None, "Zoë", "Zoë", "m", "S00100", "S00101 ", "Unknown")],
-        "preset_centroids": profile_rows(presets, [3, 0, 11, 5]),
-        "embeddings": list(enumerate(embeddings)),
+        "preset_centroids": profile_rows(presets, [3, -7, 2**62, 11]),
+        "embeddings": numbered(zip(embeddings)),
     }

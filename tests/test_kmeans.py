@@ -157,7 +157,7 @@ def test_sampled_centroids_are_stations_in_byte_order(spark, odd_tables, catalog
 
 def test_vectors_of_any_length_follow_from_their_draw(spark, odd_tables):
     rows = sorted(fits.kmeans_l1_vectors(spark, odd_tables).collect())
-    assert [row.vec_id for row in rows] == [*range(40), 45]
+    assert [row.vec_id - 2**62 for row in rows] == [*range(40), 45]
     assert [row.start_id for row in rows if row.start_id is not None] == [0, 1, 2, 3]
     embeddings = dict(samples.odd_tables()["embeddings"])
     vectors = np.array([embeddings[row.vec_id] for row in rows], dtype=np.float32)
