@@ -125,7 +125,7 @@ class Search:
             if not len(rows) or low[0] > high[0]:
                 continue
             outside = sketches[rows] - np.clip(sketches[rows], low, high)
-            rows = rows[lengths(outside, self.metric) <= radii[rows] * self.reach + margins[rows]]
+            rows = rows[lengths(outside, self.metric) <= radii[rows] * (self.reach + _ROUNDING) + margins[rows]]
             if node < cells:
                 pending += [(2 * node, rows), (2 * node + 1, rows)]
             elif len(rows):

@@ -61,9 +61,6 @@ class Folder:
             stream.close()
         self._rename(draft, self._inside(name))
 
-    def create(self) -> None:
-        self._files.mkdirs(self._location)
-
     def mark_finished(self) -> None:
         self._files.createNewFile(self._inside(MARKER))
 

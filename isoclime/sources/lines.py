@@ -68,16 +68,15 @@ def read_numbered_lines(spark: SparkSession, path: str | list[str]) -> DataFrame
     return lookup(lines, offsets, split).select(line_id.alias("line_id"), "file_name", "line")
 
 
-def write_lines(rows: DataFrame, line: Column, path: str) -> None:
-    """Write one line per row into a new folder, keeping the order of the rows."""
-    rows.select(_survive_reading(line)).write.text(path)
+def write_lines(rows: DataFrame, line: Column, path: str, lines_per_file: int = _ROW_IN_PARTITION) -> None:
+    """Write one line per row into a new folder, keeping the order of the rows.
 
-
-def _survive_reading(line: Column) -> Column:
-    """Readers drop a byte order mark that opens a file, so a first line that has one gets two."""
-    opens_file = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION) == 0
-    doubled = F.concat(F.lit(_BYTE_ORDER_MARK), line)
-    return F.when(opens_file & line.startswith(_BYTE_ORDER_MARK), doubled).otherwise(line).alias("line")
+    Readers drop a byte order mark that opens a file, so a first line that begins with one gets two.
+    """
+    opens_file = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION) % lines_per_file == 0
+    extra_mark = F.when(opens_file & F.col("line").startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK).otherwise("")
+    lines = rows.select(line.alias("line")).select(F.concat(extra_mark, "line"))
+    lines.write.option("maxRecordsPerFile", lines_per_file).text(path)
 
 
 def typed_records(

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from functools import reduce
+from hashlib import sha256
 from urllib.parse import quote
 
 import numpy as np
@@ -17,6 +18,9 @@ from isoclime.sources.folders import Folder
 from isoclime.sources.keyed_text import ANY_ID, PLAIN_ID, of_kind, parse_centroid_lines
 from isoclime.sources.lines import PLACE, accepted, read_placed_lines
 
+# File systems allow 255 bytes per name; this leaves room for a digest that keeps longer ones apart.
+_LONGEST_NAME = 160
+
 
 def write_centroids(spark: SparkSession, centroids: Centroids, path: str) -> None:
     """Write one unrounded line per centroid, in id order, into a new folder."""
@@ -63,4 +67,7 @@ def read_centroids(spark: SparkSession, path: str, kind: str = MONTHLY, strict:
 
 def model_folder(parent: Folder, model: str) -> Folder:
     """A model's own folder. The name is escaped, so that it can never point anywhere else."""
-    return parent / f"model-{quote(model, safe='')}"
+    name = quote(model, safe="")
+    if len(name) > _LONGEST_NAME:
+        name = f"{name[:_LONGEST_NAME]}-{sha256(model.encode()).hexdigest()}"
+    return parent / f"model-{name}"

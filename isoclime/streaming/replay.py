@@ -1,9 +1,11 @@
 """Backfilling a streaming job from a stored table, whose rows arrive unchanged as files."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isoclime.sources.lines import watch_lines
+from isoclime.sources.lines import watch_lines, write_lines
 from isoclime.sources.tables import watch_table
 from isoclime.streaming.job import StreamJob
 
@@ -12,28 +14,32 @@ DELIVERIES = 2
 
 def replay_table(job: StreamJob, rows: DataFrame, deliveries: int = DELIVERIES) -> DataFrame:
     """Stream all of `rows` through `job`, which stops and resumes between deliveries; return its result."""
-    outbox, inbox = job.folder / "outbox", job.folder / "inbox"
-    _in_deliveries(rows, deliveries).write.partitionBy("delivery").parquet(outbox.path)
-    inbox.create()
-    return _deliver(job, watch_table(rows.sparkSession, inbox.path, rows.schema))
+    writer = rows.write.option("maxRecordsPerFile", _rows_per_file(rows, deliveries))
+    return _replay(job, writer.parquet, lambda path: watch_table(rows.sparkSession, path, rows.schema), deliveries)
 
 
 def replay_lines(job: StreamJob, lines: DataFrame, deliveries: int = DELIVERIES) -> DataFrame:
     """Like `replay_table`, with the `line` column arriving as text files."""
-    outbox, inbox = job.folder / "outbox", job.folder / "inbox"
-    _in_deliveries(lines.select("line"), deliveries).write.partitionBy("delivery").text(outbox.path)
-    inbox.create()
-    return _deliver(job, watch_lines(lines.sparkSession, inbox.path))
+
+    def write(path: str) -> None:
+        write_lines(lines, F.col("line"), path, _rows_per_file(lines, deliveries))
+
+    return _replay(job, write, lambda path: watch_lines(lines.sparkSession, path), deliveries)
 
 
-def _in_deliveries(rows: DataFrame, deliveries: int) -> DataFrame:
-    return rows.withColumn("delivery", F.floor(F.rand(0) * deliveries))
+def _rows_per_file(rows: DataFrame, deliveries: int) -> int:
+    """Few enough that even a table in one partition makes a file for each delivery."""
+    return rows.count() // deliveries + 1
 
 
-def _deliver(job: StreamJob, stream: DataFrame) -> DataFrame:
+def _replay(
+    job: StreamJob, write: Callable[[str], None], watch: Callable[[str], DataFrame], deliveries: int
+) -> DataFrame:
     outbox, inbox = job.folder / "outbox", job.folder / "inbox"
-    for name in outbox.names():
-        if name.startswith("delivery="):
-            (outbox / name).move_to(inbox / name.replace("=", "-"))
-            job.catch_up(stream)
+    write(outbox.path)
+    files = [name for name in outbox.names() if name.startswith("part-")]
+    for delivery in range(min(deliveries, len(files))):
+        for name in files[delivery::deliveries]:
+            (outbox / name).move_to(inbox / name)
+        job.catch_up(watch(inbox.path))
     return job.result()

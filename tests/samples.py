@@ -90,7 +90,8 @@ def odd_tables() -> dict[str, list[tuple]]:
 
     missing = ["Alpha,not a time,M,70", ",,M", "Alpha,2020-01-05 00:00,err,M", "Alpha,2020-01-05 00:00,7,M,remark"]
     lenient = ["Spaced,2020-01-05 00:00, +1.5e1 ,.5,M,more", "Spaced,2020-02-29 23:59,5.,-0"]
-    raw = [(f"clean {number % 3}.csv", line) for number, line in enumerate([*map(raw_line, clean), *lenient])]
+    raw = [("marked.csv", "\N{BYTE ORDER MARK}Marked,2020-01-05 00:00,1,2")]
+    raw += [(f"clean {number % 3}.csv", line) for number, line in enumerate([*map(raw_line, clean), *lenient])]
     raw += [("gaps.csv", line) for line in missing]
     raw += [("broken.csv", line) for line in [*MALFORMED_LINES, *lenient] * 2]
 
@@ -136,7 +137,7 @@ def odd_tables() -> dict[str, list[tuple]]:
     twins = [presets[0], presets[0], presets[1] + 500]
     models += [("twins", "monthly", profile_line(key, row)) for key, row in enumerate(twins)]
     models += [("plane", "annual", line) for line in ("3\t0,50", "1\t25,80", "-1\t9,9", "1234567890\t9,9")]
-    models += [("broken", "monthly", "x\t1,2")]
+    models += [("broken", "monthly", "x\t1,2"), ("観測所" * 20, "annual", "0\t1,2")]
 
     received, june = datetime(2022, 7, 7, 23, 59, 59), datetime(2022, 6, 30, 23)
     later = received + timedelta(seconds=1)

@@ -93,6 +93,6 @@ def test_lines_are_numbered_in_written_order_across_files_and_splits(spark, tmp_
 
 
 def test_a_byte_order_mark_inside_the_data_survives_a_round_trip(spark, folder):
-    lines = ["\N{BYTE ORDER MARK}first", "\N{BYTE ORDER MARK}second"]
-    write_lines(lines_frame(spark, lines).repartition(1), F.col("line"), folder.path)
+    lines = [f"\N{BYTE ORDER MARK}{number}" for number in range(5)]
+    write_lines(lines_frame(spark, lines).repartition(1), F.col("line"), folder.path, lines_per_file=2)
     assert_same_rows(read_lines(spark, folder.path).select("line"), zip(lines))
