@@ -13,6 +13,7 @@ from isoclime.functions.values import TIME_FORMATS, YEAR_FIRST
 from isoclime.operators import outliers, starts
 from isoclime.operators.centroids import Centroids
 from isoclime.operators.kmeans import StopRule
+from isoclime.operators.profiles import monthly_mean_points
 from isoclime.operators.statistics import STATISTICS
 from isoclime.plans import analysis, archive, clustering, refits, stages
 from isoclime.queries.registry import all_queries
@@ -195,6 +196,14 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
     stored.refresh(readings, spark.read.parquet(args.feed))
 
 
+@command("refit archive output --centroids")
+def _refit(spark: SparkSession, args: Namespace) -> None:
+    """refit stored climates to an archive, from their last centroids, and update the labels"""
+    stored = refits.StoredClimates(Folder(spark, args.output))
+    start = None if stored.fitted() and not args.centroids else _centroids(spark, args.centroids, MONTHLY)
+    _show_sizes(stored.fit(monthly_mean_points(spark.read.parquet(args.archive)), start), "old_cluster", "new_cluster")
+
+
 @command("stream job input output --centroids --archive --every")
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """keep a table current with the files that arrive in a folder"""

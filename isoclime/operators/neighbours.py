@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, PandasCogroupedOps, Window
 from pyspark.sql import functions as F
 
 from isoclime.errors import require_choice
-from isoclime.functions.vectors import MANHATTAN, METRICS, TIE_TOLERANCE, array_literal, as_lists, as_matrix
+from isoclime.functions.vectors import EUCLIDEAN, MANHATTAN, METRICS, TIE_TOLERANCE, array_literal, as_lists, as_matrix
 from isoclime.operators.cells import CellTree, Search, nested_boxes, sketch_matrix
 from isoclime.operators.grouping import lookup
 from isoclime.operators.starts import lot
@@ -32,8 +32,11 @@ from isoclime.session import materialise, small_frame
 
 EXACT = 1.0
 
-# Fractions of the search radius that still find about 98% of the true neighbours of climate profiles.
-APPROXIMATE_REACH = {"manhattan": 0.35, "euclidean": 0.6}
+# Fractions of the search radius that still find 98% or more of the true neighbours of climate profiles.
+APPROXIMATE_REACH = {MANHATTAN: 0.35, EUCLIDEAN: 0.7}
+
+# Among fewer points a skipped cell is a large part of the data and saves no time, so none is skipped.
+LEAST_APPROXIMATED_POINTS = 1_000
 
 # Cells aim at the first size, but get smaller, down to the second, where that occupies more cores.
 CELL_POINTS = 16_384
@@ -94,10 +97,12 @@ class NeighbourIndex:
         owners = materialise(owners.select(*self.keys, F.least("point", "last").alias("point")))
         return lookup(owners, materialise(results), ["point"]).drop("point")
 
-    def _edges(self, queries: DataFrame | None, count: int, **options) -> DataFrame:
+    def _edges(self, queries: DataFrame | None, count: int, tolerance: float = 0.0, reach: float = EXACT) -> DataFrame:
         if not self.size:
             return small_frame(self.points.sparkSession, [], _EDGES)
-        return self._blocks.search(queries, Search(self.metric, self._blocks.sketch, count, **options))
+        if self._blocks.size < LEAST_APPROXIMATED_POINTS:
+            reach = EXACT
+        return self._blocks.search(queries, Search(self.metric, self._blocks.sketch, count, tolerance, reach))
 
     def _ranked(self, edges: DataFrame) -> DataFrame:
         rank = F.row_number().over(Window.partitionBy("point").orderBy("distance", "neighbour"))

@@ -13,7 +13,8 @@ from isoclime import schemas
 from isoclime.errors import require_choice
 from isoclime.functions.values import all_finite, finite_or_null
 from isoclime.operators.grouping import latest_per_key, lookup
-from isoclime.operators.statistics import long_run_means
+from isoclime.operators.readings import drop_missing
+from isoclime.operators.statistics import long_run_means, period_stats
 from isoclime.schemas import KINDS, MEASURES, MONTH_NAMES, MONTHLY, MONTHS, SLOTS
 from isoclime.session import small_frame
 
@@ -76,6 +77,11 @@ def to_points(profiles: DataFrame, kind: str = MONTHLY) -> DataFrame:
     return to_features(profiles.where(is_complete(kind)))
 
 
+def monthly_mean_points(readings: DataFrame) -> DataFrame:
+    """The stations with usable readings in all 12 months, as their monthly means."""
+    return to_points(monthly_profiles(period_stats(drop_missing(readings))))
+
+
 def to_profiles(points: DataFrame) -> DataFrame:
     """Split `features` back into a temperature and a humidity array."""
     slots = (F.size("features") / len(MEASURES)).cast("int")

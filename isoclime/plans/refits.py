@@ -94,6 +94,9 @@ class StoredClimates:
         self.folder = folder
         self.labels = KeyedTable(folder / stages.LABELS, "station string, cluster_id long", ["station"])
 
+    def fitted(self) -> bool:
+        return bool(self.labels.changes.batches())
+
     def centroids(self) -> Centroids:
         versions = self.labels.changes.batches()
         if not versions:

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from isoclime.operators import neighbours, outliers
+from isoclime.operators.profiles import monthly_mean_points
 from isoclime.plans import stages
 from isoclime.plans.analysis import screen_profiles
-from isoclime.queries.inputs import catalogue_points, monthly_mean_points, presets
+from isoclime.queries.inputs import catalogue_points, presets
 from isoclime.schemas import MONTHLY
 from isoclime.session import concurrently
 from isoclime.sources.folders import new_work_folder

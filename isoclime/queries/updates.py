@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from isoclime.operators.feed import apply_messages, latest_messages
+from isoclime.operators.profiles import monthly_mean_points
 from isoclime.plans.archive import StoredStatistics, merge_feed
 from isoclime.plans.refits import StoredClimates
-from isoclime.queries.inputs import monthly_mean_points, presets
+from isoclime.queries.inputs import presets
 from isoclime.session import materialise
 from isoclime.sources.folders import new_work_folder
 from isoclime.sources.tables import load_table

@@ -17,13 +17,15 @@ from pyspark.sql.types import StructType
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 CONCURRENT_ACTIONS = 8
 
-RECOMMENDED_SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+# Settings that only take effect when given before the session starts.
+STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python line behind every column expression doubles the time to build a plan.
+    # Recording the Python line behind every column expression nearly doubles the calls into the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Streaming state grows with the number of stations, so it is kept off the heap.
+}
+
+# Streaming state grows with the number of stations, so it is kept off the heap unless the cluster says otherwise.
+STREAMING_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -33,8 +35,11 @@ RECOMMENDED_SETTINGS = {
 
 def build_session(name: str = "isoclime", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master and resources come from spark-submit or `settings`."""
-    options = {**RECOMMENDED_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName(name).config(map=options).getOrCreate()
+    spark = SparkSession.builder.appName(name).config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for setting, value in STREAMING_DEFAULTS.items():
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, value)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -82,14 +82,17 @@ class Folder:
         return self.path
 
     def publish(self, write: Callable[[str], object]) -> str:
-        """Like `ensure`, for tables whose readers ignore the marker: the name appears last."""
+        """Like `ensure`, for tables whose readers ignore the marker: the name appears last.
 
-        def write_then_rename(_: str) -> None:
+        No run leaves an unfinished folder of this name, so one that is there is somebody else's.
+        """
+        if not self.finished():
+            if self.exists():
+                raise FileExistsError(self.path)
             draft = self._hidden_sibling("draft")
-            write(draft.path)
+            draft.ensure(write)
             draft.move_to(self)
-
-        return self.ensure(write_then_rename)
+        return self.path
 
     @cached_property
     def _location(self):

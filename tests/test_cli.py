@@ -65,6 +65,12 @@ def test_the_commands_on_tables(spark, odd_tables, tmp_path):
         assert not spark.read.parquet(str(tmp_path / table)).isEmpty()
 
 
+def test_a_refit_to_the_same_archive_changes_no_label(spark, odd_tables, tmp_path):
+    for _ in range(2):
+        run("refit", f"{odd_tables}/observations.parquet", tmp_path)
+    assert {row.batch for row in spark.read.parquet(str(tmp_path / "labels/changes")).collect()} == {0}
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     run("queries")
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(all_queries())

@@ -91,6 +91,7 @@ def test_similar_stations_with_ties_copies_and_split_blocks(spark, tiny_blocks,
 
 def test_blocks_with_too_few_points_still_give_all_neighbours(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "CELL_POINTS", 3)
+    monkeypatch.setattr(neighbours, "LEAST_APPROXIMATED_POINTS", 0)
     vectors = samples.climate_vectors(24)
     found = neighbours.similar_stations(points_frame(spark, vectors), exact=False).orderBy("station", "rank")
     assert np.allclose(found.toPandas().distance, brute_force.neighbours(vectors, 10, "manhattan")[1].ravel())

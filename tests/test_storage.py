@@ -5,11 +5,11 @@ from types import SimpleNamespace
 
 import pytest
 
-from isoclime.session import cached, materialise, shared_folder, small_frame
+from isoclime.session import build_session, cached, materialise, shared_folder, small_frame
 from isoclime.sources import batch_tables
 from isoclime.sources.batch_tables import AppendTable, KeyedTable
 from isoclime.sources.folders import Folder, new_work_folder
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, spark_setting
 
 COLUMNS = "key string, value long"
 
@@ -44,6 +44,13 @@ def test_a_published_table_appears_only_when_it_is_whole(spark, folder):
     assert spark.read.parquet(folder.publish(spark.range(3).write.parquet)).count() == 3
 
 
+def test_publishing_leaves_a_strangers_folder_alone(spark, folder):
+    folder.write_file("precious", "keep me")
+    with pytest.raises(FileExistsError):
+        folder.publish(spark.range(3).write.parquet)
+    assert folder.names() == ["precious"]
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = Path(shared_folder(spark).removeprefix("file:"))
     checkpoints = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
@@ -60,6 +67,13 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_streaming_defaults_give_way_to_the_clusters_choice(spark):
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    assert "RocksDB" in spark.conf.get(setting)
+    with spark_setting(spark, setting, "chosen.Elsewhere"):
+        assert build_session().conf.get(setting) == "chosen.Elsewhere"
+
+
 def test_caching_leaves_the_callers_own_cache_alone(spark):
     rows = spark.range(7)
     with cached(rows):
