@@ -103,8 +103,9 @@ def may_be_within(leaf: np.ndarray, queries: np.ndarray, radii: np.ndarray, metr
 
 @dataclass(frozen=True, eq=False)
 class Search:
-    """A search for the `count` nearest candidates, and any that lie within `tolerance` of the last.
+    """A search for the `count` nearest candidates.
 
+    With a `tolerance`, a search for one also finds the first of the candidates that nearly tie with it.
     With a `reach` below 1, cells further away than that fraction of the search radius are skipped.
     """
 
@@ -190,4 +191,10 @@ class _Matches:
         self.radii[improved] = np.minimum(self.radii[improved], self.shortest[improved, last])
 
         keep = distances <= self.radii[query] + self.tolerance
+        if self.tolerance:
+            # A candidate can never win a tie against an earlier one that is at least as near. Dropping
+            # it keeps a crowd of almost identical candidates from all being matched.
+            table = np.full((len(leaf) + 1, len(rows)), np.inf)
+            table[near + 1, asker] = distances
+            keep &= distances < np.minimum.accumulate(table)[near, asker]
         self.pairs.append((query[keep], leaf[near[keep]], distances[keep]))

@@ -5,6 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from isoclime.functions.vectors import distance_matrix
 from isoclime.operators import grouping, neighbours, quantiles
 from isoclime.operators.cells import CellTree, Search, may_be_within, nested_boxes, rows_by_value, sketch_matrix
 from isoclime.operators.outliers import OutlierModel
@@ -119,6 +120,17 @@ def test_an_analogue_within_the_tolerance_goes_to_the_first_name(spark):
     assert_same_rows(matched, [("origin", "b", 1.0), ("same", "same", 0.0)])
 
 
+def test_a_crowd_of_near_ties_yields_few_matches_and_among_them_the_first():
+    random = np.random.default_rng(0)
+    crowd, asked = 50 + random.normal(size=(3_000, 24)) * 5e-11, 50 + random.normal(size=(20, 24))
+    search = Search("manhattan", sketch_matrix(crowd, "manhattan"), 1, tolerance=1e-9)
+    query, found, _ = search.nearest(asked, np.full(20, np.inf), crowd)
+    table = distance_matrix(asked, crowd, "manhattan")
+    tied = table <= table.min(axis=1, keepdims=True) + 1e-9
+    assert len(found) < tied.sum() / 10
+    assert [found[query == row].min() for row in range(20)] == tied.argmax(axis=1).tolist()
+
+
 def test_many_stations_may_share_one_analogue(spark, tiny_blocks):
     catalogue, asked, names = crowded_vectors(), crowded_vectors(seed=1), station_names(600)
     rows, distances = brute_force.neighbours(catalogue, 1, "manhattan", asked)
