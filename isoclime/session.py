@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-import tempfile
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -45,15 +46,17 @@ def build_session(name: str = "isoclime", settings: Mapping[str, str] | None = N
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by `spark.checkpoint.dir`.
 
-    Only a single-machine session without that setting falls back to a temporary folder.
+    A session without that setting gets a folder of its own on the Hadoop default file system. A
+    cluster whose default file system is each machine's own disk has no such folder, and fails.
     """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or in_use
     if folder is None:
-        if not context.master.startswith("local"):
+        default = urlsplit(context._jsc.hadoopConfiguration().get("fs.defaultFS"))
+        if default.scheme == "file" and context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="isoclime-")
+        folder = f"{default.scheme}://{default.netloc}/tmp/isoclime-{uuid.uuid4().hex}"
     if in_use is None:
         context.setCheckpointDir(folder)
     return folder
