@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, Row, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DoubleType, StringType, StructField, StructType
 
@@ -66,23 +66,25 @@ def _bytes_of(value: Column, data_type: DataType) -> Column:
     return word
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", small: bool | None = None
+) -> DataFrame:
     """Join `rows`, in which a key may be very frequent, to a `table` with few rows per key.
 
     A table that measures small is broadcast. Otherwise the busiest keys of `rows` are salted and
     their rows of the table repeated once per salt. Both sides may be scanned twice. `how` is inner,
-    left, left_semi or left_anti.
+    left, left_semi or left_anti. Pass `small` if `fits_broadcast` has already measured the table.
     """
     require_choice("how", how, ("inner", "left", "left_semi", "left_anti"))
-    if fits_broadcast(table):
+    if fits_broadcast(table) if small is None else small:
         return rows.join(F.broadcast(table), list(on), how)
 
     # As the first join key, the hash also lets the join sort numbers instead of names.
     left, right = (side.withColumn("key_hash", F.xxhash64(*on)) for side in (rows, table))
     keys = ["key_hash", *on]
-    if busiest := _salts_by_key(left):
-        salts_by_key = F.broadcast(small_frame(rows.sparkSession, busiest, "key_hash long, salts int"))
-        left, right = (side.join(salts_by_key, "key_hash", "left") for side in (left, right))
+    busiest = _salts_by_key(left)
+    if not busiest.isEmpty():
+        left, right = (side.join(F.broadcast(busiest), "key_hash", "left") for side in (left, right))
         salts = F.coalesce("salts", F.lit(1))
         # Unlike a random number, the partition's id is the same when a lost task is run again.
         left = left.withColumn("salt", F.spark_partition_id() % salts).drop("salts")
@@ -91,13 +93,29 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     return left.join(right, keys, how).drop("key_hash", "salt")
 
 
-def _salts_by_key(rows: DataFrame) -> list[Row]:
+def _salts_by_key(rows: DataFrame) -> DataFrame:
     """(key_hash, salts) for the keys that are too frequent for one task, going by an estimate."""
     counted_per_salt = min(ROWS_PER_SALT, 1_000)
     counts = rows.select("key_hash").sample(counted_per_salt / ROWS_PER_SALT, seed=0).groupBy("key_hash").count()
     salts = F.least(F.ceil(F.col("count") / counted_per_salt), F.lit(shuffle_partitions(rows.sparkSession)))
     busiest = counts.where(F.col("count") > counted_per_salt).orderBy(F.desc("count")).limit(SALTED_KEYS)
-    return busiest.select("key_hash", salts).collect()
+    return materialise(busiest.select("key_hash", salts.cast("int").alias("salts")))
+
+
+def with_group_aggregates(
+    rows: DataFrame, keys: Sequence[str], spread_by: str, **aggregates: tuple[Callable[..., Column], Column | str]
+) -> DataFrame:
+    """Add to each row some aggregates of its group, given as `name=(F.min, value)`; or F.max or F.sum.
+
+    A plain window would bring a whole group into one task. Here groups are salted by `spread_by`,
+    which should differ from row to row, and only one partial result per salt meets the others.
+    `rows` are scanned twice, and their keys must not be null.
+    """
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(shuffle_partitions(rows.sparkSession))))
+    parts = salted.groupBy(*keys, "salt").agg(*(merge(value).alias(name) for name, (merge, value) in aggregates.items()))
+    group = Window.partitionBy(*keys)
+    wholes = parts.withColumns({name: merge(name).over(group) for name, (merge, _) in aggregates.items()})
+    return salted.join(wholes, [*keys, "salt"]).drop("salt")
 
 
 def running_totals(

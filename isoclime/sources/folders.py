@@ -61,6 +61,16 @@ class Folder:
             stream.close()
         self._rename(draft, self._inside(name))
 
+    def claim(self, name: str, description: str) -> None:
+        """Record in the file `name` what the folder is made from, and fail if it was made from anything else."""
+        if not self.holds(name):
+            self.write_file(name, description)
+        elif (recorded := self.read_file(name)) != description:
+            raise FileExistsError(f"{self.path} was made from {recorded}, not from {description}")
+
+    def create(self) -> None:
+        self._files.mkdirs(self._location)
+
     def mark_finished(self) -> None:
         self._files.createNewFile(self._inside(MARKER))
 
