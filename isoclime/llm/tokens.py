@@ -3,8 +3,8 @@
 import os
 import re
 from collections import Counter
-from collections.abc import Iterator, Sequence
-from itertools import batched, chain, pairwise
+from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +20,12 @@ from isoclime.sources.folders import Folder
 
 # Token ids are stored as binary values: little-endian, unsigned, 32 bits each.
 ID = np.dtype("<u4")
-CACHED_WORDS = 500_000
-_TEXT_BYTES_AT_ONCE = 1 << 20
+CACHED_WORDS = 2_000_000
+CACHED_ID_BYTES = 48 << 20
+_TEXT_BYTES_AT_ONCE = 4 << 20
 _WORDS_PER_CALL = 200
+# In UTF-8, white space begins with a byte up to that of the space, or with one of these.
+_MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 _PIECE = "doc_id long, copy int, piece int, start long, length long, ids binary"
 
 
@@ -41,16 +44,18 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, capacity: int, end_i
     spark = documents.sparkSession
     folder, name = os.path.split(tokenizer_path)
     # A tokenizer's size is that of its vocabulary, whatever the size of the corpus.
-    definition = spark.sparkContext.broadcast(Folder(spark, folder or ".").read_file(name))
+    shared = spark.sparkContext.broadcast({"definition": Folder(spark, folder or ".").read_file(name)})
     schema, end = to_arrow_schema(StructType.fromDDL(_PIECE)), np.array(end_id, ID).tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, seen = None, Counter()
+        # A Python worker keeps a broadcast's value from task to task, and with it the words that it has learned.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(shared.value["definition"])
+        encoder, seen = shared.value["encoder"], Counter()
         for batch in batches:
-            encoder = encoder or Encoder(definition.value)
             for rows in slices(pc.binary_length(batch["text"]).to_numpy(), _TEXT_BYTES_AT_ONCE):
                 pieces = []
-                for doc_id, ids in zip(batch["doc_id"][rows].to_pylist(), encoder.encode(batch["text"][rows].to_pylist())):
+                for doc_id, ids in zip(batch["doc_id"][rows].to_pylist(), encoder.encode(batch["text"][rows])):
                     pieces += [(doc_id, seen[doc_id], *piece) for piece in _pieces(ids + end, capacity)]
                     seen[doc_id] += 1
                 yield pa.record_batch(list(zip(*pieces)), schema)
@@ -89,26 +94,62 @@ class Encoder:
         vocabulary = tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self._known: dict[str, bytes] = {}
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.large_binary())
 
-    def encode(self, texts: Sequence[str]) -> list[bytes]:
+    def encode(self, texts: pa.StringArray) -> list[bytes]:
         if not self._by_word:
             return self._encode_whole(texts)
-        split = [re.split(r" (?=\S)", text) for text in texts]
-        heads = self._encode_whole([words.pop(0) for words in split])
-        if len(self._known) > CACHED_WORDS:
-            self._known.clear()
-        self._learn(list(set(chain.from_iterable(split)).difference(self._known)))
-        return [head + b"".join(map(self._known.__getitem__, words)) for head, words in zip(heads, split)]
-
-    def _encode_whole(self, texts: Sequence[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(encoding.ids, ID).tobytes() for encoding in encodings]
-
-    def _learn(self, words: Sequence[str]) -> None:
-        """Encode many words per call, each after its space, and tell their ids apart by counting bytes."""
-        ids = b"".join(self._encode_whole([" " + " ".join(some) for some in batched(words, _WORDS_PER_CALL)]))
+        bounds, content = _buffers(texts.cast(pa.string()), np.int32)
+        is_cut = _word_starts(content)
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        words = _strings(cuts, content).dictionary_encode()
+        starts, ids = _buffers(self._ids_of(words.dictionary).take(words.indices), np.int64)
+        return [ids[start:stop].tobytes() for start, stop in pairwise(starts[np.searchsorted(cuts, bounds)])]
+
+    def _ids_of(self, words: pa.StringArray) -> pa.LargeBinaryArray:
+        if len(self._words) > CACHED_WORDS or self._ids.nbytes > CACHED_ID_BYTES:
+            self._words, self._ids = self._words[:0], self._ids[:0]
+        # Hashing the few words at hand is much cheaper than hashing all the known ones.
+        places = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        rows = np.full(len(words), -1)
+        rows[places[places >= 0]] = np.flatnonzero(places >= 0)
+        new = words.filter(rows < 0)
+        rows[rows < 0] = len(self._words) + np.arange(len(new))
+        if len(new):
+            learned = pa.concat_arrays([self._ids, self._encode_words(new)])
+            self._words, self._ids = pa.concat_arrays([self._words, new]), learned
+        return self._ids.take(rows)
+
+    def _encode_words(self, words: pa.StringArray) -> pa.LargeBinaryArray:
+        """Encode runs of words as one text each, and tell their ids apart by counting bytes."""
+        bounds, content = _buffers(words, np.int32)
+        continues_run = _word_starts(content)[bounds] & (np.diff(bounds, append=0) > 1)
+        continues_run[::_WORDS_PER_CALL] = False
+        ids = b"".join(self._encode_whole(_strings(bounds[~continues_run], content)))
         token_ends = np.cumsum(self._token_bytes[np.frombuffer(ids, ID)])
-        word_ends = np.cumsum([len(word.encode()) + 1 for word in words])
-        cuts = [0, *(np.searchsorted(token_ends, word_ends, "right") * ID.itemsize).tolist()]
-        self._known.update(zip(words, (ids[start:stop] for start, stop in pairwise(cuts))))
+        cuts = np.searchsorted(token_ends, bounds, "right") * ID.itemsize
+        return pa.Array.from_buffers(pa.large_binary(), len(words), [None, pa.py_buffer(cuts), pa.py_buffer(ids)])
+
+    def _encode_whole(self, texts: pa.StringArray) -> list[bytes]:
+        encodings = (self._tokenizer.encode_batch_fast([text], add_special_tokens=False) for text in texts.to_pylist())
+        return [np.array(encoding.ids, ID).tobytes() for (encoding,) in encodings]
+
+
+def _word_starts(content: np.ndarray) -> np.ndarray:
+    """For each byte, and the end, whether it is a space before something that certainly isn't white space."""
+    starts = np.zeros(len(content) + 1, bool)
+    spaces = np.flatnonzero(content[:-1] == ord(" "))
+    starts[spaces] = ~_MAY_BEGIN_SPACE[content[spaces + 1]]
+    return starts
+
+
+def _buffers(values: pa.Array, offset_type: type) -> tuple[np.ndarray, np.ndarray]:
+    """Where each value starts, with the end last, and the bytes of all of them. No byte is copied."""
+    _, offsets, content = values.buffers()
+    bounds = np.frombuffer(offsets, offset_type, values.offset + len(values) + 1)[values.offset :]
+    return bounds - bounds[0], np.frombuffer(content or b"", np.uint8)[bounds[0] : bounds[-1]]
+
+
+def _strings(bounds: np.ndarray, content: np.ndarray) -> pa.StringArray:
+    return pa.StringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(content))
