@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isoclime.llm.text import SPACES, document_key, let, unpack, with_findings
-from isoclime.operators.grouping import lookup, with_group_aggregates
+from isoclime.operators.grouping import lookup
 from isoclime.session import materialise
 
 WILDCARD = "<*>"
@@ -115,16 +115,30 @@ def _templates(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     """
     shapes = materialise(lines.groupBy("leaf", "shape_id", "shape").count())
     tokens = shapes.select("leaf", "shape_id", "count", F.posexplode(F.split("shape", " ")).alias("position", "token"))
-    tokens = tokens.where(F.col("position") >= tree.depth)
-    counted = with_group_aggregates(tokens, ["leaf", "position", "token"], "shape_id", support=(F.sum, "count"))
-    in_order = F.sort_array(F.collect_list(F.struct("position", "support")))["support"]
-    supported = shapes.join(counted.groupBy("leaf", "shape_id").agg(in_order.alias("supports")), ["leaf", "shape_id"], "left")
-
-    def token_or_field(token: Column, position: Column) -> Column:
-        return F.when(2 * F.get("supports", position - tree.depth) <= F.col("backbone"), WILDCARD).otherwise(token)
-
-    kept_tokens = F.ceil(F.array_size("supports") * F.lit(tree.similarity).cast("decimal(7, 6)")).cast("int")
-    backbone = F.coalesce(F.get(F.sort_array("supports", asc=False), kept_tokens - 1), "count")
-    template = F.array_join(F.transform(F.split("shape", " "), token_or_field), " ")
-    common = supported.withColumn("backbone", F.explode(F.array(backbone))).where(F.col("backbone") >= tree.min_documents)
-    return common.select("leaf", "shape_id", template.alias("template"))
+    tokens = tokens.where(F.col("position") >= tree.depth).withColumn("slot", F.xxhash64("leaf", "position", "token"))
+    # Rarer tokens, which are most of those in prose, are fields beside any backbone that can recur.
+    supports = tokens.groupBy("slot").agg(F.sum("count").alias("support"))
+    frequent = lookup(tokens, materialise(supports.where(2 * F.col("support") > tree.min_documents)), ["slot"])
+    strongest_first = F.sort_array(F.collect_list(F.struct("support", "position")), asc=False).alias("frequent")
+    supported = shapes.join(frequent.groupBy("leaf", "shape_id").agg(strongest_first), ["leaf", "shape_id"], "left")
+
+    def template(words: Column) -> Column:
+        needed = F.ceil((F.size(words) - tree.depth) * F.lit(tree.similarity).cast("decimal(7, 6)")).cast("int")
+        backbone = F.get("frequent", needed - 1)["support"]
+        constants = F.filter("frequent", lambda token: 2 * token["support"] > backbone)["position"]
+        kept = F.concat(F.sequence(F.lit(0), F.lit(tree.depth - 1)), F.sort_array(constants))
+        generalised = F.when(backbone >= tree.min_documents, let(kept, lambda positions: _keeping(words, positions)))
+        return F.when(F.size(words) <= tree.depth, F.col("shape")).otherwise(generalised)
+
+    found = F.explode(F.array_compact(F.transform(F.array(F.split("shape", " ")), template)))
+    return supported.select("leaf", "shape_id", found.alias("template"))
+
+
+def _keeping(words: Column, positions: Column) -> Column:
+    """The words at some rising positions, the first of which is 0, with a wildcard for each of the others."""
+
+    def word_and_fields(position: Column, number: Column) -> Column:
+        fields = F.coalesce(F.get(positions, number + 1), F.size(words)) - position - 1
+        return F.concat(words[position], F.repeat(F.lit(f" {WILDCARD}"), fields))
+
+    return F.array_join(F.transform(positions, word_and_fields), " ")
