@@ -86,7 +86,9 @@ class ChatTemplate:
         return f"(?:{'|'.join(places)})"
 
 
-def expand_replies(turns: DataFrame, template: ChatTemplate = ChatTemplate(), keep_unanswered: bool = False) -> DataFrame:
+def expand_replies(
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), keep_unanswered: bool = False
+) -> DataFrame:
     """Examples from rows of (conv_id, turn, role, text), as (conv_id, n_turns, text, loss_start, loss_end, last).
 
     An example holds the first `n_turns` turns of its conversation and ends with an assistant turn.
@@ -126,7 +128,9 @@ def expand_replies(turns: DataFrame, template: ChatTemplate = ChatTemplate(), ke
     is_reply = F.col("final_turn").startswith(opener)
     loss_start = F.length("text") - F.when(is_reply, F.length("final_turn") - len(opener)).otherwise(0)
     loss_end = F.length("text") - F.when(is_reply, len(closer)).otherwise(0)
-    return examples.select("conv_id", "n_turns", "text", loss_start.alias("loss_start"), loss_end.alias("loss_end"), "last")
+    return examples.select(
+        "conv_id", "n_turns", "text", loss_start.alias("loss_start"), loss_end.alias("loss_end"), "last"
+    )
 
 
 def audit_examples(examples: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:

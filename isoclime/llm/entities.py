@@ -53,7 +53,8 @@ def mention_pattern(people: Column) -> Column:
     """Matches every mention in a text that names `people`. Each part of a name counts on its own, anywhere."""
     parts = F.regexp_extract_all(F.regexp_replace(people, _START + _TITLE, ""), F.lit("[^ ,]+"), 0)
     # In falling order, a double name comes before its first half.
-    alternatives = F.concat_ws("|", F.lit("|".join(PATTERNS.values())), F.sort_array(F.array_distinct(parts), asc=False))
+    names = F.sort_array(F.array_distinct(parts), asc=False)
+    alternatives = F.concat_ws("|", F.lit("|".join(PATTERNS.values())), names)
     return F.concat(F.lit(f"{_START}(?:"), alternatives, F.lit(f"){_END}"))
 
 
@@ -61,7 +62,9 @@ def entities_in(text: Column, people: Column) -> Column:
     """The (kind, value) of each mention in a text that names `people`, in order."""
 
     def entity(mention: Column) -> Column:
-        return let(_kind(mention, people), lambda kind: F.struct(kind.alias("kind"), _value(mention, kind).alias("value")))
+        return let(
+            _kind(mention, people), lambda kind: F.struct(kind.alias("kind"), _value(mention, kind).alias("value"))
+        )
 
     return F.transform(F.regexp_extract_all(text, mention_pattern(people), 0), entity)
 

@@ -66,5 +66,8 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
     sequences = packed.groupBy("sequence_id").agg(pieces)
     return sequences.select(
-        "sequence_id", ids.alias("ids"), F.col("pieces.doc_id").alias("doc_ids"), F.col("pieces.offset").alias("offsets")
+        "sequence_id",
+        ids.alias("ids"),
+        F.col("pieces.doc_id").alias("doc_ids"),
+        F.col("pieces.offset").alias("offsets"),
     )

@@ -77,7 +77,8 @@ def assign_surrogates(entities: DataFrame, key: str | bytes) -> DataFrame:
         taken = taken.union(winners.select("surrogate"))
         if winners.count() == pending.count():
             return reduce(DataFrame.union, settled)
-        pending = save_table(pending.join(winners, ["kind", "value"], "left_anti"), (folder / f"pending-{attempt}").path)
+        losers = pending.join(winners, ["kind", "value"], "left_anti")
+        pending = save_table(losers, (folder / f"pending-{attempt}").path)
     raise RuntimeError(f"{pending.count()} entities found no free surrogate in {MAX_ATTEMPTS} attempts")
 
 

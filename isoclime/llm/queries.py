@@ -41,9 +41,8 @@ def quality_rules(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's measures and verdict, with the documents labelled good as the trusted text."""
     documents = load(spark, tables, "documents").select("doc_id", "text")
     model = LikelihoodRatio.fit(trusted_texts(documents, load(spark, tables, "labels")), documents)
-    return apply_quality_rules(documents, model).select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "log_ratio"
-    )
+    measures = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    return apply_quality_rules(documents, model).select("doc_id", *measures, "base_failed", "kept", "log_ratio")
 
 
 def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:

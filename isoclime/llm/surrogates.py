@@ -44,10 +44,11 @@ def in_format_of(mention: Column, kind: Column, surrogate: Column) -> Column:
     """The surrogate with the mention's punctuation, country code, setting name or capitals."""
     digits = entities.digits_of(mention)
     number = F.concat(F.left(digits, F.length(digits) - F.length(entities.national_digits(mention))), surrogate)
+    capitalised = F.array_join(F.zip_with(F.split(surrogate, ""), F.split(mention, ""), _cased), "")
     return (
         F.when(kind.isin(*entities.NUMBER_KINDS), interleave(F.split(mention, r"\d"), F.split(number, "")))
         .when(kind == entities.SECRET, F.concat(F.regexp_extract(mention, entities.SECRET_LEAD, 0), surrogate))
-        .when(kind == entities.EMAIL, F.array_join(F.zip_with(F.split(surrogate, ""), F.split(mention, ""), _cased), ""))
+        .when(kind == entities.EMAIL, capitalised)
         .otherwise(surrogate)
     )
 
@@ -83,7 +84,8 @@ def _scramble(value: Column, seed: Column, hexadecimal: Column | bool = False) -
         return F.coalesce(drawn, character)
 
     def redraw_all(is_hex: Column) -> Column:
-        return F.array_join(F.transform(F.split(value, ""), lambda character, place: redraw(character, place, is_hex)), "")
+        characters = F.transform(F.split(value, ""), lambda character, place: redraw(character, place, is_hex))
+        return F.array_join(characters, "")
 
     return let(F.lit(hexadecimal), redraw_all)
 
@@ -110,7 +112,8 @@ def _card(value: Column, seed: Column) -> Column:
     """Keeps the first digit, which names the network, and passes the Luhn test if the original does."""
 
     def with_check_digit(body: Column) -> Column:
-        return F.concat(body, F.pmod(_luhn_sum(value) - _luhn_sum(F.concat(body, F.lit("0"))), F.lit(10)).cast("string"))
+        shortfall = _luhn_sum(value) - _luhn_sum(F.concat(body, F.lit("0")))
+        return F.concat(body, F.pmod(shortfall, F.lit(10)).cast("string"))
 
     middle = F.substr(value, F.lit(2), F.length(value) - 2)
     return let(F.concat(F.left(value, F.lit(1)), _scramble(middle, seed)), with_check_digit)

@@ -79,9 +79,10 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     unless `records` holds a record with the id and the digest that the revisit states.
     """
     records = materialise(records.drop("payload"))
-    holders = records.where("payload_bytes IS NOT NULL").groupBy(F.col("record_id").alias("refers_to_record"), "payload_digest")
-    holders = holders.agg(F.min("page_id").alias("refers_to"), F.min("payload_bytes").alias("full_bytes"))
-    revisits = lookup(records.where("record_type <=> 'revisit'"), holders, ["refers_to_record", "payload_digest"], "left")
+    key = ["refers_to_record", "payload_digest"]
+    holders = records.where("payload_bytes IS NOT NULL").withColumn("refers_to_record", F.col("record_id"))
+    holders = holders.groupBy(*key).agg(F.min("page_id").alias("refers_to"), F.min("payload_bytes").alias("full_bytes"))
+    revisits = lookup(records.where("record_type <=> 'revisit'"), holders, key, "left")
     revisits = revisits.withColumn("payload_bytes", F.col("full_bytes")).drop("full_bytes")
     return records.where("NOT record_type <=> 'revisit'").unionByName(revisits, allowMissingColumns=True)
 
