@@ -24,13 +24,26 @@ _ROUNDING = 1e-12
 
 
 def sketch_matrix(sample: np.ndarray, metric: str) -> np.ndarray:
-    """Sums of adjacent coordinates for Manhattan distance, leading principal axes for Euclidean."""
+    """The leading principal axes, for Euclidean distance.
+
+    For Manhattan distance, the signs of those axes, which follow the data, and as many sums of
+    adjacent coordinates, which catch what they miss.
+    """
     coordinates = sample.shape[1]
     width = min(SKETCH_WIDTH, coordinates)
-    if metric == MANHATTAN:
-        return np.eye(width)[np.arange(coordinates) * width // coordinates]
     centred = sample - sample.mean(axis=0)
-    return np.linalg.eigh(centred.T @ centred)[1][:, -width:].copy()
+    axes = np.linalg.eigh(np.nan_to_num(centred.T @ centred, posinf=0, neginf=0))[1][:, -width:].copy()
+    if metric == MANHATTAN:
+        return np.hstack([np.sign(axes), np.eye(width)[np.arange(coordinates) * width // coordinates]])
+    return axes
+
+
+def sketch_lengths(differences: np.ndarray, metric: str) -> np.ndarray:
+    """The least distance of two vectors whose sketches differ by each row."""
+    if metric != MANHATTAN:
+        return lengths(differences, metric)
+    signed, adjacent = np.hsplit(np.abs(differences), 2)
+    return np.maximum(signed.max(axis=1), adjacent.sum(axis=1))
 
 
 def rows_by_value(values: np.ndarray) -> dict[int, np.ndarray]:
@@ -106,14 +119,12 @@ class Search:
     """A search for the `count` nearest candidates.
 
     With a `tolerance`, a search for one also finds the first of the candidates that nearly tie with it.
-    With a `reach` below 1, cells further away than that fraction of the search radius are skipped.
     """
 
     metric: str
     sketch: np.ndarray
     count: int
     tolerance: float = 0.0
-    reach: float = 1.0
 
     def cells_in_reach(self, boxes: np.ndarray, queries: np.ndarray, radii: np.ndarray) -> Iterator[tuple]:
         """Each cell, with the queries that have to look into it. `radii` may shrink along the way."""
@@ -126,7 +137,7 @@ class Search:
             if not len(rows) or low[0] > high[0]:
                 continue
             outside = sketches[rows] - np.clip(sketches[rows], low, high)
-            rows = rows[lengths(outside, self.metric) <= radii[rows] * (self.reach + _ROUNDING) + margins[rows]]
+            rows = rows[sketch_lengths(outside, self.metric) <= radii[rows] * (1 + _ROUNDING) + margins[rows]]
             if node < cells:
                 pending += [(2 * node, rows), (2 * node + 1, rows)]
             elif len(rows):

@@ -16,6 +16,7 @@ exactly like the last indexed copy and take over its results.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import cached_property
 from math import ceil
 
 import numpy as np
@@ -24,22 +25,16 @@ from pyspark.sql import Column, DataFrame, PandasCogroupedOps, Window
 from pyspark.sql import functions as F
 
 from isoclime.errors import require_choice
-from isoclime.functions.vectors import EUCLIDEAN, MANHATTAN, METRICS, TIE_TOLERANCE, array_literal, as_lists, as_matrix
+from isoclime.functions.vectors import MANHATTAN, METRICS, TIE_TOLERANCE, array_literal, as_lists, as_matrix
 from isoclime.operators.cells import CellTree, Search, nested_boxes, sketch_matrix
+from isoclime.operators.forest import approximate_edges
 from isoclime.operators.grouping import lookup
-from isoclime.operators.starts import lot
+from isoclime.operators.starts import bounded_sample
 from isoclime.session import materialise, small_frame
 
-EXACT = 1.0
-
-# Fractions of the search radius that still find 98% or more of the true neighbours of climate profiles.
-APPROXIMATE_REACH = {MANHATTAN: 0.35, EUCLIDEAN: 0.7}
-
-# Among fewer points a skipped cell is a large part of the data and saves no time, so none is skipped.
-LEAST_APPROXIMATED_POINTS = 1_000
-
 # Cells aim at the first size, but get smaller, down to the second, where that occupies more cores.
-CELL_POINTS = 16_384
+# The larger they are, the fewer of them a query has to be sent to.
+CELL_POINTS = 65_536
 MIN_CELL_POINTS = 256
 SAMPLE_PER_CELL = 64
 
@@ -47,8 +42,9 @@ SAMPLE_PER_CELL = 64
 MAX_CELLS = 16_384
 MAX_SAMPLE = 262_144
 MAX_TASKS = 65_536
-BLOCK_POINTS = 65_536
-BLOCK_QUERIES = 32_768
+BLOCK_POINTS = 131_072
+BLOCK_QUERIES = 131_072
+_QUERIES_AT_ONCE = 32_768
 
 _EDGES = "point long, neighbour long, distance double"
 _MATCHES = "point long, neighbour array<long>, distance array<double>"
@@ -59,25 +55,29 @@ class NeighbourIndex:
     """Points, identified and ordered by `keys`, laid out to find up to `count` neighbours among them.
 
     `points` has the keys, `features` and `point`, a number that rises with the keys. Searches return
-    *edges*: (point, neighbour, distance) in those numbers.
+    *edges*: (point, neighbour, distance) in those numbers. Without `exact`, the points' own
+    neighbours come from a `forest`, which may miss a few; other searches are always exact.
     """
 
-    def __init__(self, points: DataFrame, keys: Sequence[str], metric: str, count: int):
+    def __init__(self, points: DataFrame, keys: Sequence[str], metric: str, count: int, exact: bool = True):
         if count < 1:
             raise ValueError("the number of neighbours must be at least 1")
         self.keys, self.metric, self.count = list(keys), require_choice("metric", metric, METRICS), count
+        self.exact = exact
         self.points = numbered(points.select(*keys, "features").orderBy(*keys))
         self.size = self.points.count()
-        self._blocks = _Blocks(self.points, self.size, metric, count + 1) if self.size else None
 
-    def within(self, reach: float = EXACT) -> DataFrame:
+    def within(self) -> DataFrame:
         """Edges, with their `rank`, from each indexed point to its nearest other points."""
-        edges = self._edges(None, self.count + 1, reach=reach)
+        if self.exact or not self.size:
+            edges = self._edges(None, self.count + 1)
+        else:
+            edges = approximate_edges(*self._candidates, self.metric, self.count + 1)
         return self._ranked(edges.where(F.col("neighbour") != F.col("point")))
 
-    def around(self, queries: DataFrame, reach: float = EXACT) -> DataFrame:
+    def around(self, queries: DataFrame) -> DataFrame:
         """Edges, with their `rank`, from other (point, features) rows to their nearest indexed points."""
-        return self._ranked(self._edges(queries, self.count, reach=reach))
+        return self._ranked(self._edges(queries, self.count))
 
     def closest(self, queries: DataFrame) -> DataFrame:
         """One edge per query: to the first, in key order, of the points that tie for nearest."""
@@ -90,19 +90,30 @@ class NeighbourIndex:
 
     def for_all_points(self, results: DataFrame) -> DataFrame:
         """Turn results by indexed `point` into results by key, for the surplus copies as well."""
-        if not self.size or self._blocks.size == self.size:
+        candidates, indexed = self._candidates if self.size else (None, 0)
+        if indexed == self.size:
             return self.points.drop("features").join(results, "point").drop("point")
-        last_copies = self._blocks.candidates.where(F.col("copy") > self.count)
+        last_copies = candidates.where(F.col("copy") > self.count)
         owners = lookup(self.points, last_copies.select("features", F.col("point").alias("last")), ["features"], "left")
         owners = materialise(owners.select(*self.keys, F.least("point", "last").alias("point")))
         return lookup(owners, materialise(results), ["point"]).drop("point")
 
-    def _edges(self, queries: DataFrame | None, count: int, tolerance: float = 0.0, reach: float = EXACT) -> DataFrame:
+    @cached_property
+    def _blocks(self) -> _Blocks:
+        return _Blocks(self.points, self.size, self.metric, self.count + 1)
+
+    @cached_property
+    def _candidates(self) -> tuple[DataFrame, int]:
+        """The stored points without their surplus copies, and their number."""
+        if self.exact:
+            return self._blocks.candidates, self._blocks.size
+        candidates = materialise(_first_copies(self.points, self.count + 1))
+        return candidates, candidates.count()
+
+    def _edges(self, queries: DataFrame | None, count: int, tolerance: float = 0.0) -> DataFrame:
         if not self.size:
             return small_frame(self.points.sparkSession, [], _EDGES)
-        if self._blocks.size < LEAST_APPROXIMATED_POINTS:
-            reach = EXACT
-        return self._blocks.search(queries, Search(self.metric, self._blocks.sketch, count, tolerance, reach))
+        return self._blocks.search(queries, Search(self.metric, self._blocks.sketch, count, tolerance))
 
     def _ranked(self, edges: DataFrame) -> DataFrame:
         rank = F.row_number().over(Window.partitionBy("point").orderBy("distance", "neighbour"))
@@ -120,14 +131,11 @@ class _Blocks:
         context = points.sparkSession.sparkContext
         to_fill_cores = min(context.defaultParallelism, ceil(size / MIN_CELL_POINTS))
         cells = min(max(ceil(size / CELL_POINTS), to_fill_cores), MAX_CELLS)
-        sample = _distinct_sample(points, size, min(cells * SAMPLE_PER_CELL, MAX_SAMPLE))
+        drawn = bounded_sample(points, "point", size, min(cells * SAMPLE_PER_CELL, MAX_SAMPLE), "cells")
+        sample = np.unique(as_matrix(drawn["features"]), axis=0)
         self.sketch = sketch_matrix(sample, metric)
         self._tree = CellTree.split(sample @ self.sketch, cells)
-
-        # Spark applies this limit before the shuffle too, so a crowd of copies never meets in one task.
-        copy = F.row_number().over(Window.partitionBy(F.xxhash64("features"), "features").orderBy("point"))
-        kept = points.select("point", "features", copy.alias("copy")).where(F.col("copy") <= copies)
-        located = materialise(self._locate(kept))
+        located = materialise(self._locate(_first_copies(points, copies)))
 
         sketch = [F.col("sketch")[axis] for axis in range(self.sketch.shape[1])]
         corners = [F.array(*map(extreme, sketch)) for extreme in (F.min, F.max)]
@@ -203,10 +211,10 @@ class _Blocks:
         return left.cogroup(right)
 
 
-def _distinct_sample(points: DataFrame, size: int, wanted: int) -> np.ndarray:
-    ticket = lot("cells", "point")
-    drawn = points.where(ticket < 2 * wanted / size).orderBy(ticket).limit(wanted)
-    return np.unique(as_matrix(drawn.select("features").toArrow()["features"]), axis=0)
+def _first_copies(points: DataFrame, copies: int) -> DataFrame:
+    # Spark applies this limit before the shuffle too, so a crowd of copies never meets in one task.
+    copy = F.row_number().over(Window.partitionBy(F.xxhash64("features"), "features").orderBy("point"))
+    return points.select("point", "features", copy.alias("copy")).where(F.col("copy") <= copies)
 
 
 def _element(values: np.ndarray, position: str) -> Column:
@@ -216,10 +224,14 @@ def _element(values: np.ndarray, position: str) -> Column:
 def _search_block(search: Search, askers: pa.Table, radii: np.ndarray, block: pa.Table) -> dict[str, pa.Array]:
     """Each asker's matches in one block, as the columns of `_MATCHES`."""
     block = block.sort_by("candidate")
-    asker, candidate, distance = np.empty(0, dtype=int), np.empty(0, dtype=int), np.empty(0)
+    matches = [(np.empty(0, dtype=int), np.empty(0, dtype=int), np.empty(0))]
     if len(askers) and len(block):
-        vectors = as_matrix(block["candidate_features"])
-        asker, candidate, distance = search.nearest(as_matrix(askers["features"]), radii, vectors)
+        queries, vectors = as_matrix(askers["features"]), as_matrix(block["candidate_features"])
+        for start in range(0, len(askers), _QUERIES_AT_ONCE):
+            rows = slice(start, start + _QUERIES_AT_ONCE)
+            asker, candidate, distance = search.nearest(queries[rows], radii[rows], vectors)
+            matches.append((start + asker, candidate, distance))
+    asker, candidate, distance = map(np.concatenate, zip(*matches))
     return {
         "point": askers["point"],
         "neighbour": as_lists(asker, block["candidate"].to_numpy()[candidate], len(askers)),
@@ -250,10 +262,10 @@ def numbered(points: DataFrame) -> DataFrame:
 def similar_stations(points: DataFrame, count: int = 10, metric: str = MANHATTAN, exact: bool = True) -> DataFrame:
     """(station, rank, neighbour, distance) for each station's nearest other stations.
 
-    Without `exact`, cells at the edge of the search radius are skipped. Distances are still true.
+    Without `exact`, a few in a hundred may give way to slightly further ones. Distances are still true.
     """
-    index = NeighbourIndex(points, ["station"], metric, count)
-    edges = index.within(EXACT if exact else APPROXIMATE_REACH[metric])
+    index = NeighbourIndex(points, ["station"], metric, count, exact)
+    edges = index.within()
     names = index.points.select(F.col("point").alias("neighbour"), F.col("station").alias("name"))
     named = lookup(edges, names, ["neighbour"]).select("point", "rank", F.col("name").alias("neighbour"), "distance")
     return index.for_all_points(named)

@@ -14,7 +14,7 @@ from isoclime.functions.vectors import EUCLIDEAN, TIE_TOLERANCE
 from isoclime.operators import kmeans
 from isoclime.operators.centroids import Centroids, assign
 from isoclime.operators.grouping import lookup
-from isoclime.operators.neighbours import APPROXIMATE_REACH, EXACT, NeighbourIndex, numbered
+from isoclime.operators.neighbours import NeighbourIndex, numbered
 from isoclime.operators.quantiles import bounded_quantiles
 from isoclime.session import materialise
 
@@ -42,11 +42,11 @@ class OutlierModel:
     ):
         if not 0 <= contamination <= 1:
             raise ValueError("contamination must be between 0 and 1")
-        self._index = NeighbourIndex(points, keys, EUCLIDEAN, neighbours)
-        self._reach = EXACT if exact else APPROXIMATE_REACH[EUCLIDEAN]
+        self._index = NeighbourIndex(points, keys, EUCLIDEAN, neighbours, exact)
+        self._neighbours = min(neighbours, self._index.size - 1)
 
-        edges = self._index.within(self._reach)
-        last = edges.where(F.col("rank") == min(neighbours, self._index.size - 1))
+        edges = self._index.within()
+        last = edges.where(F.col("rank") == self._neighbours)
         kdists = last.select(F.col("point").alias("neighbour"), F.col("distance").alias("kdist"))
         reached = lookup(edges, kdists, ["neighbour"]).groupBy("point")
         densities = materialise(reached.agg(F.max("distance").alias("kdist"), _density().alias("density")))
@@ -62,9 +62,12 @@ class OutlierModel:
         return self._flag(self._factors)
 
     def score_new(self, points: DataFrame) -> DataFrame:
-        """Score other points against the model. They affect neither the model nor each other."""
+        """Score other points against the model. They affect neither the model nor each other.
+
+        A new point gets as many neighbours as the model's own, even where one more is available.
+        """
         queries = numbered(points)
-        factors = self._factors_from(self._index.around(queries, self._reach))
+        factors = self._factors_from(self._index.around(queries).where(F.col("rank") <= self._neighbours))
         return self._flag(queries.drop("features").join(factors, "point").drop("point"))
 
     def _factors_from(self, edges: DataFrame) -> DataFrame:

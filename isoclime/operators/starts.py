@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -62,6 +63,12 @@ def lot(seed: int | str, *columns: str) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(F.lit(str(seed)), *columns), 12) + 0.5) / float(1 << 52)
 
 
+def bounded_sample(points: DataFrame, key: str, size: int, wanted: int, seed: int | str) -> pa.Table:
+    """The key and features of at most `wanted` of the `size` points, in memory."""
+    ticket = lot(seed, key)
+    return points.where(ticket < 2 * wanted / size).orderBy(ticket).limit(wanted).select(key, "features").toArrow()
+
+
 def mark_sample(
     points: DataFrame, key: str = "station", share: float = 0.1, at_least: int = 1_000, seed: int = SEED
 ) -> DataFrame:

@@ -16,7 +16,8 @@ class Clustering(NamedTuple):
 
 
 def distances(points, others, metric="manhattan") -> np.ndarray:
-    return np.linalg.norm(np.asarray(points)[:, None] - np.asarray(others)[None], NORMS[metric], axis=2)
+    blocks = np.array_split(np.asarray(points), 1 + len(points) * len(others) // 100_000)
+    return np.vstack([np.linalg.norm(block[:, None] - np.asarray(others), NORMS[metric], axis=2) for block in blocks])
 
 
 def assign(points, centroids, metric="manhattan") -> tuple[np.ndarray, np.ndarray]:
@@ -74,3 +75,15 @@ def ridge_prediction(training: np.ndarray, vector: np.ndarray) -> np.ndarray:
     penalty = np.eye(design.shape[1])[1:]
     targets = np.vstack([training, np.zeros((len(penalty), training.shape[1]))])
     return np.r_[1, vector[known]] @ np.linalg.lstsq(np.vstack([design, penalty]), targets)[0]
+
+
+def components(nodes, links) -> dict:
+    """The least node that each node is connected to."""
+    least, changed = {node: node for node in nodes}, True
+    while changed:
+        changed = False
+        for a, b in links:
+            if least[a] != least[b]:
+                least[a] = least[b] = min(least[a], least[b])
+                changed = True
+    return least

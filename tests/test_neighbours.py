@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from isoclime.functions.vectors import distance_matrix
-from isoclime.operators import grouping, neighbours, quantiles
+from isoclime.operators import forest, grouping, neighbours, quantiles
 from isoclime.operators.cells import CellTree, Search, may_be_within, nested_boxes, rows_by_value, sketch_matrix
 from isoclime.operators.outliers import OutlierModel
 from isoclime.queries import neighbours as queries
@@ -22,6 +22,7 @@ def tiny_blocks(monkeypatch):
     """Limits so low that a few hundred points need several cells, blocks per cell and lanes per block."""
     for name, value in {"CELL_POINTS": 50, "MAX_CELLS": 4, "BLOCK_POINTS": 60, "BLOCK_QUERIES": 150}.items():
         monkeypatch.setattr(neighbours, name, value)
+    monkeypatch.setattr(neighbours, "_QUERIES_AT_ONCE", 40)
     monkeypatch.setattr(grouping, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(grouping, "ROWS_PER_SALT", 50)
     monkeypatch.setattr(quantiles, "SMALL_GROUP_ROWS", 50)
@@ -92,9 +93,8 @@ def test_similar_stations_with_ties_copies_and_split_blocks(spark, tiny_blocks,
 
 def test_blocks_with_too_few_points_still_give_all_neighbours(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "CELL_POINTS", 3)
-    monkeypatch.setattr(neighbours, "LEAST_APPROXIMATED_POINTS", 0)
     vectors = samples.climate_vectors(24)
-    found = neighbours.similar_stations(points_frame(spark, vectors), exact=False).orderBy("station", "rank")
+    found = neighbours.similar_stations(points_frame(spark, vectors)).orderBy("station", "rank")
     assert np.allclose(found.toPandas().distance, brute_force.neighbours(vectors, 10, "manhattan")[1].ravel())
 
 
@@ -153,20 +153,30 @@ def test_outlier_factors_with_ties_copies_and_split_blocks(spark, tiny_blocks):
     assert np.allclose(scored.lof, brute_force.outlier_factors(vectors, queries=new), rtol=1e-9)
 
 
+@pytest.mark.parametrize("size", [2, 12, 30, 31])
+def test_new_points_get_as_many_neighbours_as_those_of_a_small_model(spark, size):
+    vectors, new = samples.climate_vectors(size), samples.climate_vectors(40, seed=1)
+    scored = OutlierModel(points_frame(spark, vectors)).score_new(points_frame(spark, new)).orderBy("station")
+    assert np.allclose(scored.toPandas().lof, brute_force.outlier_factors(vectors, queries=new), rtol=1e-9)
+
+
 def test_a_single_point_has_no_neighbours_and_no_score(spark):
     alone = points_frame(spark, [(1, 2)])
     model = OutlierModel(alone)
     assert model.scores().isEmpty() and model.score_new(alone).isEmpty()
-    assert neighbours.similar_stations(alone).isEmpty()
+    assert all(neighbours.similar_stations(alone, exact=exact).isEmpty() for exact in (True, False))
 
 
-@pytest.fixture(scope="module")
-def wide_network(tmp_path_factory) -> tuple[np.ndarray, str]:
-    vectors = samples.climate_vectors(1_500, noise=2)
-    vectors[:45] = vectors[50]
+@pytest.fixture(scope="module", params=[50, 500, 5_000])
+def wide_network(request, tmp_path_factory) -> tuple[np.ndarray, str]:
+    """Profiles of which a tenth are copies of one and a third near copies of another."""
+    size = request.param
+    vectors = samples.climate_vectors(size, noise=2)
+    vectors[: size // 10] = vectors[size // 2]
+    vectors[-size // 3 :] = np.random.default_rng(0).normal(vectors[-1], 0.001, vectors[-size // 3 :].shape)
     # The last profile and the last line are broken on purpose.
     profiles = [*samples.profile_rows(vectors), ("Broken", [1.0], None)]
-    text = [*map(samples.profile_line, station_names(1_500), vectors), "Broken\t1;2"]
+    text = [*map(samples.profile_line, station_names(size), vectors), "Broken\t1;2"]
     lines = [(number, "monthly", line) for number, line in enumerate(text)]
     return vectors, write_tables(tmp_path_factory.mktemp("network"), station_profiles=profiles, profile_lines=lines)
 
@@ -175,7 +185,7 @@ def test_approximate_neighbours_are_true_distances_and_mostly_the_nearest(spark,
     vectors, tables = wide_network
     found = queries.similar_stations_approx(spark, tables).orderBy("station", "rank").toPandas()
     own, other = (found[name].str[1:].astype(int) for name in ("station", "neighbour"))
-    assert found["rank"].tolist() == list(range(1, 11)) * 1_500
+    assert found["rank"].tolist() == list(range(1, 11)) * len(vectors)
     assert (own != other).all() and not found.duplicated(["station", "neighbour"]).any()
     assert found.equals(found.sort_values(["station", "distance", "neighbour"]))
     assert np.allclose(found.distance, np.abs(vectors[own] - vectors[other]).sum(axis=1))
@@ -183,6 +193,15 @@ def test_approximate_neighbours_are_true_distances_and_mostly_the_nearest(spark,
     assert (found.distance <= tenth[own] + 1e-9).mean() >= 0.9
 
 
+def test_shared_neighbours_repair_a_poor_forest_within_bounded_groups(spark, monkeypatch):
+    for name, value in {"TREES": 2, "GROUP_POINTS": 96, "CELL_POINTS": 300, "MAX_CELLS": 4}.items():
+        monkeypatch.setattr(forest, name, value)
+    crowd = np.random.default_rng(0).normal(50, 0.001, (2_000, 24))
+    found = neighbours.similar_stations(points_frame(spark, crowd), exact=False).orderBy("station", "rank").toPandas()
+    tenth = brute_force.neighbours(crowd, 10, "manhattan")[1][:, -1:]
+    assert 0.9 <= (found.distance.to_numpy().reshape(-1, 10) <= tenth + 1e-9).mean() < 1
+
+
 def test_approximate_outlier_factors_are_close_and_flag_mostly_the_same(spark, wide_network):
     vectors, tables = wide_network
     found = queries.lof_outliers_approx(spark, tables).orderBy("line_id").toPandas()
