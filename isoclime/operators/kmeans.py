@@ -16,7 +16,7 @@ send back only per-cluster sums, so the points are never shuffled and cluster si
 from __future__ import annotations
 
 from collections.abc import Callable, Hashable, Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +27,7 @@ from isoclime.errors import require_choice
 from isoclime.functions.vectors import MANHATTAN, METRICS, as_matrix, nearest_rows
 from isoclime.operators.centroids import Centroids, assign
 from isoclime.operators.grouping import BatchSummer
-from isoclime.operators.quantiles import bounded_quantiles
+from isoclime.operators.medians import cluster_medians
 from isoclime.session import cached
 
 
@@ -53,11 +53,10 @@ class Step:
 
 @dataclass(frozen=True)
 class StopRule:
-    """When a fit ends. With `min_gain`, also once the inertia falls by less than that fraction."""
+    """A fit ends once no coordinate moves further than `tolerance`, or else after `max_rounds`."""
 
     tolerance: float = 0.001
     max_rounds: int = 100
-    min_gain: float | None = None
 
     def __post_init__(self):
         if self.max_rounds < 1 or self.tolerance < 0:
@@ -66,12 +65,6 @@ class StopRule:
     def converged(self, before: Centroids, after: Centroids) -> bool:
         return bool(before.shifts_to(after).max() <= self.tolerance)
 
-    def gives_up(self, steps: list[Step]) -> bool:
-        if self.min_gain is not None and len(steps) > 1:
-            if steps[-1].inertia >= steps[-2].inertia * (1 - self.min_gain):
-                return True
-        return len(steps) >= self.max_rounds
-
 
 @dataclass(frozen=True)
 class Fit:
@@ -131,13 +124,7 @@ def fit_many(
 def fit_medians(points: DataFrame, start: Centroids, stop: StopRule = StopRule()) -> Fit:
     """K-medians: move to exact coordinate-wise medians, which minimise Manhattan distance."""
     with cached(_narrow(points)) as narrow:
-        summer = BatchSummer(narrow)
-
-        def median_steps(models: Mapping[Hashable, Centroids]) -> dict[Hashable, Step]:
-            steps = _mean_steps(summer, models, None, MANHATTAN)
-            return {name: replace(step, after=_medians(narrow, step)) for name, step in steps.items()}
-
-        return _iterate({0: start}, median_steps, MANHATTAN, stop)[0]
+        return _iterate({0: start}, lambda models: {0: _median_step(narrow, models[0])}, MANHATTAN, stop)[0]
 
 
 def step_many(points: DataFrame, models: Mapping[Hashable, Centroids], metric: str = MANHATTAN) -> dict[Hashable, Step]:
@@ -168,7 +155,7 @@ def _iterate(
             if on_step:
                 on_step(made)
             converged = stop.converged(made.before, made.after)
-            if converged or stop.gives_up(history[name]):
+            if converged or len(history[name]) >= stop.max_rounds:
                 fits[name] = Fit(tuple(history[name]), converged, metric)
                 del moving[name]
             else:
@@ -215,12 +202,6 @@ def _step_from(before: Centroids, sums: np.ndarray) -> Step:
     return Step(before, before.moved_to(means), members.ravel().astype(np.int64), sums[:, 1], float(sums[:, 2].sum()))
 
 
-def _medians(points: DataFrame, made: Step) -> Centroids:
-    """The coordinate-wise medians of the clusters that a step formed."""
-    vectors = made.before.as_dict()
-    with cached(assign(points, made.before).select("cluster_id", "features")) as labelled:
-        values = labelled.select("cluster_id", F.posexplode("features").alias("coordinate", "value"))
-        medians = bounded_quantiles(values, ["cluster_id", "coordinate"], 0.5, int(made.members.max()))
-        for median in medians.collect():
-            vectors[median.cluster_id][median.coordinate] = median.value
-    return Centroids.of(vectors)
+def _median_step(points: DataFrame, before: Centroids) -> Step:
+    medians, sums = cluster_medians(points, before.vectors)
+    return Step(before, before.moved_to(medians), sums[:, 0].astype(np.int64), sums[:, 1], float(sums[:, 2].sum()))

@@ -7,6 +7,7 @@ Groups are counted first. A small group is sorted inside its aggregate. A large
 together: its quantile is found by narrowing a histogram, which all tasks help to fill.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -36,13 +37,30 @@ def exact_quantiles(
     tagged = rows.select(group, *keys, *columns)
     of_small = sorted_quantiles(lookup(tagged, large, ["group"], "left_anti"), keys, columns, fraction)
 
-    # Sensors repeat the same few values, so counting each value once shrinks what is scanned again.
-    values = lookup(tagged, large, ["group"], "left_semi").unpivot("group", list(columns), "column", "value")
-    tally = materialise(values.groupBy("group", "column", "value").agg(F.count("*").alias("weight")))
-    found = narrowed_quantiles(tally, ["group", "column"], fraction)
-    by_column = [F.max(F.when(F.col("column") == name, F.col("value"))).alias(name) for name in columns]
-    of_large = found.groupBy("group").agg(*by_column, F.max("count").alias("count"))
-    return of_small.unionByName(of_large.select("group.*", *columns, "count"))
+    counted = tally(lookup(tagged, large, ["group"], "left_semi"), ["group"], columns)
+    return of_small.unionByName(_narrowed_columns(materialise(counted), columns, fraction))
+
+
+def tally(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """(keys, column, value, weight): how often each of `columns` has each value in each group.
+
+    Sensors repeat the same few values, so this is far smaller than the rows, and holds all that quantiles need.
+    """
+    values = rows.unpivot(list(keys), list(columns), "column", "value")
+    return values.groupBy(*keys, "column", "value").agg(F.count("*").alias("weight"))
+
+
+def tallied_quantiles(counted: DataFrame, keys: Sequence[str], columns: Sequence[str], fraction: float) -> DataFrame:
+    """`exact_quantiles` from a stored `tally`, for rows that are too costly to scan twice."""
+    group = F.struct(*keys).alias("group")
+    large = materialise(counted.groupBy(*keys).count().where(F.col("count") > SMALL_GROUP_ROWS).select(group))
+    if large.isEmpty():
+        return _weighted_quantiles(counted, keys, columns, fraction)
+
+    tagged = counted.select(group, *keys, "column", "value", "weight")
+    of_small = _weighted_quantiles(lookup(tagged, large, ["group"], "left_anti"), keys, columns, fraction)
+    of_large = materialise(lookup(tagged, large, ["group"], "left_semi").drop(*keys))
+    return of_small.unionByName(_narrowed_columns(of_large, columns, fraction))
 
 
 def bounded_quantiles(values: DataFrame, keys: Sequence[str], fraction: float, largest_group: int) -> DataFrame:
@@ -66,7 +84,7 @@ def narrowed_quantiles(values: DataFrame, keys: Sequence[str], fraction: float)
 
     Every wanted rank has an interval that is known to hold it. A pass counts the interval's values
     into bins and keeps the bin with the rank, until one value is left. A pass shrinks the interval
-    by the number of bins, so a few passes are enough for billions of values.
+    by the number of bins and to one power of two, so a few passes are enough for any values.
     """
     extent = [F.sum("weight").alias("inside"), F.min("value").alias("low"), F.max("value").alias("high")]
     groups = values.groupBy(*keys).agg(*extent).withColumnRenamed("inside", "count")
@@ -77,19 +95,51 @@ def narrowed_quantiles(values: DataFrame, keys: Sequence[str], fraction: float)
 
     target = [*keys, "count", "rank", "skipped"]
     is_open = F.col("low") < F.col("high")
-    bin_number = F.width_bucket("value", "low", "high", F.lit(HISTOGRAM_BINS)).alias("bin")
-    up_to_bin = F.sum("inside").over(Window.partitionBy(*keys, "rank").orderBy("bin"))
+    up_to_bin = F.sum("inside").over(Window.partitionBy(*keys, "rank").orderBy("low"))
     while not intervals.where(is_open).isEmpty():
         inside = lookup(values, intervals.where(is_open), keys).where("value BETWEEN low AND high")
-        bins = inside.groupBy(*target, bin_number).agg(*extent)
+        bins = inside.groupBy(*target, *_bin()).agg(*extent)
         bins = bins.withColumn("skipped", F.col("skipped") + up_to_bin - F.col("inside"))
-        chosen = bins.where("rank >= skipped AND rank < skipped + inside").drop("bin", "inside")
+        chosen = bins.where("rank >= skipped AND rank < skipped + inside").select(*target, "low", "high")
         intervals = materialise(intervals.where(~is_open).unionByName(chosen))
 
     quantile = _interpolate(F.min("low"), F.max("low"), fraction)
     return intervals.groupBy(*keys, "count").agg(quantile.alias("value")).select(*keys, "value", "count")
 
 
+def _bin() -> list[Column]:
+    """What the values between `low` and `high` that share a bin have in common."""
+    value, low, high = F.col("value"), F.col("low"), F.col("high")
+    # Two finite values may be further apart than the largest double, but their halves never are.
+    scale = F.when(high - low < math.inf, 1.0).otherwise(0.5)
+    share = (value * scale - low * scale) / (high * scale - low * scale)
+    return [F.floor(share * HISTOGRAM_BINS), F.signum(value), F.floor(F.log2(F.abs(value)))]
+
+
+def _narrowed_columns(counted: DataFrame, columns: Sequence[str], fraction: float) -> DataFrame:
+    found = narrowed_quantiles(counted, ["group", "column"], fraction)
+    by_column = [F.max(F.when(F.col("column") == name, F.col("value"))).alias(name) for name in columns]
+    return found.groupBy("group").agg(*by_column, F.max("count").alias("count")).select("group.*", *columns, "count")
+
+
+def _weighted_quantiles(counted: DataFrame, keys: Sequence[str], columns: Sequence[str], fraction: float) -> DataFrame:
+    # As the first key, the hash lets the window sort numbers instead of names.
+    hashed = counted.withColumn("key_hash", F.xxhash64(*keys)).repartition("key_hash")
+    ordered = Window.partitionBy("key_hash", *keys, "column").orderBy("value")
+    ends = {"so_far": Window.currentRow, "count": Window.unboundedFollowing}
+    ranked = hashed.withColumns(
+        {name: F.sum("weight").over(ordered.rowsBetween(Window.unboundedPreceding, end)) for name, end in ends.items()}
+    )
+
+    def value_at(rank: Column, name: str) -> Column:
+        return F.min(F.when((F.col("column") == name) & (F.col("so_far") > rank), F.col("value")))
+
+    found = [
+        _interpolate(*(value_at(rank, name) for rank in _ranks(fraction)), fraction).alias(name) for name in columns
+    ]
+    return ranked.groupBy("key_hash", *keys, "count").agg(*found).select(*keys, *columns, "count")
+
+
 def _position(fraction: float) -> Column:
     return (F.col("count") - 1) * fraction
 

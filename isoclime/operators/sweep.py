@@ -28,9 +28,8 @@ LANDMARK_SCANS = 3
 LANDMARKS_PER_SCAN = 80
 START_ATTEMPTS = 8
 
-# A curve only needs inertias that have stopped falling; a model that is kept must also stand still.
-CURVE_STOP = StopRule(tolerance=0.01, min_gain=0.002)
-MODEL_STOP = StopRule(tolerance=0.01, max_rounds=300)
+# Euclidean fits always settle, but with many clusters they can take more than the usual number of rounds.
+STOP = StopRule(max_rounds=300)
 
 
 def sweep(points: DataFrame, cluster_counts: Iterable[int] = CLUSTER_COUNTS, seed: int = SEED) -> dict[int, Fit]:
@@ -49,7 +48,7 @@ def sweep(points: DataFrame, cluster_counts: Iterable[int] = CLUSTER_COUNTS, see
         }
         if len(landmarks) in counts:
             starts[len(landmarks)] = around.before
-        return kmeans.fit_many(features, starts, metric=EUCLIDEAN, stop=CURVE_STOP)
+        return kmeans.fit_many(features, starts, metric=EUCLIDEAN, stop=STOP)
 
 
 def settle(points: DataFrame, fits: Mapping[int, Fit], clusters: int) -> Fit:
@@ -58,14 +57,14 @@ def settle(points: DataFrame, fits: Mapping[int, Fit], clusters: int) -> Fit:
         raise TooFewPoints(f"{clusters} clusters need at least as many distinct points")
     fit = fits[clusters]
     if not fit.converged:
-        fit = kmeans.fit(points, fit.last.after, EUCLIDEAN, MODEL_STOP)
+        fit = kmeans.fit(points, fit.last.after, EUCLIDEAN, STOP)
     for _ in range(clusters):
         if fit.last.members.all():
             break
         vectors = fit.centroids.vectors.copy()
         farthest = fit.label(points).orderBy(F.desc("distance"), "features").first()
         vectors[fit.last.members.argmin()] = farthest.features
-        fit = kmeans.fit(points, fit.centroids.moved_to(vectors), EUCLIDEAN, MODEL_STOP)
+        fit = kmeans.fit(points, fit.centroids.moved_to(vectors), EUCLIDEAN, STOP)
     return fit
 
 
@@ -75,8 +74,9 @@ def fit_euclidean(points: DataFrame, clusters: int = CLUSTERS, seed: int = SEED)
 
 
 def elbow_curve(spark: SparkSession, fits: Mapping[int, Fit]) -> DataFrame:
-    """(k, inertia) for each fit of a sweep."""
-    return small_frame(spark, ((count, fit.last.inertia) for count, fit in fits.items()), "k int, inertia double")
+    """(k, inertia, converged) for each fit of a sweep."""
+    rows = ((count, fit.last.inertia, fit.converged) for count, fit in fits.items())
+    return small_frame(spark, rows, "k int, inertia double, converged boolean")
 
 
 def elbow(inertias: Mapping[int, float]) -> int:

@@ -97,7 +97,7 @@ def elbow_curve(spark: SparkSession, tables: str) -> DataFrame:
 
     def curve(kind: str, excluded: DataFrame | None = None) -> DataFrame:
         points = stages.profile_points(lines, kind, work / stages.QUARANTINE / kind, excluded)
-        return sweep.elbow_curve(spark, sweep.sweep(points)).select(F.lit(kind).alias("kind"), "*")
+        return sweep.elbow_curve(spark, sweep.sweep(points)).select(F.lit(kind).alias("kind"), "k", "inertia")
 
     monthly = partial(curve, MONTHLY, load_table(spark, tables, "excluded_stations"))
     return reduce(DataFrame.unionByName, concurrently(spark, monthly, partial(curve, ANNUAL)))

@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from isoclime.errors import TooFewPoints
-from isoclime.operators import kmeans, quantiles, starts
+from isoclime.operators import kmeans, starts
 from isoclime.operators.centroids import Centroids, assign, assign_by
 from isoclime.operators.evaluation import adjusted_rand, silhouettes
 from isoclime.operators.kmeans import StopRule
@@ -117,8 +117,15 @@ def test_models_can_each_have_their_own_points(spark):
     assert labels_of(labelled) == [*expected[0].labels, *expected[1].labels]
 
 
-def test_medians_of_clusters_that_are_too_large_to_sort(spark, monkeypatch):
-    monkeypatch.setattr(quantiles, "SMALL_GROUP_ROWS", 5)
+def test_medians_are_exact_from_a_poor_guess_and_among_extreme_values(spark):
+    random = np.random.default_rng(0)
+    no_data = np.r_[random.normal(12.5, 3, 900), [-1.797e308] * 99, 1.797e308]
+    vectors = np.column_stack([no_data, random.normal(size=1_000) * 1e-200, 1 + np.arange(1_000) * np.finfo(float).eps])
+    fit = kmeans.fit_medians(points_frame(spark, vectors), Centroids.of([[1e6] * 3]), StopRule(max_rounds=1))
+    assert (fit.last.after.vectors == np.median(vectors, axis=0)).all() and fit.last.members.tolist() == [1_000]
+
+
+def test_k_medians_match_brute_force(spark):
     vectors = samples.climate_vectors(90)[:, ::12]
     vectors[60:] = vectors[0]
     fit = kmeans.fit_medians(points_frame(spark, vectors), Centroids.of(vectors[:4]))
