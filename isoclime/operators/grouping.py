@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DoubleType, StringType, StructField, StructType
 
 from isoclime.errors import require_choice
-from isoclime.session import materialise, shuffle_partitions, small_frame
+from isoclime.session import materialise, shuffle_partitions
 
 BROADCAST_BYTES = 32 << 20
-LEAST_TASK_BYTES = 512 << 10
+# What a row costs in a broadcast hash table beside its values.
+_BYTES_PER_ENTRY = 40
 
 # A join salts this many of its most frequent keys. Any other key holds under a thousandth of the rows.
 SALTED_KEYS = 1_000
@@ -23,20 +24,6 @@ DIRECT_SUM_PARTITIONS = 64
 _PARTIAL_SUMS = StructType([StructField("sums", ArrayType(DoubleType()))])
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Even out stored rows that are costly to process but would keep only a few of the cores busy.
-
-    That happens to a table of moderate size in one or two row groups or compressed files. Small
-    tables, and large ones that already have a partition for every core, are left as they are.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() // LEAST_TASK_BYTES)
-    if tasks < 4 or rows.rdd.getNumPartitions() > 2 * cores:
-        return rows
-    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
-    return materialise(rows.repartition(tasks)) if max(sizes, default=0) > 2 * sum(sizes) / tasks else rows
-
-
 def group_with_hash(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
     """Group for an aggregate that Spark computes by sorting. The hash spares it most text comparisons."""
     return rows.groupBy(F.xxhash64(*keys).alias("key_hash"), *keys)
@@ -51,7 +38,7 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure `table` and tell whether every executor can afford a copy of it."""
-    row_bytes = sum(_bytes_of(F.col(field.name), field.dataType) for field in table.schema)
+    row_bytes = _BYTES_PER_ENTRY + sum(_bytes_of(F.col(field.name), field.dataType) for field in table.schema)
     return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
 
 
@@ -112,7 +99,9 @@ def with_group_aggregates(
     `rows` are scanned twice, and their keys must not be null.
     """
     salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(shuffle_partitions(rows.sparkSession))))
-    parts = salted.groupBy(*keys, "salt").agg(*(merge(value).alias(name) for name, (merge, value) in aggregates.items()))
+    parts = salted.groupBy(*keys, "salt").agg(
+        *(merge(value).alias(name) for name, (merge, value) in aggregates.items())
+    )
     group = Window.partitionBy(*keys)
     wholes = parts.withColumns({name: merge(name).over(group) for name, (merge, _) in aggregates.items()})
     return salted.join(wholes, [*keys, "salt"]).drop("salt")

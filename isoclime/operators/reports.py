@@ -2,7 +2,7 @@
 
 from collections.abc import Hashable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from isoclime.functions.vectors import TIE_TOLERANCE, total
@@ -11,27 +11,39 @@ from isoclime.operators.grouping import running_totals
 from isoclime.operators.kmeans import Fit, Step
 from isoclime.operators.profiles import plane, to_profiles
 from isoclime.schemas import MEASURES
-from isoclime.session import materialise, small_frame
+from isoclime.session import materialise, shuffle_partitions, small_frame
 
-# The most text that one row of a members report holds: about three million ordinary names.
-MEMBER_LIST_BYTES = 64 << 20
+# Spark's rows end at 2 GB. In a list, a name takes up to 16 bytes beside its text.
+MAX_LIST_BYTES = 2_000_000_000
+_BYTES_PER_NAME = 16
 
 
-def cluster_members(labels: DataFrame, list_bytes: int = MEMBER_LIST_BYTES) -> DataFrame:
+def cluster_members(labels: DataFrame, list_bytes: int | None = None) -> DataFrame:
     """(cluster_id, part, stations): every non-empty cluster's stations, in byte order.
 
-    A cluster has one row, part 0, unless its names take more than `list_bytes`. It then continues
-    in further parts, so that nothing is left out and no task has to hold a whole large cluster.
+    A cluster has one row, part 0. Its names are sorted in ranges by all tasks, and one task only
+    joins the ranges up. A cluster too large for a row is an error. To write such clusters, pass
+    `list_bytes`: each then continues in further parts whenever its names have taken that much.
     """
     names = labels.select("cluster_id", "station")
-    size = F.octet_length("station") + 1
-    too_long = names.groupBy("cluster_id").agg(F.sum(size).alias("bytes")).where(F.col("bytes") > list_bytes)
-    if too_long.isEmpty():
-        parts = names.withColumn("part", F.lit(0).cast("long"))
-    else:
+    in_order = F.sort_array(F.collect_list("station")).alias("stations")
+    if list_bytes:
+        size = F.octet_length("station") + 1
         placed = running_totals(names, ["cluster_id"], ["station"], {"bytes": size})
-        parts = placed.withColumn("part", F.floor((F.col("bytes") - size) / list_bytes))
-    return parts.groupBy("cluster_id", "part").agg(F.sort_array(F.collect_list("station")).alias("stations"))
+        return placed.groupBy("cluster_id", F.floor((F.col("bytes") - size) / list_bytes).alias("part")).agg(in_order)
+
+    tasks = shuffle_partitions(labels.sparkSession)
+    # The origin lets ranges cut through a name that is repeated very often.
+    names = names.withColumn("origin", F.spark_partition_id())
+    ranges = names.repartitionByRange(tasks, "cluster_id", "station", "origin")
+    size = F.sum(F.octet_length("station") + _BYTES_PER_NAME).alias("bytes")
+    runs = ranges.withColumn("run", F.spark_partition_id()).groupBy("cluster_id", "run").agg(in_order, size)
+
+    complaint = "the stations of a cluster don't fit in one row; pass list_bytes, or use the labels"
+    runs = runs.withColumn("bytes", F.sum("bytes").over(Window.partitionBy("cluster_id")))
+    runs = runs.where(F.assert_true(F.col("bytes") <= MAX_LIST_BYTES, complaint).isNull())
+    whole = F.flatten(F.sort_array(F.collect_list(F.struct("run", "stations")))["stations"])
+    return runs.groupBy("cluster_id").agg(F.lit(0).cast("long").alias("part"), whole.alias("stations"))
 
 
 def history(spark: SparkSession, fit: Fit) -> DataFrame:

@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable
+from contextlib import ExitStack
 from dataclasses import asdict, dataclass, replace
 from functools import cached_property, partial
 
@@ -37,7 +38,7 @@ from isoclime.operators.profiles import build_profiles, to_points
 from isoclime.operators.statistics import STATISTICS
 from isoclime.plans import stages
 from isoclime.schemas import KINDS, MEASURES, MONTHLY, SLOTS
-from isoclime.session import concurrently, materialise
+from isoclime.session import cached, concurrently
 from isoclime.sources import keyed_text
 from isoclime.sources.folders import Folder
 from isoclime.sources.lines import read_lines, require_empty
@@ -96,6 +97,7 @@ def cluster_stations(
     time_format: str = YEAR_FIRST,
     strict: bool = False,
     pause_after_round: int | None = None,
+    list_bytes: int | None = None,
 ) -> DataFrame | None:
     """Cluster the stations in a folder of raw CSV files and return the `labels` stage.
 
@@ -105,7 +107,8 @@ def cluster_stations(
     line or a station that lacks a month.
 
     With `pause_after_round` the job stops once that iteration is saved and returns nothing. Running
-    it again, or `resume`, finishes it.
+    it again, or `resume`, finishes it. `list_bytes` lets a cluster's line of members continue on
+    further lines, which clusters with over 2 GB of names need.
     """
     if start == PRESET:
         presets = presets or starts.default_presets(kind)
@@ -126,13 +129,13 @@ def cluster_stations(
     )
     run = _Run(Folder(spark, output_folder), settings)
     _claim(run.output, settings)
-    return run.complete(pause_after_round)
+    return run.complete(pause_after_round, list_bytes)
 
 
-def resume(spark: SparkSession, output_folder: str) -> DataFrame:
+def resume(spark: SparkSession, output_folder: str, list_bytes: int | None = None) -> DataFrame:
     """Finish the job in `output_folder` with its saved settings. A finished job is left as it is."""
     output = Folder(spark, output_folder)
-    return _Run(output, _saved_settings(output)).complete()
+    return _Run(output, _saved_settings(output)).complete(list_bytes=list_bytes)
 
 
 def _saved_settings(output: Folder) -> Settings:
@@ -162,16 +165,19 @@ class _Run:
         self.output = output
         self.settings = settings
         self.stop = StopRule(settings.tolerance, settings.max_rounds)
-
-    def complete(self, pause_after_round: int | None = None) -> DataFrame | None:
-        self._prepare_profiles()
-        rounds, centroids, converged = self._fit(min(pause_after_round or self.stop.max_rounds, self.stop.max_rounds))
-        if pause_after_round:
-            return None
-        self._stage(stages.CENTROIDS, lambda path: write_centroids(self.spark, centroids, path))
-        path = self._stage(stages.LABELS, lambda path: self._labels(centroids, rounds, converged).write.parquet(path))
-        labels = self.spark.read.schema(LABEL_COLUMNS).parquet(path)
-        self._stage(stages.MEMBERS, lambda path: stages.write_members_report(labels, path))
+        self._caches = ExitStack()
+
+    def complete(self, pause_after_round: int | None = None, list_bytes: int | None = None) -> DataFrame | None:
+        last_round = min(pause_after_round or self.stop.max_rounds, self.stop.max_rounds)
+        with self._caches:
+            self._prepare_profiles()
+            rounds, centroids, converged = self._fit(last_round)
+            if pause_after_round:
+                return None
+            self._stage(stages.CENTROIDS, lambda path: write_centroids(self.spark, centroids, path))
+            self._stage(stages.LABELS, lambda path: self._labels(centroids, rounds, converged).write.parquet(path))
+        labels = self.spark.read.schema(LABEL_COLUMNS).parquet((self.output / stages.LABELS).path)
+        self._stage(stages.MEMBERS, lambda path: stages.write_members_report(labels, path, list_bytes))
         return labels
 
     def _stage(self, name: str, write: Callable[[str], None]) -> str:
@@ -208,7 +214,8 @@ class _Run:
     @cached_property
     def _profiles(self) -> DataFrame:
         path = (self.output / stages.PROFILES).path
-        return materialise(keyed_text.read_profiles(self.spark, path, self.settings.kind, strict=True))
+        profiles = keyed_text.read_profiles(self.spark, path, self.settings.kind, strict=True)
+        return self._caches.enter_context(cached(profiles))
 
     @cached_property
     def _points(self) -> DataFrame:

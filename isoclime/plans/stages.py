@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from isoclime.functions.values import YEAR_FIRST
 from isoclime.operators import kmeans
 from isoclime.operators.centroids import Centroids, assign
-from isoclime.operators.grouping import spread
 from isoclime.operators.kmeans import Step
 from isoclime.operators.profiles import (
     annual_profiles,
@@ -22,14 +21,15 @@ from isoclime.operators.profiles import (
     to_features,
     with_absent_months,
 )
+from isoclime.operators.quantiles import tallied_quantiles, tally
 from isoclime.operators.readings import period_of
 from isoclime.operators.reports import cluster_members
 from isoclime.operators.statistics import summarise
 from isoclime.schemas import KINDS, MEASURES, MONTHLY
-from isoclime.session import cached, concurrently, materialise
+from isoclime.session import concurrently, materialise
 from isoclime.sources import keyed_text
 from isoclime.sources.folders import Folder
-from isoclime.sources.lines import accepted, rejected, require_empty
+from isoclime.sources.lines import accepted, original_file, rejected, require_empty
 from isoclime.sources.models import model_folder, saved_models, write_centroids
 from isoclime.sources.observations import parse_observation_lines
 
@@ -46,7 +46,8 @@ class LineDigest:
     """The period statistics and the malformed lines of raw CSV lines, from one scan of the text.
 
     Parsing is by far the largest cost of a job. To do it once, malformed lines go through the same
-    aggregation as the readings, grouped by their text instead of by station and period.
+    aggregation as the readings, grouped by their text instead of by station and period. For medians
+    that aggregation counts each value, and the medians follow from the counts.
     """
 
     def __init__(self, lines: DataFrame, kinds: Sequence[str], statistic: str = "mean", time_format: str = YEAR_FIRST):
@@ -62,18 +63,21 @@ class LineDigest:
         )
         keys = [name for name in keyed.columns if name not in MEASURES]
         if statistic == "median":
-            with cached(keyed):
-                self._groups = materialise(summarise(keyed, keys, statistic))
+            counted = materialise(tally(keyed, keys, MEASURES))
+            medians = tallied_quantiles(counted.where(is_valid), ["kind", "station", "period"], MEASURES, 0.5)
+            self._statistics = materialise(medians)
+            self._lines = counted.where(F.col("column") == MEASURES[0]).withColumnRenamed("weight", "copies")
         else:
-            self._groups = materialise(summarise(keyed, keys, statistic))
+            self._statistics = materialise(summarise(keyed, keys, statistic))
+            self._lines = self._statistics.withColumnRenamed("readings", "copies")
 
     def statistics(self, kind: str) -> DataFrame:
-        return self._groups.where(F.col("kind") == kind).select("station", "period", *MEASURES)
+        return self._statistics.where(F.col("kind") == kind).select("station", "period", *MEASURES)
 
     def malformed(self) -> DataFrame:
         """(file_name, line, reason, copies), where `copies` counts the equal lines of a file."""
-        lines = self._groups.where(F.col("reason").isNotNull())
-        return lines.select("file_name", "line", "reason", F.col("readings").alias("copies"))
+        lines = self._lines.where(F.col("reason").isNotNull())
+        return lines.groupBy(original_file(), "line", "reason").agg(F.sum("copies").alias("copies"))
 
 
 def set_aside(rows: DataFrame, folder: Folder, strict: bool, what: str = "lines that cannot be used") -> None:
@@ -88,13 +92,14 @@ def incomplete_stations(profiles: DataFrame) -> DataFrame:
     return with_absent_months(profiles).select("station", "absent_months")
 
 
-def write_members_report(labels: DataFrame, path: str) -> None:
-    keyed_text.write_members(cluster_members(labels), path)
+def write_members_report(labels: DataFrame, path: str, list_bytes: int | None = None) -> None:
+    """One line per cluster; or, with `list_bytes`, a further line whenever its names have taken that much."""
+    keyed_text.write_members(cluster_members(labels, list_bytes), path)
 
 
 def sift(lines: DataFrame, parse: Callable[[DataFrame], DataFrame], quarantine: Folder, strict: bool) -> DataFrame:
     """Parse lines once, set the bad ones aside and return the records of the good ones."""
-    parsed = parse(spread(lines))
+    parsed = parse(lines)
     stored = materialise(parsed.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line"))))
     set_aside(rejected(stored), quarantine, strict)
     return accepted(stored)
@@ -162,11 +167,16 @@ def advance_models(
 
 
 def make_members(
-    profile_lines: DataFrame, centroids: Centroids, output: str, kind: str = MONTHLY, strict: bool = False
+    profile_lines: DataFrame,
+    centroids: Centroids,
+    output: str,
+    kind: str = MONTHLY,
+    strict: bool = False,
+    list_bytes: int | None = None,
 ) -> str:
     """Label numbered profile lines with fixed centroids, write the members report and return its folder."""
     folder = Folder(profile_lines.sparkSession, output)
     points = profile_points(profile_lines, kind, folder / QUARANTINE, strict=strict)
     path = (folder / MEMBERS).path
-    write_members_report(materialise(assign(points, centroids).select("cluster_id", "station")), path)
+    write_members_report(materialise(assign(points, centroids).select("cluster_id", "station")), path, list_bytes)
     return path

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from isoclime.functions.vectors import EUCLIDEAN
 from isoclime.operators import kmeans, linear, reports, starts
 from isoclime.operators.centroids import assign, assign_partial, cluster_means
-from isoclime.operators.grouping import spread
 from isoclime.operators.profiles import slot_rows, to_profiles, vector_points
 from isoclime.plans.refits import best_of_restarts
 from isoclime.queries.inputs import catalogue_points, presets
@@ -53,7 +52,7 @@ def kmeans_history(spark: SparkSession, tables: str) -> DataFrame:
 def cluster_members(spark: SparkSession, tables: str) -> DataFrame:
     """The stations of each cluster of the Manhattan fit, in byte order and joined by commas."""
     lists = reports.cluster_members(kmeans_l1(spark, tables)).withColumn("members", F.size("stations").cast("long"))
-    return lists.select("cluster_id", "part", "members", F.array_join("stations", ",").alias("stations"))
+    return lists.select("cluster_id", "members", F.array_join("stations", ",").alias("stations"))
 
 
 def kmeans_l2(spark: SparkSession, tables: str) -> DataFrame:
@@ -96,7 +95,7 @@ def kmeans_best_of_restarts(spark: SparkSession, tables: str) -> DataFrame:
 
 def kmeans_l1_vectors(spark: SparkSession, tables: str) -> DataFrame:
     """The same Manhattan clustering on feature vectors of any length."""
-    points = vector_points(spread(load_table(spark, tables, "embeddings")), "embedding")
+    points = vector_points(load_table(spark, tables, "embeddings"), "embedding")
     draw = starts.draw(points, "vec_id")
     labels = kmeans.fit(points, draw.centroids).label(points)
     return labels.select("vec_id", draw.start_id("vec_id"), "cluster_id", "distance", "rounds", "converged")

@@ -1,14 +1,12 @@
 """The inputs that several queries start from."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from isoclime.operators.centroids import Centroids, collect_centroids
-from isoclime.operators.grouping import spread
 from isoclime.operators.profiles import to_points
 from isoclime.operators.readings import drop_missing
 from isoclime.sources.folders import Folder
-from isoclime.sources.lines import write_lines
+from isoclime.sources.lines import unpack_lines
 from isoclime.sources.tables import load_table
 
 
@@ -18,7 +16,7 @@ def usable_readings(spark: SparkSession, tables: str) -> DataFrame:
 
 def catalogue_points(spark: SparkSession, tables: str) -> DataFrame:
     """The complete profiles of the catalogue."""
-    return to_points(spread(load_table(spark, tables, "station_profiles")))
+    return to_points(load_table(spark, tables, "station_profiles"))
 
 
 def presets(spark: SparkSession, tables: str) -> Centroids:
@@ -28,5 +26,5 @@ def presets(spark: SparkSession, tables: str) -> Centroids:
 def unpack_raw_files(tables: str, work: Folder) -> str:
     """Write the archived raw lines, unchanged, back out as a folder of CSV files and return its path."""
     path = (work / "raw").path
-    write_lines(load_table(work.spark, tables, "observation_lines"), F.col("line"), path)
+    unpack_lines(load_table(work.spark, tables, "observation_lines"), path)
     return path

@@ -26,6 +26,11 @@ PLACE = ("file_name", "split", "position")
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _ORIGIN_COLUMNS = ("line_id", "file_name", "model", "kind", "line", "reason")
 
+# The folder of an unpacked file: its name, percent-encoded with ~ for %, which paths would encode again.
+_UNPACKED = r"/unpacked=([^/]*)\.lines[0-9]*/[^/]*\z"
+_WHOLE_CHARACTERS = r"^(?:[^~]|~[^~]{2})*(?=[^~]|~[0-7C-F])"
+_FOLDER_NAME_CHARS = 220
+
 # monotonically_increasing_id() counts a partition's rows in its lowest 33 bits.
 _ROW_IN_PARTITION = (1 << 33) - 1
 
@@ -68,15 +73,40 @@ def read_numbered_lines(spark: SparkSession, path: str | list[str]) -> DataFrame
     return lookup(lines, offsets, split).select(line_id.alias("line_id"), "file_name", "line")
 
 
-def write_lines(rows: DataFrame, line: Column, path: str, lines_per_file: int = _ROW_IN_PARTITION) -> None:
+def write_lines(rows: DataFrame, line: Column, path: str) -> None:
     """Write one line per row into a new folder, keeping the order of the rows.
 
     Readers drop a byte order mark that opens a file, so a first line that begins with one gets two.
     """
-    opens_file = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION) % lines_per_file == 0
-    extra_mark = F.when(opens_file & F.col("line").startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK).otherwise("")
-    lines = rows.select(line.alias("line")).select(F.concat(extra_mark, "line"))
-    lines.write.option("maxRecordsPerFile", lines_per_file).text(path)
+    opens_file = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION) == 0
+    lines = rows.select(line.alias("line")).select(_keeping_mark(opens_file))
+    lines.write.option("maxRecordsPerFile", 0).text(path)
+
+
+def unpack_lines(lines: DataFrame, path: str, by: Sequence[str] = ()) -> None:
+    """Write (file_name, line) rows as text files, in subfolders by the columns `by` and then by file.
+
+    `original_file` tells from such a path which file the lines came from. Only a name too long for
+    a folder is cut short. A line that begins with a byte order mark opens a file of its own.
+    """
+    encoded = F.replace(F.replace(F.url_encode("file_name"), F.lit("*"), F.lit("%2A")), F.lit("%"), F.lit("~"))
+    shortened = F.regexp_extract(F.concat(F.left(encoded, F.lit(_FOLDER_NAME_CHARS)), F.lit("~")), _WHOLE_CHARACTERS, 0)
+    name = F.when(F.octet_length(encoded) <= _FOLDER_NAME_CHARS, encoded).otherwise(shortened)
+    own_file = F.when(F.col("line").startswith(_BYTE_ORDER_MARK), F.monotonically_increasing_id())
+    folder = F.concat_ws("", name, F.lit(".lines"), own_file).alias("unpacked")
+    lines.select(*by, folder, _keeping_mark(F.lit(True))).write.partitionBy(*by, "unpacked").text(path)
+
+
+def original_file() -> Column:
+    """`file_name`, or the name that the file had before `unpack_lines` wrote it."""
+    encoded = F.replace(F.regexp_extract("file_name", _UNPACKED, 1), F.lit("~"), F.lit("%"))
+    unpacked = F.when(F.col("file_name").rlike(_UNPACKED), F.try_url_decode(encoded))
+    return F.coalesce(unpacked, "file_name").alias("file_name")
+
+
+def _keeping_mark(opens_file: Column) -> Column:
+    extra = F.when(opens_file & F.col("line").startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK).otherwise("")
+    return F.concat(extra, "line").alias("line")
 
 
 def typed_records(
@@ -104,7 +134,7 @@ def accepted(parsed: DataFrame, strict: bool = False) -> DataFrame:
 
 def rejected(parsed: DataFrame) -> DataFrame:
     """The bad lines, unchanged, with where they came from and the reason."""
-    origin = [name for name in _ORIGIN_COLUMNS if name in parsed.columns]
+    origin = [original_file() if name == "file_name" else name for name in _ORIGIN_COLUMNS if name in parsed.columns]
     return parsed.where(F.col("reason").isNotNull()).select(*origin)
 
 

@@ -1,11 +1,12 @@
 """Backfilling a streaming job from a stored table, whose rows arrive unchanged as files."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isoclime.sources.lines import watch_lines, write_lines
+from isoclime.sources.lines import unpack_lines, watch_lines
 from isoclime.sources.tables import watch_table
 from isoclime.streaming.job import StreamJob
 
@@ -14,32 +15,26 @@ DELIVERIES = 2
 
 def replay_table(job: StreamJob, rows: DataFrame, deliveries: int = DELIVERIES) -> DataFrame:
     """Stream all of `rows` through `job`, which stops and resumes between deliveries; return its result."""
-    writer = rows.write.option("maxRecordsPerFile", _rows_per_file(rows, deliveries))
-    return _replay(job, writer.parquet, lambda path: watch_table(rows.sparkSession, path, rows.schema), deliveries)
+    write = _dealt(rows, deliveries).write.partitionBy("delivery").parquet
+    return _replay(job, write, lambda path: watch_table(rows.sparkSession, path, rows.schema))
 
 
 def replay_lines(job: StreamJob, lines: DataFrame, deliveries: int = DELIVERIES) -> DataFrame:
-    """Like `replay_table`, with the `line` column arriving as text files."""
+    """Like `replay_table`, with (file_name, line) rows arriving as text files."""
+    write = partial(unpack_lines, _dealt(lines, deliveries), by=["delivery"])
+    return _replay(job, write, partial(watch_lines, lines.sparkSession))
 
-    def write(path: str) -> None:
-        write_lines(lines, F.col("line"), path, _rows_per_file(lines, deliveries))
 
-    return _replay(job, write, lambda path: watch_lines(lines.sparkSession, path), deliveries)
+def _dealt(rows: DataFrame, deliveries: int) -> DataFrame:
+    return rows.withColumn("delivery", F.monotonically_increasing_id() % deliveries)
 
 
-def _rows_per_file(rows: DataFrame, deliveries: int) -> int:
-    """Few enough that even a table in one partition makes a file for each delivery."""
-    return rows.count() // deliveries + 1
-
-
-def _replay(
-    job: StreamJob, write: Callable[[str], None], watch: Callable[[str], DataFrame], deliveries: int
-) -> DataFrame:
+def _replay(job: StreamJob, write: Callable[[str], None], watch: Callable[[str], DataFrame]) -> DataFrame:
+    """A delivery is one folder, so it arrives by one rename however many files it holds."""
     outbox, inbox = job.folder / "outbox", job.folder / "inbox"
     write(outbox.path)
-    files = [name for name in outbox.names() if name.startswith("part-")]
-    for delivery in range(min(deliveries, len(files))):
-        for name in files[delivery::deliveries]:
+    for name in outbox.names():
+        if name.startswith("delivery="):
             (outbox / name).move_to(inbox / name)
-        job.catch_up(watch(inbox.path))
+            job.catch_up(watch(inbox.path))
     return job.result()

@@ -15,7 +15,9 @@ from isoclime.plans import clustering, stages
 from isoclime.plans.clustering import cluster_stations, resume
 from isoclime.queries import files, jobs, neighbours
 from isoclime.queries.inputs_sql import RAW_LINES, annual_points, monthly_points, statement
+from isoclime.session import small_frame
 from isoclime.sources.folders import Folder
+from isoclime.sources.lines import read_lines, unpack_lines
 from tests import brute_force, samples
 from tests.support import as_tuples, assert_same_rows, lines_frame, run_sql, station_names, text_lines
 
@@ -187,6 +189,17 @@ def test_a_random_start_needs_enough_stations(spark, tmp_path, folder):
         cluster_stations(spark, write_files(tmp_path / "raw", [GAPPY_LINE]), folder.path, start="random", kind="annual")
 
 
+def test_the_quarantine_names_the_files_that_unpacked_lines_came_from(spark, folder):
+    names = ["north/01 *?.csv", "Zoë~%2F+=観.lines7", "", "007"]
+    rows = [(name, line) for name in [*names, "é" * 300] for line in ("cut", "cut", "\N{BYTE ORDER MARK}cut")]
+    unpack_lines(small_frame(spark, rows, "file_name string, line string"), folder.path)
+    malformed = stages.LineDigest(read_lines(spark, folder.path), ["monthly"]).malformed()
+    counts = [("cut", 2), ("\N{BYTE ORDER MARK}cut", 1)]
+    assert_same_rows(
+        malformed, [(name, line, "short", copies) for name in [*names, "é" * 36] for line, copies in counts]
+    )
+
+
 def test_medians_and_quarantine_when_groups_are_too_large_to_sort(spark, monkeypatch):
     monkeypatch.setattr(quantiles, "SMALL_GROUP_ROWS", 3)
     lines = [f"Busy,2020-03-01 00:00,{value},{value**2}" for value in range(10)] + [GAPPY_LINE] + ["cut"] * 5

@@ -6,9 +6,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from isoclime.operators import grouping, quantiles
-from isoclime.operators.grouping import BatchSummer, fits_broadcast, latest_per_key, lookup, running_totals, spread
+from isoclime.operators import grouping, quantiles, sieve
+from isoclime.operators.components import connected_components
+from isoclime.operators.grouping import BatchSummer, fits_broadcast, latest_per_key, lookup, running_totals
+from isoclime.operators.sieve import Sieve
 from isoclime.session import small_frame
+from tests import brute_force
 from tests.support import assert_same_rows, plan_of, spark_setting
 
 
@@ -40,7 +43,7 @@ def test_latest_per_key_keeps_whole_rows_with_their_nulls(spark):
 
 def test_the_broadcast_check_counts_bytes_rather_than_rows(spark, monkeypatch):
     monkeypatch.setattr(grouping, "BROADCAST_BYTES", 1_000)
-    assert fits_broadcast(spark.range(100)) and fits_broadcast(spark.range(0))
+    assert fits_broadcast(spark.range(20)) and fits_broadcast(spark.range(0)) and not fits_broadcast(spark.range(21))
     assert not fits_broadcast(spark.range(1).select(F.struct(F.lit("x" * 2_000).alias("name")).alias("group")))
     assert not fits_broadcast(spark.range(1).select(F.array_repeat(F.lit(1.0), 200).alias("features")))
 
@@ -90,16 +93,24 @@ def awkward_groups() -> dict[str | None, np.ndarray]:
         "rounded": random.normal(size=900).round(1),
         "spiky": np.r_[random.normal(size=400) * 1e-9, 1e300, -1e300],
         "adjacent": 1 + np.arange(300) * np.finfo(float).eps,
+        "no-data values": np.r_[random.normal(12.5, 3, 999).round(1), [-1.797e308] * 100, [1.797e308] * 2],
+        "all magnitudes": 2.0 ** np.arange(-1_074, 1_023, 3),
+        "subnormal": np.repeat([0, 5e-324, 1e-323], 33),
     }
 
 
+def quantiles_of_a_tally(rows, keys, columns, fraction):
+    return quantiles.tallied_quantiles(quantiles.tally(rows, keys, columns), keys, columns, fraction)
+
+
+@pytest.mark.parametrize("find", [quantiles.exact_quantiles, quantiles_of_a_tally])
 @pytest.mark.parametrize(("small_group_rows", "fraction"), [(10_000, 0.5), (10_000, 0.95), (50, 0.5), (50, 0.95)])
-def test_quantiles_are_exact_for_small_and_large_groups(spark, monkeypatch, small_group_rows, fraction):
+def test_quantiles_are_exact_for_small_and_large_groups(spark, monkeypatch, small_group_rows, fraction, find):
     monkeypatch.setattr(quantiles, "SMALL_GROUP_ROWS", small_group_rows)
     groups = awkward_groups()
     rows = [(key, value, -value) for key, values in groups.items() for value in values]
     frame = small_frame(spark, rows, "key string, a double, b double")
-    found = {key: rest for key, *rest in quantiles.exact_quantiles(frame, ["key"], ["a", "b"], fraction).collect()}
+    found = {key: rest for key, *rest in find(frame, ["key"], ["a", "b"], fraction).collect()}
     assert found.keys() == groups.keys()
     for key, values in groups.items():
         expected = [np.quantile(values, fraction), np.quantile(-values, fraction), len(values)]
@@ -119,11 +130,33 @@ def test_narrowing_refuses_values_that_it_could_never_pin_down(spark):
         quantiles.narrowed_quantiles(values, ["key"], 0.5)
 
 
-def test_only_lopsided_rows_are_spread(spark):
-    cores = spark.sparkContext.defaultParallelism
-    if cores < 4:
-        pytest.skip("spreading starts at four cores")
-    small, even = spark.range(0, 10, numPartitions=1), spark.range(0, 500_000, numPartitions=cores)
-    assert spread(small) is small and spread(even) is even
-    sizes = spread(even.coalesce(1)).groupBy(F.spark_partition_id()).count().collect()
-    assert len(sizes) >= 4 and sum(size for _, size in sizes) == 500_000
+def test_group_aggregates_equal_a_window_and_spread_the_hot_key(spark, skewed, nothing_fits):
+    rows, group = skewed.dropna(), Window.partitionBy("key")
+    found = grouping.with_group_aggregates(rows, ["key"], "id", least=(F.min, "id"), total=(F.sum, "id"))
+    assert_same_rows(found, rows.select("*", F.min("id").over(group), F.sum("id").over(group)))
+    with spark_setting(spark, "spark.sql.adaptive.enabled", False):
+        assert found.select("key", F.spark_partition_id()).where("key = 'hot'").distinct().count() > 3
+
+
+@pytest.mark.parametrize("filter_bytes", [sieve.FILTER_BYTES, 64])
+def test_a_sieve_is_exact_even_when_its_filter_is_too_small(skewed, nothing_fits, monkeypatch, filter_bytes):
+    monkeypatch.setattr(sieve, "FILTER_BYTES", filter_bytes)
+    keys = skewed.where("id % 10 = 1")
+    assert_same_rows(Sieve(keys).without(skewed), skewed.join(keys, keys.columns, "left_anti"))
+
+
+def test_a_sieve_lets_few_other_rows_pass_and_shuffles_none(spark, nothing_fits):
+    candidates = Sieve(spark.range(0, 200_000, 100)).candidates(spark.range(200_000))
+    assert candidates.where("id % 100 = 0").count() == 2_000 and candidates.count() < 2_400
+    assert "Exchange hashpartitioning" not in plan_of(candidates)
+
+
+def test_components_of_a_chain_a_star_and_scattered_links(spark):
+    chain, star = [(node, node + 1) for node in range(120)], [(200, leaf) for leaf in range(201, 600)]
+    links = [*chain, *star, *chain[::-1], *np.random.default_rng(0).integers(1_000, 1_300, (150, 2)).tolist()]
+    found = dict(connected_components(small_frame(spark, [*links, (-1, -1), (None, 5)], "x long, y long")).collect())
+    expected = brute_force.components(
+        {node for a, b in links if a != b for node in (a, b)}, [link for link in links if len(set(link)) > 1]
+    )
+    assert brute_force.components(found, found.items()) == expected
+    assert len(set(found.values())) == len(set(expected.values()))

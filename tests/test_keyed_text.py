@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
 from isoclime import schemas
+from isoclime.operators import reports
 from isoclime.operators.centroids import Centroids
 from isoclime.operators.reports import cluster_members
 from isoclime.session import small_frame
@@ -14,7 +15,7 @@ from isoclime.sources import keyed_text
 from isoclime.sources.lines import accepted
 from isoclime.sources.models import model_folder, read_centroids, write_centroids
 from tests.samples import ODD_NAMES, profile_line
-from tests.support import as_tuples, assert_same_rows, lines_frame, station_names, text_lines
+from tests.support import as_tuples, assert_same_rows, lines_frame, spark_setting, station_names, text_lines
 
 NAMES = st.text(st.characters(exclude_characters=",\t\r\n", codec="utf-8"), min_size=1, max_size=8)
 SLOTS = st.lists(st.none() | st.floats(allow_nan=False, allow_infinity=False), min_size=12, max_size=12)
@@ -118,7 +119,18 @@ def test_members_are_listed_in_byte_order_with_repeats(spark, folder):
     assert_same_rows(keyed_text.read_members(spark, folder.path), [(2, 2 * len(ODD_NAMES), names), (10, 1, "A")])
 
 
-def test_a_long_members_list_continues_on_further_lines(spark, folder):
+def test_a_cluster_that_is_sorted_in_many_ranges_still_has_one_line(spark, folder, monkeypatch):
+    names = sorted(station_names(3_000) + ["S00007"] * 1_500)
+    labels = small_frame(spark, [(1, "A"), *((0, name) for name in reversed(names))], "cluster_id long, station string")
+    with spark_setting(spark, "spark.sql.shuffle.partitions", 50):
+        keyed_text.write_members(cluster_members(labels), folder.path)
+    assert text_lines(folder) == ["0\t" + ",".join(names), "1\tA"]
+    monkeypatch.setattr(reports, "MAX_LIST_BYTES", 1_000)
+    with pytest.raises(PySparkException, match="don't fit in one row"):
+        cluster_members(labels).collect()
+
+
+def test_a_long_members_list_continues_on_further_lines_if_asked(spark, folder):
     names = sorted(station_names(200) + ["S00007"] * 100)
     labels = small_frame(spark, [(1, "A"), *((0, name) for name in reversed(names))], "cluster_id long, station string")
     keyed_text.write_members(cluster_members(labels, list_bytes=100), folder.path)
