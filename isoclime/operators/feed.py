@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isoclime import schemas
-from isoclime.operators.grouping import latest_per_key, lookup
+from isoclime.operators.grouping import fits_broadcast, latest_per_key, lookup
 from isoclime.operators.readings import drop_missing, with_month
+from isoclime.operators.sieve import Sieve
 from isoclime.schemas import MEASURES
 
 READING_KEY = ["station", "ts"]
@@ -26,13 +27,14 @@ def apply_messages(archive: DataFrame, latest: DataFrame) -> DataFrame:
     A message removes all archived rows of its station and time and, unless it is a withdrawal, adds
     its own. `latest` is read several times, so it should be stored.
 
-    Most messages are newer than the whole archive and so remove nothing. If the others are few they
-    are applied during the scan, without shuffling the archive.
+    The archive is not shuffled: a `Sieve` lets all rows but the few that may be touched pass by.
     """
-    columns = schemas.READING.names
-    (newest,) = archive.agg(F.max("ts").cast("string")).first()
-    corrections = latest.where(F.col("ts") <= F.lit(newest).cast("timestamp_ntz")).select(*READING_KEY)
-    untouched = lookup(archive, corrections, READING_KEY, "left_anti")
+    columns, keys = schemas.READING.names, latest.select(*READING_KEY)
+    if not fits_broadcast(keys):
+        # Most messages are newer than the whole archive. They remove nothing and would only clog the sieve.
+        (newest,) = archive.agg(F.max("ts").cast("string")).first()
+        keys = keys.where(F.col("ts") <= F.lit(newest).cast("timestamp_ntz"))
+    untouched = Sieve(keys).without(archive.select(*columns))
     added = latest.where(~F.col("withdrawn"))
     return untouched.select(*columns, F.lit("archive").alias("source")).unionByName(
         added.select(*columns, F.lit("feed").alias("source"))
@@ -58,10 +60,21 @@ def month_windows(messages: DataFrame, grace_days: int = GRACE_DAYS) -> DataFram
     )
 
 
-def broken_records(messages: DataFrame, records: DataFrame) -> DataFrame:
-    """One row per message and measure that lies outside the extremes in a `monthly_summary`."""
+def add_windows(windows: DataFrame) -> DataFrame:
+    """Combine rows of `month_windows` that have the same station and month but come from different messages."""
+    means = (F.try_divide(F.sum(F.col(name) * F.col("readings")), F.sum("readings")).alias(name) for name in MEASURES)
+    counts = (F.sum(name).alias(name) for name in ("readings", "late"))
+    return windows.groupBy("station", "month_start").agg(*counts, *means)
+
+
+def broken_records(messages: DataFrame, records: DataFrame, small: bool | None = None) -> DataFrame:
+    """One row per message and measure that lies outside the extremes in a `monthly_summary`.
+
+    Pass `small` if it is already known whether the records fit in a broadcast.
+    """
     extremes = [f"{side}_{name}" for name in MEASURES for side in ("min", "max")]
-    compared = lookup(with_month(messages), records.select("station", "month", *extremes), ["station", "month"])
+    key = ["station", "month"]
+    compared = lookup(with_month(messages), records.select(*key, *extremes), key, small=small)
     per_measure = [
         F.struct(
             F.lit(name).alias("measure"),

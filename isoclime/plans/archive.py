@@ -3,15 +3,16 @@
 All of them can be stopped at any point and run again, and none changes its inputs.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from isoclime import schemas
 from isoclime.functions.values import YEAR_FIRST
 from isoclime.operators.feed import apply_messages, latest_messages
-from isoclime.operators.grouping import fits_broadcast, lookup
+from isoclime.operators.grouping import lookup
 from isoclime.operators.readings import drop_missing, with_month
+from isoclime.operators.sieve import Sieve
 from isoclime.operators.statistics import MONTHLY_SUMMARY, monthly_summary
 from isoclime.session import materialise
 from isoclime.sources.batch_tables import AppendTable, KeyedTable
@@ -68,14 +69,20 @@ class FileLoader:
 def merge_feed(archive: DataFrame, feed: DataFrame, output: str) -> DataFrame:
     """Write the archive with the feed applied as the table `output/merged`, and return that table.
 
-    The table appears whole or not at all. If it is already there, it is the result.
+    The table appears whole or not at all. If it is already there, it must hold what this merge would
+    write: a repeated merge is harmless, and one of other inputs is refused.
     """
     spark = archive.sparkSession
+    table, merged = Folder(spark, output) / MERGED, apply_messages(archive, materialise(latest_messages(feed)))
+    was_there = table.finished()
+    stored = spark.read.schema(_MERGED_READING).parquet(table.publish(merged.write.parquet))
+    if was_there and _checksum(stored) != _checksum(merged):
+        raise FileExistsError(f"{table.path} holds the merge of another archive or feed")
+    return stored
 
-    def write(path: str) -> None:
-        apply_messages(archive, materialise(latest_messages(feed))).write.parquet(path)
 
-    return spark.read.schema(_MERGED_READING).parquet((Folder(spark, output) / MERGED).publish(write))
+def _checksum(rows: DataFrame) -> Row:
+    return rows.agg(F.count("*"), F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38, 0)"))).first()
 
 
 class StoredStatistics:
@@ -96,11 +103,8 @@ class StoredStatistics:
         """
         latest = materialise(latest_messages(feed))
         touched = materialise(with_month(latest).select(*_STATION_MONTH).distinct())
-        merged = drop_missing(apply_messages(archive, latest))
-        # A small feed narrows the readings during the scan. A large one is matched after
-        # aggregating, which spares them a shuffle by station.
-        if fits_broadcast(touched):
-            merged = with_month(merged).join(F.broadcast(touched), _STATION_MONTH, "left_semi")
-        fresh = monthly_summary(merged)
+        # The scan itself drops the other months, and the join below the few that pass the sieve by chance.
+        of_touched_months = Sieve(touched).candidates(with_month(archive))
+        fresh = monthly_summary(drop_missing(apply_messages(of_touched_months, latest)))
         changes = touched.join(fresh, _STATION_MONTH, "left")
         self.table.upsert(changes.withColumn("deleted", F.col("readings").isNull()))

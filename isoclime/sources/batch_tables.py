@@ -2,20 +2,33 @@
 
 Each batch is a folder `batch=N`, which counts only once it is finished. Writing the same batch
 again does nothing, so a retried load or micro-batch neither loses nor doubles rows. A write costs
-as much as its batch, however large the table is.
+as much as its batch, however large the table is. A table with a column `part` keeps a subfolder per
+value of it, so that readers who want a few parts open no others.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, IntegerType, LongType, StructField, StructType
 
 from isoclime.operators.grouping import latest_per_key
 from isoclime.session import small_frame
 from isoclime.sources.folders import Folder
 
 BATCHES_PER_SNAPSHOT = 32
+PART = "part"
+
+
+def write_parts(rows: DataFrame, path: str) -> None:
+    """Write a subfolder per `part`. Rebalancing gives a small part one file and shares a large one among tasks."""
+    rows.hint("rebalance", PART).write.partitionBy(PART).parquet(path)
+
+
+def in_parts_of(rows: DataFrame, part: Column) -> Column:
+    """A filter for the parts that `rows` fall in. `part` must have few values, such as months or buckets."""
+    return F.col(PART).isin([number for (number,) in rows.select(part).distinct().collect()])
 
 
 class AppendTable:
@@ -27,17 +40,21 @@ class AppendTable:
 
     def batches(self, after: int = -1) -> list[int]:
         """The numbers of the finished batches, in order."""
-        numbers = [int(name.removeprefix("batch=")) for name in self.folder.names() if name.startswith("batch=")]
-        return sorted(number for number in numbers if number > after and self.has(number))
+        return [number for number in self._numbers() if number > after and self.has(number)]
+
+    def last_batch(self) -> int:
+        """The number of the last finished batch, or -1."""
+        return next(filter(self.has, reversed(self._numbers())), -1)
 
     def has(self, batch: int) -> bool:
         return self._folder_of(batch).finished()
 
     def next_batch(self) -> int:
-        return max(self.batches(), default=-1) + 1
+        return self.last_batch() + 1
 
     def append(self, rows: DataFrame, batch: int) -> None:
-        self._folder_of(batch).ensure(rows.to(self.schema).write.parquet)
+        rows = rows.to(self.schema)
+        self._folder_of(batch).ensure(partial(write_parts, rows) if PART in rows.columns else rows.write.parquet)
 
     def read(self) -> DataFrame:
         return self.read_batches(self.batches()).drop("batch")
@@ -51,6 +68,9 @@ class AppendTable:
         paths = [self._folder_of(batch).path for batch in batches]
         return spark.read.schema(schema).option("basePath", self.folder.path).parquet(*paths)
 
+    def _numbers(self) -> list[int]:
+        return sorted(int(name.removeprefix("batch=")) for name in self.folder.names() if name.startswith("batch="))
+
     def _folder_of(self, batch: int) -> Folder:
         return self.folder / f"batch={batch}"
 
@@ -61,14 +81,25 @@ class KeyedTable:
     Batches store only their changes and readers keep the latest of each key: the highest in the
     `sequence` columns, if any, and then the last written. A deletion is remembered, so an older
     change that arrives later cannot bring the row back. Every so many batches the current rows are
-    saved as a snapshot, which bounds what a reader has to merge.
+    saved as a snapshot, which bounds what a reader has to merge. With `part`, an integer computed
+    from the keys, a reader who looks for some keys merges only their parts.
     """
 
-    def __init__(self, folder: Folder, schema: StructType | str, keys: Sequence[str], sequence: Sequence[str] = ()):
+    def __init__(
+        self,
+        folder: Folder,
+        schema: StructType | str,
+        keys: Sequence[str],
+        sequence: Sequence[str] = (),
+        part: Column | None = None,
+    ):
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.keys = list(keys)
         self.sequence = list(sequence)
         stored = StructType([*self.schema, StructField("deleted", BooleanType())])
+        self._part = part
+        if part is not None:
+            stored.add(PART, IntegerType())
         self.changes = AppendTable(folder / "changes", stored)
         self.snapshots = AppendTable(folder / "snapshots", stored)
 
@@ -77,7 +108,7 @@ class KeyedTable:
         batch = self.changes.next_batch() if batch is None else batch
         if "deleted" not in changes.columns:
             changes = changes.withColumn("deleted", F.lit(False))
-        self.changes.append(changes, batch)
+        self.changes.append(changes if self._part is None else changes.withColumn(PART, self._part), batch)
         _, since = self._current_batches()
         if len(since) >= BATCHES_PER_SNAPSHOT:
             self.snapshots.append(self._latest(), since[-1])
@@ -88,8 +119,8 @@ class KeyedTable:
 
     def _current_batches(self) -> tuple[list[int], list[int]]:
         """The last snapshot, if there is one, and the batches of changes since."""
-        snapshot = self.snapshots.batches()[-1:]
-        return snapshot, self.changes.batches(after=max(snapshot, default=-1))
+        last = self.snapshots.last_batch()
+        return [last] if last >= 0 else [], self.changes.batches(after=last)
 
     def _latest(self, matching: DataFrame | None = None) -> DataFrame:
         snapshot, since = self._current_batches()
@@ -97,6 +128,7 @@ class KeyedTable:
         if snapshot:
             rows = rows.unionByName(self.snapshots.read_batches(snapshot))
         if matching is not None:
+            rows = rows if self._part is None else rows.where(in_parts_of(matching, self._part))
             rows = rows.join(matching, matching.columns, "left_semi")
         if len(snapshot) + len(since) <= 1:
             return rows

@@ -1,17 +1,44 @@
 """Streaming jobs on the feed, whose messages may be repeated, late, corrected or withdrawn."""
 
-from collections.abc import Iterator
+from collections.abc import Callable
+from functools import partial
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from isoclime.operators import feed
+from isoclime.operators.grouping import fits_broadcast
 from isoclime.operators.readings import drop_missing
 from isoclime.operators.statistics import MONTHLY_SUMMARY, monthly_summary
-from isoclime.sources.batch_tables import AppendTable, KeyedTable
+from isoclime.session import materialise
+from isoclime.sources.batch_tables import PART, AppendTable, KeyedTable, in_parts_of, write_parts
 from isoclime.sources.folders import Folder
-from isoclime.streaming.job import AggregateJob, StreamJob
+from isoclime.streaming.job import StreamJob
+
+
+def _calendar_month(time: str) -> Column:
+    return 100 * F.year(time) + F.month(time)
+
+
+class SeenMessages(KeyedTable):
+    """The ids of messages that have been dealt with.
+
+    A message may be delivered again at any time, so no id can be forgotten, and streaming state would
+    grow for ever. But a redelivery repeats its `ts`, so a batch reads only the months that it touches.
+    """
+
+    def __init__(self, folder: Folder):
+        super().__init__(folder, "message_id long, ts timestamp_ntz", ["message_id", "ts"], part=_calendar_month("ts"))
+
+    def once(self, rows: DataFrame, batch: int, store: Callable[[DataFrame], None]) -> None:
+        """Have `store` write the distinct rows of unseen messages under this batch's number, and then remember them.
+
+        In that order, a batch that is repeated finds either its result stored or its messages still unseen.
+        """
+        rows = materialise(rows.distinct())
+        new = materialise(rows.join(self.read(rows.select(*self.keys)), self.keys, "left_anti"))
+        store(new)
+        self.upsert(new.select(*self.keys).distinct(), batch)
 
 
 class CurrentReadings(StreamJob):
@@ -35,53 +62,55 @@ class CurrentReadings(StreamJob):
         return self.table.read().drop("received_at")
 
 
-class MonthWindows(AggregateJob):
-    """Publishes each station's calendar-month means, and counts what came after the month was closed.
-
-    A message may be delivered again at any time, so the state remembers every message id.
-    """
+class MonthWindows(StreamJob):
+    """Publishes each station's calendar-month means, and counts what came after the month was closed."""
 
     def __init__(self, folder: Folder, grace_days: int = feed.GRACE_DAYS):
         super().__init__(folder)
         self.grace_days = grace_days
         columns = "station string, month_start date, readings long, late long, temperature double, humidity double"
-        self.table = KeyedTable(folder / "windows", columns, ["station", "month_start"])
-
-    def transform(self, stream: DataFrame) -> DataFrame:
-        messages = feed.live_readings(stream)
-        distinct = messages.mapInArrow(_without_copies, messages.schema).dropDuplicates(["message_id"])
-        return feed.month_windows(distinct, self.grace_days)
+        month = _calendar_month("month_start")
+        self.table = KeyedTable(folder / "windows", columns, ["station", "month_start"], part=month)
+        self.seen = SeenMessages(folder / "seen")
 
+    def store(self, rows: DataFrame, batch: int) -> None:
+        def add(messages: DataFrame) -> None:
+            added = feed.month_windows(messages, self.grace_days)
+            earlier = self.table.read(added.select(*self.table.keys))
+            self.table.upsert(feed.add_windows(added.unionByName(earlier)), batch)
 
-def _without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Thin out copies before the shuffle, which streaming deduplication doesn't do by itself.
+        self.seen.once(feed.live_readings(rows), batch, add)
 
-    A message that is redelivered without end would otherwise flood a single task.
-    """
-    for batch in batches:
-        yield batch.take(np.unique(batch["message_id"].to_numpy(), return_index=True)[1])
+    def result(self) -> DataFrame:
+        return self.table.read()
 
 
 class RecordAlerts(StreamJob):
     """Appends an alert for each live measure beyond its station's archived extremes for that month.
 
     The extremes are computed once, when the job's folder is new, and the feed never changes them.
-    Redeliveries are recognised among the alerts, which are few, instead of among all messages.
+    Redeliveries are recognised among the alerts, which are few, instead of among all messages. A
+    batch reads the extremes and the earlier alerts of only the months that it touches.
     """
 
     def __init__(self, folder: Folder, archive: DataFrame):
         super().__init__(folder)
-        path = (folder / "records").ensure(monthly_summary(drop_missing(archive)).write.parquet)
-        self.records = folder.spark.read.schema(MONTHLY_SUMMARY).parquet(path)
+        records = monthly_summary(drop_missing(archive)).withColumn(PART, F.col("month"))
+        path = (folder / "records").ensure(partial(write_parts, records))
+        self.records = folder.spark.read.schema(f"{MONTHLY_SUMMARY}, {PART} int").parquet(path)
+        self._few_records = fits_broadcast(self.records)
         columns = (
             "message_id long, measure string, station string, ts timestamp_ntz, side string, value double, "
             "record double"
         )
         self.alerts = AppendTable(folder / "alerts", columns)
+        self.seen = SeenMessages(folder / "seen")
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        alerts = feed.broken_records(feed.live_readings(rows), self.records).distinct()
-        self.alerts.append(alerts.join(self.alerts.read(), ["message_id", "measure"], "left_anti"), batch)
+        messages = feed.live_readings(rows)
+        records = self.records.where(in_parts_of(messages, F.month("ts")))
+        alerts = feed.broken_records(messages, records, self._few_records)
+        self.seen.once(alerts, batch, partial(self.alerts.append, batch=batch))
 
     def result(self) -> DataFrame:
         return self.alerts.read()

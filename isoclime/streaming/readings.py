@@ -17,6 +17,9 @@ from isoclime.sources.lines import rejected
 from isoclime.sources.observations import is_valid_line, parse_observation_lines
 from isoclime.streaming.job import AggregateJob, StreamJob
 
+# The parts of a table that is looked up by station. Stored tables depend on this number.
+STATION_BUCKETS = 32
+
 
 class LineIngest(StreamJob):
     """Appends the valid lines of arriving CSV files to `readings` and the malformed ones to `quarantine`."""
@@ -56,12 +59,13 @@ class StationMeans(AggregateJob):
     """Keeps each station's mean of yearly means current.
 
     Spark cannot chain two updating aggregations. The stream therefore maintains the yearly means,
-    and each batch derives the long-run means of just the stations that it changed.
+    and each batch derives the long-run means of just the stations that it changed, from their buckets.
     """
 
     def __init__(self, folder: Folder):
         super().__init__(folder)
-        self.table = KeyedTable(folder / "yearly", schemas.PERIOD_STATISTIC, ["station", "period"])
+        bucket = F.pmod(F.hash("station"), F.lit(STATION_BUCKETS))
+        self.table = KeyedTable(folder / "yearly", schemas.PERIOD_STATISTIC, ["station", "period"], part=bucket)
         columns = "station string, temperature double, humidity double, years int"
         self.profiles = KeyedTable(folder / "profiles", columns, ["station"])
 

@@ -68,6 +68,14 @@ def test_a_stopped_merge_leaves_no_table_and_can_be_run_again(archive, feed, odd
     assert_same_rows(merge_feed(archive, feed, folder.path), run_sql(updates_sql.MERGE_OBSERVATION_FEED, odd_tables))
 
 
+def test_a_used_folder_accepts_only_the_same_merge(archive, feed, odd_tables, folder, monkeypatch):
+    merged = merge_feed(archive, feed, folder.path)
+    monkeypatch.setattr(grouping, "BROADCAST_BYTES", 0)
+    assert_same_rows(merge_feed(archive, feed, folder.path), merged)
+    with pytest.raises(FileExistsError, match="another archive or feed"):
+        merge_feed(archive, feed.replace(-70.0, 9.0), folder.path)
+
+
 def test_merging_a_feed_twice_changes_nothing(archive, feed, folder):
     once = merge_feed(archive, feed, (folder / "once").path)
     assert_same_rows(merge_feed(once, feed, (folder / "twice").path), once)

@@ -4,12 +4,13 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from isoclime.session import build_session, cached, materialise, shared_folder, small_frame
 from isoclime.sources import batch_tables
 from isoclime.sources.batch_tables import AppendTable, KeyedTable
 from isoclime.sources.folders import Folder, new_work_folder
-from tests.support import assert_same_rows, spark_setting
+from tests.support import assert_same_rows, spark_setting, spoil
 
 COLUMNS = "key string, value long"
 
@@ -61,10 +62,19 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert Path(new_work_folder(spark, "job").path.removeprefix("file:")).parent == shared
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def cluster_on(file_system: str, master: str) -> SimpleNamespace:
+    hadoop = SimpleNamespace(hadoopConfiguration=lambda: {"fs.defaultFS": file_system})
+    context = SimpleNamespace(
+        master=master, _jsc=hadoop, getCheckpointDir=lambda: None, setCheckpointDir=lambda _: None
+    )
+    return SimpleNamespace(sparkContext=context, conf={})
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_uses_its_default_file_system_but_never_a_local_disk(master):
+    assert shared_folder(cluster_on("hdfs://store:8020", master)).startswith("hdfs://store:8020/tmp/isoclime-")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        shared_folder(cluster_on("file:///", master))
 
 
 def test_streaming_defaults_give_way_to_the_clusters_choice(spark):
@@ -106,6 +116,15 @@ def test_a_keyed_table_follows_its_changes_across_snapshots(spark, folder, monke
     assert table.snapshots.batches() == [1, 3]
 
 
+def test_a_lookup_opens_only_the_parts_of_its_keys(spark, folder, monkeypatch):
+    monkeypatch.setattr(batch_tables, "BATCHES_PER_SNAPSHOT", 3)
+    table = KeyedTable(folder, COLUMNS, ["key"], part=F.length("key"))
+    for batch in ([("a", 1), ("bb", 2)], [], [("c", 3)], [("a", 4), ("bb", 5)]):
+        table.upsert(small_frame(spark, batch, COLUMNS))
+    assert spoil(folder, "part=2") == 3
+    assert_same_rows(table.read(small_frame(spark, zip("ac"), "key string")), [("a", 4), ("c", 3)])
+
+
 def test_an_older_change_neither_overrides_nor_revives(spark, folder, monkeypatch):
     monkeypatch.setattr(batch_tables, "BATCHES_PER_SNAPSHOT", 1)
     table = KeyedTable(folder, COLUMNS, ["key"], sequence=["value"])

@@ -1,6 +1,6 @@
 """Streaming jobs give the same result however their input is cut and wherever they are stopped."""
 
-from datetime import datetime
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import numpy as np
@@ -18,7 +18,7 @@ from isoclime.streaming.feed import CurrentReadings, MonthWindows, RecordAlerts
 from isoclime.streaming.kmeans import OnlineKMeans
 from isoclime.streaming.readings import LineIngest, MonthlyStatistics, StationLabels, StationMeans
 from tests import brute_force, samples
-from tests.support import assert_same_rows, fail_once, run_sql
+from tests.support import assert_same_rows, fail_once, run_sql, spoil
 
 
 class Inbox:
@@ -83,6 +83,53 @@ def test_ingestion_that_stops_between_its_two_tables(spark, tmp_path, folder, mo
     assert_same_rows(job.quarantine.read(), [(f"file:{inbox}/first.csv", "cut", "short")])
 
 
+def test_month_windows_close_at_midnight_on_the_eighth_and_read_only_touched_months(spark, tmp_path, folder):
+    january, february, eighth = datetime(2022, 1, 31, 23, 59), datetime(2022, 2, 1), datetime(2022, 2, 8)
+    in_time = (1, eighth - timedelta(microseconds=1), "A", january, 1.0, 10.0, False)
+    job, inbox = MonthWindows(folder), Inbox(spark, tmp_path / "inbox", schemas.MESSAGE)
+    inbox.deliver(
+        [in_time, in_time, (2, eighth, "A", january, 99.0, 99.0, False), (3, eighth, "B", january, 1.0, 1.0, False)]
+    )
+    inbox.deliver([(4, eighth, "A", february, 5.0, 50.0, False), (5, february, "A", january, None, None, True)])
+    job.catch_up(inbox.stream)
+    first = date(2022, 1, 1)
+    expected = [("A", first, 1, 1, 1.0, 10.0), ("B", first, 0, 1, None, None), ("A", february.date(), 1, 0, 5.0, 50.0)]
+    assert_same_rows(job.result(), expected)
+
+    assert spoil(folder, "part=202202") == 2
+    inbox.deliver([in_time, (6, february, "A", january, 4.0, 20.0, False)])
+    job.catch_up(inbox.stream)
+    assert_same_rows(
+        job.table.changes.read_batches([1]).select(*job.table.schema.names), [("A", first, 2, 1, 2.5, 15.0)]
+    )
+    assert not (folder / "checkpoint/state").exists()
+
+
+def test_alerts_need_a_broken_record_and_read_only_touched_months(spark, tmp_path, folder):
+    archive = [
+        ("A", datetime(year, month, 1), value, 50.0) for year, value in ((2019, 0.0), (2020, 10.0)) for month in (1, 2)
+    ]
+    job = RecordAlerts(folder, small_frame(spark, archive, schemas.READING))
+    inbox = Inbox(spark, tmp_path / "inbox", schemas.MESSAGE)
+    january, february, march = (datetime(2022, month, 9) for month in (1, 2, 3))
+    both = (1, march, "A", january, 10.5, 49.0, False)
+    inbox.deliver([both, (2, march, "A", january, 10.0, 50.0, False), (3, march, "A", march, 99.0, 0.0, False)])
+    inbox.deliver([(4, march, "A", february, -1.0, 50.0, False), (5, march, "A", january, None, None, True)])
+    job.catch_up(inbox.stream)
+    assert spoil(folder, "part=2") == spoil(folder, "part=202202") == 1
+    inbox.deliver([both, (6, march, "A", january, 0.0, 51.0, False)])
+    job.catch_up(inbox.stream)
+    assert_same_rows(
+        job.result().drop("station", "ts"),
+        [
+            (1, "temperature", "high", 10.5, 10.0),
+            (1, "humidity", "low", 49.0, 50.0),
+            (4, "temperature", "low", -1.0, 0.0),
+            (6, "humidity", "high", 51.0, 50.0),
+        ],
+    )
+
+
 def test_a_label_appears_with_the_twelfth_month_and_is_revised(spark, tmp_path, folder):
     inbox = Inbox(spark, tmp_path / "inbox", schemas.READING)
     job = StationLabels(folder, Centroids.of([[0.0] * 24, [10.0] * 24]))
