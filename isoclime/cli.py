@@ -13,9 +13,9 @@ from isoclime.functions.values import TIME_FORMATS, YEAR_FIRST
 from isoclime.operators import outliers, starts
 from isoclime.operators.centroids import Centroids
 from isoclime.operators.kmeans import StopRule
-from isoclime.operators.profiles import monthly_mean_points
+from isoclime.operators.profiles import monthly_mean_points, to_points
 from isoclime.operators.statistics import STATISTICS
-from isoclime.plans import analysis, archive, clustering, refits, stages
+from isoclime.plans import analysis, archive, cleaning, clustering, refits, stages
 from isoclime.queries.registry import all_queries
 from isoclime.schemas import KINDS, MONTHLY
 from isoclime.session import build_session
@@ -45,6 +45,7 @@ ARGUMENTS = {
     "statistic": dict(nargs="?", choices=STATISTICS, default="mean", help="what sums up a period (default: mean)"),
     "start": dict(nargs="?", choices=clustering.STARTS, default=clustering.PRESET, help="(default: preset)"),
     "archive": dict(help="Parquet table of readings"),
+    "catalogue": dict(help="Parquet table of monthly profiles"),
     "feed": dict(help="Parquet table of messages"),
     "job": dict(choices=list(STREAMS)),
     "name": dict(choices=list(all_queries()), metavar="name", help="as listed by the command 'queries'"),
@@ -58,6 +59,7 @@ ARGUMENTS = {
     "--tolerance": dict(type=float, default=StopRule.tolerance, help="largest move that counts as settled"),
     "--max-rounds": dict(type=int, default=StopRule.max_rounds),
     "--pause-after-round": dict(type=int, metavar="N", help="stop once iteration N is saved"),
+    "--list-bytes": dict(type=int, metavar="N", help="continue a list of members on a new line after N bytes"),
     "--time-format": dict(choices=list(TIME_FORMATS), default=YEAR_FIRST),
     "--exclude": dict(metavar="PATH", help="text file of stations to leave out, one per line"),
     "--neighbours": dict(type=int, default=outliers.NEIGHBOURS),
@@ -85,7 +87,7 @@ def command(usage: str):
 
 @command(
     "cluster input output statistic start --kind --centroids --clusters --seed --tolerance --max-rounds "
-    "--pause-after-round --time-format --strict"
+    "--pause-after-round --time-format --list-bytes --strict"
 )
 def _cluster(spark: SparkSession, args: Namespace) -> None:
     """group the stations in raw CSV files into climates"""
@@ -104,15 +106,16 @@ def _cluster(spark: SparkSession, args: Namespace) -> None:
         time_format=args.time_format,
         strict=args.strict,
         pause_after_round=args.pause_after_round,
+        list_bytes=args.list_bytes,
     )
     if labels is not None:
         _show_sizes(labels, "cluster_id", "rounds", "converged")
 
 
-@command("resume output")
+@command("resume output --list-bytes")
 def _resume(spark: SparkSession, args: Namespace) -> None:
     """finish a clustering job that was stopped"""
-    _show_sizes(clustering.resume(spark, args.output), "cluster_id", "rounds", "converged")
+    _show_sizes(clustering.resume(spark, args.output, args.list_bytes), "cluster_id", "rounds", "converged")
 
 
 @command("statistics input output statistic --time-format --strict")
@@ -135,11 +138,11 @@ def _advance(spark: SparkSession, args: Namespace) -> None:
     stages.advance_models(_model_lines(spark, args.models), lines, args.output, args.kind, args.strict)
 
 
-@command("members input output --centroids --kind --strict")
+@command("members input output --centroids --kind --list-bytes --strict")
 def _members(spark: SparkSession, args: Namespace) -> None:
     """label profile files with fixed centroids and list each cluster's stations"""
-    centroids = _centroids(spark, args.centroids, args.kind)
-    stages.make_members(read_numbered_lines(spark, args.input), centroids, args.output, args.kind, args.strict)
+    lines, centroids = read_numbered_lines(spark, args.input), _centroids(spark, args.centroids, args.kind)
+    stages.make_members(lines, centroids, args.output, args.kind, args.strict, args.list_bytes)
 
 
 @command("recluster input output --models --strict")
@@ -162,7 +165,7 @@ def _analyse(spark: SparkSession, args: Namespace) -> None:
 @command("outliers input output --kind --exclude --neighbours --contamination --approximate --strict")
 def _outliers(spark: SparkSession, args: Namespace) -> None:
     """flag the stations with unusual climates in profile files"""
-    scores = analysis.screen_profiles(
+    scores, _ = analysis.screen_profiles(
         read_numbered_lines(spark, args.input),
         args.output,
         args.kind,
@@ -175,6 +178,31 @@ def _outliers(spark: SparkSession, args: Namespace) -> None:
     outliers.outlier_counts(scores).show()
 
 
+@command("rules catalogue output --centroids")
+def _rules(spark: SparkSession, args: Namespace) -> None:
+    """fit climates to a catalogue and explain them by a few threshold rules"""
+    points, start = to_points(spark.read.parquet(args.catalogue)), _centroids(spark, args.centroids, MONTHLY)
+    _show_sizes(analysis.explain_climates(points, start, args.output), "rule", "rule_cluster", "cluster_id")
+
+
+@command("screen archive output")
+def _screen(spark: SparkSession, args: Namespace) -> None:
+    """set the impossible readings and sensor spikes of an archive aside"""
+    cleaning.screen_archive(spark.read.parquet(args.archive), args.output)
+
+
+@command("unify archive output")
+def _unify(spark: SparkSession, args: Namespace) -> None:
+    """rewrite an archive with one spelling per station"""
+    cleaning.unify_names(spark.read.parquet(args.archive), args.output)
+
+
+@command("sites catalogue output")
+def _sites(spark: SparkSession, args: Namespace) -> None:
+    """merge the stations of a catalogue whose profiles are nearly equal"""
+    cleaning.merge_catalogue(spark.read.parquet(args.catalogue), args.output)
+
+
 @command("load input output --time-format")
 def _load(spark: SparkSession, args: Namespace) -> None:
     """add the clean CSV files that it doesn't hold yet to a readings table"""
@@ -245,7 +273,7 @@ def _stations(spark: SparkSession, path: str | None) -> DataFrame | None:
 
 
 def _show_sizes(labels: DataFrame, *keys: str) -> None:
-    labels.groupBy(*keys).count().withColumnRenamed("count", "stations").orderBy(*keys).show(100)
+    labels.groupBy(*keys).count().withColumnRenamed("count", "stations").orderBy(*keys).show(100, truncate=False)
 
 
 def build_parser() -> ArgumentParser:

@@ -4,12 +4,17 @@ All functions take `calendar_month_means`, so the readings are scanned once howe
 are. A station's year is *full* if it has readings in all 12 months.
 """
 
-from pyspark.sql import DataFrame, Window
+import math
+
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from isoclime.functions.values import all_finite
+from isoclime.functions.vectors import array_literal
 from isoclime.operators import kmeans
 from isoclime.operators.centroids import Centroids, assign, assign_by
-from isoclime.operators.profiles import monthly_profiles, to_points
+from isoclime.operators.profiles import monthly_profiles, to_features, to_points
 from isoclime.operators.statistics import pool
 from isoclime.schemas import MEASURES, MONTHS
 from isoclime.session import materialise
@@ -39,10 +44,18 @@ def stability(months: DataFrame, start: Centroids) -> DataFrame:
     """
     months = materialise(months)
     left_out = [_NO_YEAR, *sorted(row.year for row in months.select("year").distinct().collect())]
-    # One shuffle by station, before the rows multiply, serves both aggregations.
-    copies = months.repartition("station").withColumn("left_out", F.explode(F.lit(left_out)))
-    pooled = pool(copies.where(F.col("year") != F.col("left_out")), ["station", "left_out", "month"])
-    points = materialise(to_points(monthly_profiles(pooled, ["station", "left_out"], "month")))
+    # One shuffle by station serves all the aggregations and the join.
+    months = months.repartition("station")
+    whole = to_points(monthly_profiles(pool(months, ["station", "month"]), month="month"))
+    changes = to_features(monthly_profiles(_without_own_year(months), ["station", "year"], "month"))
+    by_year = changes.groupBy("station").agg(
+        F.map_from_entries(F.collect_list(F.struct("year", "features"))).alias("changes")
+    )
+
+    variants = whole.join(by_year, "station").withColumn("left_out", F.explode(F.lit(left_out)))
+    changed = F.zip_with(F.col("changes")[F.col("left_out")], "features", lambda new, old: F.coalesce(new, old))
+    points = variants.select("station", "left_out", F.coalesce(changed, "features").alias("features"))
+    points = materialise(points).where(all_finite(F.col("features")))
 
     fits = kmeans.fit_many(points, dict.fromkeys(left_out, start), by="left_out")
     labels = assign_by(points, "left_out", {year: fit.centroids for year, fit in fits.items()})
@@ -59,6 +72,20 @@ def stability(months: DataFrame, start: Centroids) -> DataFrame:
     )
 
 
+def _without_own_year(months: DataFrame) -> DataFrame:
+    """For each calendar month, the pooled means of that month in all other years; NaN if there are none."""
+
+    def of_other_years(amount: Column) -> Column:
+        # The total less the own year, added up from both ends: subtracting a huge spike would leave only noise.
+        sides = (Window.partitionBy("station", "month").orderBy(order) for order in (F.asc("year"), F.desc("year")))
+        earlier, later = (F.sum(amount).over(side.rowsBetween(Window.unboundedPreceding, -1)) for side in sides)
+        return F.coalesce(earlier + later, earlier, later)
+
+    readings = F.col("readings")
+    means = {name: F.try_divide(of_other_years(F.col(name) * readings), of_other_years(readings)) for name in MEASURES}
+    return months.withColumns({name: F.coalesce(mean, F.lit(math.nan)) for name, mean in means.items()})
+
+
 def trends(months: DataFrame, start: Centroids, min_years: int = TREND_YEARS) -> DataFrame:
     """Per cluster, the mean yearly change of each measure over its stations with enough full years."""
     months = materialise(months)
@@ -75,3 +102,34 @@ def trends(months: DataFrame, start: Centroids, min_years: int = TREND_YEARS) ->
         .groupBy("cluster_id")
         .agg(F.count("*").alias("stations"), *(F.avg(name).alias(f"{name}_slope") for name in MEASURES))
     )
+
+
+def backtest(months: DataFrame, start: Centroids, first_test_year: int) -> DataFrame:
+    """Fit on the years before `first_test_year`, and measure how well each later month is predicted.
+
+    A *case* is a calendar month of a clustered station. Per cluster there is a row with the mean
+    absolute errors of each `predictor`: the station's own profile, its cluster's centroid, and the
+    network's mean profile.
+    """
+    months = materialise(months)
+    training, cases = months.where(F.col("year") < first_test_year), months.where(F.col("year") >= first_test_year)
+    points = materialise(to_points(monthly_profiles(pool(training, ["station", "month"]), month="month")))
+    last = kmeans.fit(points, start).last
+    centroids = F.map_from_arrays(array_literal(np.array(start.ids)), array_literal(last.before.vectors))
+    profiles = {
+        "station": F.col("features"),
+        "cluster": centroids[F.col("cluster_id")],
+        "network": array_literal(last.members @ last.after.vectors / max(last.members.sum(), 1)),
+    }
+
+    def errors(profile: Column) -> list[Column]:
+        predicted = {name: profile[position * MONTHS + F.col("month") - 1] for position, name in enumerate(MEASURES)}
+        return [F.abs(F.col(name) - value).alias(name) for name, value in predicted.items()]
+
+    outcomes = F.array(
+        *(F.struct(F.lit(name).alias("predictor"), *errors(profile)) for name, profile in profiles.items())
+    )
+    tested = cases.join(assign(points, last.before), "station").select("cluster_id", F.inline(outcomes))
+    return tested.groupBy("predictor", "cluster_id").agg(
+        F.count("*").alias("cases"), *(F.avg(name).alias(f"{name}_error") for name in MEASURES)
+    )

@@ -1,4 +1,4 @@
-"""The analyst's jobs on profile files: Euclidean clusters with their elbow curve, and outliers."""
+"""The analyst's jobs: Euclidean clusters with their elbow curve, outliers, and rules that explain a fit."""
 
 from collections.abc import Iterable
 
@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isoclime.errors import TooFewPoints
-from isoclime.operators import starts, sweep
-from isoclime.operators.centroids import assign
+from isoclime.operators import kmeans, starts, sweep
+from isoclime.operators.centroids import Centroids, assign
 from isoclime.operators.kmeans import Fit
 from isoclime.operators.outliers import CONTAMINATION, NEIGHBOURS, OutlierModel
+from isoclime.operators.profiles import to_profiles, to_wide
 from isoclime.operators.reports import cluster_view
+from isoclime.operators.rules import explain_clusters
 from isoclime.plans import stages
 from isoclime.schemas import MONTHLY
 from isoclime.session import concurrently
@@ -21,6 +23,7 @@ from isoclime.sources.tables import save_table
 ELBOW = "elbow"
 VIEW = "view"
 SCORES = "scores"
+RULES = "rules"
 
 
 def analyse_profiles(
@@ -68,9 +71,22 @@ def screen_profiles(
     contamination: float = CONTAMINATION,
     exact: bool = True,
     strict: bool = False,
-) -> DataFrame:
-    """Score numbered profile lines as outliers; write and return (line_id, station, lof, anomaly)."""
+) -> tuple[DataFrame, DataFrame]:
+    """Score numbered profile lines as outliers, and write and return two tables.
+
+    `scores` holds (line_id, station, lof, anomaly). `view` has each line's own values as well, ready to plot.
+    """
     folder = Folder(lines.sparkSession, output)
     points = stages.profile_points(lines, kind, folder / stages.QUARANTINE, excluded, strict)
     model = OutlierModel(points, ["station", "line_id"], neighbours, contamination, exact)
-    return save_table(model.scores().select("line_id", "station", "lof", "anomaly"), (folder / SCORES).path)
+    scores = save_table(model.scores().select("line_id", "station", "lof", "anomaly"), (folder / SCORES).path)
+    view = to_wide(to_profiles(points), kind).join(scores.drop("station"), "line_id")
+    return scores, save_table(view, (folder / VIEW).path)
+
+
+def explain_climates(points: DataFrame, start: Centroids, output: str) -> DataFrame:
+    """Fit monthly points, write the threshold `rules` that best tell the clusters apart, and return their `labels`."""
+    folder = Folder(points.sparkSession, output)
+    labels, rules = explain_clusters(assign(points, kmeans.fit(points, start).centroids), start.ids)
+    rules.coalesce(1).write.parquet((folder / RULES).path)
+    return save_table(labels, (folder / stages.LABELS).path)

@@ -5,8 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from isoclime.operators import comparisons, evaluation, kmeans, reports, years
 from isoclime.operators.starts import default_presets
 from isoclime.operators.statistics import calendar_month_means
+from isoclime.plans.analysis import explain_climates
 from isoclime.queries.inputs import catalogue_points, presets, usable_readings
 from isoclime.schemas import ANNUAL
+from isoclime.sources.folders import new_work_folder
 
 
 def cluster_summary(spark: SparkSession, tables: str) -> DataFrame:
@@ -50,3 +52,14 @@ def yearly_cluster_moves(spark: SparkSession, tables: str) -> DataFrame:
 def cluster_trends(spark: SparkSession, tables: str) -> DataFrame:
     """How fast each climate is warming or drying, from its stations' yearly means."""
     return years.trends(calendar_month_means(usable_readings(spark, tables)), presets(spark, tables))
+
+
+def backtest_climates(spark: SparkSession, tables: str) -> DataFrame:
+    """Fit on the years before 2021, and see how well centroids, own profiles and the network predict later months."""
+    return years.backtest(calendar_month_means(usable_readings(spark, tables)), presets(spark, tables), 2021)
+
+
+def cluster_rules(spark: SparkSession, tables: str) -> DataFrame:
+    """Explain the fitted climates by a few threshold rules, and show which stations those misplace."""
+    output = new_work_folder(spark, "rules").path
+    return explain_climates(catalogue_points(spark, tables), presets(spark, tables), output)

@@ -132,3 +132,28 @@ CLUSTER_TRENDS = statement(
     SELECT cluster_id, count(*) AS stations, avg(temperature) AS temperature_slope, avg(humidity) AS humidity_slope
     FROM slopes JOIN labels USING (station) GROUP BY ALL""",
 )
+
+BACKTEST_CLIMATES = statement(
+    USABLE,
+    PRESETS,
+    monthly_points("points", "usable WHERE year < 2021"),
+    fit("labels", "points"),
+    """
+    network AS (
+        SELECT list(value ORDER BY position) AS mean FROM (
+            SELECT position, avg(features[position]) AS value FROM points, range(1, 25) AS positions(position)
+            GROUP BY ALL))""",
+    """
+    cases AS (
+        SELECT station, year, month, avg(temperature) AS temperature, avg(humidity) AS humidity
+        FROM usable WHERE year >= 2021 GROUP BY ALL)""",
+    """
+    predictions AS (
+        SELECT station, cluster_id, unnest(['station', 'cluster', 'network']) AS predictor,
+            unnest([features, centroid, mean]) AS profile
+        FROM labels, network)""",
+    """
+    SELECT predictor, cluster_id, count(*) AS cases, avg(abs(temperature - profile[month])) AS temperature_error,
+        avg(abs(humidity - profile[12 + month])) AS humidity_error
+    FROM cases JOIN predictions USING (station) GROUP BY ALL""",
+)

@@ -31,12 +31,20 @@ def climate_analogues(spark: SparkSession, tables: str) -> DataFrame:
 
 def lof_outliers(spark: SparkSession, tables: str, strict: bool = False) -> DataFrame:
     """Screen monthly profile files for unusual climates by Local Outlier Factor, flagging the top 5%."""
-    return _screen(spark, tables, exact=True, strict=strict)
+    scores, _ = _screen(spark, tables, exact=True, strict=strict)
+    return scores
 
 
 def lof_outliers_approx(spark: SparkSession, tables: str, strict: bool = False) -> DataFrame:
     """The same screening with approximate neighbours."""
-    return _screen(spark, tables, exact=False, strict=strict)
+    scores, _ = _screen(spark, tables, exact=False, strict=strict)
+    return scores
+
+
+def outlier_view(spark: SparkSession, tables: str, strict: bool = False) -> DataFrame:
+    """The table behind the outlier plot: each profile line's 24 values beside its score and label."""
+    _, view = _screen(spark, tables, exact=True, strict=strict)
+    return view
 
 
 def outlier_counts(spark: SparkSession, tables: str) -> DataFrame:
@@ -60,7 +68,7 @@ def cluster_without_outliers(spark: SparkSession, tables: str) -> DataFrame:
     return outliers.cluster_without_outliers(catalogue_points(spark, tables), presets(spark, tables))
 
 
-def _screen(spark: SparkSession, tables: str, exact: bool, strict: bool) -> DataFrame:
+def _screen(spark: SparkSession, tables: str, exact: bool, strict: bool) -> tuple[DataFrame, DataFrame]:
     lines, excluded = load_table(spark, tables, "profile_lines"), load_table(spark, tables, "excluded_stations")
     output = new_work_folder(spark, "outliers").path
     return screen_profiles(lines, output, excluded=excluded, exact=exact, strict=strict)

@@ -12,6 +12,7 @@ from isoclime.queries.inputs_sql import (
     nearest,
     statement,
 )
+from isoclime.schemas import FEATURE_NAMES
 
 
 def _nearest_thirty(name: str, askers: str, condition: str) -> str:
@@ -19,7 +20,8 @@ def _nearest_thirty(name: str, askers: str, condition: str) -> str:
     {name} AS MATERIALIZED (
         SELECT one.line_id, other.line_id AS neighbour, {euclidean("one.features", "other.features")} AS distance
         FROM {askers} AS one JOIN points AS other ON {condition}
-        QUALIFY row_number() OVER (PARTITION BY one.line_id ORDER BY distance, other.station, other.line_id) <= 30)"""
+        QUALIFY row_number() OVER (PARTITION BY one.line_id ORDER BY distance, other.station, other.line_id)
+            <= least(30, (SELECT count(*) - 1 FROM points)))"""
 
 
 _ANOMALY = "if(lof - (SELECT quantile_cont(lof, 0.95) FROM factors) > 1e-9, -1, 1) AS anomaly"
@@ -70,6 +72,9 @@ CLIMATE_ANALOGUES = statement(
 
 LOF_OUTLIERS = statement(*_LINE_SCORES, "SELECT line_id, station, lof, anomaly FROM scores")
 
+_VALUES = ", ".join(f"features[{position}] AS {name}" for position, name in enumerate(FEATURE_NAMES, start=1))
+OUTLIER_VIEW = statement(*_LINE_SCORES, f"SELECT line_id, station, {_VALUES}, lof, anomaly FROM scores")
+
 OUTLIER_COUNTS = statement(
     *_LINE_SCORES,
     "SELECT anomaly, count(*) AS points, min(lof) AS lowest_lof, max(lof) AS highest_lof FROM scores GROUP BY ALL",

@@ -5,9 +5,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from isoclime.queries import comparisons, files, fits, jobs, neighbours, profiles, readings, streams, updates
+from isoclime.queries import cleaning, comparisons, files, fits, jobs, neighbours, profiles, readings, streams, updates
 
-QUERY_MODULES = (jobs, files, readings, profiles, fits, comparisons, neighbours, updates, streams)
+QUERY_MODULES = (jobs, files, cleaning, readings, profiles, fits, comparisons, neighbours, updates, streams)
 
 
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

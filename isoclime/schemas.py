@@ -17,6 +17,7 @@ from pyspark.sql.types import (
 MEASURES = ("temperature", "humidity")
 MONTH_NAMES = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
 MONTHS = len(MONTH_NAMES)
+FEATURE_NAMES = tuple(f"{month}_{measure}" for measure in MEASURES for month in MONTH_NAMES)
 
 # A monthly profile has a slot per month of the year; an annual one holds only the long-run mean.
 MONTHLY = "monthly"
