@@ -53,6 +53,14 @@ def text_lines(folder) -> list[str]:
     return [line for file in files for line in file.read_text().split("\n")[:-1]]
 
 
+def spoil(folder, subfolders: str) -> int:
+    """Make the Parquet files in some subfolders unreadable, so that a job fails if it opens them."""
+    files = list(Path(folder.path).glob(f"**/{subfolders}/*.parquet"))
+    for file in files:
+        file.write_text("spoiled on purpose")
+    return len(files)
+
+
 @contextmanager
 def spark_setting(spark, name: str, value):
     before = spark.conf.get(name)
