@@ -40,7 +40,7 @@ def declared_links(pages: DataFrame) -> DataFrame:
     def targets(html: Column) -> Column:
         return F.array_remove(F.array(*(F.regexp_extract(html, tag, 1) for tag in (_CANONICAL, _REFRESH))), "")
 
-    found = let(F.regexp_replace("html", _NOT_MARKUP, ""), targets)
+    found = let(F.regexp_replace(or_empty("html"), _NOT_MARKUP, ""), targets)
     written = pages.select(F.col("url").alias("source"), F.explode(found).alias("target"))
     target = F.replace("target", F.lit("&amp;"), F.lit("&"))
     return written.select("source", _resolve(F.col("source"), target).alias("target"))
