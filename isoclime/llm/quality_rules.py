@@ -31,7 +31,7 @@ class Thresholds:
 
     min_words: int = 10
     max_repeat_percent: int = 20
-    min_log_ratio: float = -0.15
+    min_log_ratio: float = -0.07
 
 
 @dataclass(frozen=True)
@@ -41,14 +41,18 @@ class LikelihoodRatio:
     weights: tuple[int, ...]
 
     @classmethod
-    def fit(cls, trusted: DataFrame, raw: DataFrame, buckets: int = BUCKETS, prior: float = 2.0) -> LikelihoodRatio:
-        """Count every n-gram in the `text` of both tables.
+    def fit(
+        cls, trusted: DataFrame, raw: DataFrame, buckets: int = BUCKETS, prior: float = 2.0, noise: float = 1.0
+    ) -> LikelihoodRatio:
+        """Count every n-gram in the `text` of both tables, repeated rows included.
 
         A bucket's ratio is its trusted count over the count that the raw frequencies predict, each
-        raised by `prior`. Thin evidence thus gives a ratio near one, and an empty table gives none.
+        raised by `prior`. The first `noise` standard deviations between the two are put down to
+        chance, or a rare n-gram would count against the very document that it comes from. Thin
+        evidence thus gives a ratio of one, and so does an empty table.
         """
-        if not 1 <= buckets <= MAX_BUCKETS or prior <= 0:
-            raise ValueError(f"buckets must be between 1 and {MAX_BUCKETS}, and prior above zero")
+        if not 1 <= buckets <= MAX_BUCKETS or prior <= 0 or noise < 0:
+            raise ValueError(f"buckets must be between 1 and {MAX_BUCKETS}, prior above zero and noise not below")
         texts = trusted.select("text", F.lit(True).alias("trusted")).union(raw.select("text", F.lit(False)))
         ngrams = texts.select("trusted", F.explode(let(_hashes(words("text")), _ngrams)).alias("ngram"))
         by_bucket = ngrams.groupBy(F.pmod("ngram", F.lit(buckets)))
@@ -58,7 +62,9 @@ class LikelihoodRatio:
         all_trusted, all_raw = (sum(row[column] for row in counts) for column in (1, 2))
         for bucket, in_trusted, in_raw in counts if all_raw else ():
             expected = in_raw * all_trusted / all_raw
-            weights[bucket] = round(_UNITS_PER_NAT * math.log((in_trusted + prior) / (expected + prior)))
+            margin = noise * math.sqrt(expected)
+            credible = min(max(expected, in_trusted - margin), in_trusted + margin)
+            weights[bucket] = round(_UNITS_PER_NAT * math.log((credible + prior) / (expected + prior)))
         return cls(tuple(weights))
 
     def mean_over(self, ngrams: Column) -> Column:
