@@ -8,13 +8,13 @@ threshold takes the place of resampling, so the verdict is the same in every run
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isoclime.llm.text import WORD, let, or_empty, total, unpack, words
+from isoclime.session import materialise
 
 # The model has one weight per bucket, whatever the size of the corpus, and travels with the plan.
 BUCKETS = 1 << 16
@@ -55,17 +55,15 @@ class LikelihoodRatio:
             raise ValueError(f"buckets must be between 1 and {MAX_BUCKETS}, prior above zero and noise not below")
         texts = trusted.select("text", F.lit(True).alias("trusted")).union(raw.select("text", F.lit(False)))
         ngrams = texts.select("trusted", F.explode(let(_hashes(words("text")), _ngrams)).alias("ngram"))
-        by_bucket = ngrams.groupBy(F.pmod("ngram", F.lit(buckets)))
-        counts = by_bucket.agg(F.count_if("trusted"), F.count_if(~F.col("trusted"))).collect()
-
-        weights = [0] * buckets
-        all_trusted, all_raw = (sum(row[column] for row in counts) for column in (1, 2))
-        for bucket, in_trusted, in_raw in counts if all_raw else ():
-            expected = in_raw * all_trusted / all_raw
-            margin = noise * math.sqrt(expected)
-            credible = min(max(expected, in_trusted - margin), in_trusted + margin)
-            weights[bucket] = round(_UNITS_PER_NAT * math.log((credible + prior) / (expected + prior)))
-        return cls(tuple(weights))
+        by_bucket = ngrams.groupBy(F.pmod("ngram", F.lit(buckets)).alias("bucket"))
+        counts = by_bucket.agg(F.count_if("trusted").alias("in_trusted"), F.count_if(~F.col("trusted")).alias("in_raw"))
+        counts = materialise(counts)
+
+        expected = F.col("in_raw") * counts.agg(F.try_divide(F.sum("in_trusted"), F.sum("in_raw"))).scalar()
+        low, high = (F.col("in_trusted") + sign * noise * F.sqrt(expected) for sign in (-1, 1))
+        ratio = (F.least(F.greatest(expected, low), high) + prior) / (expected + prior)
+        weights = dict(counts.select("bucket", F.round(_UNITS_PER_NAT * F.log(ratio)).cast("int")).collect())
+        return cls(tuple(weights.get(bucket) or 0 for bucket in range(buckets)))
 
     def mean_over(self, ngrams: Column) -> Column:
         # One string crosses into the JVM far faster than a literal per weight, and is folded into an array there.
