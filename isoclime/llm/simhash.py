@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from isoclime.llm.text import document_key, slices, with_findings
+from isoclime.llm.batches import slices
+from isoclime.llm.text import document_key, with_findings
 from isoclime.operators.components import connected_components
 from isoclime.operators.grouping import lookup, with_group_aggregates
 from isoclime.session import materialise, shuffle_partitions
@@ -29,6 +30,7 @@ MAX_DISTANCE = 3
 # A larger shard is cut into blocks of about this many fingerprints, and every two blocks meet once.
 BLOCK_ROWS = 512
 _PAIRS_AT_ONCE = 1 << 20
+_HASHES_AT_ONCE = 1 << 16
 
 
 def fingerprint(text: Column, shingle_words: int = 3) -> Column:
@@ -56,7 +58,9 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 3, max_distance:
     names no component, so component_id is null only where all ids in the component are.
     """
     digits = F.lower(F.lpad(F.hex("fingerprint"), 2 * BYTES, "0")).alias("fingerprint")
-    return _components(documents, shingle_words, max_distance).select("key.doc_id", digits, "component_id")
+    members = _components(documents, shingle_words, max_distance)
+    named = with_group_aggregates(members, ["component"], "key", component_id=(F.min, "key.doc_id"))
+    return named.select("key.doc_id", digits, "component_id")
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
@@ -65,13 +69,17 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_dista
     Null ids come last. Among rows with the same id a hash of the text decides, and of rows with the
     same id and text any one stays.
     """
-    members = _components(documents, shingle_words, max_distance).where("key.doc_id <=> component_id")
-    firsts = members.groupBy("component").agg(F.min("key").alias("key"), (F.count("*") > 1).alias("tied"))
-    firsts = materialise(firsts.drop("component"))
-    kept = with_findings(documents, firsts)
-    if firsts.where("tied").isEmpty():
-        return kept.where("NOT tied").select("row.*")
-    return kept.where("NOT tied").union(kept.where("tied").dropDuplicates(["key"])).select("row.*")
+    members = _components(documents, shingle_words, max_distance).groupBy("component", "key").count()
+    order = F.struct(F.col("key.doc_id").isNull(), "key")
+    ranked = with_group_aggregates(members, ["component"], "key", first=(F.min, order))
+    decided = ranked.withColumn("stays", F.col("key") == F.col("first.key"))
+    # Only documents that go or are repeated are looked up, since most are neither.
+    affected = materialise(decided.where("NOT stays OR count > 1").select("key", "stays"))
+    found = with_findings(documents, affected)
+    kept = found.where("stays IS NULL")
+    if not affected.where("stays").isEmpty():
+        kept = kept.union(found.where("stays").dropDuplicates(["key"]))
+    return kept.select("row.*")
 
 
 def fingerprint_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
@@ -113,8 +121,7 @@ def _components(documents: DataFrame, shingle_words: int, max_distance: int) ->
     prints = materialise(documents.select(document_key(), hashed))
     links = fingerprint_links(materialise(prints.select("fingerprint").distinct()), max_distance)
     members = lookup(prints, connected_components(links).toDF("fingerprint", "component"), ["fingerprint"], "left")
-    members = members.withColumn("component", F.coalesce("component", "fingerprint"))
-    return with_group_aggregates(members, ["component"], "key", component_id=(F.min, "key.doc_id"))
+    return members.withColumn("component", F.coalesce("component", "fingerprint"))
 
 
 def _simhash(text: bytes, shingle_words: int) -> int:
@@ -122,8 +129,11 @@ def _simhash(text: bytes, shingle_words: int) -> int:
     words = text.lower().split()
     shingles = zip(*(islice(words, skipped, None) for skipped in range(min(shingle_words, len(words)))))
     hashes = np.fromiter(map(xxh64_intdigest, map(b" ".join, shingles), repeat(SEED)), "<u8")
-    bits = np.unpackbits(hashes.view(np.uint8), bitorder="little").reshape(-1, 8 * BYTES)
-    majority = 2 * bits.sum(axis=0, dtype=np.uint32) > len(hashes)
+    votes = np.zeros(8 * BYTES, np.int64)
+    for start in range(0, len(hashes), _HASHES_AT_ONCE):
+        bits = np.unpackbits(hashes[start : start + _HASHES_AT_ONCE].view(np.uint8), bitorder="little")
+        votes += bits.reshape(-1, len(votes)).sum(axis=0, dtype=np.uint32)
+    majority = 2 * votes > len(hashes)
     return int.from_bytes(np.packbits(majority, bitorder="little"), "little", signed=True)
 
 

@@ -15,7 +15,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer, pre_tokenizers
 
-from isoclime.llm.text import or_empty, slices
+from isoclime.llm.batches import slices
+from isoclime.llm.text import or_empty
 from isoclime.sources.folders import Folder
 
 # Token ids are stored as binary values: little-endian, unsigned, 32 bits each.
