@@ -53,9 +53,9 @@ def mention_pattern(people: Column) -> Column:
     """Matches every mention in a text that names `people`. Each part of a name counts on its own, anywhere."""
     parts = F.regexp_extract_all(F.regexp_replace(people, _START + _TITLE, ""), F.lit("[^ ,]+"), 0)
     # In falling order, a double name comes before its first half.
-    names = F.sort_array(F.array_distinct(parts), asc=False)
-    alternatives = F.concat_ws("|", F.lit("|".join(PATTERNS.values())), names)
-    return F.concat(F.lit(f"{_START}(?:"), alternatives, F.lit(f"){_END}"))
+    names = F.array_join(F.sort_array(F.array_distinct(parts), asc=False), "|")
+    any_name = F.when(people != "", F.concat(F.lit(r"|(?=\p{Lu})(?:"), names, F.lit(")")))
+    return F.concat_ws("", F.lit(f"{_START}(?:{'|'.join(PATTERNS.values())}"), any_name, F.lit(f"){_END}"))
 
 
 def entities_in(text: Column, people: Column) -> Column:
