@@ -47,7 +47,7 @@ KMEANS_HISTORY = statement(*_MANHATTAN_FIT, MONTHS, _HISTORY)
 CLUSTER_MEMBERS = statement(
     *_MANHATTAN_FIT,
     """
-    SELECT cluster_id, 0::BIGINT AS part, count(*) AS members, string_agg(station, ',' ORDER BY station) AS stations
+    SELECT cluster_id, count(*) AS members, string_agg(station, ',' ORDER BY station) AS stations
     FROM labels GROUP BY cluster_id""",
 )
 
