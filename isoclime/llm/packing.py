@@ -32,14 +32,14 @@ def pack(pieces: DataFrame, capacity: int, shards: int, steps_per_piece: int = S
 
     The pieces of a sequence follow each other without gaps from offset 0 and hold at most `capacity`
     tokens. Sequence ids are distinct but not consecutive. Pieces of equal length are placed in the
-    order of their doc_id, so with distinct ids the result doesn't depend on how the input is
-    partitioned. Copies of an id are dealt over all shards. No pieces give no rows.
+    order of their tickets, so unless whole rows repeat, the result doesn't depend on how the input is
+    partitioned. No pieces give no rows.
     """
     pieces = pieces.drop("shard", "sequence_id", "offset")
     schema = StructType(list(pieces.schema)).add("sequence_id", LongType()).add("offset", LongType())
 
     def place(key: tuple[pa.Scalar], shard: pa.Table) -> pa.Table:
-        shard = shard.drop_columns("shard").sort_by([("doc_id", "descending"), ("piece", "descending")])
+        shard = shard.drop_columns("shard").sort_by([("ticket", "descending"), ("piece", "descending")])
         lengths = shard["length"].to_pylist()
         waiting = defaultdict(list)
         for row, length in enumerate(lengths):
@@ -55,9 +55,8 @@ def pack(pieces: DataFrame, capacity: int, shards: int, steps_per_piece: int = S
                 offset += length
         return shard.append_column("sequence_id", pa.array(sequences)).append_column("offset", pa.array(offsets))
 
-    origin = F.when(F.col("copy") > 0, F.spark_partition_id())
-    dealt = pieces.withColumn("shard", F.pmod(F.xxhash64("doc_id", "piece", "copy", origin), F.lit(shards)).cast("int"))
-    return dealt.repartitionById(shards, "shard").groupBy("shard").applyInArrow(place, schema).drop("copy")
+    dealt = pieces.withColumn("shard", F.pmod(F.xxhash64("ticket", "piece"), F.lit(shards)).cast("int"))
+    return dealt.repartitionById(shards, "shard").groupBy("shard").applyInArrow(place, schema).drop("ticket")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

@@ -9,11 +9,13 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer, pre_tokenizers
+from xxhash import xxh64_intdigest
 
 from isoclime.llm.batches import slices
 from isoclime.llm.text import or_empty
@@ -27,18 +29,19 @@ _TEXT_BYTES_AT_ONCE = 4 << 20
 _WORDS_PER_CALL = 200
 # In UTF-8, white space begins with a byte up to that of the space, or with one of these.
 _MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
-_PIECE = "doc_id long, copy int, piece int, start long, length long, ids binary"
+_PIECE = "doc_id long, ticket long, piece int, start long, length long, ids binary"
 
 
 def token_pieces(documents: DataFrame, tokenizer_path: str, capacity: int, end_id: int = 0) -> DataFrame:
-    """(doc_id, copy, piece, start, length, ids): each document's token ids and `end_id`, in pieces.
+    """(doc_id, ticket, piece, start, length, ids): each document's token ids and `end_id`, in pieces.
 
     Only a document of more than `capacity` ids is cut, into full pieces after a first one that may
     be shorter. `piece` counts from 0 and `start` is the number of the document's ids before it.
 
     `tokenizer_path` names a `tokenizers` JSON file on any file system that Spark reads. No special
     tokens are added. A null text is empty and gives just `end_id`. Every row is a document, also
-    with a null or repeated id; `copy` is the number of earlier rows with that id in its partition.
+    with a null or repeated id. `ticket` is a hash of the document by which to deal it out; it differs
+    between repeats of a row, and doesn't change when a lost task gets its rows in another order.
     """
     if capacity < 1:
         raise ValueError("a sequence must hold at least one token")
@@ -57,13 +60,20 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, capacity: int, end_i
             for rows in slices(pc.binary_length(batch["text"]).to_numpy(), _TEXT_BYTES_AT_ONCE):
                 pieces = []
                 for doc_id, ids in zip(batch["doc_id"][rows].to_pylist(), encoder.encode(batch["text"][rows])):
-                    pieces += [(doc_id, seen[doc_id], *piece) for piece in _pieces(ids + end, capacity)]
-                    seen[doc_id] += 1
+                    ticket = _ticket(doc_id, ids, seen)
+                    pieces += [(doc_id, ticket, *piece) for piece in _pieces(ids + end, capacity)]
                 yield pa.record_batch(list(zip(*pieces)), schema)
 
     return documents.select(F.col("doc_id").cast("long"), or_empty("text").alias("text")).mapInArrow(cut, _PIECE)
 
 
+def _ticket(doc_id: int | None, ids: bytes, seen: Counter) -> int:
+    content = xxh64_intdigest(ids, xxh64_intdigest(repr(doc_id).encode()))
+    seen[content] += 1
+    repeat = b"%d %d" % (TaskContext.get().partitionId(), seen[content]) if seen[content] > 1 else b""
+    return xxh64_intdigest(repeat, content) >> 1
+
+
 def _pieces(ids: bytes, capacity: int) -> Iterator[tuple[int, int, int, bytes]]:
     count = len(ids) // ID.itemsize
     cuts = [0, *range(count % capacity or capacity, count + 1, capacity)]
