@@ -128,7 +128,7 @@ def cluster_stations(
         strict=strict,
     )
     run = _Run(Folder(spark, output_folder), settings)
-    _claim(run.output, settings)
+    run.claim()
     return run.complete(pause_after_round, list_bytes)
 
 
@@ -144,19 +144,6 @@ def _saved_settings(output: Folder) -> Settings:
     return Settings(**json.loads(output.read_file(SETTINGS_FILE)))
 
 
-def _claim(output: Folder, settings: Settings) -> None:
-    """Make sure that the stages in `output`, now or later, all belong to these settings."""
-    if output.holds(SETTINGS_FILE):
-        if _saved_settings(output) != settings:
-            raise FileExistsError(f"{output.path} holds a job with other settings")
-    elif any(not name.startswith(("_", ".")) for name in output.names()):
-        raise FileExistsError(f"{output.path} is neither empty nor the output of an earlier run")
-    else:
-        # Fails on a mistyped input path before that path is recorded as the job's.
-        read_lines(output.spark, settings.input_folder)
-        output.write_file(SETTINGS_FILE, json.dumps(asdict(settings)))
-
-
 class _Run:
     """One attempt to finish a job, which computes only the stages that earlier attempts left open."""
 
@@ -165,7 +152,19 @@ class _Run:
         self.output = output
         self.settings = settings
         self.stop = StopRule(settings.tolerance, settings.max_rounds)
-        self._caches = ExitStack()
+        self._caches, self._lines = ExitStack(), None
+
+    def claim(self) -> None:
+        """Make sure that the stages in the output folder, now or later, all belong to these settings."""
+        if self.output.holds(SETTINGS_FILE):
+            if _saved_settings(self.output) != self.settings:
+                raise FileExistsError(f"{self.output.path} holds a job with other settings")
+        elif any(not name.startswith(("_", ".")) for name in self.output.names()):
+            raise FileExistsError(f"{self.output.path} is neither empty nor the output of an earlier run")
+        else:
+            # Fails on a mistyped input path before that path is recorded as the job's.
+            self._lines = read_lines(self.spark, self.settings.input_folder)
+            self.output.write_file(SETTINGS_FILE, json.dumps(asdict(self.settings)))
 
     def complete(self, pause_after_round: int | None = None, list_bytes: int | None = None) -> DataFrame | None:
         last_round = min(pause_after_round or self.stop.max_rounds, self.stop.max_rounds)
@@ -193,7 +192,7 @@ class _Run:
             self._check(stages.INCOMPLETE, "stations that lack a month")
 
     def _digest_raw_lines(self) -> None:
-        kind, lines = self.settings.kind, read_lines(self.spark, self.settings.input_folder)
+        kind, lines = self.settings.kind, self._lines or read_lines(self.spark, self.settings.input_folder)
         digest = stages.LineDigest(lines, [kind], self.settings.statistic, self.settings.time_format)
         concurrently(
             self.spark,

@@ -89,6 +89,10 @@ def unpack_lines(lines: DataFrame, path: str, by: Sequence[str] = ()) -> None:
     `original_file` tells from such a path which file the lines came from. Only a name too long for
     a folder is cut short. A line that begins with a byte order mark opens a file of its own.
     """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        # Creating a file is slow, so even a table too small to occupy every core is shared among them.
+        lines = lines.repartition(cores, "file_name")
     encoded = F.replace(F.replace(F.url_encode("file_name"), F.lit("*"), F.lit("%2A")), F.lit("%"), F.lit("~"))
     shortened = F.regexp_extract(F.concat(F.left(encoded, F.lit(_FOLDER_NAME_CHARS)), F.lit("~")), _WHOLE_CHARACTERS, 0)
     name = F.when(F.octet_length(encoded) <= _FOLDER_NAME_CHARS, encoded).otherwise(shortened)

@@ -18,7 +18,7 @@ from isoclime.sources.observations import is_valid_line, parse_observation_lines
 from isoclime.streaming.job import AggregateJob, StreamJob
 
 # The parts of a table that is looked up by station. Stored tables depend on this number.
-STATION_BUCKETS = 32
+STATION_BUCKETS = 16
 
 
 class LineIngest(StreamJob):

@@ -16,7 +16,7 @@ class Clustering(NamedTuple):
 
 
 def distances(points, others, metric="manhattan") -> np.ndarray:
-    blocks = np.array_split(np.asarray(points), 1 + len(points) * len(others) // 100_000)
+    blocks = np.array_split(np.asarray(points), 1 + len(points) * len(others) // 5_000)
     return np.vstack([np.linalg.norm(block[:, None] - np.asarray(others), NORMS[metric], axis=2) for block in blocks])
 
 
