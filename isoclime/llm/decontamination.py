@@ -68,7 +68,7 @@ def _search(documents: DataFrame, benchmark: DataFrame, budget: EditBudget) -> D
     block, earlier = context.broadcast(next(blocks)), []
     for items in blocks:
         leak = F.explode(_leaks_in(F.col("text"), block, budget)).alias("leak")
-        earlier.append(materialise(documents.select(document_key(), leak)))
+        earlier.append(materialise(documents.select(document_key(), "text").select("key", leak)))
         block.destroy()
         block = context.broadcast(items)
 

@@ -48,7 +48,9 @@ def recurring_lines(documents: DataFrame, tree: TemplateTree = TemplateTree()) -
     """Every line whose template recurs: its document's `key`, its `line` number from 0, the
     `template`, the number of `documents` that hold it, and the key of the `first` of them.
     """
-    lines = documents.select(document_key(), F.posexplode(F.split("text", "\n")).alias("line", "text"))
+    # In the same select as the generator, the key would hash the whole text again for every line.
+    keyed = documents.select(document_key(), "text")
+    lines = keyed.select("key", F.posexplode(F.split("text", "\n")).alias("line", "text"))
     # As the output of a generator, the shape is computed once and not again in every filter on it.
     shapes = lines.select("key", "line", F.explode(F.array(_shape(F.col("text")))).alias("shape"))
     shapes = shapes.where(F.length("shape") >= tree.min_length).withColumn("leaf", _leaf(F.col("shape"), tree.depth))

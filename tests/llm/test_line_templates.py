@@ -59,6 +59,7 @@ def test_only_lines_that_recur_across_documents_go(spark, monkeypatch):
         (0, f"{NOTICE}\n kept  as it is \r\n\nYes.\n{NOTICE}", " kept  as it is \r\n\nYes.", 2),
         (1, f"Yes.\n{long}\n\t{NOTICE}\r\n", f"Yes.\n{long}\n", 1),
         (2, NOTICE, "", 1),
+        (6, f"{NOTICE}\n" * 100_000, "", 100_000),
         (None, f"Yes.\n{NOTICE}", "Yes.", 1),
         (0, "All rights of way end there.", "All rights of way end there.", 0),
         *[(3, f"{refrain}\n" * 5, f"{refrain}\n" * 5, 0)] * 3,
