@@ -4,6 +4,8 @@ A *mention* is a stretch of text. Its *value* is what it names, without the form
 `+1 (212) 555-0100` and `212-555-0100` are mentions of one *entity*.
 """
 
+from functools import partial
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -61,12 +63,14 @@ def mention_pattern(people: Column) -> Column:
 def entities_in(text: Column, people: Column) -> Column:
     """The (kind, value) of each mention in a text that names `people`, in order."""
 
-    def entity(mention: Column) -> Column:
-        return let(
-            _kind(mention, people), lambda kind: F.struct(kind.alias("kind"), _value(mention, kind).alias("value"))
-        )
+    def given_after(titles: list[str]) -> Column:
+        return F.regexp_extract_all(people, F.lit(rf"(?:^|,)(?:{'|'.join(titles)})\.? (?:{_TITLE})*([^ ,]+) "), 1)
+
+    def classify(titled: Column) -> Column:
+        mentions = F.regexp_extract_all(text, mention_pattern(people), 0)
+        return F.transform(mentions, lambda mention: let(_kind(mention, titled), partial(_entity, mention)))
 
-    return F.transform(F.regexp_extract_all(text, mention_pattern(people), 0), entity)
+    return let(F.struct(given_after(FEMALE_TITLES).alias("women"), given_after(MALE_TITLES).alias("men")), classify)
 
 
 def digits_of(text: Column) -> Column:
@@ -78,25 +82,23 @@ def national_digits(number: Column) -> Column:
     return digits_of(F.regexp_replace(number, r"^\+(?:[17]|\d{2,3}(?=\D)|\d\d)", ""))
 
 
-def _kind(mention: Column, people: Column) -> Column:
-    def given_after(titles: list[str]) -> Column:
-        pattern = rf"(?:^|,)(?:{'|'.join(titles)})\.? (?:{_TITLE})*([^ ,]+) "
-        return F.array_contains(F.regexp_extract_all(people, F.lit(pattern), 1), mention)
-
+def _kind(mention: Column, titled: Column) -> Column:
+    """`titled` holds the given names whose gender the text shows by a title."""
     return F.coalesce(
         *(F.when(mention.rlike(rf"^(?:{pattern})\z"), kind) for kind, pattern in PATTERNS.items()),
         F.when(mention.isin(FEMALE_NAMES), FEMALE_NAME)
         .when(mention.isin(MALE_NAMES), MALE_NAME)
-        .when(given_after(FEMALE_TITLES), FEMALE_NAME)
-        .when(given_after(MALE_TITLES), MALE_NAME)
+        .when(F.array_contains(titled["women"], mention), FEMALE_NAME)
+        .when(F.array_contains(titled["men"], mention), MALE_NAME)
         .otherwise(SURNAME),
     )
 
 
-def _value(mention: Column, kind: Column) -> Column:
-    return (
+def _entity(mention: Column, kind: Column) -> Column:
+    value = (
         F.when(kind.isin(*NUMBER_KINDS), national_digits(mention))
         .when(kind == EMAIL, F.lower(mention))
         .when(kind == SECRET, F.regexp_replace(mention, SECRET_LEAD, ""))
         .otherwise(mention)
     )
+    return F.struct(kind.alias("kind"), value.alias("value"))
