@@ -63,6 +63,8 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, capacity: int, end_i
                     ticket = _ticket(doc_id, ids, seen)
                     pieces += [(doc_id, ticket, *piece) for piece in _pieces(ids + end, capacity)]
                 yield pa.record_batch(list(zip(*pieces)), schema)
+            # The learned words move to ever larger buffers, and Arrow would hold on to the old ones.
+            pa.default_memory_pool().release_unused()
 
     return documents.select(F.col("doc_id").cast("long"), or_empty("text").alias("text")).mapInArrow(cut, _PIECE)
 
