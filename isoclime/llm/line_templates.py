@@ -8,7 +8,11 @@ result doesn't depend on the order of the rows:
 3. In a leaf, each token is counted at its position. Tokens far rarer than the rest of their line
    are variable fields and become `<*>` too, which gives the line's *template*.
 
-Only the lines of leaves with enough lines for a template to recur are ever shuffled.
+A short template must be in many documents to count as recurring. A *passage*, a line too long to
+recur by chance, does so as soon as a second document holds its shape.
+
+Only the lines of leaves with enough lines for a template to recur are split into tokens. Passages
+are compared by a 64-bit hash, so their text is never shuffled for it.
 """
 
 from dataclasses import dataclass
@@ -16,11 +20,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from isoclime.llm.text import SPACES, document_key, let, unpack, with_findings
-from isoclime.operators.grouping import lookup
+from isoclime.llm.text import SPACES, document_key, let, total, unpack, with_findings
+from isoclime.operators.grouping import lookup, with_group_aggregates
 from isoclime.session import materialise
+from isoclime.sources.folders import new_work_folder
+from isoclime.sources.tables import save_table
 
 WILDCARD = "<*>"
+# A document counts as a copy if this much of it is in lines that earlier documents hold.
+COPY_PERCENT = 80
 _FIELD = f"(?<![^{SPACES}])[^{SPACES}]*?(?:[0-9@]|://)[^{SPACES}]*"
 
 
@@ -32,15 +40,18 @@ class TemplateTree:
     similarity: the least share of a line's other tokens that its template keeps.
     min_documents: a template recurs if this many different documents hold it.
     min_length: shapes with fewer characters, such as "Yes." or "}", recur by chance and always stay.
+    passage_tokens: a line with more tokens is a passage, if the `similarity` share of them is unmasked.
     """
 
     depth: int = 2
     similarity: float = 0.6
     min_documents: int = 10
     min_length: int = 15
+    passage_tokens: int = 50
 
     def __post_init__(self):
-        if self.depth < 1 or not 0 < self.similarity <= 1 or self.min_documents < 2 or self.min_length < 1:
+        sizes = self.depth, self.min_length, self.passage_tokens
+        if min(sizes) < 1 or not 0 < self.similarity <= 1 or self.min_documents < 2:
             raise ValueError(f"settings out of range: {self}")
 
 
@@ -48,21 +59,8 @@ def recurring_lines(documents: DataFrame, tree: TemplateTree = TemplateTree()) -
     """Every line whose template recurs: its document's `key`, its `line` number from 0, the
     `template`, the number of `documents` that hold it, and the key of the `first` of them.
     """
-    # In the same select as the generator, the key would hash the whole text again for every line.
-    keyed = documents.select(document_key(), "text")
-    lines = keyed.select("key", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-    # As the output of a generator, the shape is computed once and not again in every filter on it.
-    shapes = lines.select("key", "line", F.explode(F.array(_shape(F.col("text")))).alias("shape"))
-    shapes = shapes.where(F.length("shape") >= tree.min_length).withColumn("leaf", _leaf(F.col("shape"), tree.depth))
-
-    crowded = materialise(shapes.groupBy("leaf").count().where(F.col("count") >= tree.min_documents).select("leaf"))
-    candidates = materialise(lookup(shapes, crowded, ["leaf"], "left_semi").withColumn("shape_id", F.xxhash64("shape")))
-    templates = materialise(_templates(candidates, tree))
-    parsed = lookup(candidates.drop("shape"), templates, ["leaf", "shape_id"]).select("key", "line", "template")
-
-    holders = parsed.groupBy("template").agg(F.countDistinct("key").alias("documents"), F.min("key").alias("first"))
-    recurring = materialise(holders.where(F.col("documents") >= tree.min_documents))
-    return lookup(parsed, recurring, ["template"]).select("key", "line", "template", "documents", "first")
+    shapes = _shapes(documents, tree)
+    return _recurring(shapes, _outlines(shapes, tree), tree)
 
 
 def drop_template_lines(
@@ -70,19 +68,28 @@ def drop_template_lines(
     tree: TemplateTree = TemplateTree(),
     keep_first: bool = False,
     count_column: str | None = "lines_dropped",
+    spare_copies: bool = False,
 ) -> DataFrame:
     """Remove the lines of recurring templates from `text`, and add their number as `count_column`, if any.
 
     With `keep_first`, the document with the smallest id that holds a template keeps its lines. Use
     that before near-duplicate removal, or a much-copied text is erased from all of its copies.
 
+    A passage in too few documents to be boilerplate is content: it stays in the first of them and goes
+    from the others. Cutting it from a copy would leave a remnant that no longer resembles the original.
+    So with `spare_copies`, it also stays in texts that equal its first holder's or are copies by
+    `COPY_PERCENT`, for near-duplicate removal to judge.
+
     Lines end at LF, and those that stay are unchanged. Every input row gives one row: a null text
     stays null, and a text that loses all its lines becomes empty. Rows with the same id and text
     count as one document and are treated alike. A null id comes before all others.
     """
-    lines = recurring_lines(documents, tree)
+    shapes = _shapes(documents, tree)
+    outlines = _outlines(shapes, tree)
+    lines = _recurring(shapes, outlines, tree)
     if keep_first:
         lines = lines.where(F.col("key") != F.col("first"))
+    lines = lines.select("key", "line").union(_repeated_passages(outlines, spare_copies))
     found = with_findings(documents, materialise(lines.groupBy("key").agg(F.collect_set("line").alias("dropped"))))
 
     def remaining(lines: Column) -> Column:
@@ -95,6 +102,55 @@ def drop_template_lines(
     return unpack(found, text=cleaned, **counted)
 
 
+def _shapes(documents: DataFrame, tree: TemplateTree) -> DataFrame:
+    """(key, text_bytes, line, shape, tokens, leaf, shape_id) for every line that is long enough to count."""
+    # In the same select as the generator, the key would hash the whole text again for every line.
+    keyed = documents.select(document_key(), F.octet_length("text").alias("text_bytes"), "text")
+    lines = keyed.select("key", "text_bytes", F.posexplode(F.split("text", "\n")).alias("line", "text"))
+    # As the output of a generator, the shape is computed once and not again in every filter on it.
+    shapes = lines.withColumn("shape", F.explode(F.array(_shape(F.col("text"))))).drop("text")
+    # Counting the characters of a whole line would take another pass over it.
+    shapes = shapes.where(F.length(F.left("shape", F.lit(tree.min_length))) == tree.min_length)
+    spaces = F.octet_length("shape") - F.octet_length(F.replace("shape", F.lit(" ")))
+    leaf = F.xxhash64("tokens", F.substring_index("shape", " ", tree.depth))
+    return shapes.withColumn("tokens", spaces + 1).withColumns({"leaf": leaf, "shape_id": F.xxhash64("shape")})
+
+
+def _outlines(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The lines, stored with their size in `bytes` and whether they are a `passage` in place of their text."""
+    size, tokens = F.octet_length("shape"), F.col("tokens")
+    masked = (size - F.octet_length(F.replace("shape", F.lit(WILDCARD)))) / len(WILDCARD)
+    passage = (tokens > tree.passage_tokens) & (tokens - masked >= _similar_share(tokens, tree))
+    outlines = shapes.withColumns({"bytes": size, "passage": passage}).drop("shape", "tokens")
+    return save_table(outlines, new_work_folder(shapes.sparkSession, "lines").path)
+
+
+def _recurring(shapes: DataFrame, outlines: DataFrame, tree: TemplateTree) -> DataFrame:
+    crowded = materialise(outlines.groupBy("leaf").count().where(F.col("count") >= tree.min_documents).select("leaf"))
+    candidates = materialise(lookup(shapes.drop("text_bytes", "tokens"), crowded, ["leaf"], "left_semi"))
+    templates = materialise(_templates(candidates, tree))
+    parsed = lookup(candidates.drop("shape"), templates, ["leaf", "shape_id"]).select("key", "line", "template")
+
+    holders = parsed.groupBy("template").agg(F.countDistinct("key").alias("documents"), F.min("key").alias("first"))
+    recurring = materialise(holders.where(F.col("documents") >= tree.min_documents))
+    return lookup(parsed, recurring, ["template"]).select("key", "line", "template", "documents", "first")
+
+
+def _repeated_passages(outlines: DataFrame, spare_copies: bool) -> DataFrame:
+    """(key, line) for the passages that an earlier document holds too."""
+    lines = outlines if spare_copies else outlines.where("passage")
+    repeated = materialise(lines.groupBy("shape_id").count().where("count > 1").select("shape_id"))
+    lines = lookup(lines, repeated, ["shape_id"], "left_semi")
+    held = with_group_aggregates(lines, ["shape_id"], "key", first=(F.min, "key"))
+    if not spare_copies:
+        return held.where("key != first").select("key", "line")
+
+    borrowers = held.where("key.text_hash != first.text_hash").groupBy("key", "text_bytes")
+    borrowed = borrowers.agg(F.collect_set(F.struct("line", "bytes", "passage")).alias("lines"))
+    originals = borrowed.where(100 * total(F.col("lines.bytes")) < COPY_PERCENT * F.col("text_bytes").cast("long"))
+    return originals.select("key", F.inline("lines")).where("passage").select("key", "line")
+
+
 def _shape(line: Column) -> Column:
     """The line's tokens, with fields masked, joined by single spaces."""
     masked = F.regexp_replace(F.regexp_replace(line, _FIELD, WILDCARD), f"[{SPACES}]+", " ")
@@ -103,9 +159,8 @@ def _shape(line: Column) -> Column:
     return F.trim(F.when(differs, masked).otherwise(line))
 
 
-def _leaf(shape: Column, depth: int) -> Column:
-    spaces = F.octet_length(shape) - F.octet_length(F.replace(shape, F.lit(" ")))
-    return F.xxhash64(spaces, F.substring_index(shape, " ", depth))
+def _similar_share(tokens: Column, tree: TemplateTree) -> Column:
+    return F.ceil(tokens * F.lit(tree.similarity).cast("decimal(7, 6)")).cast("int")
 
 
 def _templates(lines: DataFrame, tree: TemplateTree) -> DataFrame:
@@ -125,8 +180,7 @@ def _templates(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     supported = shapes.join(frequent.groupBy("leaf", "shape_id").agg(strongest_first), ["leaf", "shape_id"], "left")
 
     def template(words: Column) -> Column:
-        needed = F.ceil((F.size(words) - tree.depth) * F.lit(tree.similarity).cast("decimal(7, 6)")).cast("int")
-        backbone = F.get("frequent", needed - 1)["support"]
+        backbone = F.get("frequent", _similar_share(F.size(words) - tree.depth, tree) - 1)["support"]
         constants = F.filter("frequent", lambda token: 2 * token["support"] > backbone)["position"]
         kept = F.concat(F.sequence(F.lit(0), F.lit(tree.depth - 1)), F.sort_array(constants))
         generalised = F.when(backbone >= tree.min_documents, let(kept, lambda positions: _keeping(words, positions)))

@@ -41,7 +41,15 @@ def plain_dedup(texts: list[str], tree: TemplateTree) -> list[str]:
     for number, tokens in lines:
         holders[template(tokens)].add(number)
     dropped = {tokens for _, tokens in lines if len(holders[template(tokens)]) >= tree.min_documents}
-    return ["\n".join(line for line in text.split("\n") if shape(line) not in dropped) for text in texts]
+    first_holder = {}
+    for number, tokens in lines:
+        if len(tokens) > tree.passage_tokens and len(tokens) - tokens.count("<*>") >= tree.similarity * len(tokens):
+            first_holder.setdefault(tokens, number)
+
+    def stays(number, tokens):
+        return tokens not in dropped and first_holder.get(tokens, number) == number
+
+    return ["\n".join(line for line in text.split("\n") if stays(at, shape(line))) for at, text in enumerate(texts)]
 
 
 def test_numbers_and_rare_words_become_fields(spark):
@@ -80,6 +88,37 @@ def test_the_first_holder_may_keep_its_lines(spark):
     assert_same_rows(drop_template_lines(documents, TREE, keep_first=True), [(5, NOTICE, 0), (7, "", 1), (9, "", 1)])
 
 
+def paragraph(seed: int, words: int) -> str:
+    chance = random.Random(seed)
+    return " ".join("".join(chance.choices("abcdefghij", k=6)) for _ in range(words))
+
+
+@pytest.mark.parametrize("spare_copies", [False, True])
+def test_a_passage_stays_only_in_its_first_holder(spark, no_broadcasts, monkeypatch, spare_copies):
+    passage, shorter, own = paragraph(0, 50), paragraph(1, 50), [paragraph(seed, 60) for seed in range(2, 6)]
+    figures = [" ".join(map(str, range(start, start + 60))) for start in (0, 100)]
+    untouched = [
+        (1, f"{own[0]}\n{passage} 2019\n{shorter}\n{passage} 2019\n{figures[0]}"),
+        (4, f"{own[3]}\n{shorter}\n{figures[1]}\n{own[3]}"),
+        (5, None),
+    ]
+    cut = [(2, f"{passage}  2020\n{own[1]}"), *[(3, f"{own[2]}\n{passage} 2021")] * 3]
+    ids, texts = zip(*untouched, *cut)
+    with only_built_ins(spark, monkeypatch):
+        found = drop_template_lines(documents_frame(spark, texts, ids), spare_copies=spare_copies)
+        assert_same_rows(found, [*((*row, 0) for row in untouched), (2, own[1], 1), *[(3, own[2], 1)] * 3])
+
+
+def test_copies_may_be_spared_for_near_duplicate_removal(spark):
+    passage, body, other = paragraph(0, 60), paragraph(1, 40), paragraph(2, 40)
+    original, quoting = f"{passage}\n{body}", f"{other}\n{passage}"
+    documents = documents_frame(spark, [original, original, f"{original}\nA new last line.", quoting, quoting])
+    spared = drop_template_lines(documents, count_column=None, spare_copies=True)
+    assert_same_rows(spared, enumerate([original, original, f"{original}\nA new last line.", other, other]))
+    cut = drop_template_lines(documents, count_column=None)
+    assert_same_rows(cut, enumerate([original, body, f"{body}\nA new last line.", other, other]))
+
+
 @pytest.mark.parametrize("tree", [TemplateTree(1, 0.5, 4, 1), TemplateTree(2, 0.75, 3, 9)])
 def test_crowded_leaves_match_brute_force_without_broadcasts(spark, no_broadcasts, tree):
     chance = random.Random(1)
