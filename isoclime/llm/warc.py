@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from isoclime.llm.text import or_empty
-from isoclime.llm.warc_records import DamagedRecord, Record, encode_record, read_records, sha1_base32
+from isoclime.llm.warc_records import DamagedRecord, Record, encode_record, read_records
 from isoclime.operators.grouping import lookup
 from isoclime.session import materialise, shuffle_partitions
 from isoclime.sources.folders import Folder
@@ -30,6 +30,8 @@ MAX_RECORD_BYTES = 256 << 20
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _BATCH_BYTES = 8 << 20
 _TASK_BYTES = 256 << 20
+_PAGE_ID = re.compile("-?[0-9]{1,19}")
+_SHA1 = re.compile("(?i)sha-?1:([A-Z2-7]{32})")
 _RECORD = """
     file string, offset long, length long, record_id string, record_type string, page_id long, url string,
     date string, refers_to_record string, payload binary, payload_bytes long, payload_digest string, problem string
@@ -162,8 +164,8 @@ def _encode_page(page: dict, date: str) -> bytes:
 
 def _as_row(file: str, record: Record, with_payload: bool) -> dict:
     header, payload = record.headers.get, record.payload
-    page_id = re.fullmatch("-?[0-9]{1,19}", header("page-id", ""))
-    stated = re.fullmatch("(?i)sha-?1:([A-Z2-7]{32})", header("warc-payload-digest", ""))
+    page_id = _PAGE_ID.fullmatch(header("page-id", ""))
+    stated = _SHA1.fullmatch(header("warc-payload-digest", ""))
     return {
         "file": file,
         "offset": record.offset,
@@ -176,7 +178,7 @@ def _as_row(file: str, record: Record, with_payload: bool) -> dict:
         "refers_to_record": header("warc-refers-to"),
         "payload": payload if with_payload else None,
         "payload_bytes": None if payload is None else len(payload),
-        "payload_digest": stated and stated[1].upper() if payload is None else sha1_base32(payload),
+        "payload_digest": record.payload_sha1 or (stated and stated[1].upper()),
         "problem": record.problem,
     }
 

@@ -13,6 +13,9 @@ _GZIP = 16 + zlib.MAX_WBITS
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _BLANK_LINE = b"\r\n\r\n"
 _DIGESTS = ("md5", "sha1", "sha256", "sha512")
+_ESCAPED_CONTROLS = {code: f"%{code:02X}" for code in (*range(0x20), 0x7F)}
+_FOLD = re.compile(r"\r\n[ \t]+")
+_LENGTH = re.compile("[0-9]{1,18}")
 
 
 class DamagedRecord(ValueError):
@@ -27,6 +30,7 @@ class Record:
     length: int = 0
     headers: Mapping[str, str] = field(default_factory=dict)
     payload: bytes | None = None
+    payload_sha1: str | None = None
     problem: str | None = None
 
 
@@ -38,7 +42,7 @@ def encode_record(headers: Mapping[str, object], block: bytes) -> bytes:
     """One gzip member. Null headers are left out, and control characters in the others percent-encoded."""
     headers = {**headers, "WARC-Block-Digest": f"sha1:{sha1_base32(block)}", "Content-Length": len(block)}
     lines = (f"{name}: {value}" for name, value in headers.items() if value is not None)
-    safe = (re.sub(r"[\x00-\x1f\x7f]", lambda found: f"%{ord(found[0]):02X}", line) for line in lines)
+    safe = (line if line.isprintable() else line.translate(_ESCAPED_CONTROLS) for line in lines)
     return zlib.compress("\r\n".join(["WARC/1.1", *safe]).encode() + _BLANK_LINE + block + _BLANK_LINE, wbits=_GZIP)
 
 
@@ -88,7 +92,7 @@ def _from_next_member(stream: BinaryIO, offset: int) -> bytes:
 
 def _parse(content: bytes, record: Record, max_bytes: int) -> None:
     head, _, rest = content.partition(_BLANK_LINE)
-    version, *lines = re.sub(r"\r\n[ \t]+", " ", head.decode(errors="replace")).split("\r\n")
+    version, *lines = _FOLD.sub(" ", head.decode(errors="replace")).split("\r\n")
     if not version.startswith("WARC/"):
         raise DamagedRecord("the member holds no WARC record")
     fields = (line.partition(":") for line in lines)
@@ -97,7 +101,7 @@ def _parse(content: bytes, record: Record, max_bytes: int) -> None:
     if len(content) > max_bytes:
         raise DamagedRecord(f"the record is larger than {max_bytes} bytes")
     length = headers.get("content-length", "")
-    if not re.fullmatch("[0-9]{1,18}", length) or rest[int(length) :] != _BLANK_LINE:
+    if not _LENGTH.fullmatch(length) or rest[int(length) :] != _BLANK_LINE:
         raise DamagedRecord("Content-Length doesn't frame the record")
     block = rest[: int(length)]
     _verify(block, headers, "warc-block-digest")
@@ -106,8 +110,10 @@ def _parse(content: bytes, record: Record, max_bytes: int) -> None:
     if headers.get("warc-type") != "revisit":
         is_http = headers.get("content-type", "").lower().startswith("application/http")
         payload = block.partition(_BLANK_LINE)[2] if is_http else block
-        _verify(payload, headers, "warc-payload-digest")
-        record.payload = payload
+        sha1 = sha1_base32(payload)
+        if headers.get("warc-payload-digest") != f"sha1:{sha1}":
+            _verify(payload, headers, "warc-payload-digest")
+        record.payload, record.payload_sha1 = payload, sha1
 
 
 def _verify(content: bytes, headers: Mapping[str, str], header: str) -> None:
