@@ -77,8 +77,8 @@ def drop_template_lines(
 
     A passage in too few documents to be boilerplate is content: it stays in the first of them and goes
     from the others. Cutting it from a copy would leave a remnant that no longer resembles the original.
-    So with `spare_copies`, it also stays in texts that equal its first holder's or are copies by
-    `COPY_PERCENT`, for near-duplicate removal to judge.
+    So with `spare_copies`, it also stays in copies by `COPY_PERCENT`, for near-duplicate removal to
+    judge, and whatever a first holder keeps stays in all equal texts, which thus remain equal.
 
     Lines end at LF, and those that stay are unchanged. Every input row gives one row: a null text
     stays null, and a text that loses all its lines becomes empty. Rows with the same id and text
@@ -88,7 +88,7 @@ def drop_template_lines(
     outlines = _outlines(shapes, tree)
     lines = _recurring(shapes, outlines, tree)
     if keep_first:
-        lines = lines.where(F.col("key") != F.col("first"))
+        lines = lines.where(_is_later_holder(spare_copies))
     lines = lines.select("key", "line").union(_repeated_passages(outlines, spare_copies))
     found = with_findings(documents, materialise(lines.groupBy("key").agg(F.collect_set("line").alias("dropped"))))
 
@@ -142,15 +142,20 @@ def _repeated_passages(outlines: DataFrame, spare_copies: bool) -> DataFrame:
     repeated = materialise(lines.groupBy("shape_id").count().where("count > 1").select("shape_id"))
     lines = lookup(lines, repeated, ["shape_id"], "left_semi")
     held = with_group_aggregates(lines, ["shape_id"], "key", first=(F.min, "key"))
+    later = held.where(_is_later_holder(spare_copies))
     if not spare_copies:
-        return held.where("key != first").select("key", "line")
+        return later.select("key", "line")
 
-    borrowers = held.where("key.text_hash != first.text_hash").groupBy("key", "text_bytes")
+    borrowers = later.groupBy("key", "text_bytes")
     borrowed = borrowers.agg(F.collect_set(F.struct("line", "bytes", "passage")).alias("lines"))
     originals = borrowed.where(100 * total(F.col("lines.bytes")) < COPY_PERCENT * F.col("text_bytes").cast("long"))
     return originals.select("key", F.inline("lines")).where("passage").select("key", "line")
 
 
+def _is_later_holder(spare_copies: bool) -> Column:
+    return F.expr("key.text_hash != first.text_hash" if spare_copies else "key != first")
+
+
 def _shape(line: Column) -> Column:
     """The line's tokens, with fields masked, joined by single spaces."""
     masked = F.regexp_replace(F.regexp_replace(line, _FIELD, WILDCARD), f"[{SPACES}]+", " ")

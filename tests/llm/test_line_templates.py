@@ -109,6 +109,13 @@ def test_a_passage_stays_only_in_its_first_holder(spark, no_broadcasts, monkeypa
         assert_same_rows(found, [*((*row, 0) for row in untouched), (2, own[1], 1), *[(3, own[2], 1)] * 3])
 
 
+def test_spared_copies_of_a_first_holder_remain_equal_to_it(spark):
+    first, other = f"{NOTICE}\n{paragraph(0, 20)}", paragraph(1, 20)
+    documents = documents_frame(spark, [first, first, first, f"{NOTICE}\n{other}"])
+    found = drop_template_lines(documents, TREE, keep_first=True, count_column=None, spare_copies=True)
+    assert_same_rows(found, enumerate([first, first, first, other]))
+
+
 def test_copies_may_be_spared_for_near_duplicate_removal(spark):
     passage, body, other = paragraph(0, 60), paragraph(1, 40), paragraph(2, 40)
     original, quoting = f"{passage}\n{body}", f"{other}\n{passage}"
