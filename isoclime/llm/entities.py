@@ -13,6 +13,7 @@ from isoclime.llm.names import FEMALE_NAMES, FEMALE_TITLES, MALE_NAMES, MALE_TIT
 from isoclime.llm.text import let
 
 SECRET, EMAIL, IP, CARD, SSN, PHONE = "secret", "email", "ip", "card", "ssn", "phone"
+IBAN, IPV6, MAC = "iban", "ipv6", "mac"
 FEMALE_NAME, MALE_NAME, SURNAME = "female_name", "male_name", "surname"
 NUMBER_KINDS = (CARD, SSN, PHONE)
 
@@ -20,6 +21,31 @@ NUMBER_KINDS = (CARD, SSN, PHONE)
 _ALNUM = r"\p{Ll}\p{Lu}0-9"
 _START, _END = f"(?<![{_ALNUM}])", f"(?![{_ALNUM}])"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
+_HEX = "[0-9A-Fa-f]"
+_HEXTET = f"{_HEX}{{1,4}}"
+# How global, private and link-local IPv6 addresses start. A shortened one must, or `Face::add` would match.
+_UNICAST = f"(?i:[23]{_HEX}{{3}}|f[cd]{_HEX}{{2}}|fe80)"
+
+# The length of an IBAN, by the European countries that use it (ISO 13616).
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|NL",
+    19: "SI",
+    20: "AT|EE|LT|LU",
+    21: "CH|HR|LI|LV",
+    22: "BG|DE|GB|IE",
+    24: "CZ|ES|RO|SE|SK",
+    25: "PT",
+    26: "IS|TR",
+    27: "FR|GR|IT|MC",
+    28: "CY|HU|PL",
+    29: "UA",
+    31: "MT",
+}
+_IBAN = "|".join(
+    rf"(?:{countries})\d\d(?: ?[A-Z0-9]){{{length - 4}}}" for length, countries in _IBAN_COUNTRIES.items()
+)
 
 # What stands before a secret and is no secret itself: the name of a setting, or a vendor's prefix.
 _SETTING = r"""(?i:password|passwd|pwd|secret|token|(?:api|access|secret)[_-]?key)["']? {0,3}"""
@@ -32,6 +58,9 @@ PATTERNS = {
     SECRET: rf"""{_ASSIGNED}[^\s"']{{3,}}[{_ALNUM}]|{_VENDOR}[A-Za-z0-9_-]{{15,}}[A-Za-z0-9]""",
     EMAIL: rf"[{_ALNUM}][{_ALNUM}._%+-]{{0,63}}+@(?:[{_ALNUM}-]{{1,63}}\.){{1,8}}[\p{{Ll}}\p{{Lu}}]{{2,24}}",
     IP: rf"(?=\d)(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)",
+    IPV6: rf"(?:{_HEXTET}:){{7}}{_HEXTET}|{_UNICAST}(?::{_HEXTET}){{0,5}}:(?::{_HEXTET}){{1,6}}",
+    MAC: rf"{_HEX}{{2}}(?:(?::{_HEX}{{2}}){{5}}|(?:-{_HEX}{{2}}){{5}})",
+    IBAN: rf"(?=[A-Z]{{2}}\d)(?:{_IBAN})",
     CARD: r"(?=\d)(?<!\d\.)\d{4}(?:(?:[ -]?\d{4}){3}|[ -]?\d{6}[ -]?\d{5})",
     SSN: r"\d{3}-\d{2}-\d{4}",
     PHONE: r"(?=[+(\d])(?:(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\d(?:[ .()-]{0,2}\d){7,14})",
@@ -97,7 +126,9 @@ def _kind(mention: Column, titled: Column) -> Column:
 def _entity(mention: Column, kind: Column) -> Column:
     value = (
         F.when(kind.isin(*NUMBER_KINDS), national_digits(mention))
-        .when(kind == EMAIL, F.lower(mention))
+        .when(kind.isin(EMAIL, IPV6), F.lower(mention))
+        .when(kind == MAC, F.lower(F.translate(mention, ":-", "")))
+        .when(kind == IBAN, F.replace(mention, F.lit(" ")))
         .when(kind == SECRET, F.regexp_replace(mention, SECRET_LEAD, ""))
         .otherwise(mention)
     )

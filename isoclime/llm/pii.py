@@ -24,8 +24,8 @@ MAX_ATTEMPTS = 64
 def replace_personal_data(documents: DataFrame, key: str | bytes) -> DataFrame:
     """Rewrite `text`, and add `n_replaced` and the sorted, distinct `kinds` of what was replaced.
 
-    The kinds are e-mail and IPv4 addresses, phone, card and social security numbers, passwords and
-    keys, and the parts of people's names; `entities` says how each is recognised. The same corpus
+    The kinds are e-mail, IP and MAC addresses, IBANs, phone, card and social security numbers, passwords
+    and keys, and the parts of people's names; `entities` says how each is recognised. The same corpus
     and `key` always give the same result. The key can be recovered from query plans and event logs.
 
     Every input row gives one row, repeats and null ids included. A text without mentions is

@@ -32,7 +32,9 @@ def propose(kind: Column, value: Column, key: bytes, attempt: int) -> Column:
             F.when(kind == entities.SECRET, _scramble(wider, seed, hexadecimal=value.rlike("^[0-9a-fA-F-]+$")))
             .when(kind == entities.EMAIL, _email(wider, seed))
             .when(kind == entities.IP, _address(value, seed, any_width=extra > 0))
+            .when(kind.isin(entities.IPV6, entities.MAC), _hex_address(value, seed))
             .when(kind == entities.CARD, _card(value, seed))
+            .when(kind == entities.IBAN, _iban(value, seed))
             .when(kind.isin(entities.PHONE, entities.SSN), _number(wider, seed))
             .otherwise(_by_script(value, lambda script: _name(kind, value, seed, script, extra)))
         )
@@ -45,10 +47,13 @@ def in_format_of(mention: Column, kind: Column, surrogate: Column) -> Column:
     digits = entities.digits_of(mention)
     number = F.concat(F.left(digits, F.length(digits) - F.length(entities.national_digits(mention))), surrogate)
     capitalised = F.array_join(F.zip_with(F.split(surrogate, ""), F.split(mention, ""), _cased), "")
+    grouped = interleave(F.split(mention, "[0-9A-Za-z]"), F.split(F.replace(surrogate, F.lit(":")), ""))
+    grouped = let(grouped, lambda written: F.when(mention.rlike("[A-Z]"), F.upper(written)).otherwise(written))
     return (
         F.when(kind.isin(*entities.NUMBER_KINDS), interleave(F.split(mention, r"\d"), F.split(number, "")))
         .when(kind == entities.SECRET, F.concat(F.regexp_extract(mention, entities.SECRET_LEAD, 0), surrogate))
         .when(kind == entities.EMAIL, capitalised)
+        .when(kind.isin(entities.IBAN, entities.IPV6, entities.MAC), grouped)
         .otherwise(surrogate)
     )
 
@@ -79,7 +84,7 @@ def _scramble(value: Column, seed: Column, hexadecimal: Column | bool = False) -
 
     def redraw(character: Column, place: Column, is_hex: Column) -> Column:
         letter = _by_script(character, lambda script: _pick(seed, place, script.consonants + script.vowels))
-        letter = F.when(is_hex & (character != "-"), _pick(seed, place, "abcdef")).otherwise(letter)
+        letter = F.when(is_hex & ~character.isin("-", ":"), _pick(seed, place, "abcdef")).otherwise(letter)
         drawn = F.when(character.rlike(r"\d"), _pick(seed, place, "0123456789")).otherwise(_cased(letter, character))
         return F.coalesce(drawn, character)
 
@@ -108,6 +113,25 @@ def _address(value: Column, seed: Column, any_width: bool) -> Column:
     return F.array_join(F.transform(F.split(value, r"\."), redraw), ".")
 
 
+def _hex_address(value: Column, seed: Column) -> Column:
+    """Keeps the first byte, which tells a global address from a local or multicast one."""
+    return F.concat(F.left(value, F.lit(2)), _scramble(F.substr(value, F.lit(3)), seed, hexadecimal=True))
+
+
+def _iban(value: Column, seed: Column) -> Column:
+    """Keeps the country, and has valid check digits (ISO 7064, modulo 97)."""
+    country = F.left(value, F.lit(2))
+
+    def append(remainder: Column, character: Column) -> Column:
+        return F.concat(remainder.cast("string"), F.conv(character, 36, 10)).cast("int") % 97
+
+    def with_check_digits(account: Column) -> Column:
+        remainder = F.aggregate(F.split(F.concat(account, country, F.lit("00")), ""), F.lit(0), append)
+        return F.format_string("%s%02d%s", country, 98 - remainder, account)
+
+    return let(_scramble(F.substr(value, F.lit(5)), seed), with_check_digits)
+
+
 def _card(value: Column, seed: Column) -> Column:
     """Keeps the first digit, which names the network, and passes the Luhn test if the original does."""
 
