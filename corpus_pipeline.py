@@ -37,7 +37,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop recurring lines and bring any `n_chars` up to date. All rows stay, also those left empty.
 
-    The first document with a line keeps it, so that one copy of a much-copied text survives.
+    The first document with a line keeps it, as do its exact copies, so a much-copied text survives.
     Long passages go from their second holder on, but not from copies, which the next stage judges whole.
     """
     cleaned = drop_template_lines(docs, keep_first=True, count_column=None, spare_copies=True)
