@@ -1,4 +1,4 @@
-"""The corpus pipeline on made-up documents with planted junk, boilerplate, copies and a leak."""
+"""The corpus pipeline on made-up documents with planted junk, boilerplate, a quoted passage, copies and a leak."""
 
 from collections import defaultdict
 
@@ -20,7 +20,7 @@ def write_corpus(spark, folder, ids, texts) -> str:
     documents = with_clashing_columns(documents_frame(spark, texts, ids))
     tables = {
         "documents": documents.withColumns({"n_chars": F.length("text").cast("long"), "lines_dropped": F.lit("mine")}),
-        "labels": documents.where("doc_id < 60").select("doc_id", F.lit(1).alias("quality")),
+        "labels": documents.where("doc_id < 60 OR doc_id = 100").select("doc_id", F.lit(1).alias("quality")),
         "benchmark": small_frame(spark, [(0, ITEM)], "item_id long, text string"),
     }
     for name, table in tables.items():
@@ -32,8 +32,9 @@ def test_every_stage_takes_effect_and_a_finished_run_is_reused(spark, tmp_path,
     texts = [
         f"{text}\nPrinted on page {number} of the site" if number >= 100 else text for number, text in enumerate(CLEAN)
     ]
+    texts[110] += f"\n{CLEAN[3]}"
     rejected = [None, "", "too short", " | ".join(prose(200).split()), "again and " * 30]
-    copies = [CLEAN[0] + " again", *[CLEAN[5]] * 3]
+    copies = [CLEAN[0] + " again", *[CLEAN[5]] * 3, texts[100]]
     planted = [*rejected, *copies, f"{prose(300)} {ITEM[:50]}x{ITEM[50:]}"]
     tables = write_corpus(
         spark, tmp_path / "tables", [*range(120 + len(planted)), 7, None], [*texts, *planted, *CLEAN[7:9]]
@@ -42,7 +43,7 @@ def test_every_stage_takes_effect_and_a_finished_run_is_reused(spark, tmp_path,
     output = str(tmp_path / "output")
     pieces = corpus_pipeline.run(spark, tables, output).orderBy("doc_id", "piece").collect()
     stages = [spark.read.parquet(f"{output}/{name}") for name, _ in corpus_pipeline.STAGES[:-1]]
-    assert [stage.count() for stage in stages] == [127, 127, 121, 120]
+    assert [stage.count() for stage in stages] == [128, 128, 121, 120]
     assert all(stage.dtypes == spark.read.parquet(f"{tables}/documents.parquet").dtypes for stage in stages)
     assert stages[-1].where("n_chars != length(text)").isEmpty()
 
