@@ -40,6 +40,8 @@ def cluster_members(labels: DataFrame, list_bytes: int | None = None) -> DataFra
     runs = ranges.withColumn("run", F.spark_partition_id()).groupBy("cluster_id", "run").agg(in_order, size)
 
     complaint = "the stations of a cluster don't fit in one row; pass list_bytes, or use the labels"
+    # Joined up in ranges of ids, the finished lists need no further shuffle to be written in order.
+    runs = runs.repartitionByRange("cluster_id")
     runs = runs.withColumn("bytes", F.sum("bytes").over(Window.partitionBy("cluster_id")))
     runs = runs.where(F.assert_true(F.col("bytes") <= MAX_LIST_BYTES, complaint).isNull())
     whole = F.flatten(F.sort_array(F.collect_list(F.struct("run", "stations")))["stations"])

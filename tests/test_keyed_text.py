@@ -137,3 +137,12 @@ def test_a_long_members_list_continues_on_further_lines_if_asked(spark, folder):
     *continued, last = text_lines(folder)
     assert last == "1\tA" and max(map(len, continued)) < 110
     assert ",".join(line.removeprefix("0\t") for line in continued) == ",".join(names)
+
+
+def test_whole_member_lists_are_ordered_without_another_shuffle(spark, capsys):
+    labels = spark.range(100).selectExpr("id % 7 AS cluster_id", "string(id) AS station")
+    ordered = cluster_members(labels).orderBy("cluster_id", "part")
+    ordered.explain()
+    plan = capsys.readouterr().out
+    assert plan.index("Aggregate") < plan.index("Exchange")
+    assert [row.stations for row in ordered.collect()] == [sorted(map(str, range(at, 100, 7))) for at in range(7)]
