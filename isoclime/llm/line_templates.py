@@ -8,16 +8,17 @@ result doesn't depend on the order of the rows:
 3. In a leaf, each token is counted at its position. Tokens far rarer than the rest of their line
    are variable fields and become `<*>` too, which gives the line's *template*.
 
-A short template must be in many documents to count as recurring. A *passage*, a line too long to
-recur by chance, does so as soon as a second document holds its shape.
+A template must be in many documents to count as recurring. A *passage*, a run of one or more lines
+that is too long to recur by chance, goes as soon as earlier documents hold each of its lines.
 
 Only the lines of leaves with enough lines for a template to recur are split into tokens. Passages
 are compared by a 64-bit hash, so their text is never shuffled for it.
 """
 
 from dataclasses import dataclass
+from string import whitespace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from isoclime.llm.text import SPACES, document_key, let, total, unpack, with_findings
@@ -40,7 +41,8 @@ class TemplateTree:
     similarity: the least share of a line's other tokens that its template keeps.
     min_documents: a template recurs if this many different documents hold it.
     min_length: shapes with fewer characters, such as "Yes." or "}", recur by chance and always stay.
-    passage_tokens: a line with more tokens is a passage, if the `similarity` share of them is unmasked.
+    passage_tokens: a run of repeated lines with more tokens is a passage. Its lines are compared by
+        shape if the `similarity` share of their tokens is unmasked, and otherwise word for word.
     """
 
     depth: int = 2
@@ -60,7 +62,7 @@ def recurring_lines(documents: DataFrame, tree: TemplateTree = TemplateTree()) -
     `template`, the number of `documents` that hold it, and the key of the `first` of them.
     """
     shapes = _shapes(documents, tree)
-    return _recurring(shapes, _outlines(shapes, tree), tree)
+    return _recurring(shapes, _outlines(shapes, tree), tree).drop("place")
 
 
 def drop_template_lines(
@@ -76,7 +78,9 @@ def drop_template_lines(
     that before near-duplicate removal, or a much-copied text is erased from all of its copies.
 
     A passage in too few documents to be boilerplate is content: it stays in the first of them and goes
-    from the others. Cutting it from a copy would leave a remnant that no longer resembles the original.
+    from the others. Neither blank lines nor dropped boilerplate interrupt it.
+
+    Cutting a passage from a copy would leave a remnant that no longer resembles the original.
     So with `spare_copies`, it also stays in copies by `COPY_PERCENT`, for near-duplicate removal to
     judge, and whatever a first holder keeps stays in all equal texts, which thus remain equal.
 
@@ -89,8 +93,9 @@ def drop_template_lines(
     lines = _recurring(shapes, outlines, tree)
     if keep_first:
         lines = lines.where(_is_later_holder(spare_copies))
-    lines = lines.select("key", "line").union(_repeated_passages(outlines, spare_copies))
-    found = with_findings(documents, materialise(lines.groupBy("key").agg(F.collect_set("line").alias("dropped"))))
+    boilerplate = lines.select("key", "line", "place", F.lit(0).alias("tokens"), F.lit(True).alias("boilerplate"))
+    repeats = boilerplate.unionByName(_borrowed(outlines, spare_copies).withColumn("boilerplate", F.lit(False)))
+    found = with_findings(documents, _dropped(repeats, tree))
 
     def remaining(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "dropped")
@@ -103,12 +108,17 @@ def drop_template_lines(
 
 
 def _shapes(documents: DataFrame, tree: TemplateTree) -> DataFrame:
-    """(key, text_bytes, line, shape, tokens, leaf, shape_id) for every line that is long enough to count."""
+    """(key, text_bytes, place, line, text, shape, tokens, leaf, shape_id) for every line that is long enough to count.
+
+    `line` numbers all lines of a document, and `place` those that have a word.
+    """
     # In the same select as the generator, the key would hash the whole text again for every line.
     keyed = documents.select(document_key(), F.octet_length("text").alias("text_bytes"), "text")
-    lines = keyed.select("key", "text_bytes", F.posexplode(F.split("text", "\n")).alias("line", "text"))
+    numbered = F.transform(F.split("text", "\n"), lambda text, line: F.struct(line.alias("line"), text.alias("text")))
+    worded = F.posexplode(F.filter(numbered, lambda line: F.btrim(line["text"], F.lit(whitespace)) != ""))
+    lines = keyed.select("key", "text_bytes", worded.alias("place", "own")).select("key", "text_bytes", "place", "own.*")
     # As the output of a generator, the shape is computed once and not again in every filter on it.
-    shapes = lines.withColumn("shape", F.explode(F.array(_shape(F.col("text"))))).drop("text")
+    shapes = lines.withColumn("shape", F.explode(F.array(_shape(F.col("text")))))
     # Counting the characters of a whole line would take another pass over it.
     shapes = shapes.where(F.length(F.left("shape", F.lit(tree.min_length))) == tree.min_length)
     spaces = F.octet_length("shape") - F.octet_length(F.replace("shape", F.lit(" ")))
@@ -117,39 +127,50 @@ def _shapes(documents: DataFrame, tree: TemplateTree) -> DataFrame:
 
 
 def _outlines(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The lines, stored with their size in `bytes` and whether they are a `passage` in place of their text."""
+    """The lines, stored with their size in `bytes` and the hash of their `wording` in place of their text."""
     size, tokens = F.octet_length("shape"), F.col("tokens")
     masked = (size - F.octet_length(F.replace("shape", F.lit(WILDCARD)))) / len(WILDCARD)
-    passage = (tokens > tree.passage_tokens) & (tokens - masked >= _similar_share(tokens, tree))
-    outlines = shapes.withColumns({"bytes": size, "passage": passage}).drop("shape", "tokens")
+    # Rows of different figures have the same shape, but don't repeat each other.
+    telling = tokens - masked >= _similar_share(tokens, tree)
+    wording = F.when(telling, F.col("shape_id")).otherwise(F.xxhash64(_single_spaced(F.col("text"))))
+    outlines = shapes.withColumns({"bytes": size, "wording": wording}).drop("text", "shape", "shape_id")
     return save_table(outlines, new_work_folder(shapes.sparkSession, "lines").path)
 
 
 def _recurring(shapes: DataFrame, outlines: DataFrame, tree: TemplateTree) -> DataFrame:
     crowded = materialise(outlines.groupBy("leaf").count().where(F.col("count") >= tree.min_documents).select("leaf"))
-    candidates = materialise(lookup(shapes.drop("text_bytes", "tokens"), crowded, ["leaf"], "left_semi"))
+    candidates = materialise(lookup(shapes.drop("text_bytes", "text", "tokens"), crowded, ["leaf"], "left_semi"))
     templates = materialise(_templates(candidates, tree))
-    parsed = lookup(candidates.drop("shape"), templates, ["leaf", "shape_id"]).select("key", "line", "template")
+    parsed = lookup(candidates.drop("shape"), templates, ["leaf", "shape_id"]).drop("leaf", "shape_id")
 
     holders = parsed.groupBy("template").agg(F.countDistinct("key").alias("documents"), F.min("key").alias("first"))
     recurring = materialise(holders.where(F.col("documents") >= tree.min_documents))
-    return lookup(parsed, recurring, ["template"]).select("key", "line", "template", "documents", "first")
+    return lookup(parsed, recurring, ["template"]).select("key", "line", "place", "template", "documents", "first")
 
 
-def _repeated_passages(outlines: DataFrame, spare_copies: bool) -> DataFrame:
-    """(key, line) for the passages that an earlier document holds too."""
-    lines = outlines if spare_copies else outlines.where("passage")
-    repeated = materialise(lines.groupBy("shape_id").count().where("count > 1").select("shape_id"))
-    lines = lookup(lines, repeated, ["shape_id"], "left_semi")
-    held = with_group_aggregates(lines, ["shape_id"], "key", first=(F.min, "key"))
+def _borrowed(outlines: DataFrame, spare_copies: bool) -> DataFrame:
+    """(key, line, place, tokens) for the lines that an earlier document holds too."""
+    repeated = materialise(outlines.groupBy("wording").count().where("count > 1").select("wording"))
+    lines = lookup(outlines, repeated, ["wording"], "left_semi")
+    held = with_group_aggregates(lines, ["wording"], "key", first=(F.min, "key"))
     later = held.where(_is_later_holder(spare_copies))
     if not spare_copies:
-        return later.select("key", "line")
+        return later.select("key", "line", "place", "tokens")
 
     borrowers = later.groupBy("key", "text_bytes")
-    borrowed = borrowers.agg(F.collect_set(F.struct("line", "bytes", "passage")).alias("lines"))
+    borrowed = borrowers.agg(F.collect_set(F.struct("line", "place", "tokens", "bytes")).alias("lines"))
     originals = borrowed.where(100 * total(F.col("lines.bytes")) < COPY_PERCENT * F.col("text_bytes").cast("long"))
-    return originals.select("key", F.inline("lines")).where("passage").select("key", "line")
+    return originals.select("key", F.inline("lines")).drop("bytes")
+
+
+def _dropped(repeats: DataFrame, tree: TemplateTree) -> DataFrame:
+    """(key, dropped): the numbers of those repeated lines that are boilerplate or part of a passage."""
+    # Repeated rows collapse before the shuffle, and the steps after it need no other.
+    own = F.collect_set(F.struct("line", "place", "tokens", "boilerplate")).alias("own")
+    run = F.col("place") - F.dense_rank().over(Window.partitionBy("key").orderBy("place"))
+    lines = repeats.groupBy("key").agg(own).select("key", F.inline("own")).withColumn("run", run)
+    lines = lines.withColumn("passage", F.sum("tokens").over(Window.partitionBy("key", "run")) > tree.passage_tokens)
+    return materialise(lines.where("boilerplate OR passage").groupBy("key").agg(F.collect_set("line").alias("dropped")))
 
 
 def _is_later_holder(spare_copies: bool) -> Column:
@@ -158,10 +179,14 @@ def _is_later_holder(spare_copies: bool) -> Column:
 
 def _shape(line: Column) -> Column:
     """The line's tokens, with fields masked, joined by single spaces."""
-    masked = F.regexp_replace(F.regexp_replace(line, _FIELD, WILDCARD), f"[{SPACES}]+", " ")
+    masked = _single_spaced(F.regexp_replace(line, _FIELD, WILDCARD))
     # Most lines of prose are their own shape, which is much cheaper to test than to compute.
     differs = line.rlike(r"[0-9@\x09-\x0D]") | line.contains("  ") | line.contains("://")
-    return F.trim(F.when(differs, masked).otherwise(line))
+    return F.when(differs, masked).otherwise(F.trim(line))
+
+
+def _single_spaced(line: Column) -> Column:
+    return F.trim(F.regexp_replace(line, f"[{SPACES}]+", " "))
 
 
 def _similar_share(tokens: Column, tree: TemplateTree) -> Column:

@@ -41,15 +41,24 @@ def plain_dedup(texts: list[str], tree: TemplateTree) -> list[str]:
     for number, tokens in lines:
         holders[template(tokens)].add(number)
     dropped = {tokens for _, tokens in lines if len(holders[template(tokens)]) >= tree.min_documents}
-    first_holder = {}
-    for number, tokens in lines:
-        if len(tokens) > tree.passage_tokens and len(tokens) - tokens.count("<*>") >= tree.similarity * len(tokens):
-            first_holder.setdefault(tokens, number)
-
-    def stays(number, tokens):
-        return tokens not in dropped and first_holder.get(tokens, number) == number
 
-    return ["\n".join(line for line in text.split("\n") if stays(at, shape(line))) for at, text in enumerate(texts)]
+    def wording(line):
+        tokens = shape(line)
+        return tokens if len(tokens) - tokens.count("<*>") >= tree.similarity * len(tokens) else (*split_words(line),)
+
+    earlier, cleaned = set(), []
+    for text in texts:
+        own, runs = text.split("\n"), [[]]
+        gone = {at for at, line in enumerate(own) if shape(line) in dropped}
+        for at, line in enumerate(own):
+            if wording(line) in earlier:
+                runs[-1].append(at)
+            elif split_words(line) and at not in gone:
+                runs.append([])
+        gone.update(*(run for run in runs if sum(len(split_words(own[at])) for at in run) > tree.passage_tokens))
+        earlier.update(filter(None, map(wording, own)))
+        cleaned.append("\n".join(line for at, line in enumerate(own) if at not in gone))
+    return cleaned
 
 
 def test_numbers_and_rare_words_become_fields(spark):
@@ -109,6 +118,21 @@ def test_a_passage_stays_only_in_its_first_holder(spark, no_broadcasts, monkeypa
         assert_same_rows(found, [*((*row, 0) for row in untouched), (2, own[1], 1), *[(3, own[2], 1)] * 3])
 
 
+@pytest.mark.parametrize("spare_copies", [False, True])
+def test_a_passage_of_several_lines_goes_from_its_second_holder(spark, spare_copies):
+    a, b, c = (paragraph(seed, 17) for seed in range(3))
+    own = [paragraph(seed, 30) for seed in range(3, 6)]
+    expected = [
+        (f"{a}\n{b}\n{c}\n1 2 3", f"{a}\n{b}\n{c}\n1 2 3"),
+        (f"{own[0]}\n{a}\n{b}\n{c}\n4 5 6", f"{own[0]}\n4 5 6"),
+        (f"{a}\n\n{b}\n \r\n{c}\n{own[1]}", f"\n \r\n{own[1]}"),
+        (f"{a}\n{b}\n{own[2]}\n{c}", f"{a}\n{b}\n{own[2]}\n{c}"),
+    ]
+    texts, cleaned = zip(*expected)
+    found = drop_template_lines(documents_frame(spark, texts), count_column=None, spare_copies=spare_copies)
+    assert_same_rows(found, enumerate(cleaned))
+
+
 def test_spared_copies_of_a_first_holder_remain_equal_to_it(spark):
     first, other = f"{NOTICE}\n{paragraph(0, 20)}", paragraph(1, 20)
     documents = documents_frame(spark, [first, first, first, f"{NOTICE}\n{other}"])
@@ -123,7 +147,7 @@ def test_copies_may_be_spared_for_near_duplicate_removal(spark):
     spared = drop_template_lines(documents, count_column=None, spare_copies=True)
     assert_same_rows(spared, enumerate([original, original, f"{original}\nA new last line.", other, other]))
     cut = drop_template_lines(documents, count_column=None)
-    assert_same_rows(cut, enumerate([original, body, f"{body}\nA new last line.", other, other]))
+    assert_same_rows(cut, enumerate([original, "", "A new last line.", other, ""]))
 
 
 @pytest.mark.parametrize("tree", [TemplateTree(1, 0.5, 4, 1), TemplateTree(2, 0.75, 3, 9)])
