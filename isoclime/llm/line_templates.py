@@ -40,9 +40,11 @@ class TemplateTree:
     depth: the number of leading tokens that route a line. Only masking generalises them.
     similarity: the least share of a line's other tokens that its template keeps.
     min_documents: a template recurs if this many different documents hold it.
-    min_length: shapes with fewer characters, such as "Yes." or "}", recur by chance and always stay.
+    min_length: templates with fewer characters, such as "Yes.", are short.
     passage_tokens: a run of repeated lines with more tokens is a passage. Its lines are compared by
         shape if the `similarity` share of their tokens is unmasked, and otherwise word for word.
+    short_documents: a few documents share a short template by chance, so it needs this many even
+        where `min_documents` is set lower.
     """
 
     depth: int = 2
@@ -50,9 +52,10 @@ class TemplateTree:
     min_documents: int = 10
     min_length: int = 15
     passage_tokens: int = 50
+    short_documents: int = 10
 
     def __post_init__(self):
-        sizes = self.depth, self.min_length, self.passage_tokens
+        sizes = self.depth, self.min_length, self.passage_tokens, self.short_documents
         if min(sizes) < 1 or not 0 < self.similarity <= 1 or self.min_documents < 2:
             raise ValueError(f"settings out of range: {self}")
 
@@ -108,7 +111,7 @@ def drop_template_lines(
 
 
 def _shapes(documents: DataFrame, tree: TemplateTree) -> DataFrame:
-    """(key, text_bytes, place, line, text, shape, tokens, leaf, shape_id) for every line that is long enough to count.
+    """(key, text_bytes, place, line, text, shape, tokens, leaf, shape_id) for every line that has a word.
 
     `line` numbers all lines of a document, and `place` those that have a word.
     """
@@ -119,8 +122,10 @@ def _shapes(documents: DataFrame, tree: TemplateTree) -> DataFrame:
     lines = keyed.select("key", "text_bytes", worded.alias("place", "own")).select("key", "text_bytes", "place", "own.*")
     # As the output of a generator, the shape is computed once and not again in every filter on it.
     shapes = lines.withColumn("shape", F.explode(F.array(_shape(F.col("text")))))
-    # Counting the characters of a whole line would take another pass over it.
-    shapes = shapes.where(F.length(F.left("shape", F.lit(tree.min_length))) == tree.min_length)
+    # A lone number or address has no wording around it to make a template, so only its equals repeat it.
+    bare = _is_short("shape", tree) & ~F.col("shape").rlike(r"\p{L}")
+    shape = F.when(bare, _single_spaced(F.col("text"))).otherwise(F.col("shape"))
+    shapes = shapes.withColumn("shape", F.explode(F.array(shape)))
     spaces = F.octet_length("shape") - F.octet_length(F.replace("shape", F.lit(" ")))
     leaf = F.xxhash64("tokens", F.substring_index("shape", " ", tree.depth))
     return shapes.withColumn("tokens", spaces + 1).withColumns({"leaf": leaf, "shape_id": F.xxhash64("shape")})
@@ -144,7 +149,8 @@ def _recurring(shapes: DataFrame, outlines: DataFrame, tree: TemplateTree) -> Da
     parsed = lookup(candidates.drop("shape"), templates, ["leaf", "shape_id"]).drop("leaf", "shape_id")
 
     holders = parsed.groupBy("template").agg(F.countDistinct("key").alias("documents"), F.min("key").alias("first"))
-    recurring = materialise(holders.where(F.col("documents") >= tree.min_documents))
+    by_chance = _is_short("template", tree) & (F.col("documents") < tree.short_documents)
+    recurring = materialise(holders.where((F.col("documents") >= tree.min_documents) & ~by_chance))
     return lookup(parsed, recurring, ["template"]).select("key", "line", "place", "template", "documents", "first")
 
 
@@ -177,6 +183,11 @@ def _is_later_holder(spare_copies: bool) -> Column:
     return F.expr("key.text_hash != first.text_hash" if spare_copies else "key != first")
 
 
+def _is_short(column: str, tree: TemplateTree) -> Column:
+    # Counting the characters of a whole line would take another pass over it.
+    return F.length(F.left(column, F.lit(tree.min_length))) < tree.min_length
+
+
 def _shape(line: Column) -> Column:
     """The line's tokens, with fields masked, joined by single spaces."""
     masked = _single_spaced(F.regexp_replace(line, _FIELD, WILDCARD))

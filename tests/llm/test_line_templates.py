@@ -24,7 +24,14 @@ NOTICE = "All rights are reserved here."
 
 def plain_dedup(texts: list[str], tree: TemplateTree) -> list[str]:
     def shape(line):
-        return tuple("<*>" if re.search("[0-9@]|://", token) else token for token in split_words(line))
+        masked = tuple("<*>" if re.search("[0-9@]|://", token) else token for token in split_words(line))
+        return (*split_words(line),) if is_short(masked) and not any(map(str.isalpha, "".join(masked))) else masked
+
+    def is_short(tokens):
+        return len(" ".join(tokens)) < tree.min_length
+
+    def recurs(tokens):
+        return len(holders[tokens]) >= max(tree.min_documents, tree.short_documents if is_short(tokens) else 0)
 
     def slots(tokens):
         return [(len(tokens), tokens[: tree.depth], at, tokens[at]) for at in range(tree.depth, len(tokens))]
@@ -36,11 +43,11 @@ def plain_dedup(texts: list[str], tree: TemplateTree) -> list[str]:
         return *tokens[: tree.depth], *tail
 
     lines = [(number, shape(line)) for number, text in enumerate(texts) for line in text.split("\n")]
-    lines = [(number, tokens) for number, tokens in lines if len(" ".join(tokens)) >= tree.min_length]
+    lines = [(number, tokens) for number, tokens in lines if tokens]
     support, holders = Counter(slot for _, tokens in lines for slot in slots(tokens)), defaultdict(set)
     for number, tokens in lines:
         holders[template(tokens)].add(number)
-    dropped = {tokens for _, tokens in lines if len(holders[template(tokens)]) >= tree.min_documents}
+    dropped = {tokens for _, tokens in lines if recurs(template(tokens))}
 
     def wording(line):
         tokens = shape(line)
@@ -92,6 +99,13 @@ def test_only_lines_that_recur_across_documents_go(spark, monkeypatch):
     assert_clashing_columns_survive(rows)
 
 
+def test_short_lines_go_once_ten_documents_hold_them(spark):
+    kept = [f"{prose(number)}\n\n{number}\n- https://example.org/{number}" for number in range(10)]
+    kept[1:] = [f"{text}\nYes." for text in kept[1:]]
+    texts = [f"Advertisement\n{text}\nRead more\nPage {number}\n404" for number, text in enumerate(kept)]
+    assert_same_rows(drop_template_lines(documents_frame(spark, texts), count_column=None), enumerate(kept))
+
+
 def test_the_first_holder_may_keep_its_lines(spark):
     documents = documents_frame(spark, [NOTICE] * 3, ids=[7, 5, 9])
     assert_same_rows(drop_template_lines(documents, TREE, keep_first=True), [(5, NOTICE, 0), (7, "", 1), (9, "", 1)])
