@@ -11,6 +11,7 @@ results that its operator states. All but the last return the columns that they
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,13 +21,14 @@ from isoclime.llm.line_templates import drop_template_lines
 from isoclime.llm.packing import pack, shard_count
 from isoclime.llm.quality_rules import LikelihoodRatio, drop_low_quality
 from isoclime.llm.queries import SEQUENCE_TOKENS
-from isoclime.llm.simhash import drop_near_duplicates
+from isoclime.llm.simhash import drop_near_duplicates, text_components
 from isoclime.llm.tables import load, tokenizer_path, trusted_texts
 from isoclime.llm.tokens import token_pieces
 from isoclime.session import build_session
 from isoclime.sources.folders import Folder, new_work_folder
 
 INPUT_RECORD = "_input"
+NEARNESS = {"shingle_words": 3, "max_distance": 2}
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,16 +39,17 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop recurring lines and bring any `n_chars` up to date. All rows stay, also those left empty.
 
-    The first document with a line keeps it, as do its exact copies, so a much-copied text survives.
-    Long passages go from their second holder on, but not from copies, which the next stage judges whole.
+    The first document with a line or passage keeps it, so a much-copied text survives. So do its near
+    duplicates, of which the next stage keeps one.
     """
-    cleaned = drop_template_lines(docs, keep_first=True, count_column=None, spare_copies=True)
+    near_copies = partial(text_components, **NEARNESS)
+    cleaned = drop_template_lines(docs, keep_first=True, count_column=None, spare_copies=True, near_copies=near_copies)
     return cleaned.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cleaned
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates. Texts without words are one such group."""
-    return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
+    return drop_near_duplicates(docs, **NEARNESS)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

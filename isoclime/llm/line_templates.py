@@ -15,21 +15,20 @@ Only the lines of leaves with enough lines for a template to recur are split int
 are compared by a 64-bit hash, so their text is never shuffled for it.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from string import whitespace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from isoclime.llm.text import SPACES, document_key, let, total, unpack, with_findings
-from isoclime.operators.grouping import lookup, with_group_aggregates
+from isoclime.llm.text import SPACES, document_key, let, unpack, with_findings
+from isoclime.operators.grouping import fits_broadcast, lookup, with_group_aggregates
 from isoclime.session import materialise
 from isoclime.sources.folders import new_work_folder
 from isoclime.sources.tables import save_table
 
 WILDCARD = "<*>"
-# A document counts as a copy if this much of it is in lines that earlier documents hold.
-COPY_PERCENT = 80
 _FIELD = f"(?<![^{SPACES}])[^{SPACES}]*?(?:[0-9@]|://)[^{SPACES}]*"
 
 
@@ -74,6 +73,7 @@ def drop_template_lines(
     keep_first: bool = False,
     count_column: str | None = "lines_dropped",
     spare_copies: bool = False,
+    near_copies: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Remove the lines of recurring templates from `text`, and add their number as `count_column`, if any.
 
@@ -83,9 +83,10 @@ def drop_template_lines(
     A passage in too few documents to be boilerplate is content: it stays in the first of them and goes
     from the others. Neither blank lines nor dropped boilerplate interrupt it.
 
-    Cutting a passage from a copy would leave a remnant that no longer resembles the original.
-    So with `spare_copies`, it also stays in copies by `COPY_PERCENT`, for near-duplicate removal to
-    judge, and whatever a first holder keeps stays in all equal texts, which thus remain equal.
+    Cutting lines from a copy would leave a remnant that no longer resembles the original. So with
+    `spare_copies`, whatever a first holder keeps also stays in its copies, for near-duplicate removal
+    to judge. Copies are equal texts, and those that `near_copies` groups: it takes rows (key, text) and
+    gives each key a `component`, as `simhash.text_components` does.
 
     Lines end at LF, and those that stay are unchanged. Every input row gives one row: a null text
     stays null, and a text that loses all its lines becomes empty. Rows with the same id and text
@@ -96,30 +97,37 @@ def drop_template_lines(
     lines = _recurring(shapes, outlines, tree)
     if keep_first:
         lines = lines.where(_is_later_holder(spare_copies))
-    boilerplate = lines.select("key", "line", "place", F.lit(0).alias("tokens"), F.lit(True).alias("boilerplate"))
-    repeats = boilerplate.unionByName(_borrowed(outlines, spare_copies).withColumn("boilerplate", F.lit(False)))
-    found = with_findings(documents, _dropped(repeats, tree))
+    else:
+        lines = lines.drop("first")
+    boilerplate = lines.drop("template", "documents").withColumns({"tokens": F.lit(0), "boilerplate": F.lit(True)})
+    borrowed = _borrowed(outlines, spare_copies).withColumn("boilerplate", F.lit(False))
+    repeats = borrowed.unionByName(boilerplate, allowMissingColumns=True)
+    if spare_copies and near_copies:
+        dropped = _dropped_sparing_copies(documents.select(document_key(), "text"), repeats, tree, near_copies)
+    else:
+        dropped = _dropped(repeats, tree)
+    counted = {count_column: F.coalesce(F.array_size("dropped"), F.lit(0))} if count_column else {}
+    return unpack(with_findings(documents, dropped), text=_without_dropped(F.col("row.text")), **counted)
+
 
+def _without_dropped(text: Column) -> Column:
     def remaining(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "dropped")
         return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
 
-    text = F.col("row.text")
-    cleaned = F.when(F.col("dropped").isNull(), text).otherwise(let(F.split(text, "\n"), remaining))
-    counted = {count_column: F.coalesce(F.array_size("dropped"), F.lit(0))} if count_column else {}
-    return unpack(found, text=cleaned, **counted)
+    return F.when(F.col("dropped").isNull(), text).otherwise(let(F.split(text, "\n"), remaining))
 
 
 def _shapes(documents: DataFrame, tree: TemplateTree) -> DataFrame:
-    """(key, text_bytes, place, line, text, shape, tokens, leaf, shape_id) for every line that has a word.
+    """(key, place, line, text, shape, tokens, leaf, shape_id) for every line that has a word.
 
     `line` numbers all lines of a document, and `place` those that have a word.
     """
     # In the same select as the generator, the key would hash the whole text again for every line.
-    keyed = documents.select(document_key(), F.octet_length("text").alias("text_bytes"), "text")
+    keyed = documents.select(document_key(), "text")
     numbered = F.transform(F.split("text", "\n"), lambda text, line: F.struct(line.alias("line"), text.alias("text")))
     worded = F.posexplode(F.filter(numbered, lambda line: F.btrim(line["text"], F.lit(whitespace)) != ""))
-    lines = keyed.select("key", "text_bytes", worded.alias("place", "own")).select("key", "text_bytes", "place", "own.*")
+    lines = keyed.select("key", worded.alias("place", "own")).select("key", "place", "own.*")
     # As the output of a generator, the shape is computed once and not again in every filter on it.
     shapes = lines.withColumn("shape", F.explode(F.array(_shape(F.col("text")))))
     # A lone number or address has no wording around it to make a template, so only its equals repeat it.
@@ -132,19 +140,22 @@ def _shapes(documents: DataFrame, tree: TemplateTree) -> DataFrame:
 
 
 def _outlines(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The lines, stored with their size in `bytes` and the hash of their `wording` in place of their text."""
+    """The lines, stored with the hash of their `wording` in place of their text."""
     size, tokens = F.octet_length("shape"), F.col("tokens")
     masked = (size - F.octet_length(F.replace("shape", F.lit(WILDCARD)))) / len(WILDCARD)
     # Rows of different figures have the same shape, but don't repeat each other.
     telling = tokens - masked >= _similar_share(tokens, tree)
     wording = F.when(telling, F.col("shape_id")).otherwise(F.xxhash64(_single_spaced(F.col("text"))))
-    outlines = shapes.withColumns({"bytes": size, "wording": wording}).drop("text", "shape", "shape_id")
-    return save_table(outlines, new_work_folder(shapes.sparkSession, "lines").path)
+    return _stored(shapes.select("key", "line", "place", "tokens", "leaf", wording.alias("wording")))
+
+
+def _stored(rows: DataFrame) -> DataFrame:
+    return save_table(rows, new_work_folder(rows.sparkSession, "lines").path)
 
 
 def _recurring(shapes: DataFrame, outlines: DataFrame, tree: TemplateTree) -> DataFrame:
     crowded = materialise(outlines.groupBy("leaf").count().where(F.col("count") >= tree.min_documents).select("leaf"))
-    candidates = materialise(lookup(shapes.drop("text_bytes", "text", "tokens"), crowded, ["leaf"], "left_semi"))
+    candidates = materialise(lookup(shapes.drop("text", "tokens"), crowded, ["leaf"], "left_semi"))
     templates = materialise(_templates(candidates, tree))
     parsed = lookup(candidates.drop("shape"), templates, ["leaf", "shape_id"]).drop("leaf", "shape_id")
 
@@ -155,18 +166,11 @@ def _recurring(shapes: DataFrame, outlines: DataFrame, tree: TemplateTree) -> Da
 
 
 def _borrowed(outlines: DataFrame, spare_copies: bool) -> DataFrame:
-    """(key, line, place, tokens) for the lines that an earlier document holds too."""
+    """(key, line, place, tokens, first) for the lines that an earlier document holds too."""
     repeated = materialise(outlines.groupBy("wording").count().where("count > 1").select("wording"))
     lines = lookup(outlines, repeated, ["wording"], "left_semi")
     held = with_group_aggregates(lines, ["wording"], "key", first=(F.min, "key"))
-    later = held.where(_is_later_holder(spare_copies))
-    if not spare_copies:
-        return later.select("key", "line", "place", "tokens")
-
-    borrowers = later.groupBy("key", "text_bytes")
-    borrowed = borrowers.agg(F.collect_set(F.struct("line", "place", "tokens", "bytes")).alias("lines"))
-    originals = borrowed.where(100 * total(F.col("lines.bytes")) < COPY_PERCENT * F.col("text_bytes").cast("long"))
-    return originals.select("key", F.inline("lines")).drop("bytes")
+    return held.where(_is_later_holder(spare_copies)).select("key", "line", "place", "tokens", "first")
 
 
 def _dropped(repeats: DataFrame, tree: TemplateTree) -> DataFrame:
@@ -179,6 +183,28 @@ def _dropped(repeats: DataFrame, tree: TemplateTree) -> DataFrame:
     return materialise(lines.where("boilerplate OR passage").groupBy("key").agg(F.collect_set("line").alias("dropped")))
 
 
+def _dropped_sparing_copies(
+    texts: DataFrame, repeats: DataFrame, tree: TemplateTree, near_copies: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """As `_dropped`, but a line stays in the near copies of the document that keeps it."""
+    return _dropped(_from_outside(_stored(repeats), _varied_groups(near_copies(texts))), tree)
+
+
+def _varied_groups(members: DataFrame) -> DataFrame:
+    """(key, component) for the components whose texts are not all equal."""
+    varied = members.groupBy("component").agg((F.min("key.text_hash") != F.max("key.text_hash")).alias("varied"))
+    varied = materialise(varied.where("varied").select("component"))
+    return _stored(lookup(members, varied, ["component"], "left_semi").select("key", "component").distinct())
+
+
+def _from_outside(repeats: DataFrame, groups: DataFrame) -> DataFrame:
+    """The repeated lines, without those whose `first` holder is in their own document's group."""
+    small = fits_broadcast(groups)
+    repeats = lookup(repeats, groups, ["key"], "left", small)
+    repeats = lookup(repeats, groups.toDF("first", "source"), ["first"], "left", small)
+    return repeats.where("(component = source) IS NOT TRUE")
+
+
 def _is_later_holder(spare_copies: bool) -> Column:
     return F.expr("key.text_hash != first.text_hash" if spare_copies else "key != first")
 

@@ -9,7 +9,8 @@ at some of the positions, in several ways of which every near pair shares at lea
 count towards the tally of every pair in the shard, and only the other positions need lists.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 from itertools import combinations, islice, repeat
 
 import numpy as np
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from isoclime.llm.batches import slices
-from isoclime.llm.text import document_key, with_findings
+from isoclime.llm.text import ascii_lower, document_key, with_findings
 from isoclime.operators.components import connected_components
 from isoclime.operators.grouping import lookup, with_group_aggregates
 from isoclime.session import materialise, shuffle_partitions
@@ -82,12 +83,42 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_dista
     return kept.select("row.*")
 
 
+def text_components(texts: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
+    """(fingerprint, key, component) for every distinct row (key, text), by built-in functions alone.
+
+    The fingerprints and groups are those of `near_duplicates`. A key must stand for one text.
+    """
+    return _linked(_built_in_fingerprints(texts, shingle_words), _built_in_links, max_distance)
+
+
 def fingerprint_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     """Pairs (a, b) that connect the distinct `fingerprint`s exactly as all near pairs would.
 
     A task joins up the pairs that it has verified and emits one link per fingerprint at most, so a
     crowd of near copies never turns into a row per pair.
     """
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = batch["members"].value_lengths().to_numpy().astype(np.int64)
+            for rows in slices(sizes**2, _PAIRS_AT_ONCE):
+                members = batch["members"][rows].flatten().to_numpy()
+                pairs = _near_pairs(members, sizes[rows], batch["mask"][rows].to_numpy(), max_distance)
+                firsts = members[_first_connected(len(members), *pairs)]
+                yield pa.record_batch({"a": firsts[firsts != members], "b": members[firsts != members]})
+
+    return _shard_groups(fingerprints, max_distance).mapInArrow(link, "a long, b long")
+
+
+def _built_in_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
+    """All near pairs (a, b). However large a crowd is, only so many distinct fingerprints are near any one."""
+    members = _shard_groups(fingerprints, max_distance).select("members", F.explode("members").alias("a"))
+    near = F.filter("members", lambda b: (F.col("a") < b) & (F.bit_count(b.bitwiseXOR(F.col("a"))) <= max_distance))
+    return members.select("a", F.explode(near).alias("b"))
+
+
+def _shard_groups(fingerprints: DataFrame, max_distance: int) -> DataFrame:
+    """(mask, members): groups of bounded size, such that every near pair is in at least one."""
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"max_distance must be between 0 and {MAX_DISTANCE}")
     masks = F.array(*(F.lit(mask).cast("long") for mask in _shard_masks(max_distance)))
@@ -103,27 +134,48 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     # Hardly two entries of a task share a group, so collecting them before the shuffle would save nothing.
     dealt = meetings.repartition(shuffle_partitions(fingerprints.sparkSession), *group)
     groups = dealt.groupBy(*group).agg(F.sort_array(F.collect_list("fingerprint")).alias("members"))
-
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes = batch["members"].value_lengths().to_numpy().astype(np.int64)
-            for rows in slices(sizes**2, _PAIRS_AT_ONCE):
-                members = batch["members"][rows].flatten().to_numpy()
-                pairs = _near_pairs(members, sizes[rows], batch["mask"][rows].to_numpy(), max_distance)
-                firsts = members[_first_connected(len(members), *pairs)]
-                yield pa.record_batch({"a": firsts[firsts != members], "b": members[firsts != members]})
-
-    return groups.where(F.size("members") > 1).select("mask", "members").mapInArrow(link, "a long, b long")
+    return groups.where(F.size("members") > 1).select("mask", "members")
 
 
 def _components(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     hashed = fingerprint(F.col("text"), shingle_words).alias("fingerprint")
-    prints = materialise(documents.select(document_key(), hashed))
-    links = fingerprint_links(materialise(prints.select("fingerprint").distinct()), max_distance)
+    return _linked(documents.select(document_key(), hashed), fingerprint_links, max_distance)
+
+
+def _linked(prints: DataFrame, link: Callable[[DataFrame, int], DataFrame], max_distance: int) -> DataFrame:
+    prints = materialise(prints)
+    links = link(materialise(prints.select("fingerprint").distinct()), max_distance)
     members = lookup(prints, connected_components(links).toDF("fingerprint", "component"), ["fingerprint"], "left")
     return members.withColumn("component", F.coalesce("component", "fingerprint"))
 
 
+def _built_in_fingerprints(texts: DataFrame, shingle_words: int) -> DataFrame:
+    """(key, fingerprint), with the values of `fingerprint`."""
+    if shingle_words < 1:
+        raise ValueError("a shingle needs at least one word")
+    # Splitting at a single character needs no regular expression.
+    spaced = reduce(lambda text, space: F.replace(text, F.lit(space), F.lit(" ")), "\t\n\v\f\r", F.col("text"))
+    lowered = texts.withColumn("text", ascii_lower(F.col("text")))
+    split = lowered.select("key", F.explode(F.array(F.array_remove(F.split(spaced, " "), ""))).alias("words"))
+    starts = F.greatest(F.size("words") - shingle_words + 1, F.lit(1))
+    names = [f"word_{skipped}" for skipped in range(shingle_words)]
+    shifted = (F.slice("words", skipped + 1, starts) for skipped in range(shingle_words))
+    shingles = split.select("key", F.inline_outer(F.arrays_zip(*shifted))).toDF("key", *names)
+    hashed = F.when(F.col(names[0]).isNull(), 0).otherwise(F.xxhash64(F.concat_ws(" ", *names)))
+
+    # Each sum counts the votes for two bits, one in either half.
+    sums = (f"sum(shiftright(hash, {bit}) & {1 << 32 | 1})" for bit in range(32))
+    tallies = F.count("*").alias("shingles"), F.expr(f"array({', '.join(sums)})").alias("sums")
+    tallied = shingles.select("key", hashed.alias("hash")).groupBy("key").agg(*tallies)
+    low, high = F.transform("sums", lambda both: both % 2**32), F.transform("sums", lambda both: F.shiftright(both, 32))
+
+    def append_bit(bits: Column, votes: Column) -> Column:
+        return F.shiftleft(bits, 1).bitwiseOR((2 * votes > F.col("shingles")).cast("long"))
+
+    majority = F.aggregate(F.reverse(F.concat(low, high)), F.lit(0).cast("long"), append_bit)
+    return tallied.select("key", majority.alias("fingerprint"))
+
+
 def _simhash(text: bytes, shingle_words: int) -> int:
     # On bytes, these two methods know only ASCII capitals and ASCII white space.
     words = text.lower().split()

@@ -6,6 +6,7 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from isoclime.llm.line_templates import TemplateTree, drop_template_lines, recurring_lines
 from tests.llm.support import (
@@ -158,7 +159,11 @@ def test_copies_may_be_spared_for_near_duplicate_removal(spark):
     passage, body, other = paragraph(0, 60), paragraph(1, 40), paragraph(2, 40)
     original, quoting = f"{passage}\n{body}", f"{other}\n{passage}"
     documents = documents_frame(spark, [original, original, f"{original}\nA new last line.", quoting, quoting])
-    spared = drop_template_lines(documents, count_column=None, spare_copies=True)
+
+    def by_first_line(texts):
+        return texts.select("key", F.xxhash64(F.substring_index("text", "\n", 1)).alias("component"))
+
+    spared = drop_template_lines(documents, count_column=None, spare_copies=True, near_copies=by_first_line)
     assert_same_rows(spared, enumerate([original, original, f"{original}\nA new last line.", other, other]))
     cut = drop_template_lines(documents, count_column=None)
     assert_same_rows(cut, enumerate([original, "", "A new last line.", other, ""]))

@@ -1,6 +1,7 @@
 """The corpus pipeline on made-up documents with planted junk, boilerplate, a quoted passage, copies and a leak."""
 
 from collections import defaultdict
+from itertools import islice
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ import corpus_pipeline
 from isoclime.llm.tokens import ID
 from isoclime.session import small_frame
 from tests.llm.support import documents_frame, prose, with_clashing_columns
+from tests.llm.test_simhash import plain_fingerprint
 
 CLEAN = [prose(seed, 3_000 if seed < 2 else 60) for seed in range(120)]
 ITEM = prose(500, 25)
@@ -61,3 +63,21 @@ def test_every_stage_takes_effect_and_a_finished_run_is_reused(spark, tmp_path,
 
 def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).collect() == []
+
+
+def distance(text: str, other: str) -> int:
+    return (plain_fingerprint(text) ^ plain_fingerprint(other)).bit_count()
+
+
+def deduplicated(spark, texts) -> dict[int, str]:
+    cleaned = corpus_pipeline.line_dedup(spark, documents_frame(spark, texts), "")
+    return dict(corpus_pipeline.near_dedup(spark, cleaned, "").collect())
+
+
+def test_fifty_near_copies_leave_one_document(spark):
+    lines = [prose(seed, 40) for seed in range(50)]
+    original = "\n".join(lines)
+    edited = (original.replace(line, f"{word} {line}") for word in ("also", "then") for line in lines)
+    copies = list(islice((text for text in edited if distance(text, original) <= 2), 49))
+    assert len(copies) == 49
+    assert deduplicated(spark, [original, *copies]) == {0: original}

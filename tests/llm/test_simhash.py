@@ -13,6 +13,7 @@ from tests import brute_force
 from tests.llm.support import (
     assert_clashing_columns_survive,
     documents_frame,
+    only_built_ins,
     prose,
     split_words,
     with_clashing_columns,
@@ -81,3 +82,14 @@ def test_an_empty_table_and_bad_settings(spark):
     assert simhash.drop_near_duplicates(documents_frame(spark, [])).collect() == []
     with pytest.raises(ValueError):
         simhash.near_duplicates(documents_frame(spark, []), max_distance=4)
+
+
+def test_built_in_functions_give_the_same_fingerprints_and_groups(spark, monkeypatch):
+    edited = [f"{prose(0, 400)} {prose(seed, 2)}" for seed in range(30)]
+    texts = [None, "", " \n", "One", "one  TWO", "É é\tA\vb\fc\r\nd\u00a0e", prose(1, 70_000), *edited]
+    documents = documents_frame(spark, texts)
+    with only_built_ins(spark, monkeypatch):
+        rows = simhash.text_components(documents.union(documents).toDF("key", "text")).collect()
+    first = {row.component: row.key for row in sorted(rows, key=lambda row: -row.key)}
+    found = [(row.key, f"{row.fingerprint % 2**64:016x}", first[row.component]) for row in rows]
+    assert sorted(found) == sorted(simhash.near_duplicates(documents).collect())
