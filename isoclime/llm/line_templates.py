@@ -86,7 +86,8 @@ def drop_template_lines(
     Cutting lines from a copy would leave a remnant that no longer resembles the original. So with
     `spare_copies`, whatever a first holder keeps also stays in its copies, for near-duplicate removal
     to judge. Copies are equal texts, and those that `near_copies` groups: it takes rows (key, text) and
-    gives each key a `component`, as `simhash.text_components` does.
+    gives each key a `component`, as `simhash.text_components` does. It must group them both before and
+    after the cleaning, so that no spared line outlasts near-duplicate removal in a second document.
 
     Lines end at LF, and those that stay are unchanged. Every input row gives one row: a null text
     stays null, and a text that loses all its lines becomes empty. Rows with the same id and text
@@ -186,8 +187,20 @@ def _dropped(repeats: DataFrame, tree: TemplateTree) -> DataFrame:
 def _dropped_sparing_copies(
     texts: DataFrame, repeats: DataFrame, tree: TemplateTree, near_copies: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """As `_dropped`, but a line stays in the near copies of the document that keeps it."""
-    return _dropped(_from_outside(_stored(repeats), _varied_groups(near_copies(texts))), tree)
+    """As `_dropped`, but a line stays in the near copies of the document that keeps it.
+
+    Losing other lines can move copies apart. So groups are split until the cleaned texts of each hold together.
+    """
+    repeats, groups = _stored(repeats), _varied_groups(near_copies(texts))
+    while not groups.isEmpty():
+        dropped = _dropped(_from_outside(repeats, groups), tree)
+        members = lookup(lookup(texts, groups, ["key"]), dropped, ["key"], "left")
+        cleaned = members.select(F.struct("key", "component"), _without_dropped(F.col("text"))).toDF("key", "text")
+        parts = near_copies(cleaned).select("key.*", F.col("component").alias("part"))
+        if parts.groupBy("component").agg((F.min("part") != F.max("part")).alias("split")).where("split").isEmpty():
+            return dropped
+        groups = _varied_groups(parts.select("key", F.xxhash64("component", "part").alias("component")))
+    return _dropped(repeats, tree)
 
 
 def _varied_groups(members: DataFrame) -> DataFrame:

@@ -81,3 +81,20 @@ def test_fifty_near_copies_leave_one_document(spark):
     copies = list(islice((text for text in edited if distance(text, original) <= 2), 49))
     assert len(copies) == 49
     assert deduplicated(spark, [original, *copies]) == {0: original}
+
+
+def test_a_passage_goes_from_documents_that_mostly_quote(spark):
+    first, second = "\n".join(CLEAN[2:6]), "\n".join(CLEAN[6:10])
+    quoting, stitched = f"{CLEAN[3]}\nWell said.", f"{CLEAN[4]}\nAnd elsewhere:\n{CLEAN[8]}"
+    found = deduplicated(spark, [first, second, quoting, stitched])
+    assert found == {0: first, 1: second, 2: "Well said.", 3: "And elsewhere:"}
+
+
+def test_a_passage_goes_from_a_copy_that_the_cleaning_moves_away(spark):
+    quote, body = CLEAN[2], "\n".join(CLEAN[3:6])
+    original = f"{quote}\n{body}"
+    endings = (prose(seed, 3) for seed in range(1_000, 2_000))
+    ending = next(
+        end for end in endings if distance(original, f"{original}\n{end}") <= 2 < distance(body, f"{body}\n{end}")
+    )
+    assert deduplicated(spark, [quote, original, f"{original}\n{ending}"]) == {0: quote, 1: body, 2: ending}
