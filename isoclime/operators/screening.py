@@ -1,19 +1,21 @@
 """Finding readings that cannot be right, and stations that report under several spellings."""
 
 import unicodedata
+from collections.abc import Callable
 from functools import reduce
+from math import ceil
 from operator import and_, or_
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from isoclime.functions.vectors import TIE_TOLERANCE
+from isoclime.operators import quantiles
 from isoclime.operators.grouping import lookup, with_group_aggregates
-from isoclime.operators.quantiles import tallied_quantiles, tally
 from isoclime.operators.readings import is_usable, with_month
 from isoclime.schemas import MEASURES
-from isoclime.session import materialise
+from isoclime.session import materialise, shuffle_partitions
 
 KEPT, UNUSABLE, IMPOSSIBLE, SPIKE = "kept", "unusable", "impossible", "spike"
 POSSIBLE = {"temperature": (-90, 60), "humidity": (0, 100)}
@@ -22,6 +24,9 @@ POSSIBLE = {"temperature": (-90, 60), "humidity": (0, 100)}
 SPIKE_DEVIATIONS = 10
 LEAST_GROUP = 10
 
+# A task sorts about this many readings at most, some 100 MB, so that a larger archive doesn't spill to disk.
+READINGS_PER_TASK = 1_000_000
+
 _GROUP = ["station", "month"]
 
 
@@ -29,27 +34,27 @@ def screen(readings: DataFrame) -> DataFrame:
     """Add to every reading the `reason` to set it aside: unusable, impossible or spike; or else kept.
 
     A spike is judged among the possible readings of its station and month of the year, if there are
-    enough of them. The archive is scanned once to count their values, which gives both medians.
+    enough of them. The readings of a small group are shuffled once and judged where they meet. Those
+    of a large group stay where they are, and only the counts of their values move.
     """
     possible = reduce(and_, (F.col(name).between(*limits) for name, limits in POSSIBLE.items()))
-    counted = materialise(tally(with_month(readings.where(is_usable() & possible)), _GROUP, MEASURES))
-    centres = materialise(_medians(counted, "median"))
+    fault = F.when(~is_usable().eqNullSafe(True), UNUSABLE).when(~possible, IMPOSSIBLE)
+    faulty = readings.where(fault.isNotNull()).select(*readings.columns, fault.alias("reason"))
 
-    median = F.coalesce(*(F.when(F.col("column") == name, F.col("median")[name]) for name in MEASURES))
-    deviations = lookup(counted, centres, _GROUP).withColumn("value", F.abs(F.col("value") - median))
-    usual = materialise(centres.join(_medians(materialise(deviations.drop("median")), "deviation"), _GROUP))
+    sound = with_month(readings.where(is_usable() & possible))
+    sizes = sound.groupBy(*_GROUP).count()
+    large = materialise(sizes.where(F.col("count") > quantiles.SMALL_GROUP_ROWS).select(*_GROUP))
+    tasks = max(shuffle_partitions(readings.sparkSession), ceil(readings.count() / READINGS_PER_TASK))
+    compared = _with_sorted_medians(lookup(sound, large, _GROUP, "left_anti"), tasks)
+    if not large.isEmpty():
+        compared = compared.unionByName(_with_tallied_medians(lookup(sound, large, _GROUP, "left_semi")))
 
     def sticks_out(name: str) -> Column:
         limit = SPIKE_DEVIATIONS * F.greatest(F.col("deviation")[name], F.lit(1.0))
-        return F.abs(F.col(name) - F.col("median")[name]) - limit > TIE_TOLERANCE
+        return _off_median(name) - limit > TIE_TOLERANCE
 
-    reason = (
-        F.when(~is_usable().eqNullSafe(True), UNUSABLE)
-        .when(~possible, IMPOSSIBLE)
-        .when(reduce(or_, map(sticks_out, MEASURES)), SPIKE)
-        .otherwise(KEPT)
-    )
-    return lookup(with_month(readings), usual, _GROUP, "left").select(*readings.columns, reason.alias("reason"))
+    reason = F.when(reduce(or_, map(sticks_out, MEASURES)), SPIKE).otherwise(KEPT)
+    return compared.select(*readings.columns, reason.alias("reason")).union(faulty)
 
 
 def screening_report(screened: DataFrame) -> DataFrame:
@@ -88,6 +93,34 @@ def rename_stations(readings: DataFrame, names: DataFrame) -> DataFrame:
     return renamed.select(*readings.columns)
 
 
+def _off_median(name: str) -> Column:
+    return F.abs(F.col(name) - F.col("median")[name])
+
+
+def _with_sorted_medians(readings: DataFrame, tasks: int) -> DataFrame:
+    """Add the `median` and median `deviation` of groups that fit in a task. Too few readings have no median."""
+    # As the first key, the hash lets the window sort numbers instead of names. It need not be shuffled.
+    hashed = readings.repartition(tasks, *_GROUP).withColumn("key_hash", F.xxhash64(*_GROUP))
+    group = Window.partitionBy("key_hash", *_GROUP)
+
+    def medians(value: Callable[[str], Column]) -> Column:
+        return F.struct(*(F.median(value(name)).over(group).alias(name) for name in MEASURES))
+
+    centred = hashed.withColumn("median", F.when(F.count("*").over(group) >= LEAST_GROUP, medians(F.col)))
+    return centred.withColumn("deviation", medians(_off_median)).drop("key_hash")
+
+
+def _with_tallied_medians(readings: DataFrame) -> DataFrame:
+    """The same for groups that are too large to bring together."""
+    counted = materialise(quantiles.tally(readings, _GROUP, MEASURES))
+    centres = materialise(_medians(counted, "median"))
+
+    median = F.coalesce(*(F.when(F.col("column") == name, F.col("median")[name]) for name in MEASURES))
+    deviations = lookup(counted, centres, _GROUP).withColumn("value", F.abs(F.col("value") - median))
+    usual = materialise(centres.join(_medians(materialise(deviations.drop("median")), "deviation"), _GROUP))
+    return lookup(readings, usual, _GROUP, "left")
+
+
 def _medians(counted: DataFrame, name: str) -> DataFrame:
-    medians = tallied_quantiles(counted, _GROUP, MEASURES, 0.5).where(F.col("count") >= LEAST_GROUP)
+    medians = quantiles.tallied_quantiles(counted, _GROUP, MEASURES, 0.5).where(F.col("count") >= LEAST_GROUP)
     return medians.select(*_GROUP, F.struct(*MEASURES).alias(name))

@@ -9,13 +9,14 @@ import numpy as np
 import pytest
 
 from isoclime import schemas
-from isoclime.operators import grouping, sites
+from isoclime.operators import grouping, quantiles, screening, sites
 from isoclime.operators.centroids import Centroids
 from isoclime.plans.analysis import explain_climates
 from isoclime.plans.cleaning import merge_catalogue, screen_archive, unify_names
-from isoclime.session import small_frame
+from isoclime.queries.cleaning_sql import SCREEN_READINGS
+from isoclime.session import materialise, small_frame
 from tests import brute_force, samples
-from tests.support import assert_same_rows, points_frame, station_names
+from tests.support import assert_same_rows, plan_of, points_frame, run_sql, station_names, write_tables
 
 MAY = datetime(2020, 5, 1)
 
@@ -57,6 +58,40 @@ def test_spikes_and_impossible_readings_are_set_aside(spark, folder, monkeypatch
     )
 
 
+def noisy_readings(sizes) -> list[tuple]:
+    """So many readings for each station. Hardly a value repeats, and some are spikes or impossible."""
+    names = np.repeat(station_names(len(sizes)), sizes).tolist()
+    values = np.random.default_rng(0).standard_cauchy((len(names), 2)) * 1.5 + (10, 50)
+    return [(name, MAY, *measures) for name, measures in zip(names, values.tolist())]
+
+
+def test_screening_stores_nothing_per_reading_and_shuffles_once_into_bounded_tasks(spark, monkeypatch):
+    stored = []
+
+    def record_and_materialise(rows):
+        stored.append(materialise(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(screening, "materialise", record_and_materialise)
+    readings = small_frame(spark, noisy_readings([40] * 50), schemas.READING)
+    screened = screening.screen(readings)
+    assert sum(rows.count() for rows in stored) == 0
+    assert plan_of(screened).count("Exchange hashpartitioning") == 1
+
+    monkeypatch.setattr(screening, "READINGS_PER_TASK", 2)
+    assert re.search(r"Exchange hashpartitioning\(.*, 1000\)", plan_of(screening.screen(readings)))
+
+
+@pytest.mark.parametrize("small_group_rows", [quantiles.SMALL_GROUP_ROWS, 50, 5])
+def test_small_and_large_groups_are_screened_alike(spark, folder, tmp_path, monkeypatch, small_group_rows):
+    monkeypatch.setattr(quantiles, "SMALL_GROUP_ROWS", small_group_rows)
+    rows = noisy_readings([3, 9, 10, 11, 40, 41, 300, 301])
+    rows += [*rows[-20:], (None, MAY, 1.0, 2.0), ("S00007", None, 1.0, 2.0), ("S00007", MAY, None, 200.0)]
+    report = screen_archive(small_frame(spark, rows, schemas.READING), folder.path)
+    assert_same_rows(report, run_sql(SCREEN_READINGS, write_tables(tmp_path / "tables", observations=rows)))
+    assert_same_rows(written(folder, "readings").union(written(folder, "quarantine").drop("reason")), rows)
+
+
 def test_spellings_take_the_commonest_name_and_unifying_again_changes_none(spark, folder):
     composed, apart = "Zoë", " zoe\N{COMBINING DIAERESIS} "
     names = [composed, apart, apart, "ZOË", "Zoe", "Zoë\t", "pier", "Pier", None]
