@@ -18,6 +18,8 @@ from isoclime.functions.vectors import MANHATTAN, distance_matrix, lengths
 SKETCH_WIDTH = 8
 _LEAF_POINTS = 192
 _PAIRS_AT_ONCE = 262_144
+_DIFFERENCES_AT_ONCE = 4_096
+_VACANT = complex(np.inf, np.inf)
 
 # Bounds are relaxed by this fraction of a vector's size, far more than rounding can move a sketch.
 _ROUNDING = 1e-12
@@ -164,26 +166,32 @@ class Search:
 
 
 class _Matches:
-    """The pairs that one block's search has found so far, and the radii that follow from them."""
+    """The best pairs that one block's search has found so far, and the radii that follow from them.
+
+    Each query has `count` places, however many candidates it meets or finds equally near. A place holds
+    a distance and a candidate's row as one complex number, because NumPy sorts those in just that order.
+    """
 
     def __init__(self, search: Search, queries: np.ndarray, radii: np.ndarray, candidates: np.ndarray):
         self.metric, self.count, self.tolerance = search.metric, search.count, search.tolerance
         self.queries, self.radii, self.candidates = queries, radii, candidates
-        self.shortest = np.repeat(radii[:, None], self.count, axis=1)
-        self.pairs = [(np.empty(0, dtype=int), np.empty(0, dtype=int), np.empty(0))]
+        self.places = np.full((len(queries), self.count), _VACANT)
+        self.near_ties = [(np.empty(0, dtype=int), np.empty(0, dtype=int), np.empty(0))]
 
     def compare(self, rows: np.ndarray, leaf: np.ndarray) -> None:
-        step = max(1, _PAIRS_AT_ONCE // len(leaf))
+        step = max(1, _PAIRS_AT_ONCE // max(len(leaf), self.count))
         for start in range(0, len(rows), step):
             self._compare(rows[start : start + step], leaf)
 
     def best(self) -> tuple[np.ndarray, ...]:
-        query, candidate, distances = map(np.concatenate, zip(*self.pairs))
+        if not self.tolerance:
+            self.places.sort()
+            taken = self.places != _VACANT
+            query = np.repeat(np.arange(len(taken)), taken.sum(axis=1))
+            return query, self.places.imag[taken].astype(int), self.places.real[taken]
+        query, candidate, distances = map(np.concatenate, zip(*self.near_ties))
         order = np.flatnonzero(distances <= self.radii[query] + self.tolerance)
         order = order[np.lexsort((candidate[order], distances[order], query[order]))]
-        if not self.tolerance:
-            rank = np.arange(len(order)) - np.searchsorted(query[order], query[order])
-            order = order[rank < self.count]
         return query[order], candidate[order], distances[order]
 
     def _compare(self, rows: np.ndarray, leaf: np.ndarray) -> None:
@@ -192,20 +200,32 @@ class _Matches:
             self.radii[rows] = np.partition(distance_matrix(offered, asking, self.metric), last, axis=0)[last]
         passed = may_be_within(offered, asking, self.radii[rows] + self.tolerance, self.metric)
         near, asker = np.divmod(np.flatnonzero(passed), len(rows))
-        query, distances = rows[asker], lengths(asking[asker] - offered[near], self.metric)
+        query, distances = rows[asker], np.empty(len(asker))
+        for start in range(0, len(asker), _DIFFERENCES_AT_ONCE):
+            some = slice(start, start + _DIFFERENCES_AT_ONCE)
+            distances[some] = lengths(asking[asker[some]] - offered[near[some]], self.metric)
 
-        closer = distances < self.radii[query]
-        improved, place = np.unique(query[closer], return_inverse=True)
-        offers = np.full((len(improved), len(leaf)), np.inf)
-        offers[place, near[closer]] = distances[closer]
-        self.shortest[improved] = np.partition(np.hstack([self.shortest[improved], offers]), last)[:, : self.count]
-        self.radii[improved] = np.minimum(self.radii[improved], self.shortest[improved, last])
+        within = distances <= self.radii[query]
+        if within.any():
+            self._offer(query[within], leaf[near[within]], distances[within])
 
-        keep = distances <= self.radii[query] + self.tolerance
         if self.tolerance:
             # A candidate can never win a tie against an earlier one that is at least as near. Dropping
             # it keeps a crowd of almost identical candidates from all being matched.
             table = np.full((len(leaf) + 1, len(rows)), np.inf)
             table[near + 1, asker] = distances
+            keep = distances <= self.radii[query] + self.tolerance
             keep &= distances < np.minimum.accumulate(table)[near, asker]
-        self.pairs.append((query[keep], leaf[near[keep]], distances[keep]))
+            self.near_ties.append((query[keep], leaf[near[keep]], distances[keep]))
+
+    def _offer(self, query: np.ndarray, candidate: np.ndarray, distances: np.ndarray) -> None:
+        """Let these pairs take the places of worse ones."""
+        order, last = np.argsort(query), self.count - 1
+        improved, first, owner = np.unique(query[order], return_index=True, return_inverse=True)
+        place = self.count + np.arange(len(order)) - first[owner]
+        rivals = np.full((len(improved), place.max() + 1), _VACANT)
+        rivals[:, : self.count] = self.places[improved]
+        rivals[owner, place] = distances[order] + 1j * candidate[order]
+        rivals.partition(last)
+        self.places[improved] = rivals[:, : self.count]
+        self.radii[improved] = np.minimum(self.radii[improved], rivals[:, last].real)

@@ -221,22 +221,26 @@ def _element(values: np.ndarray, position: str) -> Column:
     return array_literal(values)[F.col(position).cast("int")]
 
 
-def _search_block(search: Search, askers: pa.Table, radii: np.ndarray, block: pa.Table) -> dict[str, pa.Array]:
-    """Each asker's matches in one block, as the columns of `_MATCHES`."""
-    block = block.sort_by("candidate")
-    matches = [(np.empty(0, dtype=int), np.empty(0, dtype=int), np.empty(0))]
-    if len(askers) and len(block):
-        queries, vectors = as_matrix(askers["features"]), as_matrix(block["candidate_features"])
-        for start in range(0, len(askers), _QUERIES_AT_ONCE):
-            rows = slice(start, start + _QUERIES_AT_ONCE)
-            asker, candidate, distance = search.nearest(queries[rows], radii[rows], vectors)
-            matches.append((start + asker, candidate, distance))
-    asker, candidate, distance = map(np.concatenate, zip(*matches))
-    return {
-        "point": askers["point"],
-        "neighbour": as_lists(asker, block["candidate"].to_numpy()[candidate], len(askers)),
-        "distance": as_lists(asker, distance, len(askers)),
-    }
+def _search_block(search: Search, askers: pa.Table, radii: np.ndarray, block: pa.Table) -> dict[str, pa.ChunkedArray]:
+    """Each asker's matches in one block, as the columns of `_MATCHES`.
+
+    Askers are unpacked and answered a slice at a time, so that only the finished lists add up.
+    """
+    if not len(askers) or not len(block):
+        nobody = np.empty(0, dtype=int)
+        lists = [[as_lists(nobody, values, len(askers)) for values in (nobody, np.empty(0))]]
+    else:
+        block = block.sort_by("candidate")
+        numbers, vectors = block["candidate"].to_numpy(), as_matrix(block["candidate_features"])
+
+        def answer(rows: slice) -> list[pa.ListArray]:
+            queries = as_matrix(askers["features"][rows])
+            asker, candidate, distance = search.nearest(queries, radii[rows], vectors)
+            return [as_lists(asker, values, len(queries)) for values in (numbers[candidate], distance)]
+
+        lists = [answer(slice(start, start + _QUERIES_AT_ONCE)) for start in range(0, len(askers), _QUERIES_AT_ONCE)]
+    neighbours, distances = map(pa.chunked_array, zip(*lists))
+    return {"point": askers["point"], "neighbour": neighbours, "distance": distances}
 
 
 def _blocks_in_reach(
