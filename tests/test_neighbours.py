@@ -83,6 +83,14 @@ def test_more_equally_near_candidates_take_no_more_memory():
     assert many_bytes < 1.5 * few_bytes
 
 
+def test_a_block_that_searches_itself_takes_little_more_memory_than_its_matches():
+    vectors = samples.climate_vectors(16_000)
+    matches, most_bytes = traced_search(vectors, vectors, 31)
+    nearest = np.argsort(brute_force.distances(vectors[:20], vectors, "euclidean"), axis=1)[:, :31]
+    assert matches[1].reshape(16_000, 31)[:20].tolist() == nearest.tolist()
+    assert most_bytes < 3 * sum(column.nbytes for column in matches)
+
+
 def test_cells_split_even_where_most_points_share_the_largest_value():
     sketches = np.column_stack([np.repeat([0.0, 100.0], [100, 300]), np.linspace(0, 1, 400)])
     assert np.bincount(CellTree.split(sketches, 4).locate(sketches)).tolist() == [50, 50, 150, 150]
