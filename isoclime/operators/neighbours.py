@@ -1,7 +1,7 @@
 """Exact nearest neighbours without comparing all pairs.
 
 The candidates are cut into cells of about equal population, and each cell is stored as one or more
-blocks of bounded size. A search is two co-grouped passes:
+blocks of bounded size. A search is two passes:
 
 1. Every query searches a block of its own cell. The last of those matches bounds how far away its
    true neighbours can be.
@@ -11,17 +11,20 @@ The best of all matches are the true neighbours, in the order of distance and th
 handled on both sides. A block with too many queries is copied to several tasks that share them. Of
 identical candidates only as many are indexed as could ever be anyone's neighbour; the others are
 exactly like the last indexed copy and take over its results.
+
+A task keeps only its block in memory. Queries stream past it, and their matches leave batch by batch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import cached_property
+from itertools import groupby, pairwise
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, PandasCogroupedOps, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from isoclime.errors import require_choice
@@ -38,13 +41,14 @@ CELL_POINTS = 65_536
 MIN_CELL_POINTS = 256
 SAMPLE_PER_CELL = 64
 
-# These bound the broadcast boxes, the sample that places the cells, a shuffle, and what one task holds.
+# These bound the broadcast boxes, the sample that places the cells, a shuffle, and a task's work and memory.
 MAX_CELLS = 16_384
 MAX_SAMPLE = 262_144
 MAX_TASKS = 65_536
 BLOCK_POINTS = 131_072
 BLOCK_QUERIES = 131_072
 _QUERIES_AT_ONCE = 32_768
+_VISITS_AT_ONCE = 1_048_576
 
 _EDGES = "point long, neighbour long, distance double"
 _MATCHES = "point long, neighbour array<long>, distance array<double>"
@@ -153,23 +157,23 @@ class _Blocks:
         """Edges that include every query's best matches. Without `queries`, the candidates themselves ask."""
         boxes, first_block = self._boxes, self._first_block
 
-        def search_home(askers: pa.Table, block: pa.Table) -> pa.Table:
-            radii = np.full(len(askers), np.inf)
-            matches = _search_block(search, askers, radii, block)
-            visits = _blocks_in_reach(search, askers, radii, boxes.value, first_block)
-            return pa.table({**matches, "features": askers["features"], "radius": radii, "visits": visits})
+        def search_home(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for answers in _search_lanes(search, batches):
+                yield from _with_visits(search, answers, boxes.value, first_block)
 
-        def search_away(askers: pa.Table, block: pa.Table) -> pa.Table:
-            return pa.table(_search_block(search, askers, askers["radius"].to_numpy().copy(), block))
+        def search_away(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for answers in _search_lanes(search, batches):
+                yield answers.select(["point", "neighbour", "distance"])
 
         if queries is None:
-            at_home = self._meet(self.candidates, self._block_sizes)
+            located, counts = self.candidates, self._block_sizes
         else:
             located = materialise(self._with_block(self._locate(queries.select("point", "features"))))
-            at_home = self._meet(located, self._count_by_block(located))
-        home = materialise(at_home.applyInArrow(search_home, _HOME_MATCHES))
+            counts = self._count_by_block(located)
+        at_home = self._meet(located.withColumn("radius", F.lit(np.inf)), counts)
+        home = materialise(at_home.mapInArrow(search_home, _HOME_MATCHES))
         visits = home.select("point", "features", "radius", F.explode("visits").alias("block"))
-        away = self._meet(visits, self._count_by_block(visits)).applyInArrow(search_away, _MATCHES)
+        away = self._meet(visits, self._count_by_block(visits)).mapInArrow(search_away, _MATCHES)
         matches = home.select(*away.columns).unionByName(away)
         return matches.select("point", F.inline(F.arrays_zip("neighbour", "distance")))
 
@@ -195,20 +199,18 @@ class _Blocks:
             counts[block] = count
         return counts
 
-    def _meet(self, queries: DataFrame, counts: np.ndarray) -> PandasCogroupedOps:
-        """Co-group queries with their block, splitting each block's `counts` into lanes of bounded size."""
+    def _meet(self, queries: DataFrame, counts: np.ndarray) -> DataFrame:
+        """Line queries up behind their block, splitting each block's `counts` into lanes of bounded size."""
         lanes = np.ceil(counts / BLOCK_QUERIES).astype(int)
         first, count = _element(lanes.cumsum() - lanes, "block"), _element(lanes, "block")
-        askers = queries.withColumn("lane", (first + F.pmod(F.xxhash64("block", "point"), count)).cast("int"))
-        copies = self.candidates.where(count > 0).select(
-            F.col("point").alias("candidate"),
-            F.col("features").alias("candidate_features"),
-            F.explode(F.sequence(first, first + count - 1).cast("array<int>")).alias("lane"),
-        )
+        one_lane = (first + F.pmod(F.xxhash64("block", "point"), count)).cast("int").alias("lane")
+        every_lane = F.explode(F.sequence(first, first + count - 1).cast("array<int>")).alias("lane")
+        askers = queries.select("point", "features", "radius", "block", one_lane, F.lit(1).alias("asks"))
+        copies = self.candidates.where(count > 0).select("point", "features", every_lane, F.lit(0).alias("asks"))
         # Lanes are few and heavy on computing, so they are dealt out in turn; hashing would pile some up.
         tasks = int(np.clip(lanes.sum(), 1, MAX_TASKS))
-        left, right = (side.repartitionById(tasks, "lane").groupBy("lane") for side in (askers, copies))
-        return left.cogroup(right)
+        dealt = askers.unionByName(copies, allowMissingColumns=True).repartitionById(tasks, "lane")
+        return dealt.sortWithinPartitions("lane", "asks", "point")
 
 
 def _first_copies(points: DataFrame, copies: int) -> DataFrame:
@@ -221,41 +223,59 @@ def _element(values: np.ndarray, position: str) -> Column:
     return array_literal(values)[F.col(position).cast("int")]
 
 
-def _search_block(search: Search, askers: pa.Table, radii: np.ndarray, block: pa.Table) -> dict[str, pa.ChunkedArray]:
-    """Each asker's matches in one block, as the columns of `_MATCHES`.
+def _search_lanes(search: Search, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Take in each lane's block, then answer the lane's askers as they arrive."""
+    for _, lane in groupby(_pieces(batches), lambda piece: piece["lane"][0].as_py()):
+        numbers, vectors = np.empty(0, dtype=int), np.empty((0, 0))
+        for asks, pieces in groupby(lane, lambda piece: piece["asks"][0].as_py()):
+            if asks:
+                for askers in pieces:
+                    yield _search_block(search, askers, numbers, vectors)
+            else:
+                unpacked = ((piece["point"].to_numpy(), as_matrix(piece["features"])) for piece in pieces)
+                numbers, vectors = map(np.concatenate, zip(*unpacked))
 
-    Askers are unpacked and answered a slice at a time, so that only the finished lists add up.
-    """
-    if not len(askers) or not len(block):
-        nobody = np.empty(0, dtype=int)
-        lists = [[as_lists(nobody, values, len(askers)) for values in (nobody, np.empty(0))]]
+
+def _pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches into pieces of bounded size, each with only the candidates or only the askers of one lane."""
+    for batch in batches:
+        changes = np.diff(batch["lane"].to_numpy()) | np.diff(batch["asks"].to_numpy())
+        for start, end in pairwise([0, *(np.flatnonzero(changes) + 1), len(batch)]):
+            yield from _slices(batch[start:end], _QUERIES_AT_ONCE)
+
+
+def _slices(batch: pa.RecordBatch, rows: int) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(start, rows) for start in range(0, len(batch), rows))
+
+
+def _search_block(search: Search, askers: pa.RecordBatch, numbers: np.ndarray, vectors: np.ndarray) -> pa.RecordBatch:
+    """The askers with their matches among one block's points, and with the radius that those leave."""
+    radii = askers["radius"].to_numpy().copy()
+    if len(numbers):
+        asker, candidate, distance = search.nearest(as_matrix(askers["features"]), radii, vectors)
     else:
-        block = block.sort_by("candidate")
-        numbers, vectors = block["candidate"].to_numpy(), as_matrix(block["candidate_features"])
-
-        def answer(rows: slice) -> list[pa.ListArray]:
-            queries = as_matrix(askers["features"][rows])
-            asker, candidate, distance = search.nearest(queries, radii[rows], vectors)
-            return [as_lists(asker, values, len(queries)) for values in (numbers[candidate], distance)]
-
-        lists = [answer(slice(start, start + _QUERIES_AT_ONCE)) for start in range(0, len(askers), _QUERIES_AT_ONCE)]
-    neighbours, distances = map(pa.chunked_array, zip(*lists))
-    return {"point": askers["point"], "neighbour": neighbours, "distance": distances}
-
-
-def _blocks_in_reach(
-    search: Search, askers: pa.Table, radii: np.ndarray, boxes: np.ndarray, first_block: np.ndarray
-) -> pa.ListArray:
-    """For askers that share a home block, the other blocks that each of them has to visit."""
-    visits = [np.empty((2, 0), dtype=int)]
-    if len(askers):
-        home = askers["block"][0].as_py()
-        for cell, rows in search.cells_in_reach(boxes, as_matrix(askers["features"]), radii):
+        asker, candidate, distance = np.empty(0, dtype=int), np.empty(0, dtype=int), np.empty(0)
+    neighbours, distances = (as_lists(asker, values, len(askers)) for values in (numbers[candidate], distance))
+    matches = {"point": askers["point"], "neighbour": neighbours, "distance": distances}
+    return pa.record_batch({**matches, "features": askers["features"], "radius": radii, "block": askers["block"]})
+
+
+def _with_visits(
+    search: Search, answers: pa.RecordBatch, boxes: np.ndarray, first_block: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """Replace the home block that these askers share by the other blocks that each of them has to visit.
+
+    An asker may have to visit them all, so the more blocks there are, the fewer askers are taken at a time.
+    """
+    home = answers["block"][0].as_py()
+    for askers in _slices(answers.drop_columns("block"), max(1, _VISITS_AT_ONCE // first_block[-1])):
+        visits = [np.empty((2, 0), dtype=int)]
+        for cell, rows in search.cells_in_reach(boxes, as_matrix(askers["features"]), askers["radius"].to_numpy()):
             blocks = (block for block in range(first_block[cell], first_block[cell + 1]) if block != home)
             visits += [np.stack([rows, np.full_like(rows, block)]) for block in blocks]
-    asker, block = np.hstack(visits)
-    order = np.argsort(asker, kind="stable")
-    return as_lists(asker[order], block[order], len(askers))
+        asker, block = np.hstack(visits)
+        order = np.argsort(asker, kind="stable")
+        yield askers.append_column("visits", as_lists(asker[order], block[order], len(askers)))
 
 
 def numbered(points: DataFrame) -> DataFrame:

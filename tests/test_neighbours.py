@@ -1,8 +1,10 @@
 """Neighbour search and outlier scores, against all-pairs versions."""
 
 import tracemalloc
+import weakref
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -14,7 +16,7 @@ from isoclime.operators.outliers import OutlierModel
 from isoclime.queries import neighbours as queries
 from isoclime.session import materialise
 from tests import brute_force, samples
-from tests.support import assert_same_rows, plan_of, points_frame, station_names, write_tables
+from tests.support import assert_same_rows, plan_of, points_frame, spark_setting, station_names, write_tables
 
 METRICS = ["manhattan", "euclidean"]
 
@@ -91,6 +93,42 @@ def test_a_block_that_searches_itself_takes_little_more_memory_than_its_matches(
     assert most_bytes < 3 * sum(column.nbytes for column in matches)
 
 
+def test_a_task_hands_its_matches_on_instead_of_gathering_them(spark, monkeypatch):
+    most_held, found = spark.sparkContext.accumulator(0), []
+
+    class WatchedSearch(Search):
+        peak = 0
+
+        def nearest(self, *arguments):
+            matches = super().nearest(*arguments)
+            found.append(weakref.ref(matches[2]))
+            held = sum(len(distances()) for distances in found if distances() is not None)
+            most_held.add(max(held - WatchedSearch.peak, 0))
+            WatchedSearch.peak = max(held, WatchedSearch.peak)
+            return matches
+
+    monkeypatch.setattr(neighbours, "Search", WatchedSearch)
+    index = neighbours.NeighbourIndex(points_frame(spark, [[0], [1]]), ["station"], "euclidean", 1)
+    asked = spark.range(120_000).selectExpr("id AS point", "array(double(id)) AS features")
+    assert index.around(asked).count() == 120_000
+    assert 0 < most_held.value <= 30_000
+
+
+def test_more_blocks_in_reach_take_no_more_memory():
+    search, boxes = Search("euclidean", np.eye(1), 1), nested_boxes(1, {0: ([0.0], [0.0])})
+    askers = pa.RecordBatch.from_pylist([{"features": [0.0], "radius": 1.0, "block": 0}] * 20_000)
+    most_bytes = {}
+    for blocks in (128, 512):
+        tracemalloc.start()
+        try:
+            batches = neighbours._with_visits(search, askers, boxes, np.array([0, blocks]))
+            assert sum(len(batch["visits"].flatten()) for batch in batches) == 20_000 * (blocks - 1)
+            most_bytes[blocks] = tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+    assert most_bytes[512] < 1.5 * most_bytes[128]
+
+
 def test_cells_split_even_where_most_points_share_the_largest_value():
     sketches = np.column_stack([np.repeat([0.0, 100.0], [100, 300]), np.linspace(0, 1, 400)])
     assert np.bincount(CellTree.split(sketches, 4).locate(sketches)).tolist() == [50, 50, 150, 150]
@@ -118,6 +156,22 @@ def test_similar_stations_with_ties_copies_and_split_blocks(spark, tiny_blocks,
     assert_same_rows(neighbours.similar_stations(points_frame(spark, vectors).repartition(5), 10, metric), expected)
 
 
+def test_lanes_may_share_a_task_and_straddle_batches(spark, tiny_blocks, monkeypatch):
+    monkeypatch.setattr(neighbours, "MAX_TASKS", 2)
+    vectors = crowded_vectors()
+    with spark_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 37):
+        scores = OutlierModel(points_frame(spark, vectors)).scores().orderBy("station").toPandas()
+    assert np.allclose(scores.lof, brute_force.outlier_factors(vectors), rtol=1e-9)
+
+
+def test_a_station_in_an_empty_cell_still_finds_its_analogue(spark, monkeypatch):
+    for name, value in {"CELL_POINTS": 1, "MAX_TASKS": 1}.items():
+        monkeypatch.setattr(neighbours, name, value)
+    catalogue = points_frame(spark, [[0], [0], [10], [10]], "abcd")
+    matched = neighbours.analogues(points_frame(spark, [[-1], [1], [8], [13]], "wxyz"), catalogue)
+    assert_same_rows(matched, [("w", "a", 1.0), ("x", "a", 1.0), ("y", "c", 2.0), ("z", "c", 3.0)])
+
+
 def test_blocks_with_too_few_points_still_give_all_neighbours(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "CELL_POINTS", 3)
     vectors = samples.climate_vectors(24)
