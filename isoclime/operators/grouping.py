repeated_readings: group moments in tasks of bounded size

Symptom: A task's memory rose with the archive, so large archives spilled to disk.
Evidence: On 7 million readings, combining before the shuffle held 117 MB a task and still sent 6.47 million rows, which a fixed 12 tasks then held at up to 155 MB each.
Fix: Shuffle the readings uncombined, by station and calendar month, into one task per 250,000; a first scan estimates that number, and a month too crowded for a task is still combined first.
Effect: at 1 GB of input CPU 658 -> 401 s, shuffle 4.85 -> 2.32 GB, spill 2.24 -> 0.00 GB, read 0.52 -> 1.04 GB, longest task 42 -> 9 s, peak JVM execution memory of a task 671 -> 570 MB; at 6 GB of input CPU 2861 -> 2009 s, shuffle 31.58 -> 13.49 GB, spill 13.66 -> 0.00 GB, read 3.12 -> 9.37 GB, longest task 35 -> 9 s, peak JVM execution memory of a task 940 -> 570 MB; with hot keys, at 1 GB of input CPU 581 -> 389 s, shuffle 4.14 -> 2.21 GB, spill 1.97 -> 0.00 GB, read 0.51 -> 1.02 GB, longest task 35 -> 9 s, peak JVM execution memory of a task 671 -> 570 MB.

@@ -19,6 +19,9 @@ _BYTES_PER_ENTRY = 40
 SALTED_KEYS = 1_000
 ROWS_PER_SALT = 1_000_000
 
+# Sizes that only decide how work is shared out are estimated from one row in this many.
+ROWS_PER_COUNTED = 1_000
+
 # Partial sums of up to this many partitions are added up directly; more are first reduced by a shuffle.
 DIRECT_SUM_PARTITIONS = 64
 _PARTIAL_SUMS = StructType([StructField("sums", ArrayType(DoubleType()))])
@@ -36,6 +39,12 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return group_with_hash(rows, keys).agg(latest.alias("latest")).select(*keys, "latest.*")
 
 
+def estimated_sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Store about how many `rows` each key has, to lay out tasks by. Rare keys count only towards the total."""
+    counted = rows.select(*keys).sample(1 / ROWS_PER_COUNTED, seed=0).groupBy(*keys)
+    return materialise(counted.agg((F.count("*") * ROWS_PER_COUNTED).alias("rows")))
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure `table` and tell whether every executor can afford a copy of it."""
     row_bytes = _BYTES_PER_ENTRY + sum(_bytes_of(F.col(field.name), field.dataType) for field in table.schema)

@@ -1,11 +1,20 @@
 """Cleaning readings, keying them by period, and reporting on what cleaning does."""
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isoclime.errors import require_choice
 from isoclime.functions.values import finite_or_null, is_finite
+from isoclime.operators.grouping import estimated_sizes, lookup
 from isoclime.schemas import KINDS, MEASURES, MONTHLY, MONTHS
+from isoclime.session import shuffle_partitions
+
+# Grouping by moment takes some 400 bytes of hash tables per reading, so a task of this many holds some 100 MB.
+GROUPED_PER_TASK = 250_000
+
+_CALENDAR_MONTH = ["station", "calendar_month"]
 
 
 def is_usable() -> Column:
@@ -61,20 +70,47 @@ def repeated_readings(usable: DataFrame) -> DataFrame:
     """The station months in which a moment was reported more than once, and what that does to the means.
 
     The bias is the mean over readings minus the mean over moments. A conflict is a moment whose
-    readings disagree.
+    readings disagree. The readings are scanned once beforehand, to size the tasks.
     """
-    disagree = (F.min("temperature") != F.max("temperature")) | (F.min("humidity") != F.max("humidity"))
-    moments = usable.groupBy("station", "ts").agg(
-        F.count("*").alias("copies"), disagree.alias("conflict"), *(F.sum(name).alias(name) for name in MEASURES)
-    )
     biases = [
         (F.sum(name) / F.sum("copies") - F.avg(F.col(name) / F.col("copies"))).alias(f"{name}_bias")
         for name in MEASURES
     ]
-    months = with_month(moments).groupBy("station", "month")
+    months = with_month(_moments(usable)).groupBy("station", "month")
     return months.agg(
         F.sum("copies").alias("readings"),
         F.count("*").alias("moments"),
         F.count_if("conflict").alias("conflicts"),
         *biases,
     ).where(F.col("readings") > F.col("moments"))
+
+
+def _moments(usable: DataFrame) -> DataFrame:
+    """Per station and time: the number of `copies`, whether they `conflict`, and the sum of each measure.
+
+    Few readings repeat, so combining them before the shuffle would hold a whole input split in memory
+    for nothing. They are shuffled as they are, by calendar month, which also leaves few monthly sums to
+    move afterwards. Only a month too crowded for a task, as from a stuck clock, is combined first.
+    """
+    dated = usable.withColumn("calendar_month", F.trunc("ts", "month"))
+    sizes = estimated_sizes(dated, _CALENDAR_MONTH)
+    total, largest = sizes.agg(F.sum("rows"), F.max("rows")).fillna(0).first()
+    if total <= GROUPED_PER_TASK:
+        return _combine_copies(usable, ["station"])
+
+    tasks = max(shuffle_partitions(usable.sparkSession), ceil(total / GROUPED_PER_TASK))
+    if largest <= GROUPED_PER_TASK:
+        return _combine_copies(dated.repartition(tasks, *_CALENDAR_MONTH), _CALENDAR_MONTH)
+
+    months = sizes.where(F.col("rows") > GROUPED_PER_TASK).select(*_CALENDAR_MONTH)
+    ordinary, crowded = (lookup(dated, months, _CALENDAR_MONTH, how) for how in ("left_anti", "left_semi"))
+    moments = _combine_copies(ordinary.repartition(tasks, *_CALENDAR_MONTH), _CALENDAR_MONTH)
+    return moments.unionByName(_combine_copies(crowded, ["station"]))
+
+
+def _combine_copies(readings: DataFrame, keys: list[str]) -> DataFrame:
+    disagree = (F.min("temperature") != F.max("temperature")) | (F.min("humidity") != F.max("humidity"))
+    moments = readings.groupBy(*keys, "ts").agg(
+        F.count("*").alias("copies"), disagree.alias("conflict"), *(F.sum(name).alias(name) for name in MEASURES)
+    )
+    return moments.drop("calendar_month")
