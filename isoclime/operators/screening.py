@@ -7,7 +7,7 @@ from math import ceil
 from operator import and_, or_
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from isoclime.functions.vectors import TIE_TOLERANCE
@@ -35,26 +35,30 @@ def screen(readings: DataFrame) -> DataFrame:
 
     A spike is judged among the possible readings of its station and month of the year, if there are
     enough of them. The readings of a small group are shuffled once and judged where they meet. Those
-    of a large group stay where they are, and only the counts of their values move.
+    of a large group stay where they are, and only the counts of their values move. Unusable and
+    impossible readings stay too, and the same scan picks them up.
     """
     possible = reduce(and_, (F.col(name).between(*limits) for name, limits in POSSIBLE.items()))
     fault = F.when(~is_usable().eqNullSafe(True), UNUSABLE).when(~possible, IMPOSSIBLE)
-    faulty = readings.where(fault.isNotNull()).select(*readings.columns, fault.alias("reason"))
-
-    sound = with_month(readings.where(is_usable() & possible))
-    sizes = sound.groupBy(*_GROUP).count()
-    large = materialise(sizes.where(F.col("count") > quantiles.SMALL_GROUP_ROWS).select(*_GROUP))
-    tasks = max(shuffle_partitions(readings.sparkSession), ceil(readings.count() / READINGS_PER_TASK))
-    compared = _with_sorted_medians(lookup(sound, large, _GROUP, "left_anti"), tasks)
-    if not large.isEmpty():
-        compared = compared.unionByName(_with_tallied_medians(lookup(sound, large, _GROUP, "left_semi")))
+    dated, is_sound = with_month(readings), is_usable() & possible
+
+    large, total = _large_groups(dated, is_sound)
+    tasks = max(shuffle_partitions(readings.sparkSession), ceil(total / READINGS_PER_TASK))
+    moved = _with_sorted_medians(lookup(dated.where(is_sound), large, _GROUP, "left_anti"), tasks)
+    if large.isEmpty():
+        in_place = readings.where(fault.isNotNull())
+    else:
+        marked = lookup(dated, large.withColumn("in_large_group", F.lit(True)), _GROUP, "left")
+        usual = _tallied_medians(marked.where(is_sound & F.col("in_large_group")))
+        in_place = lookup(marked.where(fault.isNotNull() | F.col("in_large_group")), usual, _GROUP, "left")
+    compared = moved.unionByName(in_place, allowMissingColumns=True)
 
     def sticks_out(name: str) -> Column:
         limit = SPIKE_DEVIATIONS * F.greatest(F.col("deviation")[name], F.lit(1.0))
         return _off_median(name) - limit > TIE_TOLERANCE
 
-    reason = F.when(reduce(or_, map(sticks_out, MEASURES)), SPIKE).otherwise(KEPT)
-    return compared.select(*readings.columns, reason.alias("reason")).union(faulty)
+    reason = fault.when(reduce(or_, map(sticks_out, MEASURES)), SPIKE).otherwise(KEPT)
+    return compared.select(*readings.columns, reason.alias("reason"))
 
 
 def screening_report(screened: DataFrame) -> DataFrame:
@@ -97,6 +101,16 @@ def _off_median(name: str) -> Column:
     return F.abs(F.col(name) - F.col("median")[name])
 
 
+def _large_groups(readings: DataFrame, is_sound: Column) -> tuple[DataFrame, int]:
+    """From one scan: the stored groups with too many sound readings for a task, and the number of all readings."""
+    everything = Observation()
+    # The readings that aren't sound are counted together, under null keys.
+    sizes = readings.groupBy(*(F.when(is_sound, F.col(key)).alias(key) for key in _GROUP)).count()
+    sizes = sizes.observe(everything, F.sum("count").alias("readings")).dropna()
+    large = materialise(sizes.where(F.col("count") > quantiles.SMALL_GROUP_ROWS).select(*_GROUP))
+    return large, everything.get["readings"] or 0
+
+
 def _with_sorted_medians(readings: DataFrame, tasks: int) -> DataFrame:
     """Add the `median` and median `deviation` of groups that fit in a task. Too few readings have no median."""
     # As the first key, the hash lets the window sort numbers instead of names. It need not be shuffled.
@@ -110,15 +124,14 @@ def _with_sorted_medians(readings: DataFrame, tasks: int) -> DataFrame:
     return centred.withColumn("deviation", medians(_off_median)).drop("key_hash")
 
 
-def _with_tallied_medians(readings: DataFrame) -> DataFrame:
-    """The same for groups that are too large to bring together."""
+def _tallied_medians(readings: DataFrame) -> DataFrame:
+    """The `median` and median `deviation` of each group, for groups that are too large to bring together."""
     counted = materialise(quantiles.tally(readings, _GROUP, MEASURES))
     centres = materialise(_medians(counted, "median"))
 
     median = F.coalesce(*(F.when(F.col("column") == name, F.col("median")[name]) for name in MEASURES))
     deviations = lookup(counted, centres, _GROUP).withColumn("value", F.abs(F.col("value") - median))
-    usual = materialise(centres.join(_medians(materialise(deviations.drop("median")), "deviation"), _GROUP))
-    return lookup(readings, usual, _GROUP, "left")
+    return materialise(centres.join(_medians(materialise(deviations.drop("median")), "deviation"), _GROUP))
 
 
 def _medians(counted: DataFrame, name: str) -> DataFrame:

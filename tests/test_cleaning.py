@@ -3,7 +3,7 @@
 import re
 from collections import Counter
 from datetime import datetime
-from math import nan
+from math import inf, nan
 
 import numpy as np
 import pytest
@@ -15,8 +15,9 @@ from isoclime.plans.analysis import explain_climates
 from isoclime.plans.cleaning import merge_catalogue, screen_archive, unify_names
 from isoclime.queries.cleaning_sql import SCREEN_READINGS
 from isoclime.session import materialise, small_frame
+from isoclime.sources.tables import load_table
 from tests import brute_force, samples
-from tests.support import assert_same_rows, plan_of, points_frame, run_sql, station_names, write_tables
+from tests.support import as_tuples, assert_same_rows, plan_of, points_frame, run_sql, station_names, write_tables
 
 MAY = datetime(2020, 5, 1)
 
@@ -92,6 +93,48 @@ def test_small_and_large_groups_are_screened_alike(spark, folder, tmp_path, monk
     assert_same_rows(written(folder, "readings").union(written(folder, "quarantine").drop("reason")), rows)
 
 
+def faulty_readings() -> list[tuple]:
+    """Readings with their reason: enough to move S00000's medians, and a crowd without a station."""
+    return [
+        *[("S00000", MAY, 500.0, 50.0, "impossible")] * 45,
+        *[(None, MAY, 1.0, 2.0, "unusable")] * 200,
+        ("S00001", None, 1.0, 2.0, "unusable"),
+        ("S00001", MAY, inf, nan, "unusable"),
+        (None, None, None, None, "unusable"),
+    ]
+
+
+@pytest.mark.parametrize("small_group_rows, scans", [(quantiles.SMALL_GROUP_ROWS, 3), (150, 3), (50, 4)])
+def test_screening_takes_three_scans_and_large_groups_one_more(spark, folder, monkeypatch, small_group_rows, scans):
+    monkeypatch.setattr(quantiles, "SMALL_GROUP_ROWS", small_group_rows)
+    rows = noisy_readings([40, 100]) + [row[:4] for row in faulty_readings()]
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    screen_archive(small_frame(spark, rows, schemas.READING).mapInArrow(count_rows, schemas.READING), folder.path)
+    assert rows_read.value == scans * len(rows)
+
+
+@pytest.mark.parametrize("small_group_rows", [quantiles.SMALL_GROUP_ROWS, 150, 50])
+def test_faulty_readings_keep_their_reason_and_sway_no_other(spark, monkeypatch, small_group_rows):
+    sound, faulty = noisy_readings([4, 20, 50]) * 2, faulty_readings()
+    alone = as_tuples(screening.screen(small_frame(spark, sound, schemas.READING)))
+    monkeypatch.setattr(quantiles, "SMALL_GROUP_ROWS", small_group_rows)
+    together = screening.screen(small_frame(spark, sound + [row[:4] for row in faulty], schemas.READING))
+    assert Counter(map(repr, as_tuples(together))) == Counter(map(repr, alone + faulty))
+
+
+@pytest.mark.parametrize("faulty", [[], faulty_readings()])
+def test_a_stored_archive_without_a_sound_reading(spark, folder, tmp_path, faulty):
+    tables = write_tables(tmp_path / "tables", observations=[row[:4] for row in faulty])
+    report = screen_archive(load_table(spark, tables, "observations"), folder.path)
+    assert_same_rows(report, run_sql(SCREEN_READINGS, tables))
+
+
 def test_spellings_take_the_commonest_name_and_unifying_again_changes_none(spark, folder):
     composed, apart = "Zoë", " zoe\N{COMBINING DIAERESIS} "
     names = [composed, apart, apart, "ZOË", "Zoe", "Zoë\t", "pier", "Pier", None]
