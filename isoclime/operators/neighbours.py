@@ -13,6 +13,7 @@ identical candidates only as many are indexed as could ever be anyone's neighbou
 exactly like the last indexed copy and take over its results.
 
 A task keeps only its block in memory. Queries stream past it, and their matches leave batch by batch.
+Where the candidates are themselves the queries, the first pass moves each of them only once.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ from isoclime.errors import require_choice
 from isoclime.functions.vectors import MANHATTAN, METRICS, TIE_TOLERANCE, array_literal, as_lists, as_matrix
 from isoclime.operators.cells import CellTree, Search, nested_boxes, sketch_matrix
 from isoclime.operators.forest import approximate_edges
-from isoclime.operators.grouping import lookup
+from isoclime.operators.grouping import fits_broadcast, lookup
 from isoclime.operators.starts import bounded_sample
 from isoclime.session import materialise, small_frame
 
@@ -72,7 +73,7 @@ class NeighbourIndex:
         self.size = self.points.count()
 
     def within(self) -> DataFrame:
-        """Edges, with their `rank`, from each indexed point to its nearest other points."""
+        """Edges, with their `rank`, from each indexed point to its nearest others. Store them to use them twice."""
         if self.exact or not self.size:
             edges = self._edges(None, self.count + 1)
         else:
@@ -81,7 +82,7 @@ class NeighbourIndex:
 
     def around(self, queries: DataFrame) -> DataFrame:
         """Edges, with their `rank`, from other (point, features) rows to their nearest indexed points."""
-        return self._ranked(self._edges(queries, self.count))
+        return materialise(self._ranked(self._edges(queries, self.count)))
 
     def closest(self, queries: DataFrame) -> DataFrame:
         """One edge per query: to the first, in key order, of the points that tie for nearest."""
@@ -93,14 +94,16 @@ class NeighbourIndex:
         return first.select(*edges.columns)
 
     def for_all_points(self, results: DataFrame) -> DataFrame:
-        """Turn results by indexed `point` into results by key, for the surplus copies as well."""
+        """Store results by indexed `point` as results by key, and hand them on to the surplus copies as well."""
         candidates, indexed = self._candidates if self.size else (None, 0)
+        own = materialise(self.points.drop("features").join(results, "point"))
         if indexed == self.size:
-            return self.points.drop("features").join(results, "point").drop("point")
+            return own.drop("point")
         last_copies = candidates.where(F.col("copy") > self.count)
-        owners = lookup(self.points, last_copies.select("features", F.col("point").alias("last")), ["features"], "left")
-        owners = materialise(owners.select(*self.keys, F.least("point", "last").alias("point")))
-        return lookup(owners, materialise(results), ["point"]).drop("point")
+        copies = lookup(self.points, last_copies.select("features", F.col("point").alias("last")), ["features"])
+        surplus = copies.where(F.col("point") > F.col("last")).select(*self.keys, F.col("last").alias("point"))
+        handed_on = lookup(own.drop(*self.keys), last_copies.select("point"), ["point"], "left_semi")
+        return own.unionByName(lookup(materialise(surplus), materialise(handed_on), ["point"])).drop("point")
 
     @cached_property
     def _blocks(self) -> _Blocks:
@@ -121,7 +124,7 @@ class NeighbourIndex:
 
     def _ranked(self, edges: DataFrame) -> DataFrame:
         rank = F.row_number().over(Window.partitionBy("point").orderBy("distance", "neighbour"))
-        return materialise(edges.withColumn("rank", rank).where(F.col("rank") <= self.count))
+        return edges.withColumn("rank", rank).where(F.col("rank") <= self.count)
 
 
 class _Blocks:
@@ -148,7 +151,6 @@ class _Blocks:
             populations[cell], boxes[cell] = population, box
         blocks = np.maximum(np.ceil(populations / BLOCK_POINTS), 1).astype(int)
         self._first_block = np.concatenate([[0], blocks.cumsum()])
-        self._block_sizes = np.repeat(populations / blocks, blocks)
         self._boxes = context.broadcast(nested_boxes(len(self._tree), boxes))
         self.size = int(populations.sum())
         self.candidates = self._with_block(located)
@@ -156,21 +158,21 @@ class _Blocks:
     def search(self, queries: DataFrame | None, search: Search) -> DataFrame:
         """Edges that include every query's best matches. Without `queries`, the candidates themselves ask."""
         boxes, first_block = self._boxes, self._first_block
+        if queries is None:
+            at_home, answer = self._gather(), _search_own_blocks
+        else:
+            located = materialise(self._with_block(self._locate(queries.select("point", "features"))))
+            askers = located.withColumn("radius", F.lit(np.inf))
+            at_home, answer = self._meet(askers, self._count_by_block(located)), _search_lanes
 
         def search_home(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for answers in _search_lanes(search, batches):
+            for answers in answer(search, batches):
                 yield from _with_visits(search, answers, boxes.value, first_block)
 
         def search_away(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for answers in _search_lanes(search, batches):
                 yield answers.select(["point", "neighbour", "distance"])
 
-        if queries is None:
-            located, counts = self.candidates, self._block_sizes
-        else:
-            located = materialise(self._with_block(self._locate(queries.select("point", "features"))))
-            counts = self._count_by_block(located)
-        at_home = self._meet(located.withColumn("radius", F.lit(np.inf)), counts)
         home = materialise(at_home.mapInArrow(search_home, _HOME_MATCHES))
         visits = home.select("point", "features", "radius", F.explode("visits").alias("block"))
         away = self._meet(visits, self._count_by_block(visits)).mapInArrow(search_away, _MATCHES)
@@ -184,7 +186,7 @@ class _Blocks:
         def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 sketches = as_matrix(batch["features"]) @ sketch
-                lists = as_lists(np.repeat(np.arange(len(batch)), sketch.shape[1]), sketches.ravel(), len(batch))
+                lists = _rows_as_lists(sketches)
                 yield batch.append_column("sketch", lists).append_column("cell", pa.array(tree.locate(sketches)))
 
         return points.mapInArrow(locate, f"{points.schema.toDDL()}, sketch array<double>, cell long")
@@ -199,6 +201,11 @@ class _Blocks:
             counts[block] = count
         return counts
 
+    def _gather(self) -> DataFrame:
+        """Bring each block together in the lane of its number, with no queries behind it."""
+        copies = self.candidates.select("point", "features", F.col("block").cast("int").alias("lane"))
+        return _deal(copies.withColumn("asks", F.lit(0)), self._first_block[-1])
+
     def _meet(self, queries: DataFrame, counts: np.ndarray) -> DataFrame:
         """Line queries up behind their block, splitting each block's `counts` into lanes of bounded size."""
         lanes = np.ceil(counts / BLOCK_QUERIES).astype(int)
@@ -207,16 +214,34 @@ class _Blocks:
         every_lane = F.explode(F.sequence(first, first + count - 1).cast("array<int>")).alias("lane")
         askers = queries.select("point", "features", "radius", "block", one_lane, F.lit(1).alias("asks"))
         copies = self.candidates.where(count > 0).select("point", "features", every_lane, F.lit(0).alias("asks"))
-        # Lanes are few and heavy on computing, so they are dealt out in turn; hashing would pile some up.
-        tasks = int(np.clip(lanes.sum(), 1, MAX_TASKS))
-        dealt = askers.unionByName(copies, allowMissingColumns=True).repartitionById(tasks, "lane")
-        return dealt.sortWithinPartitions("lane", "asks", "point")
+        return _deal(askers.unionByName(copies, allowMissingColumns=True), lanes.sum())
+
+
+def _deal(rows: DataFrame, lanes: int) -> DataFrame:
+    # Lanes are few and heavy on computing, so they are dealt out in turn; hashing would pile some up.
+    dealt = rows.repartitionById(int(np.clip(lanes, 1, MAX_TASKS)), "lane")
+    return dealt.sortWithinPartitions("lane", "asks", "point")
 
 
 def _first_copies(points: DataFrame, copies: int) -> DataFrame:
+    """The first `copies` of every distinct stored point. Wherever some are left out, `copy` numbers the rest."""
+    hashed = points.select("point", "features", F.xxhash64("features").alias("digest"))
     # Spark applies this limit before the shuffle too, so a crowd of copies never meets in one task.
-    copy = F.row_number().over(Window.partitionBy(F.xxhash64("features"), "features").orderBy("point"))
-    return points.select("point", "features", copy.alias("copy")).where(F.col("copy") <= copies)
+    copy = F.row_number().over(Window.partitionBy("digest", "features").orderBy("point"))
+
+    def first_of(rows: DataFrame) -> DataFrame:
+        return rows.select("point", "features", copy.alias("copy")).where(F.col("copy") <= copies)
+
+    # A point with a rare hash has no surplus copies, so its features need not be shuffled to find that out.
+    frequent = materialise(hashed.groupBy("digest").count().where(F.col("count") > copies).select("digest"))
+    if not fits_broadcast(frequent):
+        return first_of(hashed)
+    rare, crowded = (lookup(hashed, frequent, ["digest"], how, small=True) for how in ("left_anti", "left_semi"))
+    return first_of(crowded).unionByName(rare.drop("digest"), allowMissingColumns=True)
+
+
+def _rows_as_lists(matrix: np.ndarray) -> pa.ListArray:
+    return as_lists(np.repeat(np.arange(len(matrix)), matrix.shape[1]), matrix.ravel(), len(matrix))
 
 
 def _element(values: np.ndarray, position: str) -> Column:
@@ -236,6 +261,22 @@ def _search_lanes(search: Search, batches: Iterable[pa.RecordBatch]) -> Iterator
                 numbers, vectors = map(np.concatenate, zip(*unpacked))
 
 
+def _search_own_blocks(search: Search, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Take in each block, then let its own points ask, in the pieces in which they arrived."""
+    for block, pieces in groupby(_pieces(batches), lambda piece: piece["lane"][0].as_py()):
+        numbers, vectors = zip(*((piece["point"].to_numpy(), as_matrix(piece["features"])) for piece in pieces))
+        ends = np.cumsum([len(piece) for piece in numbers])
+        numbers, vectors = np.concatenate(numbers), np.concatenate(vectors)
+        for start, end in pairwise([0, *ends]):
+            askers = {
+                "point": numbers[start:end],
+                "features": _rows_as_lists(vectors[start:end]),
+                "radius": np.full(end - start, np.inf),
+                "block": np.full(end - start, block),
+            }
+            yield _search_block(search, pa.record_batch(askers), numbers, vectors)
+
+
 def _pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut batches into pieces of bounded size, each with only the candidates or only the askers of one lane."""
     for batch in batches:
@@ -289,10 +330,10 @@ def similar_stations(points: DataFrame, count: int = 10, metric: str = MANHATTAN
     Without `exact`, a few in a hundred may give way to slightly further ones. Distances are still true.
     """
     index = NeighbourIndex(points, ["station"], metric, count, exact)
-    edges = index.within()
+    # Ranking brings a point's edges together, so its own name joins them there without another shuffle of them.
+    edges = index.for_all_points(index.within())
     names = index.points.select(F.col("point").alias("neighbour"), F.col("station").alias("name"))
-    named = lookup(edges, names, ["neighbour"]).select("point", "rank", F.col("name").alias("neighbour"), "distance")
-    return index.for_all_points(named)
+    return lookup(edges, names, ["neighbour"]).select("station", "rank", F.col("name").alias("neighbour"), "distance")
 
 
 def analogues(points: DataFrame, catalogue: DataFrame, metric: str = MANHATTAN) -> DataFrame:

@@ -45,13 +45,13 @@ class OutlierModel:
         self._index = NeighbourIndex(points, keys, EUCLIDEAN, neighbours, exact)
         self._neighbours = min(neighbours, self._index.size - 1)
 
-        edges = self._index.within()
+        edges = materialise(self._index.within())
         last = edges.where(F.col("rank") == self._neighbours)
         kdists = last.select(F.col("point").alias("neighbour"), F.col("distance").alias("kdist"))
         reached = lookup(edges, kdists, ["neighbour"]).groupBy("point")
         densities = materialise(reached.agg(F.max("distance").alias("kdist"), _density().alias("density")))
         self._as_neighbours = densities.withColumnRenamed("point", "neighbour")
-        self._factors = materialise(self._index.for_all_points(self._factors_from(edges)))
+        self._factors = self._index.for_all_points(self._factors_from(edges))
 
         values = self._factors.select(F.lit("lof").alias("score"), F.col("lof").alias("value"))
         cut = bounded_quantiles(values, ["score"], 1 - contamination, self._index.size).first()

@@ -1,5 +1,6 @@
 """Neighbour search and outlier scores, against all-pairs versions."""
 
+import re
 import tracemalloc
 import weakref
 
@@ -195,6 +196,53 @@ def test_surplus_copies_are_not_searched_and_no_plan_pairs_all_rows(spark, monke
     assert "row_number(), 11, Partial" in plan
 
 
+def test_points_that_search_their_own_block_are_sent_there_once(spark, monkeypatch):
+    frame = points_frame(spark, samples.climate_vectors(600))
+    deal, rows_dealt = type(frame).repartitionById, []
+
+    def count_and_deal(rows, *arguments):
+        rows_dealt.append(rows.count())
+        return deal(rows, *arguments)
+
+    monkeypatch.setattr(type(frame), "repartitionById", count_and_deal)
+    neighbours.NeighbourIndex(frame, ["station"], "manhattan", 10).within()
+    assert rows_dealt[0] == 600
+
+
+def test_only_points_with_surplus_copies_are_brought_together_to_number_them(spark):
+    vectors = [[0.0]] * 3 + [[-0.0]] * 2 + [[1.0]] * 3 + [[2.0]]
+    first = neighbours._first_copies(neighbours.numbered(points_frame(spark, vectors).coalesce(1)), 3)
+    assert_same_rows(first.drop("features"), [(0, 1), (1, 2), (2, 3), (5, None), (6, None), (7, None), (8, None)])
+
+
+def test_edges_are_shuffled_by_their_point_only_once(spark, monkeypatch):
+    plans = []
+
+    def record_and_materialise(rows):
+        plans.append(plan_of(rows))
+        return materialise(rows)
+
+    monkeypatch.setattr(neighbours, "materialise", record_and_materialise)
+    with spark_setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        plans.append(plan_of(neighbours.similar_stations(points_frame(spark, samples.climate_vectors(50)))))
+    # One shuffle is that of the edges and the other that of the names.
+    assert len(re.findall(r"Exchange hashpartitioning\(point#", "".join(plans))) == 2
+
+
+@pytest.mark.parametrize("broadcast_bytes", [grouping.BROADCAST_BYTES, 0])
+def test_similar_stations_with_odd_names_and_crowds_around_the_surplus_limit(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(grouping, "BROADCAST_BYTES", broadcast_bytes)
+    vectors = np.repeat(samples.climate_vectors(7).round(), [1, 1, 2, 3, 4, 5, 30], axis=0)
+    names = [None, "", "A", "A", *station_names(len(vectors) - 4)]
+    rows, distances = brute_force.neighbours(vectors, 3, "manhattan")
+    expected = [(names[at], rank + 1, names[row], distances[at, rank]) for (at, rank), row in np.ndenumerate(rows)]
+    assert_same_rows(neighbours.similar_stations(points_frame(spark, vectors, names), 3), expected)
+
+
+def test_an_empty_catalogue_has_no_similar_stations(spark):
+    assert neighbours.similar_stations(points_frame(spark, [])).isEmpty()
+
+
 def test_an_analogue_within_the_tolerance_goes_to_the_first_name(spark):
     catalogue = points_frame(spark, [(1, 0), (-1 - 5e-10, 0), (0, 1 + 5e-9), (9, 9)], ["c", "b", "a", "same"])
     matched = neighbours.analogues(points_frame(spark, [(0, 0), (9, 9)], ["origin", "same"]), catalogue)
